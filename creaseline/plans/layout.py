@@ -1,0 +1,39 @@
+"""Where each layer lives under one base folder."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from creaseline.sources.filesystem import join_path
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The folders of one warehouse. ``base`` is any path or URI that Spark can read and write."""
+
+    base: str
+
+    @property
+    def raw(self) -> str:
+        """The source's five CSV files."""
+        return join_path(self.base, "raw")
+
+    @property
+    def quality(self) -> str:
+        """The errors that validation found."""
+        return join_path(self.base, "quality")
+
+    @property
+    def silver(self) -> str:
+        """The cleaned tables."""
+        return join_path(self.base, "silver")
+
+    @property
+    def gold(self) -> str:
+        """The star schema."""
+        return join_path(self.base, "gold")
+
+    @property
+    def reports(self) -> str:
+        """The charts' points."""
+        return join_path(self.base, "reports")
