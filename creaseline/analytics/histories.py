@@ -56,13 +56,15 @@ def career_milestones(fact: DataFrame, every: int = MILESTONE_RUNS) -> DataFrame
     def passed(runs: str) -> str:
         return f"(greatest({runs}, 0) div {every})"
 
+    # Undated rows are dropped after summing: a filter on the date would make Spark parse every date again.
     faced = (
         fact.where(is_player("striker_id"))
-        .selectExpr("striker_id AS player_id", "date_key", *DELIVERY_KEY, "coalesce(runs_scored, 0) AS runs")
-        .dropna()
+        .dropna(subset=DELIVERY_KEY)
+        .selectExpr("striker_id AS player_id", "date_key", *DELIVERY_KEY, "runs_scored AS runs")
+        .fillna(0, ["date_key", "runs"])
     )
-    sums = [F.sum("runs").alias("runs"), F.count("*").alias("rows")]
-    outings = faced.groupBy(*outing).agg(*sums, F.expr("sum(greatest(runs, 0)) AS gained"))
+    sums = [F.sum("runs").alias("runs"), F.expr("count_if(date_key > 0) AS rows")]
+    outings = faced.groupBy(*outing).agg(*sums, F.expr("sum(greatest(runs, 0)) AS gained")).where("rows > 0")
     within_reach = (
         running_totals(outings, ["player_id"], outing[1:], runs_after="runs", rows_after="rows")
         .selectExpr(*outing, "runs_after - runs AS runs_before", "rows_after - rows AS rows_before", "gained")

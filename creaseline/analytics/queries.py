@@ -1,4 +1,4 @@
-"""Each analysis run straight over a folder of exports, with nothing stored first."""
+"""Each analysis for a ``folder``: a warehouse with a stored star schema, or exports with nothing stored yet."""
 
 from __future__ import annotations
 
@@ -6,172 +6,173 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.analytics import batting, bowling, histories, innings, seasons, teams
 from creaseline.analytics.batting import LEADERBOARD_SIZE, MIN_BALLS
-from creaseline.warehouse.views import ExportViews
+from creaseline.warehouse.star import team_sheets
+from creaseline.warehouse.views import open_views
 
 
 def wins_per_team(spark: SparkSession, folder: str) -> DataFrame:
     """Matches won by each team."""
-    return teams.wins_per_team(ExportViews(spark, folder).dim_match)
+    return teams.wins_per_team(open_views(spark, folder).dim_match)
 
 
 def wins_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """Matches won by each team in each season."""
-    return teams.wins_per_season(ExportViews(spark, folder).dim_match)
+    return teams.wins_per_season(open_views(spark, folder).dim_match)
 
 
 def toss_win_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How often the toss winner won the match, per season."""
-    return teams.toss_win_correlation(ExportViews(spark, folder).dim_match)
+    return teams.toss_win_correlation(open_views(spark, folder).dim_match)
 
 
 def venue_toss_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Whether choosing to bat or to field pays off, per venue."""
-    return teams.venue_toss_outcomes(ExportViews(spark, folder).dim_match)
+    return teams.venue_toss_outcomes(open_views(spark, folder).dim_match)
 
 
 def team_season_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Each season's table of teams."""
-    return teams.season_standings(ExportViews(spark, folder).dim_match)
+    return teams.season_standings(open_views(spark, folder).dim_match)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """The record between every two teams that have met."""
-    return teams.head_to_head(ExportViews(spark, folder).dim_match)
+    return teams.head_to_head(open_views(spark, folder).dim_match)
 
 
 def team_powerplay_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's scoring inside and outside the powerplay, per season."""
-    views = ExportViews(spark, folder)
+    views = open_views(spark, folder)
     return teams.powerplay_splits(views.fact_deliveries, views.dim_team)
 
 
 def top_run_scorers(spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The batters with the most runs."""
-    views = ExportViews(spark, folder)
-    return batting.top_run_scorers(views.deliveries, views.dim_player, n).drop("player_id")
+    views = open_views(spark, folder)
+    return batting.top_run_scorers(views.deliveries(), views.dim_player, n).drop("player_id")
 
 
 def top_strike_rates(
     spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """The fastest scorers among regular batters."""
-    views = ExportViews(spark, folder)
-    return batting.top_strike_rates(views.deliveries, views.dim_player, n, min_balls).drop("player_id")
+    views = open_views(spark, folder)
+    return batting.top_strike_rates(views.deliveries(), views.dim_player, n, min_balls).drop("player_id")
 
 
 def boundary_counts(spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The batters with the most fours and sixes."""
-    views = ExportViews(spark, folder)
-    return batting.boundary_counts(views.deliveries, views.dim_player, n).drop("player_id")
+    views = open_views(spark, folder)
+    return batting.boundary_counts(views.deliveries(), views.dim_player, n).drop("player_id")
 
 
 def batter_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Every batter's career record."""
-    views = ExportViews(spark, folder)
-    return batting.careers(views.deliveries, views.dim_player)
+    views = open_views(spark, folder)
+    return batting.careers(views.deliveries(), views.dim_player)
 
 
 def batter_bowler_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """The totals of every duel between a batter and a bowler."""
-    return batting.bowler_matchups(ExportViews(spark, folder).deliveries)
+    return batting.bowler_matchups(open_views(spark, folder).deliveries())
 
 
 def style_matchups(spark: SparkSession, folder: str) -> DataFrame:
     """Scoring and wickets by batting hand and bowling style."""
-    views = ExportViews(spark, folder)
-    return batting.style_matchups(views.deliveries, views.dim_player)
+    views = open_views(spark, folder)
+    return batting.style_matchups(views.deliveries(), views.dim_player)
 
 
 def batting_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Batting by the striker's age."""
-    views = ExportViews(spark, folder)
-    return batting.by_age(views.deliveries, views.team_sheets)
+    views = open_views(spark, folder)
+    return batting.by_age(views.deliveries(), team_sheets(views.player_match))
 
 
 def top_wicket_takers(spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The bowlers with the most wickets."""
-    views = ExportViews(spark, folder)
-    return bowling.top_wicket_takers(views.deliveries, views.dim_player, n).drop("player_id")
+    views = open_views(spark, folder)
+    return bowling.top_wicket_takers(views.deliveries(), views.dim_player, n).drop("player_id")
 
 
 def best_economy_rates(
     spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """The regular bowlers who concede the fewest runs per over."""
-    views = ExportViews(spark, folder)
-    return bowling.best_economy_rates(views.deliveries, views.dim_player, n, min_balls).drop("player_id")
+    views = open_views(spark, folder)
+    return bowling.best_economy_rates(views.deliveries(), views.dim_player, n, min_balls).drop("player_id")
 
 
 def bowler_careers(spark: SparkSession, folder: str) -> DataFrame:
     """Every bowler's career record, with best match figures."""
-    views = ExportViews(spark, folder)
-    return bowling.careers(views.deliveries, views.dim_player)
+    views = open_views(spark, folder)
+    return bowling.careers(views.deliveries(), views.dim_player)
 
 
 def dismissal_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Dismissals by kind."""
-    return bowling.dismissal_type_mix(ExportViews(spark, folder).deliveries)
+    return bowling.dismissal_type_mix(open_views(spark, folder).deliveries())
 
 
 def runs_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """Runs off the bat per season."""
-    return seasons.runs_per_season(ExportViews(spark, folder).deliveries)
+    return seasons.runs_per_season(open_views(spark, folder).deliveries())
 
 
 def powerplay_run_share(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each season's runs that came in the powerplay."""
-    return seasons.powerplay_run_share(ExportViews(spark, folder).deliveries)
+    return seasons.powerplay_run_share(open_views(spark, folder).deliveries())
 
 
 def top_scoring_venues(spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The venues with the most runs."""
-    views = ExportViews(spark, folder)
-    return seasons.top_scoring_venues(views.deliveries, views.dim_match, n)
+    views = open_views(spark, folder)
+    return seasons.top_scoring_venues(views.deliveries(), views.dim_match, n)
 
 
 def season_leaders(spark: SparkSession, folder: str, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """Each season's leading run scorers and wicket takers."""
-    views = ExportViews(spark, folder)
-    return seasons.season_leaders(views.deliveries, views.dim_player, n)
+    views = open_views(spark, folder)
+    return seasons.season_leaders(views.deliveries(), views.dim_player, n)
 
 
 def approx_innings_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Low, typical and high first-innings totals per season."""
-    return seasons.first_innings_quantiles(ExportViews(spark, folder).deliveries)
+    return seasons.first_innings_quantiles(open_views(spark, folder).deliveries())
 
 
 def batting_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     """Each batter's scorecard line in every innings."""
-    return innings.batting_scorecards(ExportViews(spark, folder).deliveries)
+    return innings.batting_scorecards(open_views(spark, folder).deliveries())
 
 
 def partnerships(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that each pair of batters added in each innings."""
-    return innings.partnerships(ExportViews(spark, folder).deliveries)
+    return innings.partnerships(open_views(spark, folder).deliveries())
 
 
 def chase_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Every run chase, over by over."""
-    return innings.chase_progress(ExportViews(spark, folder).deliveries)
+    return innings.chase_progress(open_views(spark, folder).deliveries())
 
 
 def batter_rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     """Each batter's form over their last five matches."""
-    views = ExportViews(spark, folder)
-    return histories.rolling_form(views.deliveries, views.dim_match)
+    views = open_views(spark, folder)
+    return histories.rolling_form(views.deliveries(), views.dim_match)
 
 
 def career_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """When each batter reached each further 500 career runs."""
-    return histories.career_milestones(ExportViews(spark, folder).deliveries)
+    return histories.career_milestones(open_views(spark, folder).deliveries())
 
 
 def player_team_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's unbroken spells with one team."""
-    views = ExportViews(spark, folder)
-    return histories.team_spells(views.team_sheets, views.dim_match)
+    views = open_views(spark, folder)
+    return histories.team_spells(team_sheets(views.player_match), views.dim_match)
 
 
 def captain_records(spark: SparkSession, folder: str) -> DataFrame:
     """Each captain's matches, wins and awards."""
-    return histories.captain_records(ExportViews(spark, folder).team_sheets)
+    return histories.captain_records(team_sheets(open_views(spark, folder).player_match))

@@ -10,14 +10,11 @@ from pyspark.sql import functions as F
 from creaseline.functions.text import quoted
 
 
-def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
-    """Two 64-bit hashes that together tell rows apart; null equals null and NaN equals NaN.
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that tells apart the rows of one business key; null equals null and NaN equals NaN.
 
     Spark's hashes skip nulls, so (null, 1) and (1, null) would collide. Hashing whether each
     value is null rules that out.
     """
-    cells = [f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns]
-    return {
-        "forward_hash": F.expr(f"xxhash64(1, {', '.join(cells)})"),
-        "backward_hash": F.expr(f"xxhash64(2, {', '.join(reversed(cells))})"),
-    }
+    cells = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in columns)
+    return F.expr(f"xxhash64({cells})")

@@ -44,8 +44,13 @@ def stripped(text: str) -> str:
 
 
 def is_marker(text: str) -> str:
-    """Whether the stripped text is one of the markers for an absent value."""
-    return f"({stripped(text)} IN ({', '.join(map(literal, ABSENT_MARKERS))}))"
+    """Whether the stripped text is one of the markers for an absent value.
+
+    Stripping is slow, so it is spared for text that starts with a visible character and unlike any marker.
+    """
+    openings = ", ".join(literal(marker[:2]) for marker in ABSENT_MARKERS)
+    possible = f"{text} < '!' OR {text} > '~' OR left({text}, 2) IN ({openings})"
+    return f"(({possible}) AND {stripped(text)} IN ({', '.join(map(literal, ABSENT_MARKERS))}))"
 
 
 def is_missing(value: str, dtype: str) -> str:

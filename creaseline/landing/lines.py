@@ -40,7 +40,7 @@ def split_files(files: DataFrame) -> DataFrame:
     every_line = rf"array_remove(split(replace({text}, '\r\n', '\n'), '\n'), '') AS _lines"
     others = [name for name in files.columns if name != "content"]
     return (
-        spread(files)
+        spread(files, "file_id")
         .selectExpr(*others, every_line)
         .selectExpr(*others, f"{cells_of('get(_lines, 0)')} AS header", "slice(_lines, 2, size(_lines)) AS lines")
     )

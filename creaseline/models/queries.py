@@ -1,65 +1,65 @@
-"""Each model fitted and applied straight over a folder of exports."""
+"""Each model fitted and applied for a ``folder``: a warehouse with a stored star schema, or exports."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.models import contribution, forecasts, identity, ratings, styles
-from creaseline.warehouse.views import ExportViews
+from creaseline.warehouse.views import ExportViews, open_views
 
 
 def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Team strengths from all results, allowing for the opponents' strength."""
-    return ratings.team_strengths(ExportViews(spark, folder).dim_match)
+    return ratings.team_strengths(open_views(spark, folder).dim_match)
 
 
 def player_duel_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Players ranked by whom they hit for boundaries and whom they dismissed."""
-    return ratings.duel_rank(ExportViews(spark, folder).deliveries)
+    return ratings.duel_rank(open_views(spark, folder).deliveries())
 
 
 def opponent_adjusted_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Batters' scoring and bowlers' thrift against a neutral opponent."""
-    return ratings.adjusted_rates(ExportViews(spark, folder).deliveries)
+    return ratings.adjusted_rates(open_views(spark, folder).deliveries())
 
 
 def player_pools(spark: SparkSession, folder: str) -> DataFrame:
     """The pools of players that shared matches link together."""
-    return ratings.player_pools(ExportViews(spark, folder).player_match)
+    return ratings.player_pools(open_views(spark, folder).player_match)
 
 
 def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
     """The chance, after ten overs, of each chase in the latest season."""
-    return forecasts.chase_win_probability(ExportViews(spark, folder).deliveries)
+    return forecasts.chase_win_probability(open_views(spark, folder).deliveries())
 
 
 def innings_score_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast, after ten overs, of each first-innings total in the latest season."""
-    return forecasts.innings_score_forecast(ExportViews(spark, folder).deliveries)
+    return forecasts.innings_score_forecast(open_views(spark, folder).deliveries())
 
 
 def wicket_probability(spark: SparkSession, folder: str) -> DataFrame:
     """The chance of a wicket for each delivery of the latest season."""
-    return forecasts.wicket_probability(ExportViews(spark, folder).deliveries)
+    return forecasts.wicket_probability(open_views(spark, folder).deliveries("striker_batting_position"))
 
 
 def player_win_contribution(spark: SparkSession, folder: str) -> DataFrame:
     """The wins that each player added per season, batting and bowling."""
-    views = ExportViews(spark, folder)
-    return contribution.win_contribution(views.deliveries, views.dim_match)
+    views = open_views(spark, folder)
+    return contribution.win_contribution(views.deliveries(), views.dim_match)
 
 
 def similar_batters(spark: SparkSession, folder: str) -> DataFrame:
     """For every regular batter, the five with the most similar scoring profile."""
-    return styles.similar_batters(styles.scoring_profiles(ExportViews(spark, folder).deliveries))
+    return styles.similar_batters(styles.scoring_profiles(open_views(spark, folder).deliveries()))
 
 
 def batter_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Regular batters grouped into four playing styles."""
-    return styles.style_clusters(styles.scoring_profiles(ExportViews(spark, folder).deliveries))
+    return styles.style_clusters(styles.scoring_profiles(open_views(spark, folder).deliveries()))
 
 
 def player_identity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """One id per person, for players who were registered more than once."""
+    """One id per person, for players who were registered more than once. It needs the exports' raw text."""
     views = ExportViews(spark, folder)
     return identity.resolve_identities(views.read("raw_players"), views.read("raw_player_match"))

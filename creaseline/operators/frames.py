@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import quoted
@@ -16,12 +16,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that has too few splits; a large input is not shuffled."""
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; a large input is not shuffled.
+
+    Rows are dealt out by the columns ``by``, or by all: unlike taking turns, that needs no sort to be repeatable.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *map(quoted, by or rows.columns))
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,6 +42,25 @@ def top_n(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
+def first_rows(rows: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The first ``n`` rows by all columns from left to right, nulls last, and the number of all rows.
+
+    A narrow pass finds how far the leading column has to go, so that only the rows up to there are read whole.
+    """
+    order = row_order(rows)
+    lead = F.col(quoted(rows.columns[0]))
+    seen = Observation()
+    leading = rows.select(lead).observe(seen, F.count("*").alias("rows")).orderBy(order[0]).limit(n)
+    [(known, last)] = leading.agg(F.count(lead), F.max(lead)).collect()
+    candidates = rows.where(lead <= last) if known == n else rows
+    return candidates.orderBy(*order).limit(n), seen.get["rows"] if known else rows.count()
+
+
+def row_order(rows: DataFrame) -> list[Column]:
+    """A table has no first rows of its own, so this order stands in for one."""
+    return [F.asc_nulls_last(quoted(name)) for name in rows.columns]
+
+
 def top_n_per_group(rows: DataFrame, group: Sequence[str], n: int, *order: Column | str) -> DataFrame:
     """Each group's first ``n`` rows by ``order``, numbered in ``position``.
 

@@ -1,7 +1,8 @@
 """Labelling a large, possibly skewed table from tables that have one row per key.
 
-A lookup table is measured first. A small one is broadcast. A large one is joined by a shuffle in
-which every key that would overfill a task is split over several.
+A lookup table that Spark already knows to be small is left to its planner; any other is measured first.
+If it fits the limit it is broadcast. If not, it is joined by a shuffle in which every key that would
+overfill a task is split over several.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     return size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
 
 
+def _is_known_small(table: DataFrame) -> bool:
+    """Whether Spark, going by the size of the files behind the table, will broadcast it unasked."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def bytes_for(cells: int) -> int:
     """The memory that a join's hash table takes for so many fixed-width values."""
     return cells * _BYTES_PER_CELL
@@ -119,13 +126,14 @@ def look_up(rows: DataFrame, *links: Link) -> DataFrame:
         renames = {**dict(zip(key, link.lookup.key, strict=True)), **link.labels}
         table = link.lookup.table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renames.items()))
         pairs = dict(zip(key, link.on, strict=True))
-        if may_broadcast(rows.sparkSession, link.lookup.size):
-            table = F.broadcast(table)
-        elif not rows.isStreaming:
-            hot_keys = HotKeys(rows, link.on)
-            labelled = hot_keys.split(labelled, link.on)
-            table = hot_keys.replicate(table, key).withColumnRenamed(SALT, "_key_salt")
-            pairs["_key_salt"] = SALT
+        if not _is_known_small(table):
+            if may_broadcast(rows.sparkSession, link.lookup.size):
+                table = F.broadcast(table)
+            elif not rows.isStreaming:
+                hot_keys = HotKeys(rows, link.on)
+                labelled = hot_keys.split(labelled, link.on)
+                table = hot_keys.replicate(table, key).withColumnRenamed(SALT, "_key_salt")
+                pairs["_key_salt"] = SALT
         condition = " AND ".join(f"{quoted(ours)} = {theirs}" for theirs, ours in pairs.items())
         labelled = labelled.join(table, F.expr(condition), "left").drop(SALT, *pairs)
     return labelled

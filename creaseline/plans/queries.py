@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import DATASETS
 from creaseline.plans import stages
-from creaseline.plans.layout import Layout
-from creaseline.quality import profiling
 from creaseline.sources.exports import read_as_found
+from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import new_folder
 from creaseline.warehouse.views import ExportViews
@@ -48,5 +47,4 @@ def build_chart_data(spark: SparkSession, folder: str, base: str | None = None)
 
 def gold_missing_report(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Store the star, and list the columns of its stored tables that have missing values."""
-    gold = stages.read_gold(spark, _with_gold(spark, folder, base))
-    return profiling.missing_report(gold).withColumnRenamed("dataset", "table_name")
+    return stages.missing_in_gold(spark, _with_gold(spark, folder, base))

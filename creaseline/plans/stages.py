@@ -20,10 +20,11 @@ from creaseline.catalog import DATASETS, TEAMS
 from creaseline.functions.measures import nulls_in_row, total
 from creaseline.functions.text import literal
 from creaseline.operators.frames import union_all
-from creaseline.plans.layout import Layout
 from creaseline.quality import profiling, validation
-from creaseline.session import cached, settings, small_frame
+from creaseline.quality.rules import any_broken, line_is_invalid
+from creaseline.session import WIDE_ROWS, cached, settings, small_frame
 from creaseline.sources.csv_files import load_datasets, typed, typed_columns
+from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store, WriteReport, Written, write_each
 from creaseline.sources.workspace import checkpoint
 from creaseline.warehouse import cleaning, star
@@ -32,17 +33,21 @@ log = logging.getLogger(__name__)
 
 VALIDATION_ERRORS = "validation_errors"
 
-# The JVM doesn't compile a method of over 8,000 bytes. Beyond that size, let Spark split a wide row's code up.
-_WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-
-def explore(spark: SparkSession, layout: Layout, n_rows: int = profiling.PREVIEW_ROWS, **csv_options: bool) -> DataFrame:
+def explore(
+    spark: SparkSession,
+    layout: Layout,
+    *,
+    n_rows: int = profiling.PREVIEW_ROWS,
+    infer_types: bool = False,
+    multi_line: bool = False,
+) -> DataFrame:
     """Profile the raw files. Shapes, a few rows and the columns with missing values are also logged."""
-    frames = load_datasets(spark, layout.raw, **csv_options)
-    if not csv_options.get("infer_types"):
+    frames = load_datasets(spark, layout.raw, "inferred" if infer_types else "declared", multi_line=multi_line)
+    if not infer_types:
         frames = {name: typed(frame, DATASETS[name]) for name, frame in frames.items()}
     profile = profiling.column_profile(frames)
-    with settings(spark, _WIDE_ROWS):
+    with settings(spark, WIDE_ROWS):
         columns = profile.collect()
     for column in columns:
         if column.position == 1:
@@ -66,9 +71,9 @@ def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
         dataset = DATASETS[name]
         columns = typed_columns(frames[name], dataset)
         key = ", ".join(f"{literal(c)}, bigint({columns[c]})" for c in (dataset.record_number, *dataset.key) if c)
-        observed, tallies[name] = validation.observe_validity(frames[name], rules)
+        observed, tallies[name] = validation.observe_validity(frames[name], any_broken(rules))
         errors.append(validation.row_errors(observed, rules, f"{literal(name)} AS dataset", f"map({key}) AS row_key"))
-    with settings(store.spark, _WIDE_ROWS):
+    with settings(store.spark, WIDE_ROWS):
         store.write(VALIDATION_ERRORS, union_all(errors))
     rows = []
     for name, observation in tallies.items():
@@ -79,9 +84,11 @@ def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
     return validation.as_report(small_frame(store.spark, rows, schema))
 
 
-def validate(spark: SparkSession, layout: Layout, sample_size: int | None = None, **csv_options: bool) -> DataFrame:
+def validate(
+    spark: SparkSession, layout: Layout, *, sample_size: int | None = None, multi_line: bool = False
+) -> DataFrame:
     """Validate the raw files and store their errors; or, with ``sample_size``, only report on their first rows."""
-    frames = load_datasets(spark, layout.raw, **csv_options)
+    frames = load_datasets(spark, layout.raw, "text", multi_line=multi_line)
     if sample_size is not None:
         return validation.validation_report(frames, sample_size)
     return validate_frames(frames, Store(spark, layout.quality))
@@ -96,22 +103,24 @@ def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
             measures["total"] = total("runs_scored")
         return store.write(name, frame, star.FACT_PARTITION if name == star.FACT else None, **measures)
 
-    with settings(store.spark, _WIDE_ROWS):
+    with settings(store.spark, WIDE_ROWS):
         return write_each(store.spark, {name: partial(write, name, frame) for name, frame in tables.items()})
 
 
-def build_silver(spark: SparkSession, layout: Layout, null_markers: bool = False, **csv_options: bool) -> WriteReport:
+def build_silver(
+    spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: bool = False
+) -> WriteReport:
     """Validate, clean and store the raw files, in one pass over each. Invalid rows are counted, not held back.
 
     With ``null_markers``, text such as ``N/A`` is stored as null.
     """
-    frames = load_datasets(spark, layout.raw, **csv_options)
     raw, tallies = {}, {}
-    for name, rules in validation.rules_by_dataset(frames).items():
-        runs = typed_columns(frames[name], DATASETS[name]).get("runs_scored")
+    for name, lines in load_datasets(spark, layout.raw, "declared", multi_line=multi_line).items():
+        dataset = DATASETS[name]
+        runs = typed_columns(lines, dataset).get("runs_scored")
         measures = [total(F.expr(runs)).alias("raw_total")] if runs else []
-        observed, tallies[name] = validation.observe_validity(frames[name], rules, *measures)
-        raw[name] = typed(observed, DATASETS[name])
+        observed, tallies[name] = validation.observe_validity(lines, line_is_invalid(lines, dataset), *measures)
+        raw[name] = typed(observed, dataset)
     if TEAMS.name in raw:
         # Teams feed two tables, but must be counted once.
         raw[TEAMS.name] = checkpoint(raw[TEAMS.name])
@@ -138,6 +147,11 @@ def read_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
     return Store(spark, layout.gold).read_all(star.STAR_SCHEMAS)
 
 
+def missing_in_gold(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The columns of the stored star that have missing values, with each table's shape."""
+    return profiling.missing_report(read_gold(spark, layout)).withColumnRenamed("dataset", "table_name")
+
+
 def build_charts(spark: SparkSession, layout: Layout) -> WriteReport:
     """Run the charted analyses over the stored star, and store each chart's points under its name."""
     gold, reports = read_gold(spark, layout), Store(spark, layout.reports)
@@ -171,13 +185,13 @@ def gold_summary(spark: SparkSession, report: WriteReport) -> DataFrame:
     return small_frame(spark, rows, "table_name string, row_count bigint, column_count int, null_cells bigint")
 
 
-def run_all(spark: SparkSession, layout: Layout, null_markers: bool = False, **csv_options: bool) -> DataFrame:
+def run_all(spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: bool = False) -> DataFrame:
     """Run every stage and return a row count and a control total for each thing read or written.
 
     A stage that fails to write a table still writes its others, but ends the run: the next stage would
     otherwise build on an earlier run's data.
     """
-    silver = build_silver(spark, layout, null_markers, **csv_options).complete()
+    silver = build_silver(spark, layout, null_markers=null_markers, multi_line=multi_line).complete()
     gold = build_gold(spark, layout).complete()
     charts = build_charts(spark, layout).complete()
 

@@ -53,14 +53,11 @@ def team_resolutions(raw_deliveries: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    hashes = fingerprint([name for name in raw.columns if name not in (*dataset.key, dataset.record_number)])
+    content = fingerprint([name for name in raw.columns if name not in (*dataset.key, dataset.record_number)])
     per_key = (
-        raw.withColumns(hashes)
+        raw.select(*dataset.key, content.alias("content"))
         .groupBy(*dataset.key)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(" OR ".join(f"min({name}) != max({name})" for name in hashes)).alias("differ"),
-        )
+        .agg(F.count("*").alias("rows"), F.expr("min(content) != max(content) AS differ"))
     )
     whole = " AND ".join(f"{name} IS NOT NULL" for name in dataset.key)
     return per_key.selectExpr(

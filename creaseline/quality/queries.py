@@ -1,4 +1,4 @@
-"""Profiles, validation results and audits, each for a folder of exports."""
+"""Profiles, validation results and audits for a folder of exports. Audits of the star take a warehouse too."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from creaseline.operators.frames import union_all
 from creaseline.quality import audits, profiling, sketches, validation
 from creaseline.quality.rules import row_rules
 from creaseline.sources.exports import read_as_found, read_export
-from creaseline.warehouse.views import ExportViews
+from creaseline.warehouse.views import ExportViews, open_views
 
 KEY_AND_CATEGORY_COLUMNS = (
     "striker",
@@ -83,16 +83,16 @@ def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each foreign key of the fact finds its dimension row."""
-    return audits.orphan_keys(ExportViews(spark, folder).star_tables)
+    return audits.orphan_keys(open_views(spark, folder).star_tables)
 
 
 def lineup_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Players who took part in a match without being on its team sheet."""
-    views = ExportViews(spark, folder)
-    return audits.lineup_mismatches(views.deliveries, views.player_match)
+    views = open_views(spark, folder)
+    return audits.lineup_mismatches(views.deliveries(), views.player_match)
 
 
 def result_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Matches won by runs whose recorded margin disagrees with their deliveries."""
-    views = ExportViews(spark, folder)
-    return audits.margin_disagreements(views.deliveries, views.dim_match)
+    views = open_views(spark, folder)
+    return audits.margin_disagreements(views.deliveries(), views.dim_match)

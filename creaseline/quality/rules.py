@@ -6,7 +6,7 @@ that a column really has. A field's rules exclude each other, so it has at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from creaseline.functions.text import (
     matches,
     quoted,
 )
+from creaseline.sources.csv_files import UNPARSED
 
 UNEXPECTED_COLUMN = "extra_forbidden"
 MISSING_COLUMN = "missing"
@@ -92,15 +93,21 @@ def row_rules(frame: DataFrame, dataset: Dataset) -> list[Rule]:
 
     A column is expected in its CSV header's spelling or, as tables have it, in lower case.
     """
-    unclaimed = dict(frame.dtypes)
+    return _rules_for({name: (quoted(name), dtype) for name, dtype in frame.dtypes}, dataset)
+
+
+def _rules_for(columns: Mapping[str, tuple[str, str]], dataset: Dataset) -> list[Rule]:
+    """The rules for a row whose ``columns`` are each a SQL expression and its type."""
+    unclaimed = dict(columns)
     rules = []
     for field in dataset.fields:
         column = next((name for name in (field.header, field.name) if name in unclaimed), None)
         if column is not None:
-            rules += value_rules(field, quoted(column), unclaimed.pop(column))
+            rules += value_rules(field, *unclaimed.pop(column))
         elif field.required:
             rules.append(Rule(field.name, MISSING_COLUMN, "the column is missing", "true"))
-    rules += [Rule(name, UNEXPECTED_COLUMN, "the column is not expected", "true", quoted(name)) for name in unclaimed]
+    for name, (value, _) in unclaimed.items():
+        rules.append(Rule(name, UNEXPECTED_COLUMN, "the column is not expected", "true", value))
     return rules
 
 
@@ -109,6 +116,13 @@ def any_broken(rules: Sequence[Rule]) -> str:
     return " OR ".join(rule.broken for rule in rules) or "false"
 
 
+def line_is_invalid(lines: DataFrame, dataset: Dataset) -> str:
+    """:func:`any_broken` for a CSV file read with declared types: only unparsed lines need the slow text rules."""
+    parsed = lines.drop(UNPARSED)
+    as_text = _rules_for({name: (f"{UNPARSED}.{quoted(name)}", "string") for name in parsed.columns}, dataset)
+    return f"if({UNPARSED} IS NULL, {any_broken(row_rules(parsed, dataset))}, {any_broken(as_text)})"
+
+
 def first_error_type(rules: Sequence[Rule]) -> str:
     """SQL for the type of the first broken rule, null if none is."""
     cases = " ".join(f"WHEN {rule.broken} THEN '{rule.error_type}'" for rule in rules)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import literal, quoted
-from creaseline.operators.frames import union_all
+from creaseline.operators.frames import spread, union_all
+from creaseline.session import small_frame
 
 _MERGE_GROUP = "spark_partition_id() % 256 AS _merge_group"
 
@@ -33,12 +34,13 @@ def distinct_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
                 f"'sketch', hll_sketch_agg({item}, {_REGISTER_BITS}))"
             )
         summary = F.expr(f"array({', '.join(columns)}) AS columns")
-        per_group = frame.selectExpr("*", _MERGE_GROUP).groupBy("_merge_group").agg(summary).drop("_merge_group")
-        # The summary of no rows keeps the columns of an empty table in the profile.
-        with_empty = per_group.union(frame.limit(0).agg(summary))
-        sketches.append(with_empty.selectExpr(f"{literal(name)} AS dataset", "inline(columns)"))
+        per_group = spread(frame).selectExpr("*", _MERGE_GROUP).groupBy("_merge_group").agg(summary)
+        sketches.append(per_group.selectExpr(f"{literal(name)} AS dataset", "inline(columns)"))
+    # An empty table has no groups, so every column is also entered once without values.
+    listed = [(name, column, 0, None) for name, frame in frames.items() for column in frame.columns]
+    schema = "dataset string, column_name string, n_values bigint, sketch binary"
     return (
-        union_all(sketches)
+        union_all([*sketches, small_frame(sketches[0].sparkSession, listed, schema)])
         .groupBy("dataset", "column_name")
         .agg(
             F.sum("n_values").alias("n_values"),
@@ -64,8 +66,10 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], min_share: float =
             *(F.expr(f"approx_top_k_accumulate({quoted(c)}, {counters}) AS {quoted(c)}") for c in columns),
         )
     )
-    merged = per_group.selectExpr(
-        "sum(_rows) AS _rows", *(f"approx_top_k_combine({quoted(c)}, {counters}) AS {quoted(c)}" for c in columns)
+    # Grouping by a constant gives no row for an empty table, where a sketch of nothing would not know its type.
+    merged = per_group.groupBy(F.lit("all")).agg(
+        F.sum("_rows").alias("_rows"),
+        *(F.expr(f"approx_top_k_combine({quoted(c)}, {counters}) AS {quoted(c)}") for c in columns),
     )
     as_text = "array<struct<value: string, approx_rows: bigint>>"
     tops = (f"{literal(c)}, cast(approx_top_k_estimate({quoted(c)}, {reported}) AS {as_text})" for c in columns)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
 from creaseline.functions.text import literal, quoted
-from creaseline.operators.frames import top_n, union_all
+from creaseline.operators.frames import first_rows, row_order, union_all
 from creaseline.quality.rules import Rule, any_broken, row_rules
+from creaseline.session import run_together
 
 log = logging.getLogger(__name__)
 
@@ -62,14 +64,14 @@ def row_errors(frame: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame
     )
 
 
-def _tally(rules: Sequence[Rule]) -> list[Column]:
-    return [F.count("*").alias("validated"), F.expr(f"count_if({any_broken(rules)}) AS failed")]
+def _tally(is_invalid: str) -> list[Column]:
+    return [F.count("*").alias("validated"), F.expr(f"count_if({is_invalid}) AS failed")]
 
 
-def observe_validity(frame: DataFrame, rules: Sequence[Rule], *measures: Column) -> tuple[DataFrame, Observation]:
+def observe_validity(frame: DataFrame, is_invalid: str, *measures: Column) -> tuple[DataFrame, Observation]:
     """Count ``validated`` and ``failed`` rows while the frame is read for something else, saving a scan."""
     observation = Observation()
-    return frame.observe(observation, *_tally(rules), *measures), observation
+    return frame.observe(observation, *_tally(is_invalid), *measures), observation
 
 
 def as_report(tallies: DataFrame) -> DataFrame:
@@ -79,38 +81,41 @@ def as_report(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _row_order(frame: DataFrame) -> list[Column]:
-    """A table has no first rows of its own, so 'first' means by all its columns from left to right."""
-    return [F.asc_nulls_last(quoted(name)) for name in frame.columns]
+def _first_of_each(frames: Mapping[str, DataFrame], n: int) -> dict[str, tuple[DataFrame, int]]:
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, {name: partial(first_rows, frame, n) for name, frame in frames.items()})
 
 
 def validation_report(
     frames: Mapping[str, DataFrame], sample_size: int | None = None, datasets: Mapping[str, Dataset] = DATASETS
 ) -> DataFrame:
     """Per dataset, how many rows pass and fail: all rows, or only the first ``sample_size`` for a quick look."""
-    parts = []
-    for name, rules in rules_by_dataset(frames, datasets).items():
-        frame, dataset = frames[name], f"{literal(name)} AS dataset"
-        if sample_size is None:
-            parts.append(frame.agg(*_tally(rules)).selectExpr(dataset, "validated AS total", "*"))
-        else:
-            sample = frame.orderBy(*_row_order(frame)).limit(sample_size)
-            parts.append(sample.agg(*_tally(rules)).selectExpr(dataset, "0L AS total", "*"))
-            parts.append(frame.selectExpr(dataset, "count(*) AS total", "0L AS validated", "0L AS failed"))
-    sums = (F.sum(count).alias(count) for count in ("total", "validated", "failed"))
-    return as_report(union_all(parts).groupBy("dataset").agg(*sums))
+    rules = rules_by_dataset(frames, datasets)
+
+    def tally(name: str, rows: DataFrame, total: int | str) -> DataFrame:
+        counts = rows.agg(*_tally(any_broken(rules[name])))
+        return counts.selectExpr(f"{literal(name)} AS dataset", f"bigint({total}) AS total", "*")
+
+    if sample_size is None:
+        return as_report(union_all(tally(name, frames[name], "validated") for name in rules))
+    samples = _first_of_each({name: frames[name] for name in rules}, sample_size)
+    return as_report(union_all(tally(name, sample, total) for name, (sample, total) in samples.items()))
 
 
 def failure_examples(
     frames: Mapping[str, DataFrame], max_examples: int = MAX_EXAMPLES, datasets: Mapping[str, Dataset] = DATASETS
 ) -> DataFrame:
     """All errors of each dataset's first failing rows; ``remaining`` counts the failing rows not shown."""
-    examples = []
-    for name, rules in rules_by_dataset(frames, datasets).items():
-        frame = frames[name]
-        first = top_n(failing_rows(frame, rules), max_examples, *_row_order(frame))
-        row_key = f"try_cast({quoted(frame.columns[0])} AS bigint) AS row_key"
-        examples.append(row_errors(first, rules, f"{literal(name)} AS dataset", "position AS example_no", row_key))
-    report = validation_report(frames, datasets=datasets)
-    remaining = report.selectExpr("dataset", f"greatest(failed - {max_examples}, 0) AS remaining")
-    return union_all(examples).join(remaining, "dataset")
+    rules = rules_by_dataset(frames, datasets)
+    failing = _first_of_each({name: failing_rows(frames[name], rules[name]) for name in rules}, max_examples)
+    return union_all(
+        row_errors(
+            first.withColumn("_example_no", F.row_number().over(Window.orderBy(*row_order(first)))),
+            rules[name],
+            f"{literal(name)} AS dataset",
+            "_example_no AS example_no",
+            f"try_cast({quoted(first.columns[0])} AS bigint) AS row_key",
+            f"bigint({max(failed - max_examples, 0)}) AS remaining",
+        )
+        for name, (first, failed) in failing.items()
+    )

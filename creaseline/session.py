@@ -1,4 +1,4 @@
-"""Small conveniences around the caller's Spark session."""
+"""A Spark session suited to these jobs, and small conveniences around any session."""
 
 from __future__ import annotations
 
@@ -16,6 +16,23 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Fused into one method, the code for a delivery's 48 columns is more than the JVM will compile.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+
+SESSION_SETTINGS = {
+    **WIDE_ROWS,
+    # A full run generates several hundred classes; one that falls out of this cache is compiled and warmed up anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """The session that the command line uses. Every job gives the same results in any other session."""
+    return SparkSession.builder.appName("creaseline").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side, so that a small one doesn't leave the cluster idle."""

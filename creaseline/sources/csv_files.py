@@ -1,7 +1,8 @@
 """The source's header CSV files.
 
-Cells are read as text, so that validation sees what was really written and a column's type never
-depends on one stray value. :func:`typed` then gives the columns their declared types.
+They can be read three ways. As ``text``, validation sees exactly what was written. With ``inferred``
+types, an unfamiliar export can be explored. With the ``declared`` types, loading is fastest and a column's
+type never depends on one stray value.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
 from creaseline.functions.text import quoted
@@ -20,28 +23,50 @@ from creaseline.sources.filesystem import FileSystem, join_path
 log = logging.getLogger(__name__)
 
 # Quotes inside a cell are doubled, and spaces belong to the cell.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# The column in which a line that doesn't fit the declared types keeps its cells as text; null on other lines.
+UNPARSED = "_unparsed"
 
 
 def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header.
+    """Read a CSV file, or a folder of files with one header, as text.
 
     ``infer_types`` costs a pass over the data. ``multi_line`` allows line breaks in quoted cells, but
     keeps Spark from splitting a file between tasks.
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"no CSV file at {path}")
-    return spark.read.options(**CSV_DIALECT).csv(path, inferSchema=infer_types, multiLine=multi_line)
+    return spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=infer_types, multiLine=multi_line)
+
+
+def read_declared(spark: SparkSession, path: str, dataset: Dataset, *, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file under its own header, the dataset's columns in their declared types, plus ``UNPARSED``."""
+    header = read_csv(spark, path, multi_line=multi_line).schema
+    declared = {field.name: field.dtype for field in dataset.fields}
+    columns = [f"{quoted(name)} {declared.get(name.lower(), 'string')}" for name in (*header.names, UNPARSED)]
+    lines = spark.read.options(**CSV_DIALECT).csv(
+        path, schema=", ".join(columns), header=True, multiLine=multi_line, columnNameOfCorruptRecord=UNPARSED
+    )
+    return lines.withColumn(UNPARSED, F.from_csv(UNPARSED, header.toDDL(), CSV_DIALECT))
 
 
 def load_datasets(
-    spark: SparkSession, folder: str, datasets: Iterable[Dataset] = DATASETS.values(), **options: bool
+    spark: SparkSession,
+    folder: str,
+    types: Literal["text", "inferred", "declared"] = "text",
+    *,
+    datasets: Iterable[Dataset] = DATASETS.values(),
+    multi_line: bool = False,
 ) -> dict[str, DataFrame]:
-    """Read each dataset's file by :func:`read_csv`. A missing file is skipped, but one has to load."""
+    """Read each dataset's file in the folder. A missing file is skipped, but one has to load."""
 
     def load(dataset: Dataset) -> DataFrame | None:
+        path = join_path(folder, dataset.file_name)
         try:
-            return read_csv(spark, join_path(folder, dataset.file_name), **options)
+            if types == "declared":
+                return read_declared(spark, path, dataset, multi_line=multi_line)
+            return read_csv(spark, path, infer_types=types == "inferred", multi_line=multi_line)
         except FileNotFoundError as missing:
             log.warning("dataset %s is left out: %s", dataset.name, missing)
             return None
@@ -56,12 +81,19 @@ def load_datasets(
 def typed_columns(frame: DataFrame, dataset: Dataset) -> dict[str, str]:
     """SQL for each of the dataset's columns in its declared type, matched by name in any case and order.
 
-    A cell that doesn't fit its type becomes null, as does a column that the file lacks.
+    A number may have spaces around it. A cell that doesn't fit its type becomes null, as does a column that
+    the file lacks.
     """
     found = {name.lower(): quoted(name) for name in reversed(frame.columns)}
-    return {field.name: f"try_cast({found.get(field.name, 'NULL')} AS {field.dtype})" for field in dataset.fields}
+
+    def as_type(name: str, dtype: str) -> str:
+        if UNPARSED in found and name in found and dtype != "string":
+            return f"coalesce({found[name]}, try_cast({UNPARSED}.{found[name]} AS {dtype}))"
+        return f"try_cast({found.get(name, 'NULL')} AS {dtype})"
+
+    return {field.name: as_type(field.name, field.dtype) for field in dataset.fields}
 
 
 def typed(frame: DataFrame, dataset: Dataset) -> DataFrame:
-    """The file's rows as the dataset's raw table."""
+    """The file's rows, however they were read, as the dataset's raw table."""
     return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in typed_columns(frame, dataset).items()))

@@ -6,10 +6,12 @@ Each table is ``<name>.parquet``, either one file or a folder of files.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.catalog import BALL_BY_BALL, DATASETS
+from creaseline.session import run_together
 from creaseline.sources.filesystem import FileSystem, join_path
 
 SCHEMAS = {
@@ -28,7 +30,8 @@ def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_as_found(spark: SparkSession, folder: str, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
     """Raw tables by dataset name, with the columns that their files really have, so that drift shows."""
-    return {name: spark.read.parquet(join_path(folder, f"raw_{name}.parquet")) for name in datasets}
+    reads = {name: partial(spark.read.parquet, join_path(folder, f"raw_{name}.parquet")) for name in datasets}
+    return run_together(spark, reads)
 
 
 def stream_export(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.analytics.batting import LEADERBOARD_SIZE, with_names
 from creaseline.analytics.innings import IN_AN_INNINGS, INNINGS_KEY
-from creaseline.catalog import BALL_BY_BALL
+from creaseline.catalog import BALL_BY_BALL, DELIVERY_KEY
 from creaseline.functions.cricket import is_player, team_runs
 from creaseline.functions.fingerprint import fingerprint
 from creaseline.functions.measures import total
@@ -22,16 +22,15 @@ from creaseline.quality.rules import row_rules
 from creaseline.quality.validation import row_errors
 from creaseline.session import settings
 from creaseline.sources.store import Store
-from creaseline.streaming.sinks import LiveTotals, start
+from creaseline.streaming.sinks import BatchTable, LiveTotals, start
 from creaseline.warehouse import cleaning, star
 
 VALIDATION_COUNTS = LiveTotals(
     "validation_counts", "season int, field string, error_type string, errors bigint", ("season", "field", "error_type")
 )
-INNINGS_SCORES = LiveTotals(
-    "innings_scores",
+INNINGS_PROGRESS = BatchTable(
+    "innings_progress",
     "match_id bigint, innings_no int, deliveries bigint, runs bigint, extras bigint, wickets bigint, last_over int",
-    INNINGS_KEY,
 )
 VENUE_WEEKS = LiveTotals(
     "weekly_venue_runs",
@@ -67,19 +66,41 @@ def start_validation_counts(raw: DataFrame, store: Store, every: str | None = No
 
 
 def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each innings' score. A row sent twice counts once; the state holds its fingerprint, not its columns."""
-    hashes = fingerprint(raw.columns)
-    counted = (*INNINGS_KEY, "over_id", "runs_scored", "extra_runs", "player_out")
-    once = raw.where(IN_AN_INNINGS).withColumns(hashes).select(*counted, *hashes).dropDuplicates(list(hashes))
-    scores = once.groupBy(*INNINGS_KEY).agg(
-        F.count("*").alias("deliveries"),
-        total(team_runs()).alias("runs"),
-        total("extra_runs").alias("extras"),
-        F.count_if(is_player("player_out")).alias("wickets"),
-        F.max("over_id").alias("last_over"),
+    """Store what each batch adds to each innings' score; a row sent twice counts once.
+
+    Repeats are found by an aggregate, because ``dropDuplicates`` would send all copies of a row to one task.
+    A row is new if all its copies so far bear one batch's time, which Spark keeps when it replays the batch.
+    """
+    counted = [*DELIVERY_KEY, "runs_scored", "extra_runs", "player_out"]
+    rest = fingerprint([name for name in raw.columns if name not in counted])
+    sightings = (
+        raw.where(IN_AN_INNINGS)
+        .select(*counted, rest.alias("rest"), F.current_timestamp().alias("batch_time"))
+        .groupBy(*counted, "rest")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
+
+    def add_to_scores(batch: DataFrame, batch_id: int) -> None:
+        innings = batch.where("is_new").groupBy(*INNINGS_KEY)
+        progress = innings.agg(
+            F.count("*").alias("deliveries"),
+            total(team_runs()).alias("runs"),
+            total("extra_runs").alias("extras"),
+            F.count_if(is_player("player_out")).alias("wickets"),
+            F.max("over_id").alias("last_over"),
+        )
+        INNINGS_PROGRESS.append(store, progress, batch_id)
+
+    store.create(INNINGS_PROGRESS.name)
     with settings(store.spark, _LARGE_STATE):
-        return INNINGS_SCORES.start(scores, store, every)
+        writer = sightings.writeStream.outputMode("update").foreachBatch(add_to_scores)
+        return start(writer, store, INNINGS_PROGRESS.name, every)
+
+
+def innings_scores(store: Store) -> DataFrame:
+    """Every innings' score as of the last stored batch."""
+    sums = (F.sum(figure).alias(figure) for figure in ("deliveries", "runs", "extras", "wickets"))
+    return INNINGS_PROGRESS.read(store).groupBy(*INNINGS_KEY).agg(*sums, F.max("last_over").alias("last_over"))
 
 
 def start_leaderboard(

@@ -28,7 +28,7 @@ def start_ingest(files: DataFrame, store: Store, every: str | None = None) -> St
     is_unknown = ~F.col("file_name").isin([dataset.file_name for dataset in DATASETS.values()])
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
+        batch = spread(batch, "file_id")
         with cached(batch):
             skipped = batch.where(is_unknown).drop("content")
             parts = {LANDED[name]: text_rows(batch, dataset) for name, dataset in DATASETS.items()}

@@ -47,7 +47,7 @@ def stream_innings_scores(spark: SparkSession, folder: str, out_folder: str | No
     """The live score of every innings."""
     raw, store = _open(spark, folder, out_folder)
     deliveries.start_innings_scores(raw, store).awaitTermination()
-    return deliveries.INNINGS_SCORES.current(store)
+    return deliveries.innings_scores(store)
 
 
 def stream_top_run_scorers(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import new_folder
 from creaseline.warehouse import cleaning, incremental, star
-from creaseline.warehouse.views import ExportViews
+from creaseline.warehouse.views import ExportViews, open_views
 
 
 def clean_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def fact_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def deliveries_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries as one flat table, labelled from all four dimensions."""
-    return star.deliveries_wide(ExportViews(spark, folder).star_tables)
+    return star.deliveries_wide(open_views(spark, folder).star_tables)
 
 
 def _open_gold(spark: SparkSession, gold_folder: str | None, table: str) -> Store:
@@ -107,10 +107,10 @@ def refresh_batter_totals(spark: SparkSession, folder: str, gold_folder: str | N
     views = ExportViews(spark, folder)
     gold = _open_gold(spark, gold_folder, incremental.BATTER_TOTALS)
     if not gold.exists(incremental.BATTER_TOTALS):
-        incremental.store_batter_totals(gold, views.deliveries)
+        incremental.store_batter_totals(gold, views.deliveries())
     tidy = cleaning.tidy_deliveries(views.read("ball_corrections"))
     corrections = star.fact_deliveries(tidy, *incremental.CORRECTION_ORDER)
-    return incremental.refresh_batter_totals(gold, views.deliveries, corrections)
+    return incremental.refresh_batter_totals(gold, views.deliveries(), corrections)
 
 
 def upsert_dim_match(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:

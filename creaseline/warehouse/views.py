@@ -1,4 +1,4 @@
-"""The silver and gold tables as lazy views straight over a folder of exports."""
+"""The silver and gold tables by name: read from a warehouse, or derived on the fly from a folder of exports."""
 
 from __future__ import annotations
 
@@ -6,7 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.catalog import DELIVERY_KEY
+from creaseline.operators.frames import spread
 from creaseline.sources.exports import read_export
+from creaseline.sources.filesystem import FileSystem
+from creaseline.sources.layout import Layout
+from creaseline.sources.store import Store
 from creaseline.warehouse import cleaning, star
 
 
@@ -39,7 +44,7 @@ class ExportViews:
 
     @cached_property
     def ball_by_ball(self) -> DataFrame:
-        return cleaning.clean_ball_by_ball(self.read("raw_ball_by_ball"), self.teams)
+        return cleaning.clean_ball_by_ball(spread(self.read("raw_ball_by_ball"), *DELIVERY_KEY), self.teams)
 
     @cached_property
     def dim_team(self) -> DataFrame:
@@ -61,17 +66,42 @@ class ExportViews:
     def fact_deliveries(self) -> DataFrame:
         return star.fact_deliveries(self.ball_by_ball)
 
-    @cached_property
-    def team_sheets(self) -> DataFrame:
-        return star.team_sheets(self.player_match)
-
-    @cached_property
-    def deliveries(self) -> DataFrame:
-        """The fact for questions that don't ask about teams: no team ids, so no lookup, but the batting position."""
+    def deliveries(self, *carry: str) -> DataFrame:
+        """The fact without team ids, which saves their lookup, plus the cleaned deliveries' columns ``carry``."""
         tidy = cleaning.tidy_deliveries(self.read("raw_ball_by_ball"))
-        return star.fact_deliveries(tidy, "striker_batting_position").drop("batting_team_id", "bowling_team_id")
+        return star.fact_deliveries(tidy, *carry).drop("batting_team_id", "bowling_team_id")
 
     @property
     def star_tables(self) -> dict[str, DataFrame]:
-        """The star's five tables by name."""
         return {name: getattr(self, name) for name in star.STAR_SCHEMAS}
+
+
+class StoredViews:
+    """The same tables as a warehouse has stored them, corrections included."""
+
+    def __init__(self, spark: SparkSession, layout: Layout):
+        self._silver = Store(spark, layout.silver)
+        self.star_tables = Store(spark, layout.gold).read_all(star.STAR_SCHEMAS)
+        self.dim_team = self.star_tables["dim_team"]
+        self.dim_player = self.star_tables["dim_player"]
+        self.dim_match = self.star_tables["dim_match"]
+        self.dim_date = self.star_tables["dim_date"]
+        self.fact_deliveries = self.star_tables[star.FACT]
+
+    @cached_property
+    def player_match(self) -> DataFrame:
+        return self._silver.read("player_match", cleaning.SILVER_SCHEMAS["player_match"])
+
+    @cached_property
+    def ball_by_ball(self) -> DataFrame:
+        return self._silver.read("ball_by_ball", cleaning.SILVER_SCHEMAS["ball_by_ball"])
+
+    def deliveries(self, *carry: str) -> DataFrame:
+        """The stored fact. It lacks the columns ``carry``, so with any it is derived from silver, uncorrected."""
+        return star.fact_deliveries(self.ball_by_ball, *carry) if carry else self.fact_deliveries
+
+
+def open_views(spark: SparkSession, folder: str) -> ExportViews | StoredViews:
+    """The stored tables if ``folder`` is a warehouse with a gold layer, else views over the exports in it."""
+    layout = Layout(folder)
+    return StoredViews(spark, layout) if FileSystem(spark, folder).exists(layout.gold) else ExportViews(spark, folder)

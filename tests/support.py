@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.sources.exports import SCHEMAS
 
@@ -28,6 +28,11 @@ def export_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW_TYPES[dtype]) for name, dtype in fields]))
 
 
+def export_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """:func:`export_table` as a DataFrame."""
+    return spark.createDataFrame(export_table(table, rows), SCHEMAS[table])
+
+
 def write_exports(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A folder of exports in which the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -56,9 +61,8 @@ def _same(ours, theirs) -> bool:
     return ours == theirs
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns and types, and the same rows equally often, in any order."""
-    actual = frame.toArrow()
     assert actual.column_names == expected.column_names
     for ours, theirs in zip(actual.schema, expected.schema, strict=True):
         assert ours.type == theirs.type or all(map(pa.types.is_timestamp, (ours.type, theirs.type))), (ours, theirs)
