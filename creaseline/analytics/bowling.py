@@ -1,4 +1,4 @@
-"""Bowling leaderboards and careers, and how batters get out."""
+"""Bowling leaderboards and careers, how batters get out, and the fielders' part in it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.analytics.batting import LEADERBOARD_SIZE, MIN_BALLS, with_names
-from creaseline.functions.cricket import economy, is_player, runs_conceded
+from creaseline.functions.cricket import is_player, per_over, runs_conceded
 from creaseline.functions.measures import total
 
 # The kind of dismissal that the source writes, in varying case, where nobody was out.
 NO_DISMISSAL = "not applicable"
 
+FIELDING_COLUMNS = ("fielders", "caught", "caught_and_bowled", "keeper_catch", "stumped", "run_out")
+
 
 def _figures() -> list[Column]:
     return [
@@ -37,7 +39,7 @@ def best_economy_rates(
 ) -> DataFrame:
     """The ``n`` bowlers who concede the fewest runs per over, among those with at least ``min_balls``."""
     regulars = bowler_totals(fact, dim_player).where(F.col("balls") >= min_balls)
-    rate = economy("conceded", "balls").alias("economy")
+    rate = per_over("conceded", "balls").alias("economy")
     rated = regulars.select("player_id", "player_name", rate, "conceded", "balls")
     return rated.orderBy(F.asc_nulls_last("economy"), "player_id").limit(n)
 
@@ -52,7 +54,7 @@ def careers(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     )
     return with_names(records, dim_player, "left").select(
         *("player_id", "player_name", "matches", "balls", "wickets", "conceded"),
-        economy("conceded", "balls").alias("economy"),
+        per_over("conceded", "balls").alias("economy"),
         F.expr("best.wickets AS best_wickets"),
         F.expr("-best.saved AS best_conceded"),
     )
@@ -62,3 +64,21 @@ def dismissal_type_mix(fact: DataFrame) -> DataFrame:
     """Dismissals by kind, most frequent first. Each spelling is a kind of its own."""
     dismissals = fact.where(F.lower("out_type") != NO_DISMISSAL).selectExpr("out_type AS dismissal_type")
     return dismissals.groupBy("dismissal_type").count().orderBy(F.desc("count"), "dismissal_type")
+
+
+def fielding_records(deliveries: DataFrame, dim_player: DataFrame) -> DataFrame:
+    """Everyone's catches, stumpings and run-outs. ``deliveries`` are fact rows with ``FIELDING_COLUMNS``."""
+    records = (
+        deliveries.where("caught = 1 OR caught_and_bowled = 1 OR stumped = 1 OR run_out = 1")
+        # The source names no fielder where the bowler took the catch.
+        .withColumn("player_id", F.expr("if(caught_and_bowled = 1, bowler_id, fielders)"))
+        .where(is_player("player_id"))
+        .groupBy("player_id")
+        .agg(
+            F.expr("count_if(caught = 1 OR caught_and_bowled = 1) AS catches"),
+            F.expr("count_if(caught = 1 AND keeper_catch = 1) AS keeper_catches"),
+            F.expr("count_if(stumped = 1) AS stumpings"),
+            F.expr("count_if(run_out = 1) AS run_outs"),
+        )
+    )
+    return with_names(records, dim_player, "left").select("player_id", "player_name", *records.columns[1:])

@@ -1,11 +1,22 @@
-"""What happened within each innings: scorecards, partnerships and the course of a chase."""
+"""What happened within each innings: totals, scorecards, wickets, partnerships and the course of a chase."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.functions.cricket import OVERS_PER_INNINGS, hit_for, is_player, team_runs
+from creaseline.catalog import DELIVERY_KEY
+from creaseline.functions.cricket import (
+    BALLS_PER_OVER,
+    OVERS_PER_INNINGS,
+    each_player,
+    hit_for,
+    is_legal,
+    is_player,
+    per_over,
+    runs_conceded,
+    team_runs,
+)
 from creaseline.functions.measures import total
 
 INNINGS_KEY = ("match_id", "innings_no")
@@ -14,11 +25,10 @@ IN_AN_INNINGS = "match_id IS NOT NULL AND innings_no IS NOT NULL"
 
 def batting_scorecards(fact: DataFrame) -> DataFrame:
     """A line for everyone who came to the crease in an innings, even without facing a ball."""
-    at_crease = "explode(array_distinct(array(striker_id, non_striker_id, player_out_id))) AS player_id"
     on_strike = F.expr("player_id = striker_id")
     return (
         fact.where(IN_AN_INNINGS)
-        .selectExpr("*", at_crease)
+        .select("*", each_player("striker_id", "non_striker_id", "player_out_id"))
         .where(is_player("player_id"))
         .groupBy(*INNINGS_KEY, "player_id")
         .agg(
@@ -31,6 +41,59 @@ def batting_scorecards(fact: DataFrame) -> DataFrame:
     )
 
 
+def bowling_scorecards(fact: DataFrame) -> DataFrame:
+    """Each bowler's figures in each innings. A maiden is a whole over of theirs that cost them nothing."""
+    overs = (
+        fact.where(F.expr(IN_AN_INNINGS) & is_player("bowler_id"))
+        .groupBy(*INNINGS_KEY, F.col("bowler_id").alias("player_id"), "over_id")
+        .agg(
+            F.count_if(is_legal()).alias("legal_balls"),
+            total(runs_conceded()).alias("conceded"),
+            total("bowler_wicket").alias("wickets"),
+        )
+    )
+    figures = overs.groupBy(*INNINGS_KEY, "player_id").agg(
+        *(F.sum(figure).alias(figure) for figure in ("legal_balls", "conceded", "wickets")),
+        F.expr(f"count_if(over_id IS NOT NULL AND legal_balls >= {BALLS_PER_OVER} AND conceded = 0) AS maidens"),
+    )
+    return figures.withColumn("economy", per_over("conceded", "legal_balls"))
+
+
+def innings_totals(fact: DataFrame) -> DataFrame:
+    """Each innings in one line. Its season and teams are those that most of its deliveries name together."""
+    labels = ("season", "batting_team_id", "bowling_team_id")
+    figures = {
+        "deliveries": F.count("*"),
+        "legal_balls": F.count_if(is_legal()),
+        "runs": total(team_runs()),
+        "extras": total("extra_runs"),
+        "wickets": F.count_if(is_player("player_out_id")),
+    }
+    parts = fact.where(IN_AN_INNINGS).groupBy(*INNINGS_KEY, *labels)
+    return (
+        parts.agg(*(figure.alias(name) for name, figure in figures.items()))
+        .groupBy(*INNINGS_KEY)
+        .agg(F.max(F.struct("deliveries", *labels)).alias("most"), *(F.sum(name).alias(name) for name in figures))
+        .select(*INNINGS_KEY, *(f"most.{label}" for label in labels), *figures)
+    )
+
+
+def fall_of_wickets(fact: DataFrame) -> DataFrame:
+    """The score at which each wicket fell. Rows of one delivery add up their runs, but make one wicket at most."""
+    balls = (
+        fact.dropna(subset=DELIVERY_KEY)
+        .groupBy(*DELIVERY_KEY)
+        .agg(F.sum(team_runs()).alias("runs"), F.min("player_out_id").alias("player_out_id"))
+    )
+    so_far = Window.partitionBy(*INNINGS_KEY).orderBy("over_id", "ball_id")
+    return balls.select(
+        *INNINGS_KEY,
+        F.count("player_out_id").over(so_far).alias("wicket_no"),
+        *("over_id", "ball_id", "player_out_id"),
+        F.sum("runs").over(so_far).alias("score"),
+    ).where("player_out_id IS NOT NULL")
+
+
 def partnerships(fact: DataFrame) -> DataFrame:
     """What each pair of batters added together in an innings; ``player_a`` is the smaller id."""
     two_batters = is_player("striker_id") & is_player("non_striker_id") & F.expr("striker_id != non_striker_id")

@@ -35,6 +35,11 @@ def team_season_standings(spark: SparkSession, folder: str) -> DataFrame:
     return teams.season_standings(open_views(spark, folder).dim_match)
 
 
+def net_run_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's net run rate per season."""
+    return teams.net_run_rates(innings_totals(spark, folder))
+
+
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:
     """The record between every two teams that have met."""
     return teams.head_to_head(open_views(spark, folder).dim_match)
@@ -114,6 +119,12 @@ def dismissal_type_mix(spark: SparkSession, folder: str) -> DataFrame:
     return bowling.dismissal_type_mix(open_views(spark, folder).deliveries())
 
 
+def fielding_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fielder's catches, stumpings and run-outs."""
+    views = open_views(spark, folder)
+    return bowling.fielding_records(views.deliveries(*bowling.FIELDING_COLUMNS), views.dim_player)
+
+
 def runs_per_season(spark: SparkSession, folder: str) -> DataFrame:
     """Runs off the bat per season."""
     return seasons.runs_per_season(open_views(spark, folder).deliveries())
@@ -146,6 +157,21 @@ def batting_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     return innings.batting_scorecards(open_views(spark, folder).deliveries())
 
 
+def bowling_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each bowler's figures in every innings."""
+    return innings.bowling_scorecards(open_views(spark, folder).deliveries())
+
+
+def innings_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The teams, runs, wickets and balls of every innings."""
+    return innings.innings_totals(open_views(spark, folder).fact_deliveries)
+
+
+def fall_of_wickets(spark: SparkSession, folder: str) -> DataFrame:
+    """The score at which every wicket fell."""
+    return innings.fall_of_wickets(open_views(spark, folder).deliveries())
+
+
 def partnerships(spark: SparkSession, folder: str) -> DataFrame:
     """The runs that each pair of batters added in each innings."""
     return innings.partnerships(open_views(spark, folder).deliveries())

@@ -1,5 +1,6 @@
 WITH overs AS (
-    SELECT match_id, innings_no, over_id, (coalesce(sum(runs_scored), 0) + coalesce(sum(extra_runs), 0))::BIGINT AS runs,
+    SELECT match_id, innings_no, over_id,
+        (coalesce(sum(runs_scored), 0) + coalesce(sum(extra_runs), 0))::BIGINT AS runs,
         count(*) FILTER (player_out <> -1) AS fallen
     FROM raw_ball_by_ball
     WHERE match_id IS NOT NULL
@@ -14,4 +15,5 @@ WITH overs AS (
 SELECT *, target - score AS runs_needed,
     CASE WHEN runs_needed > 0 AND over_id < 20 THEN runs_needed / (20 - over_id::BIGINT) END AS required_rate
 FROM chases
-LEFT JOIN (SELECT match_id, (1 + sum(runs))::BIGINT AS target FROM overs WHERE innings_no = 1 GROUP BY ALL) USING (match_id)
+LEFT JOIN (SELECT match_id, (1 + sum(runs))::BIGINT AS target FROM overs WHERE innings_no = 1 GROUP BY ALL)
+    USING (match_id)

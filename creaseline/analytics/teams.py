@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creaseline.functions.cricket import in_powerplay
+from creaseline.functions.cricket import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS, in_powerplay, per_over
 from creaseline.functions.measures import percent, total
 
 
@@ -101,3 +101,22 @@ def powerplay_splits(fact: DataFrame, dim_team: DataFrame) -> DataFrame:
     )
     share = percent("powerplay_runs", F.expr("powerplay_runs + other_runs")).alias("powerplay_pct")
     return splits.join(dim_team, "team_id", "left").select("season", "team_id", "team_name", *splits.columns[2:], share)
+
+
+def net_run_rates(innings_totals: DataFrame) -> DataFrame:
+    """Per season and team, runs scored per over less runs conceded per over: the usual tie-break in a table.
+
+    A side that was bowled out counts as having used all its overs. Innings that break a tie are left out.
+    """
+    balls = f"if(wickets >= {WICKETS_PER_INNINGS}, {OVERS_PER_INNINGS * BALLS_PER_OVER}, legal_balls) AS balls"
+    sides = innings_totals.where("innings_no IN (1, 2)").selectExpr(
+        "season", "runs", balls, "stack(2, true, batting_team_id, false, bowling_team_id) AS (batted, team_id)"
+    )
+    batted = F.col("batted")
+    totals = sides.dropna().groupBy("season", "team_id")
+    return totals.agg(
+        total("runs", where=batted).alias("runs_for"),
+        total("balls", where=batted).alias("balls_for"),
+        total("runs", where=~batted).alias("runs_against"),
+        total("balls", where=~batted).alias("balls_against"),
+    ).withColumn("net_run_rate", per_over("runs_for", "balls_for") - per_over("runs_against", "balls_against"))

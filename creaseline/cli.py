@@ -22,6 +22,7 @@ STAGES = {
     "run": stages.run_all,
     "explore": stages.explore,
     "validate": stages.validate,
+    "failures": stages.first_failures,
     "silver": stages.build_silver,
     "gold": stages.build_gold,
     "charts": stages.build_charts,

@@ -18,6 +18,14 @@ def is_player(column: str) -> Column:
     return F.col(column) != NOBODY
 
 
+def each_player(*columns: str) -> Column:
+    """A row for each of the id columns, as ``player_id``; null where an earlier column named the same player."""
+    ids = [columns[0]]
+    for place, name in enumerate(columns[1:], start=1):
+        ids.append(f"if({name} IN ({', '.join(columns[:place])}), NULL, {name})")
+    return F.expr(f"explode(array({', '.join(ids)})) AS player_id")
+
+
 def team_runs() -> Column:
     """What a delivery adds to the batting side's score: runs off the bat and extras, nulls as 0."""
     return F.expr("coalesce(bigint(runs_scored), 0) + coalesce(extra_runs, 0)")
@@ -28,6 +36,11 @@ def runs_conceded() -> Column:
     return F.expr("bigint(runs_scored) + wides + noballs")
 
 
+def is_legal() -> Column:
+    """Whether the delivery counts towards its over, as all do but wides and no-balls."""
+    return F.expr("(wides > 0 OR noballs > 0) IS NOT TRUE")
+
+
 def hit_for(runs: int) -> Column:
     """Whether exactly so many runs came off the bat."""
     return F.col("runs_scored") == runs
@@ -38,6 +51,6 @@ def in_powerplay() -> Column:
     return F.expr(f"coalesce(over_id <= {POWERPLAY_OVERS}, false)")
 
 
-def economy(conceded: str, balls: str) -> Column:
-    """Runs conceded per over, null without balls."""
-    return F.try_divide(conceded, F.col(balls) / BALLS_PER_OVER)
+def per_over(runs: str, balls: str) -> Column:
+    """Runs per over, null without balls: a side's run rate, or a bowler's economy."""
+    return F.try_divide(runs, F.col(balls) / BALLS_PER_OVER)

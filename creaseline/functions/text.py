@@ -6,6 +6,8 @@ Each function takes and returns SQL text, so that a wide table is typed or check
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -33,6 +35,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def literals(texts: Iterable[str]) -> str:
+    """A SQL array of string literals."""
+    return f"array({', '.join(map(literal, texts))})"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text has the pattern; ``$`` would let a final line break through."""
     return rf"({text} RLIKE r'^(?:{pattern})\z')"

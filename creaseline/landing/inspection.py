@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
-from creaseline.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, literal, matches
+from creaseline.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, literal, literals, matches
 from creaseline.landing.lines import cell_at, cell_count, data_lines, split_files
 from creaseline.quality.rules import MISSING_COLUMN, UNEXPECTED_COLUMN, first_error_type, value_rules
 
@@ -16,18 +16,14 @@ from creaseline.quality.rules import MISSING_COLUMN, UNEXPECTED_COLUMN, first_er
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def _texts(values: Iterable[str]) -> str:
-    return f"array({', '.join(map(literal, values))})"
-
-
 def _by_dataset(value: Callable[[Dataset], str]) -> str:
     """SQL that picks a value by the dataset that the file's name stands for; null for other names."""
     cases = " ".join(f"WHEN {literal(dataset.file_name)} THEN {value(dataset)}" for dataset in DATASETS.values())
     return f"CASE file_name {cases} END"
 
 
-_EXPECTED_HEADERS = _by_dataset(lambda dataset: _texts(field.header for field in dataset.fields))
-_REQUIRED_HEADERS = _by_dataset(lambda dataset: _texts(field.header for field in dataset.fields if field.required))
+_EXPECTED_HEADERS = _by_dataset(lambda dataset: literals(field.header for field in dataset.fields))
+_REQUIRED_HEADERS = _by_dataset(lambda dataset: literals(field.header for field in dataset.fields if field.required))
 
 
 def _dataset_files(files: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
         .groupBy("file_id", "place", "column_name")
         .agg(F.max(F.expr(needed)).alias("widest"), F.count("value").alias("n_values"))
     )
-    inferred = f"{_texts(INFERRED_TYPES)}[coalesce(widest, 3)] AS inferred_type"
+    inferred = f"{literals(INFERRED_TYPES)}[coalesce(widest, 3)] AS inferred_type"
     return columns.selectExpr("file_id", "place + 1 AS position", "column_name", inferred, "n_values")
 
 
@@ -88,7 +84,7 @@ def line_errors(files: DataFrame) -> DataFrame:
     """One row per data line and failing field, the field spelt as in the header.
 
     Fields share a handful of distinct checks. Each file's header is matched to them once, and then one
-    small expression judges the cells of all datasets.
+    expression judges the cells of all datasets.
     """
     fields = [field for dataset in DATASETS.values() for field in dataset.fields]
     check_of = {field: first_error_type(value_rules(field, "value", "string")) for field in fields}
@@ -109,8 +105,7 @@ def line_errors(files: DataFrame) -> DataFrame:
     verdict = f"CASE check_no {' '.join(f'WHEN {place} THEN {check}' for check, place in number.items())} END"
     return (
         data_lines(matched, "file_id", "fields", "checks")
-        .selectExpr("*", "posexplode_outer(checks) AS (place, check_no)")
-        .withColumn("value", F.expr("get(cells, place)"))
-        .selectExpr("file_id", "row_index", "fields[place] AS field", f"{verdict} AS error_type")
+        .selectExpr("*", f"posexplode(zip_with(checks, cells, (check_no, value) -> {verdict})) AS (place, error_type)")
         .where("error_type IS NOT NULL")
+        .selectExpr("file_id", "row_index", "fields[place] AS field", "error_type")
     )

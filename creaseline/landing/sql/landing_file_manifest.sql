@@ -7,7 +7,8 @@ WITH sizes AS (
     WHERE head.row_index = -1
     GROUP BY ALL
 )
-SELECT file_id, dataset, CASE WHEN dataset IS NULL THEN 'unknown' WHEN data_rows > 0 THEN 'ready' ELSE 'empty' END AS status,
+SELECT file_id, dataset,
+    CASE WHEN dataset IS NULL THEN 'unknown' WHEN data_rows > 0 THEN 'ready' ELSE 'empty' END AS status,
     coalesce(width, 0) AS column_count, coalesce(data_rows, 0) AS data_rows, coalesce(short_rows, 0) AS short_rows,
     coalesce(long_rows, 0) AS long_rows
 FROM landing_files

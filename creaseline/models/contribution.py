@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DELIVERY_KEY
-from creaseline.functions.cricket import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS, is_player, team_runs
+from creaseline.functions.cricket import (
+    BALLS_PER_OVER,
+    OVERS_PER_INNINGS,
+    WICKETS_PER_INNINGS,
+    is_legal,
+    is_player,
+    team_runs,
+)
 from creaseline.functions.measures import total
 from creaseline.models.regression import LinearModel, fit_logistic
 from creaseline.operators.lookup import Lookup, look_up
@@ -30,12 +37,13 @@ def _states(fact: DataFrame) -> DataFrame:
 
     That leaves a match a few hundred rows, so it is safe to put a window over it.
     """
-    keyed = fact.where(f"innings_no IN (1, 2) AND over_id BETWEEN 1 AND {OVERS_PER_INNINGS}").dropna(subset=DELIVERY_KEY)
+    in_main_innings = f"innings_no IN (1, 2) AND over_id BETWEEN 1 AND {OVERS_PER_INNINGS}"
+    keyed = fact.where(in_main_innings).dropna(subset=DELIVERY_KEY)
     balls = keyed.groupBy(*DELIVERY_KEY).agg(
         *(F.max(name).alias(name) for name in ("season", "striker_id", "bowler_id")),
         F.max(team_runs()).alias("runs"),
         F.max(F.when(is_player("player_out_id"), 1).otherwise(0)).alias("fell"),
-        F.expr("min(if(wides > 0 OR noballs > 0, 0, 1)) AS legal"),
+        F.min(is_legal().cast("int")).alias("legal"),
     )
     match = Window.partitionBy("match_id").orderBy(*DELIVERY_KEY[1:]).rowsBetween(Window.unboundedPreceding, 0)
 
@@ -45,13 +53,15 @@ def _states(fact: DataFrame) -> DataFrame:
     def in_innings(value: str) -> Column:
         return F.when(F.col("innings_no") == 1, so_far(value, 1)).otherwise(so_far(value, 2))
 
-    return balls.withColumns(
+    states = balls.withColumns(
         {
             "lead": in_innings("runs") - F.when(F.col("innings_no") == 2, so_far("runs", 1)).otherwise(0),
             "wickets_left": WICKETS_PER_INNINGS - in_innings("fell"),
             "balls_left": OVERS_PER_INNINGS * BALLS_PER_OVER - in_innings("legal"),
         }
-    ).drop("over_id", "ball_id")
+    )
+    figures = (f"double(coalesce({name}, 0)) AS {name}" for name in (*_AFTER, "runs", "fell", "legal"))
+    return states.selectExpr("match_id", "innings_no", "season", "striker_id", "bowler_id", *figures)
 
 
 def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearModel]:
@@ -68,7 +78,9 @@ def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearMode
 
     def fit(innings: int) -> LinearModel:
         rows, features = outcomes.where(F.col("innings_no") == innings), _features(*_AFTER)
-        return LinearModel(0.0, (0.0,) * len(features)) if rows.isEmpty() else fit_logistic(rows, features, "won", "cases")
+        if rows.isEmpty():
+            return LinearModel(0.0, (0.0,) * len(features))
+        return fit_logistic(rows, features, "won", "cases")
 
     return run_together(states.sparkSession, {1: lambda: fit(1), 2: lambda: fit(2)})
 
@@ -90,18 +102,19 @@ def win_contribution(fact: DataFrame, dim_match: DataFrame) -> DataFrame:
     """
     states = checkpoint(_states(fact))
     models = _fit_models(states, dim_match)
-    swing = _chance(models, _AFTER) - _chance(models, _BEFORE)
-    credits = (
-        states.where("season IS NOT NULL")
-        .withColumn("swing", swing)
-        .selectExpr("season", "stack(2, true, striker_id, swing, false, bowler_id, -swing) AS (batted, player_id, gain)")
-        .where(is_player("player_id"))
-    )
+    swing = F.sum(_chance(models, _AFTER)) - F.sum(_chance(models, _BEFORE))
+    duels = states.where("season IS NOT NULL").groupBy("season", "striker_id", "bowler_id")
+    sides = "stack(2, true, striker_id, swing, false, bowler_id, -swing) AS (batted, player_id, gain)"
+    gains = duels.agg(F.count("*").alias("balls"), swing.alias("swing")).selectExpr("season", "balls", sides)
     batted = F.col("batted")
-    return credits.groupBy("season", "player_id").agg(
-        F.count_if(batted).alias("balls_faced"),
-        F.count_if(~batted).alias("balls_bowled"),
-        total("gain", where=batted).alias("batting_wins_added"),
-        total("gain", where=~batted).alias("bowling_wins_added"),
-        F.sum("gain").alias("wins_added"),
+    return (
+        gains.where(is_player("player_id"))
+        .groupBy("season", "player_id")
+        .agg(
+            total("balls", where=batted).alias("balls_faced"),
+            total("balls", where=~batted).alias("balls_bowled"),
+            total("gain", where=batted).alias("batting_wins_added"),
+            total("gain", where=~batted).alias("bowling_wins_added"),
+            F.sum("gain").alias("wins_added"),
+        )
     )

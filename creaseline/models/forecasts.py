@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.catalog import DELIVERY_KEY
 from creaseline.functions.cricket import OVERS_PER_INNINGS, WICKETS_PER_INNINGS, is_player, team_runs
 from creaseline.functions.measures import total
 from creaseline.models.regression import fit_linear, fit_logistic
@@ -99,4 +100,4 @@ def wicket_probability(deliveries: DataFrame) -> DataFrame:
         players.by("bowling", "bowler_id", by_bowler="factor"),
     )
     probability = F.least(expected * F.expr("coalesce(by_striker, 1) * coalesce(by_bowler, 1)"), F.lit(1.0))
-    return scored.select("match_id", "innings_no", "over_id", "ball_id", "bowler_wicket", probability.alias("probability"))
+    return scored.select(*DELIVERY_KEY, "bowler_wicket", probability.alias("probability"))

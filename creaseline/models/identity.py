@@ -53,13 +53,14 @@ def _match_keys(records: DataFrame) -> DataFrame:
     )
     others = "xxhash64(details, slice(words, 1, place), slice(words, place + 2, size(words))) AS others"
     dropped = f"explode(sequence(0, if(length(word) < {MIN_LETTERS_FOR_SLIP}, 0, length(word)))) AS dropped"
+    key = "xxhash64(others, left(word, dropped - 1) || substr(word, dropped + 1)) AS key"
     return (
         people.where("born IS NOT NULL")
         .distinct()
         .selectExpr("*", "posexplode(words) AS (place, word)")
         .selectExpr("player_id", "born", "word", others)
         .selectExpr("*", dropped)
-        .selectExpr("player_id", "born", "xxhash64(others, left(word, dropped - 1) || substr(word, dropped + 1)) AS key")
+        .selectExpr("player_id", "born", key)
     )
 
 
@@ -87,7 +88,7 @@ def resolve_identities(raw_players: DataFrame, raw_player_match: DataFrame) -> D
     together = appearances.groupBy("person", "match_id").agg(F.expr("min(player_id) != max(player_id) AS clash"))
     clashes = Lookup.saved(together.where("clash").select("person", "clash").distinct(), "person")
 
-    names = latest(records.select("player_id", "player_name", "registered", "record"), ["player_id"], ["registered", "record"])
+    names = latest(records, ["player_id"], ["registered", "record"])
     return look_up(look_up(names, by_id), clashes.by("person", clash="clash")).selectExpr(
         "player_id",
         "trim(player_name) AS player_name",

@@ -33,7 +33,9 @@ class LinearModel:
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    return rows.select(vector, F.expr(f"double({label})"), F.expr(f"double({weight})")).toDF("features", "label", "weight")
+    return rows.select(
+        vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+    )
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint, checkpoint_counted
+from creaseline.sources.workspace import checkpoint, checkpoint_pass
 
 # Keeping the nodes' ranks for a few passes lets hubs form; redrawing them breaks up unlucky chains.
 _PASSES_PER_DRAW = 3
@@ -24,8 +24,8 @@ def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) ->
     hubs = Lookup.saved(rows.groupBy(*group).agg(F.expr(f"min_by({member}, {_rank(member, 0)}) AS hub")), *group)
     tied = look_up(rows, hubs.by(*group, hub="hub")).selectExpr(f"{member} AS a", f"coalesce(hub, {member}) AS b")
     roots = _roots(checkpoint(tied.distinct()))
-    components = Lookup.saved(roots.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("size")), "root")
-    labelled = look_up(roots, components.by("root", component="first", component_size="size"))
+    components = roots.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    labelled = look_up(roots, Lookup.saved(components, "root").by("root", component="first", component_size="size"))
     return labelled.selectExpr(f"node AS {member}", "component", "component_size")
 
 
@@ -46,7 +46,9 @@ def _roots(edges: DataFrame) -> DataFrame:
         parents = Lookup.saved(neighbours.groupBy("node").agg(lowest), "node")
         passes.append(parents)
         moved = look_up(edges, parents.by("a", x="root"), parents.by("b", y="root")).where("x != y")
-        edges, remaining = checkpoint_counted(moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct())
+        merged = moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
+        edges, measured = checkpoint_pass(merged, rows=F.count("*"))
+        remaining = measured["rows"]
 
     roots = passes.pop()
     for parents in reversed(passes):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import quoted
@@ -42,18 +42,17 @@ def top_n(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def first_rows(rows: DataFrame, n: int) -> tuple[DataFrame, int]:
-    """The first ``n`` rows by all columns from left to right, nulls last, and the number of all rows.
+def first_rows(rows: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows by all columns from left to right, nulls last.
 
     A narrow pass finds how far the leading column has to go, so that only the rows up to there are read whole.
     """
     order = row_order(rows)
     lead = F.col(quoted(rows.columns[0]))
-    seen = Observation()
-    leading = rows.select(lead).observe(seen, F.count("*").alias("rows")).orderBy(order[0]).limit(n)
+    leading = rows.select(lead).orderBy(order[0]).limit(n)
     [(known, last)] = leading.agg(F.count(lead), F.max(lead)).collect()
     candidates = rows.where(lead <= last) if known == n else rows
-    return candidates.orderBy(*order).limit(n), seen.get["rows"] if known else rows.count()
+    return candidates.orderBy(*order).limit(n)
 
 
 def row_order(rows: DataFrame) -> list[Column]:

@@ -1,26 +1,28 @@
 """Solving ``value = constant + weights x value`` over a graph, with edges and values both distributed.
 
-The edges are partitioned once, those of a busy node over several tasks, and stay where they are; a step
-moves only one number per node. Plain repetition converges slowly where the graph has loosely linked parts,
-so every few steps the recent ones are combined into the estimate with the smallest residual (Anderson
-acceleration). All that is collected for this is a small matrix of inner products.
+The edges are partitioned once and stay where they are; a step is one shuffle of sums per node. Plain
+repetition converges slowly where the graph has loosely linked parts, so every few steps are combined into
+the estimate with the smallest residual (restarted Anderson acceleration). All that is collected for this
+is a small matrix of inner products.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.operators.frames import union_all
 from creaseline.session import cached, in_session, session_with
-from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from creaseline.sources.workspace import checkpoint_counted, checkpoint_with
 
-EDGES_PER_TASK = 250_000
+EDGES_PER_TASK = 100_000
 
-_STEPS_PER_CHECKPOINT = 5
-_REMEMBERED_STEPS = 20
+_STEPS = 8
+_STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
 
 
 def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_steps: int = 2000) -> DataFrame:
@@ -31,81 +33,71 @@ def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, m
     ``tolerance``, relative to values above 1, and raises if that takes over ``max_steps``.
     """
     caller = nodes.sparkSession
-    # A node's own edge brings its constant, and carries its earlier values from step to step.
+    # A node's own edge brings its constant, and keeps it in play if no other edge leads to it.
     own = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(constant) AS constant")
     links, size = checkpoint_counted(own.union(edges.selectExpr("source", "target", "double(weight)", "NULL")))
-    tasks = max(math.ceil(size / EDGES_PER_TASK), 2)
-    tasks = min(tasks, max(int(caller.conf.get("spark.sql.shuffle.partitions")), caller.sparkContext.defaultParallelism))
+    most_tasks = max(int(caller.conf.get("spark.sql.shuffle.partitions")), caller.sparkContext.defaultParallelism)
+    tasks = min(max(math.ceil(size / EDGES_PER_TASK), 2), most_tasks)
+    # Adaptive execution would merge partitions, and so move the edges in every step.
     work = session_with(caller, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
 
-    links = _partitioned(in_session(work, links), tasks, max(size // tasks // 4, 1))
+    links = _with_relays(in_session(work, links), math.ceil(size / tasks / 4)).repartition(tasks, "source", "via")
     with cached(links):
-        state = links.where("constant IS NOT NULL").selectExpr(
-            "source AS node",
-            "splits",
-            f"array_repeat(constant, {_REMEMBERED_STEPS}) AS results",
-            f"array_repeat(0D, {_REMEMBERED_STEPS}) AS residuals",
-        )
-        state = checkpoint(state.repartition(tasks, "node"))
-        products = np.zeros((_REMEMBERED_STEPS, _REMEMBERED_STEPS))
-        estimate = "results[0]"
-        for _ in range(0, max_steps, _STEPS_PER_CHECKPOINT):
-            state, newest, change = _advance(state, links, estimate)
+        values = links.where("constant IS NOT NULL").selectExpr("source AS node", "via AS relay", "constant AS value")
+        for _ in range(0, max_steps, _STEPS):
+            steps, products, change = _take_steps(values, links)
             if change <= tolerance:
-                return in_session(caller, state.selectExpr("node", "results[0] AS value"))
-            products = np.roll(products, _STEPS_PER_CHECKPOINT, axis=(0, 1))
-            products[:_STEPS_PER_CHECKPOINT], products[:, :_STEPS_PER_CHECKPOINT] = newest, newest.T
-            estimate = " + ".join(f"results[{age}] * {share:.17e}D" for age, share in _best_mix(products).items())
+                return in_session(caller, steps.where("relay = 0").selectExpr("node", f"v{_STEPS} AS value"))
+            mix = " + ".join(f"v{step} * {share:.17e}D" for step, share in enumerate(_best_mix(products), start=1))
+            values = steps.selectExpr("node", "relay", f"{mix} AS value")
     raise ArithmeticError(f"no convergence in {max_steps} steps")
 
 
-def _partitioned(links: DataFrame, tasks: int, share: int) -> DataFrame:
-    """Partition edges by source and salt; a source gets one salt for every ``share`` of its edges.
+def _with_relays(links: DataFrame, share: int) -> DataFrame:
+    """Let a busy node send through relays, one for every ``share`` of its edges, so that no task holds them all.
 
-    With ``share`` a fixed part of a task's edges, only a few sources per task can be split, so their list
-    is safe to broadcast.
+    A relay is a node that copies the busy one's value. An edge leaves ``via`` a relay of its source and arrives
+    ``at`` a relay of its target, 0 being the node itself. With ``share`` a fixed part of a task's edges, only a
+    few nodes per task can be busy, so their list is safe to broadcast.
     """
-    busy = links.groupBy("source").agg(F.expr(f"int(ceil(count(*) / {share})) AS splits")).where("splits > 1")
-    counted = links.join(F.broadcast(busy), "source", "left").fillna(1, "splits")
-    return counted.withColumn("salt", F.expr("pmod(hash(target), splits)")).repartition(tasks, "source", "salt")
+    busy = links.groupBy("source").agg(F.expr(f"int(ceil(count(*) / {share})) AS relays")).where("relays > 1")
+    routed = links.join(F.broadcast(busy), "source", "left").selectExpr(
+        *links.columns, "if(constant IS NULL AND relays > 1, 1 + pmod(hash(target), relays), 0) AS via", "0 AS at"
+    )
+    feeding_and_own = "stack(2, 1D, NULL, 0, 0D, 0D, relay) AS (weight, constant, via)"
+    relays = busy.selectExpr("source", "explode(sequence(1, relays)) AS relay")
+    return routed.union(relays.selectExpr("source", "source AS target", feeding_and_own, "relay AS at"))
 
 
-def _advance(state: DataFrame, links: DataFrame, estimate: str) -> tuple[DataFrame, np.ndarray, float]:
-    """Take some plain steps from ``estimate`` in one job, and put their results and residuals first in the state.
+def _take_steps(values: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
+    """Take some plain steps in one job, and lay their values out as ``v0``, ``v1`` and so on.
 
-    Also returns the new residuals' inner products with all remembered ones, and the last step's largest move.
+    Also returns the inner products of the steps' moves, and the last step's largest move.
     """
-    values = state.selectExpr("node", "splits", f"{estimate} AS v0")
-    for step in range(_STEPS_PER_CHECKPOINT):
-        sent = values.selectExpr("*", "explode(sequence(0, splits - 1)) AS copy").drop("splits").hint("shuffle_hash")
-        received = links.join(sent, F.expr("source = node AND salt = copy"))
-        carried = ["splits", *(f"v{earlier}" for earlier in range(step + 1))]
-        values = received.groupBy(F.expr("target AS node")).agg(
-            *(F.expr(f"max(if(constant IS NULL, NULL, {name})) AS {name}") for name in carried),
-            F.expr(f"sum(coalesce(constant, weight * v{step})) AS v{step + 1}"),
-        )
-
-    steps = range(_STEPS_PER_CHECKPOINT, 0, -1)
-    kept = _REMEMBERED_STEPS - _STEPS_PER_CHECKPOINT
-    advanced = state.join(values.drop("splits").hint("shuffle_hash"), "node").selectExpr(
-        "node",
-        "splits",
-        f"concat(array({', '.join(f'v{s}' for s in steps)}), slice(results, 1, {kept})) AS results",
-        f"concat(array({', '.join(f'v{s} - v{s - 1}' for s in steps)}), slice(residuals, 1, {kept})) AS residuals",
-    )
-    pairs = (f"sum(residuals[{new}] * residuals[{old}])" for new in range(len(steps)) for old in range(_REMEMBERED_STEPS))
-    advanced, measured = checkpoint_with(
-        advanced,
-        products=F.expr(f"array({', '.join(pairs)})"),
-        change=F.expr("coalesce(max(abs(residuals[0]) / greatest(abs(results[0]), 1)), 0)"),
+    trail = [values]
+    for _ in range(_STEPS):
+        received = links.join(trail[-1].hint("shuffle_hash"), F.expr("source = node AND via = relay"))
+        targets = received.groupBy(F.expr("target AS node"), F.expr("at AS relay"))
+        # A lazy checkpoint runs nothing, but gives every step the same small plan and so the same compiled code.
+        trail.append(targets.agg(F.expr("sum(coalesce(constant, weight * value)) AS value")).checkpoint(eager=False))
+    numbered = union_all(taken.selectExpr("*", f"{step} AS step") for step, taken in enumerate(trail))
+
+    columns = [f"sum(if(step = {step}, value, 0D)) AS v{step}" for step in range(len(trail))]
+    moves = [f"(v{step + 1} - v{step})" for step in range(_STEPS)]
+    steps, measured = checkpoint_with(
+        numbered.groupBy("node", "relay").agg(*map(F.expr, columns)),
+        products=F.expr(f"array({', '.join(f'sum({moves[a]} * {moves[b]})' for a, b in _STEP_PAIRS)})"),
+        change=F.expr(f"coalesce(max(abs({moves[-1]}) / greatest(abs(v{_STEPS}), 1)), 0)"),
     )
-    return advanced, np.array(measured["products"], dtype=float).reshape(len(steps), -1), measured["change"]
-
-
-def _best_mix(products: np.ndarray) -> dict[int, float]:
-    """Shares of the remembered steps, adding up to 1, under which their residuals cancel out best."""
-    ages = np.flatnonzero(np.diag(products))
-    lengths = np.sqrt(np.diag(products)[ages])
-    cosines = products[np.ix_(ages, ages)] / np.outer(lengths, lengths)
-    shares = np.linalg.solve(cosines + 1e-13 * np.eye(len(ages)), 1 / lengths) / lengths
-    return dict(zip(ages.tolist(), (shares / shares.sum()).tolist(), strict=True))
+    products = np.zeros((_STEPS, _STEPS))
+    for (a, b), product in zip(_STEP_PAIRS, measured["products"], strict=True):
+        products[a, b] = products[b, a] = product
+    return steps, products, measured["change"]
+
+
+def _best_mix(products: np.ndarray) -> list[float]:
+    """Shares of the steps, adding up to 1, under which their moves cancel out best."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths)
+    shares = np.linalg.solve(cosines + 1e-13 * np.eye(_STEPS), 1 / lengths) / lengths
+    return (shares / shares.sum()).tolist()

@@ -35,7 +35,7 @@ def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
 def _is_known_small(table: DataFrame) -> bool:
     """Whether Spark, going by the size of the files behind the table, will broadcast it unasked."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def bytes_for(cells: int) -> int:

@@ -9,12 +9,12 @@ any others, so no group grows with the data.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.frames import top_n_per_group
+from creaseline.operators.frames import spread, top_n_per_group
 from creaseline.operators.lookup import Lookup, bytes_for, look_up
 from creaseline.operators.sequences import running_totals
 from creaseline.sources.workspace import checkpoint, checkpoint_counted
@@ -39,11 +39,8 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
         others = f"transform(filter(contents, member -> member.id != id), member -> ({squared} AS squared, member.id))"
         return f"slice(sort_array({others}), 1, {k}) AS closest"
 
-    in_own_leaf = checkpoint(
-        leaves.table.selectExpr("node AS leaf", "contents", "inline(contents)").selectExpr(
-            "id", "leaf", *place, closest_members()
-        )
-    )
+    members = spread(leaves.table, "node").selectExpr("node AS leaf", "contents", "inline(contents)")
+    in_own_leaf = checkpoint(members.selectExpr("id", "leaf", *place, closest_members()))
     probes = in_own_leaf.selectExpr(
         "id", "leaf", *place, "array_max(closest).squared AS reach", f"leaf div {_FAN_OUT ** len(upper_levels)} AS node"
     )
@@ -57,7 +54,7 @@ def nearest_neighbours(points: DataFrame, key: str, coordinates: Sequence[str],
     return nearest.selectExpr(key, "position", "neighbour", "sqrt(squared) AS distance")
 
 
-def _squared_length(parts) -> str:
+def _squared_length(parts: Iterable[str]) -> str:
     return " + ".join(f"({part}) * ({part})" for part in parts)
 
 

@@ -72,9 +72,9 @@ def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
         columns = typed_columns(frames[name], dataset)
         key = ", ".join(f"{literal(c)}, bigint({columns[c]})" for c in (dataset.record_number, *dataset.key) if c)
         observed, tallies[name] = validation.observe_validity(frames[name], any_broken(rules))
-        errors.append(validation.row_errors(observed, rules, f"{literal(name)} AS dataset", f"map({key}) AS row_key"))
-    with settings(store.spark, WIDE_ROWS):
-        store.write(VALIDATION_ERRORS, union_all(errors))
+        invalid = observed.where(validation.IS_INVALID)
+        errors.append(validation.row_errors(invalid, rules, f"{literal(name)} AS dataset", f"map({key}) AS row_key"))
+    store.write(VALIDATION_ERRORS, union_all(errors))
     rows = []
     for name, observation in tallies.items():
         tally = observation.get
@@ -94,6 +94,13 @@ def validate(
     return validate_frames(frames, Store(spark, layout.quality))
 
 
+def first_failures(
+    spark: SparkSession, layout: Layout, *, max_examples: int = validation.MAX_EXAMPLES, multi_line: bool = False
+) -> DataFrame:
+    """Show all errors of each raw file's first failing rows, and how many more rows fail."""
+    return validation.failure_examples(load_datasets(spark, layout.raw, "text", multi_line=multi_line), max_examples)
+
+
 def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
     """Write silver or gold tables side by side, measuring ``null_cells`` and, of deliveries, the ``total`` runs."""
 
@@ -148,7 +155,7 @@ def read_gold(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
 
 
 def missing_in_gold(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The columns of the stored star that have missing values, with each table's shape."""
+    """List the columns of the stored star that have missing values, with each table's shape."""
     return profiling.missing_report(read_gold(spark, layout)).withColumnRenamed("dataset", "table_name")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
-from creaseline.functions.cricket import is_player, team_runs
+from creaseline.functions.cricket import each_player, is_player, team_runs
 from creaseline.functions.fingerprint import fingerprint
 from creaseline.functions.measures import total
 from creaseline.functions.text import literal, parse_integer
@@ -107,17 +107,17 @@ def orphan_keys(star: Mapping[str, DataFrame]) -> DataFrame:
 
 def lineup_mismatches(deliveries: DataFrame, player_match: DataFrame) -> DataFrame:
     """Players who batted or bowled in a match but are not on its cleaned team sheet, if it has one."""
-    named = "explode(array_distinct(array(striker_id, non_striker_id, bowler_id))) AS player_id"
     appearances = (
         deliveries.where("match_id IS NOT NULL")
-        .selectExpr("match_id", named)
+        .select("match_id", each_player("striker_id", "non_striker_id", "bowler_id"))
         .where(is_player("player_id"))
         .groupBy("match_id", "player_id")
         .agg(F.count("*").alias("deliveries"))
     )
-    listed = player_match.select("match_id", "player_id").distinct()
-    sheets = listed.select("match_id").distinct().withColumn("sheet_exists", F.lit(True))
-    unlisted = appearances.join(listed, ["match_id", "player_id"], "left_anti")
+    listed = player_match.selectExpr("match_id", "player_id", "true AS is_listed").distinct()
+    sheets = player_match.selectExpr("match_id", "true AS sheet_exists").distinct()
+    # Spark would move an anti join ahead of the count, and shuffle every delivery.
+    unlisted = appearances.join(listed, ["match_id", "player_id"], "left").where("is_listed IS NULL").drop("is_listed")
     return unlisted.join(sheets, "match_id", "left").fillna(False, "sheet_exists")
 
 

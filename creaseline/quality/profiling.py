@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from creaseline.functions.text import FLOATING_TYPES, is_marker, is_missing, literal, quoted, stripped
+from creaseline.functions.text import FLOATING_TYPES, is_marker, is_missing, literal, literals, quoted, stripped
 from creaseline.operators.frames import union_all
 
 PREVIEW_ROWS = 5
@@ -45,24 +46,23 @@ def preview(frames: Mapping[str, DataFrame], n_rows: int = PREVIEW_ROWS) -> Data
     )
 
 
+def _markers(name: str, frame: DataFrame) -> DataFrame:
+    """One row per cell that holds a marker."""
+    found = {}
+    for column, dtype in frame.dtypes:
+        if dtype == "string":
+            found[column] = f"CASE WHEN {is_marker(quoted(column))} THEN {stripped(quoted(column))} END"
+        elif dtype in FLOATING_TYPES:
+            found[column] = f"CASE WHEN isnan({quoted(column)}) THEN 'NaN' END"
+    cells = frame.selectExpr(f"posexplode(array({', '.join(found.values())})) AS (place, marker)")
+    column_name = f"{literals(found)}[place] AS column_name"
+    return cells.where("marker IS NOT NULL").selectExpr(f"{literal(name)} AS dataset", column_name, "marker")
+
+
 def marker_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per column, how often each marker for an absent value occurs; in a floating column the marker is NaN.
 
     Validation treats these as absent while cleaning keeps them, so they can surface in reports.
     """
-    markers = []
-    for name, frame in frames.items():
-        cells = [
-            f"{literal(column)}, "
-            + (
-                f"CASE WHEN {is_marker(quoted(column))} THEN {stripped(quoted(column))} END"
-                if dtype == "string"
-                else f"CASE WHEN isnan({quoted(column)}) THEN 'NaN' END"
-            )
-            for column, dtype in frame.dtypes
-            if dtype in ("string", *FLOATING_TYPES)
-        ] or ["'', string(NULL)"]
-        stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, marker)"
-        markers.append(frame.selectExpr(f"{literal(name)} AS dataset", stacked))
-    found = union_all(markers).where("marker IS NOT NULL")
-    return found.groupBy("dataset", "column_name", "marker").count().withColumnRenamed("count", "n_rows")
+    markers = union_all(_markers(name, frame) for name, frame in frames.items())
+    return markers.groupBy("dataset", "column_name", "marker").agg(F.count("*").alias("n_rows"))

@@ -1,15 +1,19 @@
-"""Profiles, validation results and audits for a folder of exports. Audits of the star take a warehouse too."""
+"""Profiles, validation results and audits for a folder of exports. Audits of the star take a warehouse too.
+
+The short reports that cost a scan of every dataset are computed at once, so that looking at them again is free.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.catalog import BALL_BY_BALL, DATASETS, DELIVERY_KEY
+from creaseline.catalog import BALL_BY_BALL, DATASETS, DELIVERY_KEY, MATCHES, PLAYERS, TEAMS
 from creaseline.functions.text import literal
 from creaseline.operators.frames import union_all
-from creaseline.quality import audits, profiling, sketches, validation
+from creaseline.quality import audits, consistency, losses, profiling, sketches, validation
 from creaseline.quality.rules import row_rules
 from creaseline.sources.exports import read_as_found, read_export
+from creaseline.sources.workspace import checkpoint
 from creaseline.warehouse.views import ExportViews, open_views
 
 KEY_AND_CATEGORY_COLUMNS = (
@@ -27,12 +31,12 @@ KEY_AND_CATEGORY_COLUMNS = (
 
 def marker_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each raw column holds a marker for an absent value."""
-    return profiling.marker_counts(read_as_found(spark, folder))
+    return checkpoint(profiling.marker_counts(read_as_found(spark, folder)))
 
 
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of the distinct values in every raw column."""
-    return sketches.distinct_profile(read_as_found(spark, folder))
+    return checkpoint(sketches.distinct_profile(read_as_found(spark, folder)))
 
 
 def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +82,7 @@ def team_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated and conflicting business keys in each raw dataset."""
-    return audits.repeated_keys(read_as_found(spark, folder))
+    return checkpoint(audits.repeated_keys(read_as_found(spark, folder)))
 
 
 def star_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +100,33 @@ def result_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Matches won by runs whose recorded margin disagrees with their deliveries."""
     views = open_views(spark, folder)
     return audits.margin_disagreements(views.deliveries(), views.dim_match)
+
+
+def delivery_contradictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of a delivery that disagree with its other columns or with its match."""
+    views = open_views(spark, folder)
+    return consistency.contradictions(views.ball_by_ball, views.dim_match)
+
+
+def missing_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps in the ball numbers of an over, for the scorers to fill."""
+    return consistency.missing_deliveries(open_views(spark, folder).deliveries())
+
+
+def record_number_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the deliveries' record numbers lead to the players and teams that they name."""
+    views = ExportViews(spark, folder)
+    targets = (views.read(table) for table in ("raw_teams", "raw_players", "raw_player_match"))
+    return consistency.pointer_targets(views.ball_by_ball, *targets)
+
+
+def unreadable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The dates, margins and team texts that cleaning turns into null."""
+    views = ExportViews(spark, folder)
+    return losses.unreadable_values({name: views.read(f"raw_{name}") for name in DATASETS}, views.teams)
+
+
+def superseded_values(spark: SparkSession, folder: str) -> DataFrame:
+    """What earlier records of a team, player or match said that the latest one no longer does."""
+    dimensions = (dataset.name for dataset in (TEAMS, PLAYERS, MATCHES))
+    return losses.superseded_values({name: read_export(spark, folder, f"raw_{name}") for name in dimensions})

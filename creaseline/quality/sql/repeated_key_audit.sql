@@ -15,6 +15,7 @@ WITH keyed AS (
     GROUP BY match_id, innings_no, over_id, ball_id
 )
 SELECT dataset, row_count AS total_rows, (row_count - coalesce(sum(n), 0))::BIGINT AS null_key_rows,
-    count(n) AS distinct_keys, count(*) FILTER (n > 1) AS repeated_keys, count(*) FILTER (versions > 1) AS conflicting_keys
+    count(n) AS distinct_keys, count(*) FILTER (n > 1) AS repeated_keys,
+    count(*) FILTER (versions > 1) AS conflicting_keys
 FROM raw_row_counts LEFT JOIN keyed USING (dataset)
 GROUP BY dataset, row_count

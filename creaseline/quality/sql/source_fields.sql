@@ -3,7 +3,8 @@ WITH files (dataset, file_name, fields) AS (VALUES
     ('teams', 'Team.csv', 'Team_SK* Team_Id* Team_Name$*'),
     ('players', 'Player.csv', 'PLAYER_SK* Player_Id* Player_Name$* DOB$ Batting_hand$ Bowling_skill$ Country_Name$'),
     ('matches', 'Match.csv', 'Match_SK* match_id* Team1$* Team2$* match_date$ Season_Year* Venue_Name$ City_Name$
-        Country_Name$ Toss_Winner$ match_winner$ Toss_Name$ Win_Type$ Outcome_Type$ ManOfMach$ Win_Margin$ Country_id*'),
+        Country_Name$ Toss_Winner$ match_winner$ Toss_Name$ Win_Type$ Outcome_Type$ ManOfMach$
+        Win_Margin$ Country_id*'),
     ('player_match', 'Player_match.csv', 'Player_match_SK* PlayerMatch_key* Match_Id* Player_Id* Player_Name$ DOB$
         Batting_hand$ Bowling_skill$ Country_Name$ Role_Desc$ Player_team$ Opposit_Team$ Season_year is_manofThematch
         Age_As_on_match IsPlayers_Team_won Batting_Status$ Bowling_Status$ Player_Captain$ Opposit_captain$

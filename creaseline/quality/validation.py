@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SAMPLE_SIZE = 1000
 MAX_EXAMPLES = 5
+IS_INVALID = "_is_invalid"
 
 
 def rules_by_dataset(
@@ -69,9 +70,13 @@ def _tally(is_invalid: str) -> list[Column]:
 
 
 def observe_validity(frame: DataFrame, is_invalid: str, *measures: Column) -> tuple[DataFrame, Observation]:
-    """Count ``validated`` and ``failed`` rows while the frame is read for something else, saving a scan."""
+    """Count ``validated`` and ``failed`` rows while the frame is read for something else, saving a scan.
+
+    The frame comes back with the verdict on each row in the column ``IS_INVALID``.
+    """
     observation = Observation()
-    return frame.observe(observation, *_tally(is_invalid), *measures), observation
+    judged = frame.withColumn(IS_INVALID, F.expr(is_invalid))
+    return judged.observe(observation, *_tally(IS_INVALID), *measures), observation
 
 
 def as_report(tallies: DataFrame) -> DataFrame:
@@ -82,8 +87,13 @@ def as_report(tallies: DataFrame) -> DataFrame:
 
 
 def _first_of_each(frames: Mapping[str, DataFrame], n: int) -> dict[str, tuple[DataFrame, int]]:
+    """Each frame's first ``n`` rows and the number of all its rows."""
+
+    def examine(frame: DataFrame) -> tuple[DataFrame, int]:
+        return first_rows(frame, n), frame.count()
+
     spark = next(iter(frames.values())).sparkSession
-    return run_together(spark, {name: partial(first_rows, frame, n) for name, frame in frames.items()})
+    return run_together(spark, {name: partial(examine, frame) for name, frame in frames.items()})
 
 
 def validation_report(

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Fused into one method, the code for a delivery's 48 columns is more than the JVM will compile.
-WIDE_ROWS = {"spark.sql.codegen.maxFields": "40"}
+# The JVM is slow to compile one method for a delivery's 48 columns, and never compiles one of over 8,000 bytes.
+# With these settings Spark splits such code up.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": "40", "spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SESSION_SETTINGS = {
     **WIDE_ROWS,
@@ -31,7 +32,8 @@ SESSION_SETTINGS = {
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """The session that the command line uses. Every job gives the same results in any other session."""
-    return SparkSession.builder.appName("creaseline").config(map={**SESSION_SETTINGS, **(overrides or {})}).getOrCreate()
+    chosen = {**SESSION_SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("creaseline").config(map=chosen).getOrCreate()
 
 
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:

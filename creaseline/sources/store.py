@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from creaseline.session import run_together
+from creaseline.session import WIDE_ROWS, run_together, settings
 from creaseline.sources.filesystem import FileSystem, join_path
 
 log = logging.getLogger(__name__)
@@ -112,7 +112,8 @@ class Store:
         attempt = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
         staging = join_path(self.folder, "_staging", name, attempt)
         try:
-            frame.write.parquet(join_path(staging, "data"), partitionBy=partition_by)
+            with settings(frame.sparkSession, WIDE_ROWS):
+                frame.write.parquet(join_path(staging, "data"), partitionBy=partition_by)
         except Exception:
             self._files.remove(staging)
             raise

@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.session import WIDE_ROWS, cached, settings
 from creaseline.sources.filesystem import join_path
 
 
@@ -33,7 +34,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the frame once and keep it in the shared folder, cutting its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with settings(frame.sparkSession, WIDE_ROWS):
+        return frame.checkpoint()
 
 
 def checkpoint_with(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -43,6 +45,16 @@ def checkpoint_with(frame: DataFrame, **measures: Column) -> tuple[DataFrame, di
     return saved, observation.get
 
 
+def checkpoint_pass(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`checkpoint_with` for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop the estimate's digits
+    would double with each pass until planning stalls; going through the cache replaces it by the true size.
+    """
+    with cached(frame):
+        return checkpoint_with(frame, **measures)
+
+
 def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint the frame and count its rows in the same pass."""
     saved, measures = checkpoint_with(frame, rows=F.count("*"))

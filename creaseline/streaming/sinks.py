@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.operators.frames import latest
+from creaseline.session import WIDE_ROWS, settings
 from creaseline.sources.filesystem import join_path
 from creaseline.sources.store import Store
 
@@ -21,7 +22,9 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     has arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", join_path(store.folder, "_progress", name)).trigger(**trigger).start()
+    progress = join_path(store.folder, "_progress", name)
+    with settings(store.spark, WIDE_ROWS):
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)

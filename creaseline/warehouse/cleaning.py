@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.catalog import BALL_BY_BALL, DATASETS, MATCHES, NOBODY, PLAYER_MATCH, PLAYERS, TEAMS, Dataset, Form
+from creaseline.catalog import BALL_BY_BALL, DATASETS, MATCHES, NOBODY, PLAYER_MATCH, PLAYERS, TEAMS, Dataset
 from creaseline.functions.text import is_marker, parse_date, parse_integer, quoted
 from creaseline.operators.frames import latest
 from creaseline.operators.lookup import Lookup, look_up
@@ -38,6 +39,9 @@ OPTIONAL_KEY_COLUMNS = (
     "player_out_sk",
 )
 
+# The text columns that cleaning types, each with what turns SQL for its trimmed text into SQL for its value.
+PARSERS = {"dob": parse_date, "match_date": parse_date, "win_margin": partial(parse_integer, dtype="int")}
+
 _RETYPED = {"dob": "date", "match_date": "date", "win_margin": "int", **dict.fromkeys(TEAM_COLUMNS, "bigint")}
 
 SILVER_SCHEMAS = {
@@ -51,9 +55,9 @@ SILVER_SCHEMAS = {
 
 
 def _conform(raw: DataFrame, dataset: Dataset, **special: str) -> DataFrame:
-    """Trim text, parse the dataset's dates and apply the ``special`` SQL per column, in one projection."""
+    """Trim text, parse what it stands for and apply the ``special`` SQL per column, in one projection."""
     rules = {name: f"trim({quoted(name)})" for name, dtype in raw.dtypes if dtype == "string"}
-    rules |= {field.name: parse_date(f"trim({field.name})") for field in dataset.fields if field.form is Form.DATE}
+    rules |= {name: parse(f"trim({name})") for name, parse in PARSERS.items() if name in dataset.columns}
     rules |= special
     return raw.selectExpr(*(f"{rules[n]} AS {quoted(n)}" if n in rules else quoted(n) for n in raw.columns))
 
@@ -70,7 +74,7 @@ def clean_players(raw: DataFrame) -> DataFrame:
 
 def clean_matches(raw: DataFrame) -> DataFrame:
     """Every match record, with its date and its winning margin typed."""
-    return _conform(raw, MATCHES, win_margin=parse_integer("win_margin", "int"))
+    return _conform(raw, MATCHES)
 
 
 def clean_player_match(raw: DataFrame) -> DataFrame:

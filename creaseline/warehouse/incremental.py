@@ -89,15 +89,18 @@ def merge_corrections(gold: Store, corrections: DataFrame) -> Written:
     """
     gold.recover(FACT)
     stored = gold.read(FACT, CORRECTED_FACT_SCHEMA)
-    applied = stored.where("correction_id IS NOT NULL").withColumn("is_applied", F.lit(True))
     offered = corrections.where(_HAS_DELIVERY_KEY).selectExpr(*stored.columns, "false AS is_applied")
-    winners = latest(offered.unionByName(applied), DELIVERY_KEY, [*CORRECTION_ORDER, "is_applied"])
-    fresh, replaced = _replacements(winners.where("NOT is_applied").drop("is_applied"))
-
-    losing = look_up(stored.select(*DELIVERY_KEY, "season"), replaced).where("replaced_by IS NOT NULL")
+    offered_keys = offered.select(*DELIVERY_KEY).distinct()
+    applied = stored.where("correction_id IS NOT NULL").join(offered_keys, list(DELIVERY_KEY), "left_semi")
+    contenders = offered.unionByName(applied.withColumn("is_applied", F.lit(True)))
+    winners, replaced = _replacements(latest(contenders, DELIVERY_KEY, [*CORRECTION_ORDER, "is_applied"]))
+    fresh = winners.where("NOT is_applied").drop("is_applied")
+
+    is_outdated = F.expr("replaced_by IS NOT NULL AND replaced_by IS DISTINCT FROM correction_id")
+    losing = look_up(stored, replaced).where(is_outdated)
     seasons = _seasons(losing.select("season").union(fresh.select("season")))
     if seasons:
-        kept = look_up(stored.where(is_among("season", seasons)), replaced).where("replaced_by IS NULL")
+        kept = look_up(stored.where(is_among("season", seasons)), replaced).where(~is_outdated)
         gold.write_partitions(FACT, kept.drop("replaced_by").unionByName(fresh), FACT_PARTITION, seasons)
     unusable = corrections.where(f"NOT ({_HAS_DELIVERY_KEY})")
     return _report_rejected(gold, REJECTED_CORRECTIONS, unusable, "incomplete delivery key")
@@ -127,6 +130,8 @@ def refresh_batter_totals(gold: Store, deliveries: DataFrame, corrections: DataF
         look_up(deliveries.select(*DELIVERY_KEY, *counted), replaced)
         .selectExpr(*counted, "replaced_by IS NULL AS counts", "replaced_by IS NOT NULL AS touched")
         .union(winners.selectExpr(*counted, "true AS counts", "true AS touched"))
+        # An earlier refresh may have applied a correction that has been superseded since.
+        .union(usable.selectExpr(*counted, "false AS counts", "true AS touched"))
     )
     recounted = (
         rows.dropna(subset=_BATTER_SEASON)

@@ -1,6 +1,7 @@
 -- uses: clean_teams
 -- Every team text of the deliveries and their corrections, with the id that it stands for.
-SELECT text, number, coalesce(number, (SELECT min(team_id) FROM clean_teams WHERE team_name = trim(text, ' '))) AS team_id
+SELECT text, number,
+    coalesce(number, (SELECT min(team_id) FROM clean_teams WHERE team_name = trim(text, ' '))) AS team_id
 FROM (
     SELECT text, try_cast(regexp_extract(text, '^[\t-\r ]*([+-]?\d+)[\t-\r ]*$', 1) AS BIGINT) AS number
     FROM (

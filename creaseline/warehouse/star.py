@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from creaseline.catalog import BALL_BY_BALL, MATCHES, PLAYER_MATCH, PLAYERS, TEAMS, Dataset
-from creaseline.functions.text import date_key, literal
+from creaseline.functions.text import date_key, literals
 from creaseline.operators.frames import latest
 from creaseline.operators.lookup import Lookup, look_up
 
@@ -79,7 +79,7 @@ def dim_date(matches: DataFrame) -> DataFrame:
         f"{date_key('full_date')} AS date_key",
         "full_date",
         *(f"{part}(full_date) AS {part}" for part in ("year", "month", "day")),
-        f"array({', '.join(map(literal, _WEEKDAYS))})[weekday(full_date)] AS day_of_week",
+        f"{literals(_WEEKDAYS)}[weekday(full_date)] AS day_of_week",
     )
 
 
