@@ -9,12 +9,14 @@ from __future__ import annotations
 import random
 from datetime import UTC, datetime, timedelta
 
-from creaseline.catalog import BALL_BY_BALL, DATASETS, DELIVERY_KEY, MATCHES, PLAYER_MATCH, PLAYERS, Dataset, Field, Form
+from creaseline.catalog import BALL_BY_BALL, DATASETS, DELIVERY_KEY, Dataset, Field, Form
 
 LARGE_ID = 2**40
 PLAYER_IDS = [*range(1, 13), LARGE_ID, -1]
 MATCH_IDS = [*range(1, 31), LARGE_ID]
-TEAM_NAMES = ["Herons", "Otters", "Ibis, \"B\"", "Café XI", "Cafe\u0301 XI", "otters", "N/A", "\U0001f3cf XI", "\uffe5 XI"]
+TEAM_NAMES = ["Herons", "Otters", 'Ibis, "B"', "Café XI", "Cafe\u0301 XI", "otters", "N/A"]
+# These two sort one way by code point and the other way in UTF-16.
+TEAM_NAMES += ["\U0001f3cf XI", "\uffe5 XI"]
 DATES = [f"{month}/{day}/{year}" for year in (2021, 2022, 2023) for month, day in ((1, 1), (4, 9), (4, 10), (12, 31))]
 
 ODD_TEXTS = ["", "  ", "NULL", " null ", "N/A", "\tNA", "\u00a0NA\u2003", "na", "NAN", "x" * 3000, "a\\b'c"]
@@ -117,9 +119,9 @@ def dirty_tables(seed: int = 0) -> dict[str, list[dict]]:
         "raw_teams": [
             {"team_sk": number, "team_id": team_id, "team_name": name} for number, (team_id, name) in enumerate(teams)
         ],
-        "raw_players": _rows(PLAYERS, 40, chance),
-        "raw_matches": _rows(MATCHES, 90, chance),
-        "raw_player_match": _rows(PLAYER_MATCH, 400, chance),
+        "raw_players": _rows(DATASETS["players"], 40, chance),
+        "raw_matches": _rows(DATASETS["matches"], 90, chance),
+        "raw_player_match": _rows(DATASETS["player_match"], 400, chance),
         "raw_ball_by_ball": deliveries,
         "ball_corrections": [
             {**row, "correction_id": number, "received_at": _instant(chance)} for number, row in enumerate(corrections)

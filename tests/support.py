@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from creaseline.sources.exports import SCHEMAS
+from creaseline.sources.filesystem import FileSystem
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -55,6 +61,27 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """The frame's plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+@contextmanager
+def stop_at_move(moves_done: int) -> Iterator[None]:
+    """Stop the job in the block, as a lost machine would, once it has renamed so many folders."""
+    move, moves = FileSystem.move, count()
+
+    def move_or_stop(files: FileSystem, source: str, target: str) -> None:
+        if next(moves) >= moves_done:
+            raise InterruptedError
+        move(files, source, target)
+
+    with mock.patch.object(FileSystem, "move", move_or_stop), pytest.raises(InterruptedError):
+        yield
+
+
 def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-12) or (math.isnan(ours) and math.isnan(theirs))
