@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.functions.cricket import hit_for, is_player
-from creaseline.functions.measures import percent, total
+from creaseline.functions.measures import percent, sums, total
 from creaseline.operators.lookup import Lookup, look_up
 
 LEADERBOARD_SIZE = 10
@@ -65,7 +65,7 @@ def careers(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     """The career record of everyone who faced a ball, registered or not."""
     per_match = fact.where(is_player("striker_id")).groupBy("striker_id", "match_id").agg(*_figures())
     batted = per_match.groupBy(F.col("striker_id").alias("player_id")).agg(
-        F.count("match_id").alias("matches"), *(F.sum(figure).alias(figure) for figure in _FIGURES)
+        F.count("match_id").alias("matches"), *sums(*_FIGURES)
     )
     dismissed = fact.where(is_player("player_out_id")).groupBy(F.col("player_out_id").alias("player_id")).count()
     records = batted.join(dismissed, "player_id", "left").withColumn("dismissals", F.expr("coalesce(count, 0)"))
@@ -88,7 +88,7 @@ def bowler_matchups(fact: DataFrame) -> DataFrame:
         )
     )
     duels = per_match.groupBy("striker_id", "bowler_id").agg(
-        F.count("match_id").alias("matches"), *(F.sum(figure).alias(figure) for figure in ("balls", "runs", "wickets"))
+        F.count("match_id").alias("matches"), *sums("balls", "runs", "wickets")
     )
     return duels.withColumn("strike_rate", percent("runs", "balls"))
 
@@ -103,7 +103,7 @@ def style_matchups(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     )
     styled = look_up(duels, styles.by("striker_id", batting_hand="hand"), styles.by("bowler_id", bowling_skill="skill"))
     totals = styled.groupBy("batting_hand", "bowling_skill").agg(
-        *(F.sum(figure).alias(figure) for figure in ("deliveries", "runs", "wickets"))
+        *sums("deliveries", "runs", "wickets")
     )
     return totals.withColumn("strike_rate", percent("runs", "deliveries"))
 
@@ -121,7 +121,7 @@ def by_age(fact: DataFrame, team_sheets: DataFrame) -> DataFrame:
         .groupBy("age")
         .agg(
             F.countDistinct("player_id").alias("batters"),
-            *(F.sum(figure).alias(figure) for figure in ("deliveries", "runs", "dismissals")),
+            *sums("deliveries", "runs", "dismissals"),
         )
     )
     return totals.withColumn("strike_rate", percent("runs", "deliveries"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creaseline.analytics.batting import LEADERBOARD_SIZE, MIN_BALLS, with_names
 from creaseline.functions.cricket import is_player, per_over, runs_conceded
-from creaseline.functions.measures import total
+from creaseline.functions.measures import sums, total
 
 # The kind of dismissal that the source writes, in varying case, where nobody was out.
 NO_DISMISSAL = "not applicable"
@@ -49,7 +49,7 @@ def careers(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     per_match = fact.where(is_player("bowler_id")).groupBy("bowler_id", "match_id").agg(*_figures())
     records = per_match.groupBy(F.col("bowler_id").alias("player_id")).agg(
         F.count("match_id").alias("matches"),
-        *(F.sum(figure).alias(figure) for figure in ("balls", "wickets", "conceded")),
+        *sums("balls", "wickets", "conceded"),
         F.expr("max(struct(wickets, -conceded AS saved)) FILTER (WHERE match_id IS NOT NULL) AS best"),
     )
     return with_names(records, dim_player, "left").select(

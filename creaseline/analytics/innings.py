@@ -17,7 +17,7 @@ from creaseline.functions.cricket import (
     runs_conceded,
     team_runs,
 )
-from creaseline.functions.measures import total
+from creaseline.functions.measures import sums, total
 
 INNINGS_KEY = ("match_id", "innings_no")
 IN_AN_INNINGS = "match_id IS NOT NULL AND innings_no IS NOT NULL"
@@ -53,7 +53,7 @@ def bowling_scorecards(fact: DataFrame) -> DataFrame:
         )
     )
     figures = overs.groupBy(*INNINGS_KEY, "player_id").agg(
-        *(F.sum(figure).alias(figure) for figure in ("legal_balls", "conceded", "wickets")),
+        *sums("legal_balls", "conceded", "wickets"),
         F.expr(f"count_if(over_id IS NOT NULL AND legal_balls >= {BALLS_PER_OVER} AND conceded = 0) AS maidens"),
     )
     return figures.withColumn("economy", per_over("conceded", "legal_balls"))
@@ -73,7 +73,7 @@ def innings_totals(fact: DataFrame) -> DataFrame:
     return (
         parts.agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy(*INNINGS_KEY)
-        .agg(F.max(F.struct("deliveries", *labels)).alias("most"), *(F.sum(name).alias(name) for name in figures))
+        .agg(F.max(F.struct("deliveries", *labels)).alias("most"), *sums(*figures))
         .select(*INNINGS_KEY, *(f"most.{label}" for label in labels), *figures)
     )
 

@@ -17,6 +17,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sums(*columns: str) -> list[Column]:
+    """The sum of each column under its own name, for rolling up rows that are totals already."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part / whole * 100``, null where the whole is 0."""
     return F.try_divide(part, whole) * 100

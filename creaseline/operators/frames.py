@@ -49,10 +49,12 @@ def first_rows(rows: DataFrame, n: int) -> DataFrame:
     """
     order = row_order(rows)
     lead = F.col(quoted(rows.columns[0]))
-    leading = rows.select(lead).orderBy(order[0]).limit(n)
-    [(known, last)] = leading.agg(F.count(lead), F.max(lead)).collect()
-    candidates = rows.where(lead <= last) if known == n else rows
-    return candidates.orderBy(*order).limit(n)
+    reached = 0
+    for value, count in rows.groupBy(lead).count().orderBy(order[0]).take(n):
+        reached += count
+        if reached >= n and value is not None:
+            return rows.where(lead <= value).orderBy(*order).limit(n)
+    return rows.orderBy(*order).limit(n)
 
 
 def row_order(rows: DataFrame) -> list[Column]:

@@ -1,8 +1,8 @@
 """Labelling a large, possibly skewed table from tables that have one row per key.
 
 A lookup table that Spark already knows to be small is left to its planner; any other is measured first.
-If it fits the limit it is broadcast. If not, it is joined by a shuffle in which every key that would
-overfill a task is split over several.
+If it fits the session's ``BROADCAST_LIMIT`` it is broadcast. If not, it is joined by a shuffle in which
+every key that would overfill a task is split over several.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from creaseline.functions.text import quoted
 from creaseline.session import small_frame
 from creaseline.sources.workspace import checkpoint_with
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-SALT = "_salt"
+BROADCAST_LIMIT = "spark.creaseline.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+_SALT = "_salt"
+_SEED = "_seed"
 _BYTES_PER_CELL = 16
 _HOT_KEY_SAMPLE = 0.01
 
 
-def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether so much data may go to every executor. Never in a session that has broadcasts turned off."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
+def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether so much data may go to every executor."""
+    return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _is_known_small(table: DataFrame) -> bool:
@@ -43,7 +44,7 @@ def bytes_for(cells: int) -> int:
     return cells * _BYTES_PER_CELL
 
 
-class HotKeys:
+class _HotKeys:
     """The keys that hold more of ``rows`` than one shuffle partition should, and how to split them.
 
     They are found in a sample, which decides only how work is shared out, never what a join returns.
@@ -54,14 +55,15 @@ class HotKeys:
         self._types = [rows.schema[name].dataType for name in key]
         sample = rows.select(self._hash(key).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fair_share = max(sample.count() / partitions, 1)
-        hot = sample.groupBy("key_hash").count().where(F.col("count") > fair_share).collect()
+        counts, sampled = checkpoint_with(sample.groupBy("key_hash").count(), rows=total("count"))
+        fair_share = max(sampled["rows"] / partitions, 1)
+        hot = counts.where(F.col("count") > fair_share).collect()
         splits = [(key_hash, math.ceil(4 * count / fair_share)) for key_hash, count in hot]
         self._splits = small_frame(rows.sparkSession, splits, "_key_hash bigint, _splits int")
 
     def split(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Salt the large side. The salt follows the input partition, so even identical rows spread out."""
-        return self._salted(rows, key, "spark_partition_id() % coalesce(_splits, 1)")
+        """Salt the large side, by the seed that each of its rows carries."""
+        return self._salted(rows, key, f"pmod({_SEED}, coalesce(_splits, 1))")
 
     def replicate(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """Copy the other side's hot rows once for every salt."""
@@ -72,7 +74,7 @@ class HotKeys:
 
     def _salted(self, frame: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
         marked = frame.withColumn("_key_hash", self._hash(key)).join(F.broadcast(self._splits), "_key_hash", "left")
-        return marked.withColumn(SALT, F.expr(salt)).drop("_key_hash", "_splits")
+        return marked.withColumn(_SALT, F.expr(salt)).drop("_key_hash", "_splits")
 
 
 def _size_in_bytes(table: DataFrame) -> Column:
@@ -127,13 +129,22 @@ def look_up(rows: DataFrame, *links: Link) -> DataFrame:
         table = link.lookup.table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renames.items()))
         pairs = dict(zip(key, link.on, strict=True))
         if not _is_known_small(table):
-            if may_broadcast(rows.sparkSession, link.lookup.size):
+            if _may_broadcast(rows.sparkSession, link.lookup.size):
                 table = F.broadcast(table)
             elif not rows.isStreaming:
-                hot_keys = HotKeys(rows, link.on)
-                labelled = hot_keys.split(labelled, link.on)
-                table = hot_keys.replicate(table, key).withColumnRenamed(SALT, "_key_salt")
-                pairs["_key_salt"] = SALT
+                hot_keys = _HotKeys(rows, link.on)
+                labelled = hot_keys.split(_seeded(labelled), link.on)
+                table = hot_keys.replicate(table, key).withColumnRenamed(_SALT, "_key_salt")
+                pairs["_key_salt"] = _SALT
         condition = " AND ".join(f"{quoted(ours)} = {theirs}" for theirs, ours in pairs.items())
-        labelled = labelled.join(table, F.expr(condition), "left").drop(SALT, *pairs)
-    return labelled
+        labelled = labelled.join(table, F.expr(condition), "left").drop(_SALT, *pairs)
+    return labelled.drop(_SEED)
+
+
+def _seeded(rows: DataFrame) -> DataFrame:
+    """Give rows a seed for salting, once for all joins.
+
+    It is their input split, which spreads even identical rows and, unlike a random number, is the same when a
+    lost task is run again.
+    """
+    return rows if _SEED in rows.columns else rows.withColumn(_SEED, F.spark_partition_id())

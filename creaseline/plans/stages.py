@@ -25,7 +25,7 @@ from creaseline.quality.rules import any_broken, line_is_invalid
 from creaseline.session import WIDE_ROWS, cached, settings, small_frame
 from creaseline.sources.csv_files import load_datasets, typed, typed_columns
 from creaseline.sources.layout import Layout
-from creaseline.sources.store import Store, WriteReport, Written, write_each
+from creaseline.sources.store import WRITE_SETTINGS, Store, WriteReport, Written, write_each
 from creaseline.sources.workspace import checkpoint
 from creaseline.warehouse import cleaning, star
 
@@ -110,7 +110,7 @@ def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
             measures["total"] = total("runs_scored")
         return store.write(name, frame, star.FACT_PARTITION if name == star.FACT else None, **measures)
 
-    with settings(store.spark, WIDE_ROWS):
+    with settings(store.spark, WRITE_SETTINGS):
         return write_each(store.spark, {name: partial(write, name, frame) for name, frame in tables.items()})
 
 

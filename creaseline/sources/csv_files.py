@@ -78,6 +78,16 @@ def load_datasets(
     return frames
 
 
+def read_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The small UTF-8 files anywhere under ``folder`` as rows of ``landing_files``; a file's id follows its path."""
+    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "xxhash64(path) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS arrived_at",
+        "make_valid_utf8(string(content)) AS content",
+    )
+
+
 def typed_columns(frame: DataFrame, dataset: Dataset) -> dict[str, str]:
     """SQL for each of the dataset's columns in its declared type, matched by name in any case and order.
 

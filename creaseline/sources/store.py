@@ -25,6 +25,9 @@ from creaseline.sources.filesystem import FileSystem, join_path
 
 log = logging.getLogger(__name__)
 
+# With a file open for each of a few partitions, a task need not sort its rows first.
+WRITE_SETTINGS = {**WIDE_ROWS, "spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 _TABLE_READY = "_TABLE_READY"
 _PARTITIONS_READY = "_PARTITIONS_READY"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -70,6 +73,7 @@ class Store:
 
     def create(self, name: str) -> None:
         """Make sure that the table exists, if only without rows."""
+        self.recover(name)
         self._files.make_folder(self.path(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
@@ -112,7 +116,7 @@ class Store:
         attempt = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
         staging = join_path(self.folder, "_staging", name, attempt)
         try:
-            with settings(frame.sparkSession, WIDE_ROWS):
+            with settings(frame.sparkSession, WRITE_SETTINGS):
                 frame.write.parquet(join_path(staging, "data"), partitionBy=partition_by)
         except Exception:
             self._files.remove(staging)

@@ -6,6 +6,8 @@ depend on arrival order, batching or restarts.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,27 +17,41 @@ from creaseline.analytics.innings import IN_AN_INNINGS, INNINGS_KEY
 from creaseline.catalog import BALL_BY_BALL, DELIVERY_KEY
 from creaseline.functions.cricket import is_player, team_runs
 from creaseline.functions.fingerprint import fingerprint
-from creaseline.functions.measures import total
-from creaseline.operators.frames import top_n
+from creaseline.functions.measures import sums, total
+from creaseline.functions.text import parse_date
+from creaseline.operators.frames import latest, top_n
 from creaseline.operators.lookup import Lookup, look_up
 from creaseline.quality.rules import row_rules
 from creaseline.quality.validation import row_errors
 from creaseline.session import settings
 from creaseline.sources.store import Store
-from creaseline.streaming.sinks import BatchTable, LiveTotals, start
+from creaseline.streaming.sinks import LiveTotals, start
 from creaseline.warehouse import cleaning, star
 
+_VIOLATION = ("season", "field", "error_type")
+
+
+def _add_up_innings(parts: DataFrame) -> DataFrame:
+    figures = sums("deliveries", "runs", "extras", "wickets")
+    return parts.groupBy(*INNINGS_KEY).agg(*figures, F.max("last_over").alias("last_over"))
+
+
+def _add_up_weeks(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("venue", "week_start").agg(*sums("deliveries", "runs", "wickets"))
+
+
 VALIDATION_COUNTS = LiveTotals(
-    "validation_counts", "season int, field string, error_type string, errors bigint", ("season", "field", "error_type")
+    "validation_counts",
+    "season int, field string, error_type string, errors bigint",
+    partial(latest, key=_VIOLATION, order=["batch_id"]),
 )
-INNINGS_PROGRESS = BatchTable(
-    "innings_progress",
+INNINGS_SCORES = LiveTotals(
+    "innings_scores",
     "match_id bigint, innings_no int, deliveries bigint, runs bigint, extras bigint, wickets bigint, last_over int",
+    _add_up_innings,
 )
 VENUE_WEEKS = LiveTotals(
-    "weekly_venue_runs",
-    "venue string, week_start date, deliveries bigint, runs bigint, wickets bigint",
-    ("venue", "week_start"),
+    "weekly_venue_runs", "venue string, week_start date, deliveries bigint, runs bigint, wickets bigint", _add_up_weeks
 )
 LEADERBOARD = "top_run_scorers"
 LEADERBOARD_SCHEMA = "position int, player_id bigint, player_name string, runs bigint"
@@ -61,12 +77,12 @@ def start_fact_load(raw: DataFrame, teams: DataFrame, store: Store, every: str |
 def start_validation_counts(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Count rule violations by season, field and error type."""
     errors = row_errors(raw, row_rules(raw, BALL_BY_BALL), "season")
-    counts = errors.groupBy(*VALIDATION_COUNTS.key).agg(F.count("*").alias("errors"))
+    counts = errors.groupBy(*_VIOLATION).agg(F.count("*").alias("errors"))
     return VALIDATION_COUNTS.start(counts, store, every)
 
 
 def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Store what each batch adds to each innings' score; a row sent twice counts once.
+    """Keep each innings' score; a row sent twice counts once.
 
     Repeats are found by an aggregate, because ``dropDuplicates`` would send all copies of a row to one task.
     A row is new if all its copies so far bear one batch's time, which Spark keeps when it replays the batch.
@@ -80,27 +96,18 @@ def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     )
 
-    def add_to_scores(batch: DataFrame, batch_id: int) -> None:
+    def added_by(batch: DataFrame) -> DataFrame:
         innings = batch.where("is_new").groupBy(*INNINGS_KEY)
-        progress = innings.agg(
+        return innings.agg(
             F.count("*").alias("deliveries"),
             total(team_runs()).alias("runs"),
             total("extra_runs").alias("extras"),
             F.count_if(is_player("player_out")).alias("wickets"),
             F.max("over_id").alias("last_over"),
         )
-        INNINGS_PROGRESS.append(store, progress, batch_id)
 
-    store.create(INNINGS_PROGRESS.name)
     with settings(store.spark, _LARGE_STATE):
-        writer = sightings.writeStream.outputMode("update").foreachBatch(add_to_scores)
-        return start(writer, store, INNINGS_PROGRESS.name, every)
-
-
-def innings_scores(store: Store) -> DataFrame:
-    """Every innings' score as of the last stored batch."""
-    sums = (F.sum(figure).alias(figure) for figure in ("deliveries", "runs", "extras", "wickets"))
-    return INNINGS_PROGRESS.read(store).groupBy(*INNINGS_KEY).agg(*sums, F.max("last_over").alias("last_over"))
+        return INNINGS_SCORES.start(sightings, store, every, added_by)
 
 
 def start_leaderboard(
@@ -115,23 +122,26 @@ def start_leaderboard(
         leaders = top_n(with_names(totals, dim_player), n, F.desc("runs"), "player_id")
         store.write(LEADERBOARD, leaders.select("position", "player_id", "player_name", "runs"))
 
-    store.recover(LEADERBOARD)
     store.create(LEADERBOARD)
     runs = raw.groupBy(F.col("striker").alias("player_id")).agg(total("runs_scored").alias("runs"))
     return start(runs.writeStream.outputMode("complete").foreachBatch(publish), store, LEADERBOARD, every)
 
 
 def start_venue_weeks(raw: DataFrame, dim_match: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Total runs and wickets per venue and week, Monday to Sunday, by each delivery's own date."""
+    """Total runs and wickets per venue and week, Monday to Sunday, by each delivery's own date.
+
+    A batch is summed per match before it meets the venues; a late row adds to its week like any other.
+    """
     venues = Lookup.saved(dim_match.select("match_id", "venue_name"), "match_id")
-    weeks = (
-        look_up(cleaning.tidy_deliveries(raw), venues.by("match_id", venue="venue_name"))
-        .where("venue IS NOT NULL AND match_date IS NOT NULL")
-        .groupBy("venue", F.trunc("match_date", "week").alias("week_start"))
-        .agg(
+
+    def added_by(batch: DataFrame) -> DataFrame:
+        days = batch.groupBy("match_id", "match_date").agg(
             F.count("*").alias("deliveries"),
             total("runs_scored").alias("runs"),
             total("bowler_wicket").alias("wickets"),
         )
-    )
-    return VENUE_WEEKS.start(weeks, store, every)
+        weeks = days.withColumn("week_start", F.trunc(F.expr(parse_date("trim(match_date)")), "week"))
+        return _add_up_weeks(look_up(weeks, venues.by("match_id", venue="venue_name")).dropna())
+
+    needed = raw.select("match_id", "match_date", "runs_scored", "bowler_wicket")
+    return VENUE_WEEKS.start(needed, store, every, added_by)

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from creaseline.operators.frames import latest
-from creaseline.session import WIDE_ROWS, settings
+from creaseline.session import settings
 from creaseline.sources.filesystem import join_path
-from creaseline.sources.store import Store
+from creaseline.sources.store import WRITE_SETTINGS, Store
+
+BATCHES_PER_FOLD = 100
 
 
 def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
@@ -23,7 +24,7 @@ def start(writer: DataStreamWriter, store: Store, name: str, every: str | None)
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = join_path(store.folder, "_progress", name)
-    with settings(store.spark, WIDE_ROWS):
+    with settings(store.spark, WRITE_SETTINGS):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
@@ -43,15 +44,29 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class LiveTotals(BatchTable):
-    """A streaming aggregate, stored as the rows that each batch changed, so a batch costs only its changes."""
+    """Totals stored as each batch's changes, so a batch costs only those. ``combine`` makes them one row per key.
+
+    Every so often the earlier batches are folded into one, so that reading stays cheap however long the stream runs.
+    """
 
-    key: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+
+    def start(
+        self,
+        stream: DataFrame,
+        store: Store,
+        every: str | None,
+        changes_in: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    ) -> StreamingQuery:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            if batch_id and batch_id % BATCHES_PER_FOLD == 0:
+                earlier = self.combine(self.read(store).where(F.col("batch_id") < batch_id))
+                store.write(self.name, earlier.withColumn("batch_id", F.lit(batch_id - 1)), "batch_id")
+            self.append(store, changes_in(batch), batch_id)
 
-    def start(self, totals: DataFrame, store: Store, every: str | None) -> StreamingQuery:
         store.create(self.name)
-        writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, i: self.append(store, rows, i))
-        return start(writer, store, self.name, every)
+        return start(stream.writeStream.outputMode("update").foreachBatch(write), store, self.name, every)
 
     def current(self, store: Store) -> DataFrame:
         """Every key's totals as of the last stored batch."""
-        return latest(self.read(store), self.key, ["batch_id"]).drop("batch_id")
+        return self.combine(self.read(store)).drop("batch_id")

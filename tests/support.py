@@ -16,9 +16,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.operators.lookup import BROADCAST_LIMIT
 from creaseline.sources.exports import SCHEMAS
 from creaseline.sources.filesystem import FileSystem
 
+# Settings under which every join is planned as if both its tables were large.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_LIMIT: "-1"}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

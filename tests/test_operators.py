@@ -9,20 +9,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creaseline.operators import lookup, sequences
+from creaseline.operators import sequences
 from creaseline.operators.components import linked_members
 from creaseline.operators.frames import first_rows, latest, spread, top_n_per_group
 from creaseline.operators.linear_system import solve_linear
-from creaseline.operators.lookup import Lookup, look_up
+from creaseline.operators.lookup import BROADCAST_LIMIT, Lookup, look_up
 from creaseline.operators.neighbours import nearest_neighbours
 from creaseline.session import session_with, small_frame
-from tests.support import plan_of, rows_of
+from tests.support import NO_BROADCASTS, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
 def cluster(spark):
     """A session that neither broadcasts nor merges small partitions, so small inputs are split as large ones are."""
-    return session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    return session_with(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
 
 
 def test_latest_keeps_the_last_row_whole_even_its_nulls(spark):
@@ -63,9 +63,8 @@ def test_look_up_shares_a_hot_key_between_tasks_and_keeps_every_row(cluster):
 
 
 @pytest.mark.parametrize(("limit", "shuffles"), [(2**20, False), (100, True)])
-def test_look_up_broadcasts_only_a_table_measured_to_fit(spark, monkeypatch, limit, shuffles):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", limit)
-    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"})
+def test_look_up_broadcasts_only_a_table_measured_to_fit(spark, limit, shuffles):
+    session = session_with(spark, {**NO_BROADCASTS, BROADCAST_LIMIT: str(limit)})
     table = Lookup(session.range(50).selectExpr("id", "string(id) AS name"), "id")
     assert ("SortMergeJoin" in plan_of(look_up(session.range(1000), table.by("id", name="name")))) == shuffles
 

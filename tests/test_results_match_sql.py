@@ -9,14 +9,14 @@ import pytest
 from creaseline.plain_sql import statements
 from creaseline.registry import QUERIES
 from creaseline.session import session_with
-from tests.support import assert_same_table, run_sql
+from tests.support import NO_BROADCASTS, assert_same_table, run_sql
 
 STATEMENTS = statements()
 
 # The dirty exports are read as on a cluster, where no table is small enough to broadcast, and far from UTC.
 SETTINGS = {
     "sample_exports": {},
-    "dirty_exports": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Apia"},
+    "dirty_exports": {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Apia"},
     "empty_exports": {},
 }
 

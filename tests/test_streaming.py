@@ -11,7 +11,7 @@ from creaseline.plain_sql import statements
 from creaseline.registry import QUERIES
 from creaseline.sources.exports import stream_export
 from creaseline.sources.store import Store
-from creaseline.streaming import deliveries, drops, queries
+from creaseline.streaming import deliveries, drops, queries, sinks
 from creaseline.warehouse.views import ExportViews
 from tests.dirty_exports import dirty_tables
 from tests.support import assert_same_table, export_table, rows_of, run_sql
@@ -42,7 +42,8 @@ def _forget_last_commit(out: Path) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
-def test_a_stream_resumes_and_replays_to_the_batch_result(spark, tmp_path, dirty_exports, name):
+def test_a_stream_resumes_and_replays_to_the_batch_result(spark, tmp_path, monkeypatch, dirty_exports, name):
+    monkeypatch.setattr(sinks, "BATCHES_PER_FOLD", 1)
     tables, out = dirty_tables(), tmp_path / "out"
     growing = "landing_files" if name == "stream_landing_ingest" else "raw_ball_by_ball"
     arrivals = Arrivals(tmp_path / "exports", growing, tables)
