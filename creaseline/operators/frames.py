@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.functions.measures import total
 from creaseline.functions.text import quoted
+from creaseline.sources.workspace import checkpoint_with
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,19 +44,20 @@ def top_n(rows: DataFrame, n: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(n).withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def first_rows(rows: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows by all columns from left to right, nulls last.
+def first_rows(rows: DataFrame, n: int) -> tuple[DataFrame, int]:
+    """The first ``n`` rows by all columns from left to right, nulls last, and the number of all rows.
 
     A narrow pass finds how far the leading column has to go, so that only the rows up to there are read whole.
     """
-    order = row_order(rows)
     lead = F.col(quoted(rows.columns[0]))
-    reached = 0
-    for value, count in rows.groupBy(lead).count().orderBy(order[0]).take(n):
+    counts, measured = checkpoint_with(rows.groupBy(lead.alias("value")).count(), rows=total("count"))
+    candidates, reached = rows, 0
+    for value, count in counts.dropna().orderBy("value").take(n):
         reached += count
-        if reached >= n and value is not None:
-            return rows.where(lead <= value).orderBy(*order).limit(n)
-    return rows.orderBy(*order).limit(n)
+        if reached >= n:
+            candidates = rows.where(lead <= value)
+            break
+    return candidates.orderBy(*row_order(rows)).limit(n), measured["rows"]
 
 
 def row_order(rows: DataFrame) -> list[Column]:

@@ -21,8 +21,8 @@ def _layout(spark: SparkSession, base: str | None) -> Layout:
 
 
 def _with_gold(spark: SparkSession, folder: str, base: str | None) -> Layout:
-    layout = _layout(spark, base)
-    stages.store_tables(Store(spark, layout.gold), ExportViews(spark, folder).star_tables).complete()
+    layout, views = _layout(spark, base), ExportViews(spark, folder, for_storing=True)
+    stages.store_tables(Store(spark, layout.gold), views.star_tables).complete()
     return layout
 
 
@@ -33,7 +33,7 @@ def validate_datasets(spark: SparkSession, folder: str, base: str | None = None)
 
 def build_gold(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Store the silver tables, build the star from them, and describe its stored tables."""
-    layout, views = _layout(spark, base), ExportViews(spark, folder)
+    layout, views = _layout(spark, base), ExportViews(spark, folder, for_storing=True)
     stages.store_tables(Store(spark, layout.silver), {name: getattr(views, name) for name in DATASETS}).complete()
     return stages.gold_summary(spark, stages.build_gold(spark, layout))
 

@@ -22,7 +22,7 @@ from creaseline.functions.text import literal
 from creaseline.operators.frames import union_all
 from creaseline.quality import profiling, validation
 from creaseline.quality.rules import any_broken, line_is_invalid
-from creaseline.session import WIDE_ROWS, cached, settings, small_frame
+from creaseline.session import WIDE_ROWS, cached, run_together, settings, small_frame
 from creaseline.sources.csv_files import load_datasets, typed, typed_columns
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import WRITE_SETTINGS, Store, WriteReport, Written, write_each
@@ -46,17 +46,17 @@ def explore(
     frames = load_datasets(spark, layout.raw, "inferred" if infer_types else "declared", multi_line=multi_line)
     if not infer_types:
         frames = {name: typed(frame, DATASETS[name]) for name, frame in frames.items()}
-    profile = profiling.column_profile(frames)
+    profile = checkpoint(profiling.column_profile(frames))
     with settings(spark, WIDE_ROWS):
-        columns = profile.collect()
-    for column in columns:
+        shown = run_together(spark, {name: partial(profiling.preview, frame, n_rows) for name, frame in frames.items()})
+    for column in sorted(profile.collect(), key=lambda column: (column.dataset, column.position)):
         if column.position == 1:
             log.info("%s has %d rows and %d columns", column.dataset, column.row_count, column.column_count)
+            for record in shown[column.dataset]:
+                log.info("  %s", record)
         if column.n_missing:
             log.info("  %s lacks %d values (%.1f%%)", column.column_name, column.n_missing, column.missing_pct)
-    for dataset, record in profiling.preview(frames, n_rows).collect():
-        log.info("a row of %s: %s", dataset, record)
-    return small_frame(spark, columns, profile.schema.toDDL())
+    return profile
 
 
 def _log_validity(name: str, tally: Mapping[str, Any]) -> None:

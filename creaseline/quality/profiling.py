@@ -38,12 +38,9 @@ def missing_report(frames: Mapping[str, DataFrame]) -> DataFrame:
     return column_profile(frames).where("n_missing > 0").drop("position", "dtype")
 
 
-def preview(frames: Mapping[str, DataFrame], n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Any ``n_rows`` rows of each table, untruncated, as JSON text."""
-    record = "to_json(struct(*), map('ignoreNullFields', 'false')) AS record"
-    return union_all(
-        frame.limit(n_rows).selectExpr(f"{literal(name)} AS dataset", record) for name, frame in frames.items()
-    )
+def preview(frame: DataFrame, n_rows: int = PREVIEW_ROWS) -> list[str]:
+    """Any ``n_rows`` rows, untruncated, as JSON text. Only as many splits are read as it takes."""
+    return [row[0] for row in frame.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(n_rows)]
 
 
 def _markers(name: str, frame: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ VENUE_WEEKS = LiveTotals(
 LEADERBOARD = "top_run_scorers"
 LEADERBOARD_SCHEMA = "position int, player_id bigint, player_name string, runs bigint"
 
-# State with an entry per delivery belongs on disk, and only its changes in each checkpoint.
+# State with an entry per delivery or player belongs on disk, and only its changes in each checkpoint.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -124,7 +124,8 @@ def start_leaderboard(
 
     store.create(LEADERBOARD)
     runs = raw.groupBy(F.col("striker").alias("player_id")).agg(total("runs_scored").alias("runs"))
-    return start(runs.writeStream.outputMode("complete").foreachBatch(publish), store, LEADERBOARD, every)
+    with settings(store.spark, _LARGE_STATE):
+        return start(runs.writeStream.outputMode("complete").foreachBatch(publish), store, LEADERBOARD, every)
 
 
 def start_venue_weeks(raw: DataFrame, dim_match: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -79,7 +79,7 @@ def _open_gold(spark: SparkSession, gold_folder: str | None, table: str) -> Stor
 
 def append_new_season(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
     """Load the export's newest season into the stored fact, and summarise the stored seasons."""
-    views = ExportViews(spark, folder)
+    views = ExportViews(spark, folder, for_storing=True)
     gold = _open_gold(spark, gold_folder, star.FACT)
     season = incremental.newest_season(views.read("raw_ball_by_ball"))
     is_new = F.lit(False) if season is None else F.col("season").eqNullSafe(season)
@@ -93,7 +93,7 @@ def append_new_season(spark: SparkSession, folder: str, gold_folder: str | None
 
 def merge_ball_corrections(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
     """Apply the scorers' corrections to the stored fact, and return it with the correction behind each row."""
-    views = ExportViews(spark, folder)
+    views = ExportViews(spark, folder, for_storing=True)
     gold = _open_gold(spark, gold_folder, star.FACT)
     if not gold.exists(star.FACT):
         incremental.store_fact(gold, views.fact_deliveries)

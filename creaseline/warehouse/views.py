@@ -16,11 +16,15 @@ from creaseline.warehouse import cleaning, star
 
 
 class ExportViews:
-    """Answers a question about an export without storing anything; Spark reads only the columns it needs."""
+    """Answers a question about an export without storing anything; Spark reads only the columns it needs.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``for_storing``, a small export's deliveries are first shared out, because writing them keeps a core busy.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *, for_storing: bool = False):
         self._spark = spark
         self._folder = folder
+        self._for_storing = for_storing
 
     def read(self, table: str) -> DataFrame:
         """An exported table as it is."""
@@ -44,7 +48,8 @@ class ExportViews:
 
     @cached_property
     def ball_by_ball(self) -> DataFrame:
-        return cleaning.clean_ball_by_ball(spread(self.read("raw_ball_by_ball"), *DELIVERY_KEY), self.teams)
+        raw = self.read("raw_ball_by_ball")
+        return cleaning.clean_ball_by_ball(spread(raw, *DELIVERY_KEY) if self._for_storing else raw, self.teams)
 
     @cached_property
     def dim_team(self) -> DataFrame:

@@ -39,8 +39,8 @@ def test_top_n_per_group_numbers_each_groups_best(spark):
 @pytest.mark.parametrize("n", [0, 1, 3, 5, 9])
 def test_first_rows_go_by_all_columns_with_nulls_last(spark, n):
     ordered = [(1, "b"), (1, None), (2, "a"), (2, "a"), (None, "a"), (None, "z")]
-    first = first_rows(small_frame(spark, ordered[::-1], "lead int, rest string"), n)
-    assert [tuple(row) for row in first.collect()] == ordered[:n]
+    first, count = first_rows(small_frame(spark, ordered[::-1], "lead int, rest string"), n)
+    assert ([tuple(row) for row in first.collect()], count) == (ordered[:n], len(ordered))
 
 
 def test_spread_shuffles_only_an_input_with_too_few_splits(spark):
