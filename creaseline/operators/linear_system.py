@@ -19,7 +19,9 @@ from creaseline.operators.frames import union_all
 from creaseline.session import cached, in_session, session_with
 from creaseline.sources.workspace import checkpoint_counted, checkpoint_with
 
-EDGES_PER_TASK = 100_000
+# A task is worth starting from the first number of edges, and joins up to the second in memory.
+MIN_EDGES_PER_TASK = 100_000
+MAX_EDGES_PER_TASK = 5_000_000
 
 _STEPS = 8
 _STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
@@ -36,8 +38,8 @@ def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, m
     # A node's own edge brings its constant, and keeps it in play if no other edge leads to it.
     own = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(constant) AS constant")
     links, size = checkpoint_counted(own.union(edges.selectExpr("source", "target", "double(weight)", "NULL")))
-    most_tasks = max(int(caller.conf.get("spark.sql.shuffle.partitions")), caller.sparkContext.defaultParallelism)
-    tasks = min(max(math.ceil(size / EDGES_PER_TASK), 2), most_tasks)
+    busy_cores = min(math.ceil(size / MIN_EDGES_PER_TASK), caller.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, math.ceil(size / MAX_EDGES_PER_TASK), 2)
     # Adaptive execution would merge partitions, and so move the edges in every step.
     work = session_with(caller, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
 
@@ -72,7 +74,7 @@ def _with_relays(links: DataFrame, share: int) -> DataFrame:
 def _take_steps(values: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
     """Take some plain steps in one job, and lay their values out as ``v0``, ``v1`` and so on.
 
-    Also returns the inner products of the steps' moves, and the last step's largest move.
+    Also returns the inner products of the steps' relative moves, and the last step's largest one.
     """
     trail = [values]
     for _ in range(_STEPS):
@@ -83,11 +85,11 @@ def _take_steps(values: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndar
     numbered = union_all(taken.selectExpr("*", f"{step} AS step") for step, taken in enumerate(trail))
 
     columns = [f"sum(if(step = {step}, value, 0D)) AS v{step}" for step in range(len(trail))]
-    moves = [f"(v{step + 1} - v{step})" for step in range(_STEPS)]
+    moves = [f"((v{step + 1} - v{step}) / greatest(abs(v{_STEPS}), 1))" for step in range(_STEPS)]
     steps, measured = checkpoint_with(
         numbered.groupBy("node", "relay").agg(*map(F.expr, columns)),
         products=F.expr(f"array({', '.join(f'sum({moves[a]} * {moves[b]})' for a, b in _STEP_PAIRS)})"),
-        change=F.expr(f"coalesce(max(abs({moves[-1]}) / greatest(abs(v{_STEPS}), 1)), 0)"),
+        change=F.expr(f"coalesce(max(abs({moves[-1]})), 0)"),
     )
     products = np.zeros((_STEPS, _STEPS))
     for (a, b), product in zip(_STEP_PAIRS, measured["products"], strict=True):

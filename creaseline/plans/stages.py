@@ -87,7 +87,7 @@ def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
 def validate(
     spark: SparkSession, layout: Layout, *, sample_size: int | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Validate the raw files and store their errors; or, with ``sample_size``, only report on their first rows."""
+    """Validate the raw files and store their errors; or, given a sample size, only report on their first rows."""
     frames = load_datasets(spark, layout.raw, "text", multi_line=multi_line)
     if sample_size is not None:
         return validation.validation_report(frames, sample_size)

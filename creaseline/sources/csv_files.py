@@ -37,7 +37,10 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi
     """
     if not FileSystem(spark, path).exists(path):
         raise FileNotFoundError(f"no CSV file at {path}")
-    return spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=infer_types, multiLine=multi_line)
+    rows = spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=infer_types, multiLine=multi_line)
+    if not rows.columns:
+        raise FileNotFoundError(f"not even a header in {path}")
+    return rows
 
 
 def read_declared(spark: SparkSession, path: str, dataset: Dataset, *, multi_line: bool = False) -> DataFrame:
@@ -59,7 +62,7 @@ def load_datasets(
     datasets: Iterable[Dataset] = DATASETS.values(),
     multi_line: bool = False,
 ) -> dict[str, DataFrame]:
-    """Read each dataset's file in the folder. A missing file is skipped, but one has to load."""
+    """Read each dataset's file in the folder. One that is missing or has no header is skipped, but one has to load."""
 
     def load(dataset: Dataset) -> DataFrame | None:
         path = join_path(folder, dataset.file_name)

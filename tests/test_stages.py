@@ -151,11 +151,29 @@ def test_without_teams_the_deliveries_are_skipped_and_gold_refuses(spark, tmp_pa
         stages.build_gold(spark, layout)
 
 
+def test_files_without_rows_or_known_columns_stop_no_stage(spark, tmp_path, caplog):
+    files = {"Team.csv": "", "Player.csv": "PLAYER_SK,Player_Id\n", "Match.csv": "a.b,a.b\n1,2\n"}
+    layout = _warehouse(tmp_path, files)
+    expected = [("matches", 1, 1), ("players", 0, 0)]
+    silver = stages.silver_summary(spark, stages.build_silver(spark, layout))
+    assert rows_of(silver.select("dataset", "row_count", "rows_invalid")) == expected
+    for sample_size in (None, 5):
+        report = stages.validate(spark, layout, sample_size=sample_size)
+        assert rows_of(report.select("dataset", "total", "failed")) == expected
+    assert stages.explore(spark, layout).count() == 7 + 17
+    assert "teams is left out: not even a header" in caplog.text
+
+
 def test_analyses_read_a_stored_warehouse(spark, built):
     assert rows_of(queries.wins_per_team(spark, built[0].base)) == [("Herons", 1), ("NULL", 1)]
     assert rows_of(queries.top_strike_rates(spark, built[0].base, n=1, min_balls=2)) == [("A Reed", 500, 10, 2)]
 
 
+def test_the_stored_star_answers_sql(spark, built):
+    gold = stages.read_gold(spark, built[0])
+    assert rows_of(spark.sql("SELECT season, count(*) FROM {fact_deliveries} GROUP BY season", **gold)) == [(2020, 4)]
+
+
 def test_the_command_line_runs_a_stage(spark, built, capsys):
     assert cli.main(["gold", built[0].base], spark) == 0
     assert f"fact_deliveries: 4 rows in {built[0].gold}" in capsys.readouterr().out
