@@ -27,6 +27,7 @@ STAGES = {
     "gold": stages.build_gold,
     "charts": stages.build_charts,
     "missing": stages.missing_in_gold,
+    "export": stages.build_exports,
 }
 
 

@@ -84,7 +84,7 @@ def line_errors(files: DataFrame) -> DataFrame:
     """One row per data line and failing field, the field spelt as in the header.
 
     Fields share a handful of distinct checks. Each file's header is matched to them once, and then one
-    expression judges the cells of all datasets.
+    expression checks the cells of all datasets.
     """
     fields = [field for dataset in DATASETS.values() for field in dataset.fields]
     check_of = {field: first_error_type(value_rules(field, "value", "string")) for field in fields}

@@ -31,7 +31,7 @@ def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, m
     """The ``value`` per ``node`` that equals its constant plus weight times source value over its incoming edges.
 
     ``nodes`` has node and constant, ``edges`` has source, target and weight, one row per pair of nodes.
-    The weights must contract, so that repetition converges. It stops when no value moves by more than
+    The weights must be small enough for repetition to converge. It stops when no value moves by more than
     ``tolerance``, relative to values above 1, and raises if that takes over ``max_steps``.
     """
     caller = nodes.sparkSession

@@ -23,7 +23,8 @@ from creaseline.operators.frames import union_all
 from creaseline.quality import profiling, validation
 from creaseline.quality.rules import any_broken, line_is_invalid
 from creaseline.session import WIDE_ROWS, cached, run_together, settings, small_frame
-from creaseline.sources.csv_files import load_datasets, typed, typed_columns
+from creaseline.sources.csv_files import load_datasets, read_drops, typed, typed_columns
+from creaseline.sources.filesystem import FileSystem
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import WRITE_SETTINGS, Store, WriteReport, Written, write_each
 from creaseline.sources.workspace import checkpoint
@@ -101,8 +102,17 @@ def first_failures(
     return validation.failure_examples(load_datasets(spark, layout.raw, "text", multi_line=multi_line), max_examples)
 
 
+def build_exports(spark: SparkSession, layout: Layout, *, multi_line: bool = False) -> WriteReport:
+    """Store the raw files, and the drops if there are any, as Parquet exports for the queries that need raw values."""
+    files = load_datasets(spark, layout.raw, "declared", multi_line=multi_line)
+    tables = {f"raw_{name}": typed(lines, DATASETS[name]) for name, lines in files.items()}
+    if FileSystem(spark, layout.drops).exists(layout.drops):
+        tables["landing_files"] = read_drops(spark, layout.drops)
+    return store_tables(Store(spark, layout.exports), tables)
+
+
 def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
-    """Write silver or gold tables side by side, measuring ``null_cells`` and, of deliveries, the ``total`` runs."""
+    """Write one layer's tables side by side, measuring ``null_cells`` and, of deliveries, the ``total`` runs."""
 
     def write(name: str, frame: DataFrame) -> Written:
         measures = {"null_cells": total(nulls_in_row(frame.columns))}

@@ -18,6 +18,16 @@ class Layout:
         """The source's five CSV files."""
         return join_path(self.base, "raw")
 
+    @property
+    def drops(self) -> str:
+        """Small CSV files that arrive in between, in any subfolders."""
+        return join_path(self.base, "drops")
+
+    @property
+    def exports(self) -> str:
+        """The raw files and the drops as Parquet tables, uncleaned."""
+        return join_path(self.base, "exports")
+
     @property
     def quality(self) -> str:
         """The errors that validation found."""

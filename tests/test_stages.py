@@ -12,6 +12,7 @@ from creaseline import cli
 from creaseline.analytics import queries
 from creaseline.catalog import BALL_BY_BALL
 from creaseline.plans import stages
+from creaseline.registry import QUERIES
 from creaseline.sources.csv_files import load_datasets, typed
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
@@ -185,6 +186,19 @@ def test_the_command_line_passes_options_to_a_query_and_saves_its_result(spark,
     assert rows_of(spark.read.parquet(saved)) == [("A Reed", 10)]
 
 
+def test_exported_files_and_drops_serve_the_queries_that_need_raw_values(spark, tmp_path):
+    layout = _warehouse(tmp_path, FILES)
+    Path(layout.drops).mkdir()
+    Path(layout.drops, "Team.csv").write_text("Team_SK,Team_Id\n3,3\n")
+    assert cli.main(["export", layout.base], spark) == 0
+    assert rows_of(QUERIES["unreadable_values"](spark, layout.exports)) == [
+        ("matches", "match_date", "2/30/2020", 1),
+        ("players", "dob", "1990-04-08", 1),
+    ]
+    drift = QUERIES["landing_header_drift"](spark, layout.exports)
+    assert rows_of(drift.drop("file_id")) == [("Team_Name", "Team.csv", "missing", 1)]
+
+
 def test_the_command_line_fails_if_no_file_loads(spark, tmp_path, caplog):
     assert cli.main(["run", str(tmp_path)], spark) == 1
     assert "none of the datasets has a file" in caplog.text
