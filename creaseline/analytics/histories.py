@@ -10,14 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DELIVERY_KEY
-from creaseline.functions.cricket import is_player
+from creaseline.functions.cricket import CAPTAIN_ROLES, is_player
 from creaseline.functions.measures import percent, total
 from creaseline.operators.lookup import Lookup, look_up
 from creaseline.operators.sequences import number_runs, running_totals, trailing_totals
 
 FORM_MATCHES = 5
 MILESTONE_RUNS = 500
-CAPTAIN_ROLES = ("captain", "captainkeeper")
 
 _MATCH_ORDER = ["match_date", "match_id"]
 

@@ -11,6 +11,11 @@ BALLS_PER_OVER = 6
 OVERS_PER_INNINGS = 20
 POWERPLAY_OVERS = 6
 WICKETS_PER_INNINGS = 10
+PLAYERS_PER_SIDE = 11
+
+# The roles on a team sheet, in lower case, that make a player the captain or the wicket-keeper.
+CAPTAIN_ROLES = ("captain", "captainkeeper")
+KEEPER_ROLES = ("keeper", "captainkeeper")
 
 
 def is_player(column: str) -> Column:

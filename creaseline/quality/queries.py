@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from creaseline.catalog import BALL_BY_BALL, DATASETS, DELIVERY_KEY, MATCHES, PLAYERS, TEAMS
 from creaseline.functions.text import literal
 from creaseline.operators.frames import union_all
-from creaseline.quality import audits, consistency, losses, profiling, sketches, validation
+from creaseline.quality import audits, consistency, losses, profiling, sides, sketches, validation
 from creaseline.quality.rules import row_rules
 from creaseline.sources.exports import read_as_found, read_export
 from creaseline.sources.workspace import checkpoint
+from creaseline.warehouse.star import team_sheets
 from creaseline.warehouse.views import ExportViews, open_views
 
 KEY_AND_CATEGORY_COLUMNS = (
@@ -130,3 +131,15 @@ def superseded_values(spark: SparkSession, folder: str) -> DataFrame:
     """What earlier records of a team, player or match said that the latest one no longer does."""
     dimensions = (dataset.name for dataset in (TEAMS, PLAYERS, MATCHES))
     return losses.superseded_values({name: read_export(spark, folder, f"raw_{name}") for name in dimensions})
+
+
+def match_team_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams in the match records that are unknown, play themselves, or win without playing."""
+    views = open_views(spark, folder)
+    return sides.match_team_faults(views.dim_match, views.dim_team)
+
+
+def team_sheet_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """Team sheets with the wrong number of players, captains or keepers, or for a team that isn't playing."""
+    views = open_views(spark, folder)
+    return sides.team_sheet_faults(team_sheets(views.player_match), views.dim_match)
