@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint, checkpoint_pass
+from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_pass, release
 
 # Keeping the nodes' ranks for a few passes lets hubs form; redrawing them breaks up unlucky chains.
 _PASSES_PER_DRAW = 3
@@ -21,7 +21,7 @@ def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) ->
     ``component_size``. A group is tied together through one hub, never pair by pair.
     """
     rows = memberships.where(F.isnotnull(member))
-    hubs = Lookup.saved(rows.groupBy(*group).agg(F.expr(f"min_by({member}, {_rank(member, 0)}) AS hub")), *group)
+    hubs = Lookup.saved(rows.groupBy(*group).agg(F.min(member).alias("hub")), *group)
     tied = look_up(rows, hubs.by(*group, hub="hub")).selectExpr(f"{member} AS a", f"coalesce(hub, {member}) AS b")
     roots = _roots(checkpoint(tied.distinct()))
     components = roots.groupBy("root").agg(F.min("node").alias("first"), F.count("*").alias("size"))
@@ -29,26 +29,42 @@ def linked_members(memberships: DataFrame, member: str, group: Sequence[str]) ->
     return labelled.selectExpr(f"node AS {member}", "component", "component_size")
 
 
+def connected_components(edges: DataFrame) -> Lookup:
+    """For the nodes of the edges (a, b), a lookup from ``node`` to ``component``, the smallest node that it reaches.
+
+    Edges with a null end, or from a node to itself, are ignored.
+    """
+    edges, count = checkpoint_counted(edges.select("a", "b").where("a != b"))
+    if count == 0:
+        return Lookup(edges.selectExpr("a AS node", "b AS component").limit(0), "node", size_in_bytes=0)
+    roots = _roots(edges)
+    firsts = Lookup.saved(roots.groupBy("root").agg(F.min("node").alias("first")), "root")
+    return Lookup.saved(look_up(roots, firsts.by("root", component="first")).drop("root"), "node")
+
+
 def _rank(node: str, passes_done: int) -> str:
     return f"xxhash64({passes_done // _PASSES_PER_DRAW}, {node})"
 
 
 def _roots(edges: DataFrame) -> DataFrame:
-    """Give every node of the edges (a, b) a ``root`` that it shares with exactly its component.
+    """Give every node of the checkpointed edges (a, b) a ``root`` that it shares with exactly its component.
 
-    In each pass every node joins its lowest-ranking neighbour, and the edges that remain are merged.
+    In each pass every node joins its lowest-ranking neighbour, and the edges that remain are merged. The first
+    pass ranks nodes by value, which finishes at once every group that is tied to its smallest member.
     """
     passes: list[Lookup] = []
     remaining = None
     while remaining != 0:
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        lowest = F.expr(f"min_by(other, {_rank('other', len(passes))}) AS root")
-        parents = Lookup.saved(neighbours.groupBy("node").agg(lowest), "node")
+        lowest = f"min_by(other, {_rank('other', len(passes))})" if passes else "min(other)"
+        parents = Lookup.saved(neighbours.groupBy("node").agg(F.expr(f"{lowest} AS root")), "node")
         passes.append(parents)
         moved = look_up(edges, parents.by("a", x="root"), parents.by("b", y="root")).where("x != y")
         merged = moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
-        edges, measured = checkpoint_pass(merged, rows=F.count("*"))
-        remaining = measured["rows"]
+        merged, measured = checkpoint_pass(merged, rows=F.count("*"))
+        release(edges)
+        edges, remaining = merged, measured["rows"]
+    release(edges)
 
     roots = passes.pop()
     for parents in reversed(passes):

@@ -26,6 +26,7 @@ _SALT = "_salt"
 _SEED = "_seed"
 _BYTES_PER_CELL = 16
 _HOT_KEY_SAMPLE = 0.01
+_SEED_COLUMNS = 6
 
 
 def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
@@ -45,45 +46,61 @@ def bytes_for(cells: int) -> int:
 
 
 class _HotKeys:
-    """The keys that hold more of ``rows`` than one shuffle partition should, and how to split them.
+    """For each of several keys of ``rows``, the values that would overfill a shuffle partition, and how to split them.
 
-    They are found in a sample, which decides only how work is shared out, never what a join returns.
-    There are fewer of them than shuffle partitions, so their list is always safe to broadcast.
+    They are found in one sample, which decides only how work is shared out, never what a join returns.
+    A key has fewer of them than there are shuffle partitions, so their list is always safe to broadcast.
     """
 
-    def __init__(self, rows: DataFrame, key: Sequence[str]):
-        self._types = [rows.schema[name].dataType for name in key]
-        sample = rows.select(self._hash(key).alias("key_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        counts, sampled = checkpoint_with(sample.groupBy("key_hash").count(), rows=total("count"))
-        fair_share = max(sampled["rows"] / partitions, 1)
-        hot = counts.where(F.col("count") > fair_share).collect()
-        splits = [(key_hash, math.ceil(4 * count / fair_share)) for key_hash, count in hot]
-        self._splits = small_frame(rows.sparkSession, splits, "_key_hash bigint, _splits int")
-
-    def split(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def __init__(self, rows: DataFrame, keys: Sequence[tuple[str, ...]]):
+        self._schema = rows.schema
+        spark = rows.sparkSession
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # The constant after the keys' hashes counts the whole sample.
+        hashes = F.array(*(self._hash(key, key) for key in keys), F.lit(0).cast("bigint"))
+        sample = rows.select(hashes.alias("hashes")).sample(_HOT_KEY_SAMPLE, seed=0)
+        counts = sample.select(F.posexplode("hashes")).groupBy("pos", "col").count()
+        commonest = counts.orderBy(F.desc("count")).take(len(keys) * partitions + 1)
+        fair_share = max([1, *(count / partitions for _, _, count in commonest)])
+        hot = [(place, value, math.ceil(4 * n / fair_share)) for place, value, n in commonest if n > fair_share]
+        self._splits = {
+            key: small_frame(spark, [row[1:] for row in hot if row[0] == place], "_key_hash bigint, _splits int")
+            for place, key in enumerate(keys)
+        }
+
+    def split(self, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
         """Salt the large side, by the seed that each of its rows carries."""
-        return self._salted(rows, key, f"pmod({_SEED}, coalesce(_splits, 1))")
+        return self._salted(rows, key, key, f"cast(pmod({_SEED}, coalesce(_splits, 1)) AS int)")
 
-    def replicate(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Copy the other side's hot rows once for every salt."""
-        return self._salted(table, key, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+    def replicate(self, table: DataFrame, columns: Sequence[str], key: tuple[str, ...]) -> DataFrame:
+        """Copy the other side's hot rows, whose ``columns`` match ``key``, once for every salt."""
+        return self._salted(table, columns, key, "explode(sequence(0, coalesce(_splits, 1) - 1))")
 
-    def _hash(self, key: Sequence[str]) -> Column:
-        return F.xxhash64(*(F.col(name).try_cast(dtype) for name, dtype in zip(key, self._types, strict=True)))
+    def _hash(self, columns: Sequence[str], key: tuple[str, ...]) -> Column:
+        types = [self._schema[name].dataType for name in key]
+        return F.xxhash64(*(F.col(quoted(name)).try_cast(dtype) for name, dtype in zip(columns, types, strict=True)))
 
-    def _salted(self, frame: DataFrame, key: Sequence[str], salt: str) -> DataFrame:
-        marked = frame.withColumn("_key_hash", self._hash(key)).join(F.broadcast(self._splits), "_key_hash", "left")
+    def _salted(self, frame: DataFrame, columns: Sequence[str], key: tuple[str, ...], salt: str) -> DataFrame:
+        hashed = frame.withColumn("_key_hash", self._hash(columns, key))
+        marked = hashed.join(F.broadcast(self._splits[key]), "_key_hash", "left")
         return marked.withColumn(_SALT, F.expr(salt)).drop("_key_hash", "_splits")
 
 
 def _size_in_bytes(table: DataFrame) -> Column:
-    texts = [f"coalesce(octet_length({quoted(name)}), 0L)" for name, dtype in table.dtypes if dtype == "string"]
-    return total(F.expr(" + ".join([str(bytes_for(len(table.columns))), *texts])))
+    sizes = [str(bytes_for(len(table.columns)))]
+    for name, dtype in table.dtypes:
+        if dtype in ("string", "binary"):
+            sizes.append(f"coalesce(octet_length({quoted(name)}), 0L)")
+        elif dtype.startswith("array"):
+            sizes.append(f"coalesce(array_size({quoted(name)}), 0L) * {_BYTES_PER_CELL}")
+    return total(F.expr(" + ".join(sizes)))
 
 
 class Lookup:
-    """A flat table with at most one row per key. It is measured when first used, unless its size is given."""
+    """A table of plain values or arrays of numbers, with at most one row per key.
+
+    It is measured when first used, unless its size is given.
+    """
 
     def __init__(self, table: DataFrame, *key: str, size_in_bytes: int | None = None):
         self.table = table
@@ -103,6 +120,10 @@ class Lookup:
             self._size = self.table.agg(_size_in_bytes(self.table)).collect()[0][0]
         return self._size
 
+    def for_join(self) -> DataFrame:
+        """The table, marked for broadcast if it fits the limit; for a semi or anti join on a key that is not skewed."""
+        return F.broadcast(self.table) if _may_broadcast(self.table.sparkSession, self.size) else self.table
+
     def by(self, *on: str, **labels: str) -> Link:
         """Look up the columns ``on``; each keyword names a new column and the table's column that fills it."""
         return Link(self, on, labels)
@@ -116,35 +137,58 @@ class Link:
     on: tuple[str, ...]
     labels: Mapping[str, str]
 
+    @property
+    def pairs(self) -> dict[str, str]:
+        """The key columns of :meth:`table`, each with the column of the rows that it must equal."""
+        return {f"_key_{place}": name for place, name in enumerate(self.on)}
 
-def look_up(rows: DataFrame, *links: Link) -> DataFrame:
+    def table(self) -> DataFrame:
+        """The lookup's key and labels, under the names that the join gives them."""
+        renames = {**dict(zip(self.pairs, self.lookup.key, strict=True)), **self.labels}
+        return self.lookup.table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renames.items()))
+
+
+def look_up(rows: DataFrame, *links: Link, even: bool = False) -> DataFrame:
     """Add the links' labels to ``rows``, keeping every row once. A null or unknown key gives null labels.
 
-    A stream cannot be sampled for hot keys; the size of its batches bounds its tasks instead.
+    ``even`` says that no key is frequent in ``rows``, which saves the pass that samples them. A stream cannot be
+    sampled; the size of its batches bounds its tasks instead. Broadcast labels are added last, so no shuffle
+    carries them.
     """
-    labelled = rows
+    shuffled, broadcast = [], []
     for link in links:
-        key = [f"_key_{place}" for place in range(len(link.on))]
-        renames = {**dict(zip(key, link.lookup.key, strict=True)), **link.labels}
-        table = link.lookup.table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renames.items()))
-        pairs = dict(zip(key, link.on, strict=True))
-        if not _is_known_small(table):
-            if _may_broadcast(rows.sparkSession, link.lookup.size):
-                table = F.broadcast(table)
-            elif not rows.isStreaming:
-                hot_keys = _HotKeys(rows, link.on)
-                labelled = hot_keys.split(_seeded(labelled), link.on)
-                table = hot_keys.replicate(table, key).withColumnRenamed(_SALT, "_key_salt")
-                pairs["_key_salt"] = _SALT
-        condition = " AND ".join(f"{quoted(ours)} = {theirs}" for theirs, ours in pairs.items())
-        labelled = labelled.join(table, F.expr(condition), "left").drop(_SALT, *pairs)
-    return labelled.drop(_SEED)
-
-
-def _seeded(rows: DataFrame) -> DataFrame:
-    """Give rows a seed for salting, once for all joins.
-
-    It is their input split, which spreads even identical rows and, unlike a random number, is the same when a
-    lost task is run again.
+        table = link.table()
+        if _is_known_small(table):
+            broadcast.append((link, table))
+        elif _may_broadcast(rows.sparkSession, link.lookup.size):
+            broadcast.append((link, F.broadcast(table)))
+        else:
+            shuffled.append((link, table))
+
+    labelled = rows
+    if shuffled and not even and not rows.isStreaming:
+        hot_keys = _HotKeys(rows, list(dict.fromkeys(link.on for link, _ in shuffled)))
+        labelled = rows.withColumn(_SEED, _seed(rows))
+        for link, table in shuffled:
+            copies = hot_keys.replicate(table, list(link.pairs), link.on).withColumnRenamed(_SALT, "_key_salt")
+            labelled = _left_join(hot_keys.split(labelled, link.on), copies, {**link.pairs, "_key_salt": _SALT})
+        labelled, shuffled = labelled.drop(_SEED, _SALT), []
+    for link, table in (*shuffled, *broadcast):
+        labelled = _left_join(labelled, table, link.pairs)
+    if len(broadcast) == len(links):
+        return labelled
+    return labelled.selectExpr(*map(quoted, (*rows.columns, *(label for link in links for label in link.labels))))
+
+
+def _left_join(rows: DataFrame, table: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
+    condition = " AND ".join(f"{quoted(ours)} = {theirs}" for theirs, ours in pairs.items())
+    return rows.join(table, F.expr(condition), "left").drop(*pairs)
+
+
+def _seed(rows: DataFrame) -> Column:
+    """A number to salt a row by that, unlike a random one, is the same when a lost task is run again.
+
+    The leading columns spread the rows of one input split, and the split's number spreads identical rows.
     """
-    return rows if _SEED in rows.columns else rows.withColumn(_SEED, F.spark_partition_id())
+    plain = [quoted(name) for name, dtype in rows.dtypes if "<" not in dtype]
+    return F.xxhash64(F.spark_partition_id(), *plain[:_SEED_COLUMNS])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from typing import Any
 
@@ -10,17 +9,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.session import WIDE_ROWS, cached, settings
-from creaseline.sources.filesystem import join_path
+from creaseline.sources.filesystem import FileSystem, join_path
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a one-machine session may fall back on a temporary one."""
+    """The session's checkpoint folder or, if it has none, ``_scratch`` in its SQL warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = join_path(spark.conf.get("spark.sql.warehouse.dir"), "_scratch")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="creaseline-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,6 +37,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
         return frame.checkpoint()
 
 
+def release(*checkpoints: DataFrame) -> None:
+    """Delete the files of checkpoints that the calling job made, and that nothing will read again."""
+    for saved in checkpoints:
+        folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        FileSystem(saved.sparkSession, folder).remove(folder)
+
+
 def checkpoint_with(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the frame and take aggregates of it in the same pass."""
     observation = Observation()
