@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_pass, release
+from creaseline.sources.workspace import checkpoint, checkpoint_counted, release
 
 # Keeping the nodes' ranks for a few passes lets hubs form; redrawing them breaks up unlucky chains.
 _PASSES_PER_DRAW = 3
@@ -61,9 +61,9 @@ def _roots(edges: DataFrame) -> DataFrame:
         passes.append(parents)
         moved = look_up(edges, parents.by("a", x="root"), parents.by("b", y="root")).where("x != y")
         merged = moved.selectExpr("least(x, y) AS a", "greatest(x, y) AS b").distinct()
-        merged, measured = checkpoint_pass(merged, rows=F.count("*"))
+        merged, remaining = checkpoint_counted(merged)
         release(edges)
-        edges, remaining = merged, measured["rows"]
+        edges = merged
     release(edges)
 
     roots = passes.pop()

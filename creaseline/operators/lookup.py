@@ -121,7 +121,7 @@ class Lookup:
         return self._size
 
     def for_join(self) -> DataFrame:
-        """The table, marked for broadcast if it fits the limit; for a semi or anti join on a key that is not skewed."""
+        """The table, marked for broadcast if it fits the limit; for any other join whose key is not skewed."""
         return F.broadcast(self.table) if _may_broadcast(self.table.sparkSession, self.size) else self.table
 
     def by(self, *on: str, **labels: str) -> Link:

@@ -8,9 +8,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.session import WIDE_ROWS, cached, settings
+from creaseline.session import WIDE_ROWS, settings
 from creaseline.sources.filesystem import FileSystem, join_path
 
+_UNKNOWN_SIZE = 2**63
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder or, if it has none, ``_scratch`` in its SQL warehouse."""
@@ -31,10 +33,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and keep it in the shared folder, cutting its lineage."""
-    shared_folder(frame.sparkSession)
-    with settings(frame.sparkSession, WIDE_ROWS):
-        return frame.checkpoint()
+    """Compute the frame once and keep it in the shared folder, cutting its lineage.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. Over a chain of checkpoints the
+    digits would double each time until planning stalls, so an estimate that has lost all meaning is dropped.
+    """
+    spark = frame.sparkSession
+    shared_folder(spark)
+    with settings(spark, WIDE_ROWS):
+        saved = frame.checkpoint()
+    plan = saved._jdf.queryExecution().logical()
+    if plan.stats().sizeInBytes() < _UNKNOWN_SIZE:
+        return saved
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def release(*checkpoints: DataFrame) -> None:
@@ -51,16 +62,6 @@ def checkpoint_with(frame: DataFrame, **measures: Column) -> tuple[DataFrame, di
     return saved, observation.get
 
 
-def checkpoint_pass(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`checkpoint_with` for the state of a loop.
-
-    A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop the estimate's digits
-    would double with each pass until planning stalls; going through the cache replaces it by the true size.
-    """
-    with cached(frame):
-        return checkpoint_with(frame, **measures)
-
-
 def checkpoint_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint the frame and count its rows in the same pass."""
     saved, measures = checkpoint_with(frame, rows=F.count("*"))
