@@ -22,10 +22,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from creaseline.llm.tasks import Batches, from_binary, id_and_text, map_batches, offsets_of, runs, text_slices, to_lists
+from creaseline.llm.tasks import (
+    Batches,
+    from_binary,
+    id_and_text,
+    map_batches,
+    offsets_of,
+    only_named,
+    runs,
+    text_slices,
+    to_lists,
+)
 from creaseline.llm.tokens import ID, BatchEncoder, works_word_by_word
 
 _IDS_PER_FEED = 2**14
@@ -64,7 +73,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
                 ids = np.split(rows["ids"].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[first:last])[1:-1])
                 yield rows.append_column("decoded", pa.array([decoder.decode(row) for row in ids], pa.string()))
 
-    return map_batches(encoded, decode_ids, StructType(list(encoded.schema)).add("decoded", "string").toDDL())
+    passed = only_named(encoded, "ids")
+    schema = f"{passed.schema.toNullable().toDDL()}, decoded string"
+    return map_batches(passed, decode_ids, schema).toDF(*encoded.columns, "decoded")
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm import bpe, chats, packing, token_files, url_filter
+from creaseline.llm import bpe, chats, embedding_dedup, packing, quality, secret_scan, token_files, url_filter
+from creaseline.llm.jaccard import JaccardJoin
+from creaseline.llm.secret_examples import starter_model
 from creaseline.llm.tables import read_table
 from creaseline.llm.tokens import read_tokenizer
 from creaseline.operators.frames import spread
@@ -13,6 +15,8 @@ from creaseline.sources.workspace import new_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 PACKING_END_ID, FILE_END_ID = 1, 0
+QUALITY_THRESHOLD = 0.3
+FOLDS = 5
 
 URL_RULES = (
     ("allow", "org/"),
@@ -51,11 +55,45 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
+    return JaccardJoin(read_table(spark, folder, "documents")).groups()
+
+
+def scanned_secrets(spark: SparkSession, folder: str, findings_path: str | None = None) -> DataFrame:
+    """Find and redact every document's credentials. ``findings_path`` may name a Parquet table of labelled findings."""
+    documents = _documents(spark, folder)
+    model = starter_model(documents, spark.read.parquet(findings_path) if findings_path else None)
+    n_secrets = F.size("secrets").cast("bigint").alias("n_secrets")
+    return secret_scan.scan(documents, model).select("doc_id", "n_candidates", n_secrets, "secrets", "text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+
+
+def quality_model(spark: SparkSession, folder: str) -> quality.RuleEnsemble:
+    """The rules learned from the corpus's labels, of which one fold is held out."""
+    return quality.fit(_documents(spark, folder), read_table(spark, folder, "labels").where(~_is_held_out()))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality. No label of a ``held_out`` document was seen in training."""
+    scores = quality_model(spark, folder).score(_documents(spark, folder))
+    predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Render as ChatML every conversation that is neither the beginning nor a later copy of another."""
     return chats.collapse_and_render(read_table(spark, folder, "conversations"))
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the vectors of one label that are linked by a cosine of 0.98 or more, and keep the first of each group."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the streaming transducer, decode it again, and give digests of both results."""
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)

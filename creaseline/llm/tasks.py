@@ -19,6 +19,7 @@ Batches = Iterator[pa.RecordBatch]
 TEXT_BYTES_PER_SLICE = 2 * 2**20
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 
@@ -47,6 +48,11 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def only_named(rows: DataFrame, *names: str) -> DataFrame:
+    """All columns, those that a task merely passes on being numbered: ``mapInArrow`` can't take every name."""
+    return rows.toDF(*(name if name in names else f"_passed_{place}" for place, name in enumerate(rows.columns)))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
     """The same rows, in batches whose ``text`` totals at most ``TEXT_BYTES_PER_SLICE`` plus one document."""
     for batch in batches:
@@ -83,6 +89,17 @@ def mixed(columns: Iterable[np.ndarray]) -> np.ndarray:
     return state
 
 
+def eight_bytes_at_a_time(
+    data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, steps: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each step, the spans of ``data`` that have bytes left, and their next eight as a zero-padded number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    from_byte = np.ndarray(len(data) + 1, "<u8", padded, strides=1)
+    for skipped in range(0, 8 * steps, 8):
+        longer = np.flatnonzero(lengths > skipped)
+        yield longer, from_byte[starts[longer] + skipped] & _LOW_BYTES[np.minimum(lengths[longer] - skipped, 8)]
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values of an Arrow list column, and the rows' offsets in them. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

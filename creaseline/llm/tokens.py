@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from creaseline.llm.tasks import from_binary, mixed, offsets_of, spans, to_binary
+from creaseline.llm.tasks import eight_bytes_at_a_time, from_binary, mixed, offsets_of, spans, to_binary
 
 ID = np.dtype("<u4")
 
@@ -30,7 +30,6 @@ _PUNCTUATION = ".,;:!?"
 _WORDS_PER_CALL = 256
 _KEY_WORDS = 3
 _KEY_BYTES = 8 * _KEY_WORDS - 1
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _PROBES = 4
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORDWISE_NORMALIZERS = (
@@ -82,13 +81,10 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 def _word_keys(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A column per word: its first ``_KEY_BYTES`` bytes, then a byte for its length, as 64-bit numbers."""
-    padded = np.concatenate([data, np.zeros(8 * _KEY_WORDS, np.uint8)])
-    from_byte = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
     lengths = np.diff(offsets)
     keys = np.zeros((_KEY_WORDS, len(lengths)), np.uint64)
-    for key, skipped in zip(keys, range(0, _KEY_BYTES, 8), strict=True):
-        longer = np.flatnonzero(lengths > skipped)
-        key[longer] = from_byte[offsets[longer] + skipped] & _LOW_BYTES[np.minimum(lengths[longer] - skipped, 8)]
+    for key, (longer, value) in zip(keys, eight_bytes_at_a_time(data, offsets, lengths, _KEY_WORDS), strict=True):
+        key[longer] = value
     keys[-1] |= np.minimum(lengths, 255).astype(np.uint64) << 56
     return keys
 
