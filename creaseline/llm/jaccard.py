@@ -41,7 +41,7 @@ class JaccardJoin:
     about ``2 * block_shingles`` of them at most, or one document if that has more; no text is cut.
 
     A null or blank text has no shingles and links with nothing. Rows without a ``doc_id`` and other columns are
-    ignored. A repeated row is a copy of itself and repeats in :meth:`groups`. No documents give no rows.
+    ignored. An id stands for one text; a repeated row repeats in :meth:`groups`. No documents give no rows.
     """
 
     def __init__(self, documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = 2**19):
@@ -125,7 +125,8 @@ class JaccardJoin:
             rows, join = _block_join(rows, threshold)
             sizes = pc.binary_length(rows["shingles"]).to_numpy().astype(np.int64) // 8
             kept = {name: rows[name] for name in ("doc_id", "block", "label")}
-            return pa.table({**kept, "size": sizes, "root": join.components(rows["label"].to_numpy())})
+            rooted = pa.table({**kept, "size": sizes, "root": join.components(rows["label"].to_numpy())})
+            return rooted.take(np.unique(rows["doc_id"], return_index=True)[1])
 
         schema = "doc_id bigint, block bigint, label bigint, size bigint, root bigint"
         return sets.groupBy("block", "part").applyInArrow(join_block, schema)

@@ -78,8 +78,10 @@ def test_groups_and_links_equal_comparing_every_pair(spark, settings, block_shin
     components = smallest_reachable(sets, links)
     firsts = {n: min(other for other in sets if sets[other] == own) if own else n for n, own in sets.items()}
 
-    join = JaccardJoin(documents_of(session_with(spark, settings), texts.items()), block_shingles=block_shingles)
-    assert rows_of(join.groups()) == [(n, len(sets[n]), components[n], firsts[n]) for n in texts]
+    ids = sorted([*texts, *range(0, len(texts), 10)])
+    documents = documents_of(session_with(spark, settings), [(n, texts[n]) for n in ids])
+    join = JaccardJoin(documents, block_shingles=block_shingles)
+    assert rows_of(join.groups()) == [(n, len(sets[n]), components[n], firsts[n]) for n in ids]
     assert rows_of(join.links()) == [(a, b, alike) for a, b, alike in links if (firsts[a], firsts[b]) == (a, b)]
 
 
