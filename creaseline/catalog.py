@@ -5,7 +5,7 @@ Readers, validation rules, cleaning and the landing zone all work from these dec
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 # The id that the source writes where there is no player or record.
@@ -47,13 +47,17 @@ class Field:
 
 @dataclass(frozen=True)
 class Dataset:
-    """One source file. ``record_number`` names the column that rises when a record is sent again."""
+    """One source file. ``record_number`` names the column that rises when a record is sent again.
+
+    ``in_file`` marks the dataset as its CSV file must have it: headers spelt exactly, and numbers that fit their type.
+    """
 
     name: str
     file_name: str
     key: tuple[str, ...]
     record_number: str | None
     fields: tuple[Field, ...]
+    in_file: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -208,3 +212,4 @@ BALL_BY_BALL = Dataset(
 )
 
 DATASETS = {dataset.name: dataset for dataset in (TEAMS, PLAYERS, MATCHES, PLAYER_MATCH, BALL_BY_BALL)}
+FILE_DATASETS = {name: replace(dataset, in_file=True) for name, dataset in DATASETS.items()}

@@ -79,6 +79,15 @@ def parse_integer(text: str, dtype: str) -> str:
     return f"CASE WHEN {padded_digits} THEN try_cast({text} AS {dtype}) END"
 
 
+def parse_number(text: str, dtype: str) -> str:
+    """Like :func:`parse_integer`, but ``4.0`` is 4; a floating type takes ``NaN`` and any decimal number."""
+    if dtype in FLOATING_TYPES:
+        pattern, number = f"(?:NaN|{DECIMAL_PATTERN})", text
+    else:
+        pattern, number = rf"{INTEGER_PATTERN}(?:\.0++)?", f"substring_index({text}, '.', 1)"
+    return f"CASE WHEN {matches(text, rf'\s*+{pattern}\s*+')} THEN try_cast({number} AS {dtype}) END"
+
+
 def parse_date(text: str) -> str:
     """The date in M/D/YYYY text; other forms and impossible dates give null.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import Dataset
-from creaseline.functions.text import literal, parse_integer
+from creaseline.functions.text import literals, parse_integer
 from creaseline.landing.lines import cell_at, data_lines, split_files
 
 LINE_SCHEMA = "file_id bigint, arrived_at timestamp, row_index bigint"
@@ -17,20 +19,25 @@ def text_schema(dataset: Dataset) -> str:
     return ", ".join([LINE_SCHEMA, *(f"{name} string" for name in dataset.columns)])
 
 
-def text_rows(files: DataFrame, dataset: Dataset) -> DataFrame:
+def text_rows(
+    files: DataFrame, dataset: Dataset, extras: Mapping[str, str] | None = None, *, with_places: bool = False
+) -> DataFrame:
     """One row per data line of the dataset's files: where it came from, then the dataset's columns as text.
 
-    A column takes the first header of its name in any case, and is null in a file without one.
+    A column takes the first header of its name in any case, and is null in a file without one. ``extras`` names
+    further columns, each with its lower-case header. ``with_places`` adds ``places``, each column's position in
+    the file or -1.
     """
-    names = ", ".join(map(literal, dataset.columns))
+    headers = {name: name for name in dataset.columns} | dict(extras or {})
+    places = f"transform({literals(headers.values())}, name -> int(array_position(header, name)) - 1)"
     located = (
         split_files(files.where(F.col("file_name") == dataset.file_name))
         .withColumn("header", F.expr("transform(header, name -> lower(name))"))
-        .withColumn("places", F.expr(f"transform(array({names}), name -> int(array_position(header, name)) - 1)"))
+        .withColumn("places", F.expr(places))
     )
-    columns = (f"{cell_at(f'places[{index}]')} AS {name}" for index, name in enumerate(dataset.columns))
+    columns = (f"{cell_at(f'places[{index}]')} AS {name}" for index, name in enumerate(headers))
     lines = data_lines(located, "file_id", "arrived_at", "places")
-    return lines.selectExpr("file_id", "arrived_at", "row_index", *columns)
+    return lines.selectExpr("file_id", "arrived_at", "row_index", *columns, *["places"] * with_places)
 
 
 def typed_rows(text: DataFrame, dataset: Dataset) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.catalog import BALL_BY_BALL
-from creaseline.landing import inspection, loading
+from creaseline.catalog import BALL_BY_BALL, DATASETS
+from creaseline.landing import evolution, inspection, loading, reconciliation
 from creaseline.sources.exports import read_export
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import new_folder
@@ -49,3 +49,14 @@ def landing_load_deliveries(spark: SparkSession, folder: str, out_folder: str |
     store.write(LANDED_DELIVERIES, loading.typed_rows(lines, BALL_BY_BALL))
     stored = store.read(LANDED_DELIVERIES, f"file_id bigint, row_index bigint, {BALL_BY_BALL.schema}")
     return stored.selectExpr(*_MAIN_DELIVERY_COLUMNS)
+
+
+def evolve_silver_schema(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Clean the drops into silver tables in ``out_folder`` that keep every extra column, and describe their columns."""
+    return evolution.evolve_silver(_files(spark, folder), Store(spark, out_folder or new_folder(spark, "silver")))
+
+
+def reconcile_landing_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each dropped line is new to the raw tables, known to them or changed, and in which columns."""
+    raw = {name: read_export(spark, folder, f"raw_{name}") for name in DATASETS}
+    return reconciliation.reconcile(_files(spark, folder), raw)

@@ -91,13 +91,15 @@ def _size_in_bytes(table: DataFrame) -> Column:
     for name, dtype in table.dtypes:
         if dtype in ("string", "binary"):
             sizes.append(f"coalesce(octet_length({quoted(name)}), 0L)")
-        elif dtype.startswith("array"):
+        if dtype == "array<string>":
+            sizes.append(f"coalesce(octet_length(array_join({quoted(name)}, '')), 0L)")
+        if dtype.startswith("array"):
             sizes.append(f"coalesce(array_size({quoted(name)}), 0L) * {_BYTES_PER_CELL}")
     return total(F.expr(" + ".join(sizes)))
 
 
 class Lookup:
-    """A table of plain values or arrays of numbers, with at most one row per key.
+    """A table of plain values or arrays of them, with at most one row per key.
 
     It is measured when first used, unless its size is given.
     """
@@ -120,6 +122,11 @@ class Lookup:
             self._size = self.table.agg(_size_in_bytes(self.table)).collect()[0][0]
         return self._size
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether looking rows up in the table needs no shuffle."""
+        return _is_known_small(self.table) or _may_broadcast(self.table.sparkSession, self.size)
+
     def for_join(self) -> DataFrame:
         """The table, marked for broadcast if it fits the limit; for any other join whose key is not skewed."""
         return F.broadcast(self.table) if _may_broadcast(self.table.sparkSession, self.size) else self.table

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.catalog import DATASETS
+from creaseline.catalog import BALL_BY_BALL, DATASETS
+from creaseline.operators.frames import spread
 from creaseline.plans import stages
-from creaseline.sources.exports import read_as_found
+from creaseline.sources.exports import read_as_found, read_export
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import new_folder
@@ -31,6 +32,13 @@ def validate_datasets(spark: SparkSession, folder: str, base: str | None = None)
     return stages.validate_frames(read_as_found(spark, folder), Store(spark, _layout(spark, base).quality))
 
 
+def run_failure_report(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Validate, clean and store the raw tables, and tell which rows failed, why, and what cleaning made of them."""
+    raw = {name: read_export(spark, folder, f"raw_{name}") for name in DATASETS}
+    raw[BALL_BY_BALL.name] = spread(raw[BALL_BY_BALL.name], *BALL_BY_BALL.key)
+    return stages.silver_with_failures(raw, _layout(spark, base))
+
+
 def build_gold(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Store the silver tables, build the star from them, and describe its stored tables."""
     layout, views = _layout(spark, base), ExportViews(spark, folder, for_storing=True)

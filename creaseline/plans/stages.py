@@ -7,28 +7,29 @@ Counts for the run's reports are taken while tables are written and cost no furt
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.analytics.charts import CHARTS, POINTS_SCHEMA, Chart, shared_totals
-from creaseline.catalog import DATASETS, TEAMS
+from creaseline.catalog import BALL_BY_BALL, DATASETS, FILE_DATASETS, TEAMS, Dataset
 from creaseline.functions.measures import nulls_in_row, total
-from creaseline.functions.text import literal
+from creaseline.functions.text import literal, quoted
 from creaseline.operators.frames import union_all
-from creaseline.quality import profiling, validation
-from creaseline.quality.rules import any_broken, line_is_invalid
+from creaseline.quality import failures, profiling, validation
+from creaseline.quality.rules import any_broken, line_is_invalid, row_rules
 from creaseline.session import WIDE_ROWS, cached, run_together, settings, small_frame
 from creaseline.sources.csv_files import load_datasets, read_drops, typed, typed_columns
 from creaseline.sources.filesystem import FileSystem
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import WRITE_SETTINGS, Store, WriteReport, Written, write_each
-from creaseline.sources.workspace import checkpoint
+from creaseline.sources.workspace import checkpoint, checkpoint_counted
 from creaseline.warehouse import cleaning, star
+from creaseline.warehouse.fact_table import FactTable
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +42,13 @@ def explore(
     *,
     n_rows: int = profiling.PREVIEW_ROWS,
     infer_types: bool = False,
-    multi_line: bool = False,
+    multi_line: str = "",
 ) -> DataFrame:
-    """Profile the raw files. Shapes, a few rows and the columns with missing values are also logged."""
-    frames = load_datasets(spark, layout.raw, "inferred" if infer_types else "declared", multi_line=multi_line)
-    if not infer_types:
-        frames = {name: typed(frame, DATASETS[name]) for name, frame in frames.items()}
-    profile = checkpoint(profiling.column_profile(frames))
+    """Profile the raw files, each by its own columns. Shapes, a few rows and the missing values are also logged."""
+    files = load_datasets(spark, layout.raw, "inferred" if infer_types else "text", multi_line=multi_line)
+    frames = {name: frame.toDF(*map(str.lower, frame.columns)) for name, frame in files.items()}
+    declared = {name: {field.name: field.dtype for field in DATASETS[name].fields} for name in frames}
+    profile = checkpoint(profiling.column_profile(frames, None if infer_types else declared))
     with settings(spark, WIDE_ROWS):
         shown = run_together(spark, {name: partial(profiling.preview, frame, n_rows) for name, frame in frames.items()})
     for column in sorted(profile.collect(), key=lambda column: (column.dataset, column.position)):
@@ -65,11 +66,11 @@ def _log_validity(name: str, tally: Mapping[str, Any]) -> None:
     log.log(level, "%d of the %d rows of %s break a rule", tally["failed"], tally["validated"], name)
 
 
-def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
+def validate_frames(frames: Mapping[str, DataFrame], store: Store, datasets: Mapping[str, Dataset] = DATASETS) -> DataFrame:
     """Check every row, store all errors under their row's business key, and return the report per dataset."""
     tallies, errors = {}, []
-    for name, rules in validation.rules_by_dataset(frames).items():
-        dataset = DATASETS[name]
+    for name, rules in validation.rules_by_dataset(frames, datasets).items():
+        dataset = datasets[name]
         columns = typed_columns(frames[name], dataset)
         key = ", ".join(f"{literal(c)}, bigint({columns[c]})" for c in (dataset.record_number, *dataset.key) if c)
         observed, tallies[name] = validation.observe_validity(frames[name], any_broken(rules))
@@ -86,23 +87,24 @@ def validate_frames(frames: Mapping[str, DataFrame], store: Store) -> DataFrame:
 
 
 def validate(
-    spark: SparkSession, layout: Layout, *, sample_size: int | None = None, multi_line: bool = False
+    spark: SparkSession, layout: Layout, *, sample_size: int | None = None, multi_line: str = ""
 ) -> DataFrame:
     """Validate the raw files and store their errors; or, given a sample size, only report on their first rows."""
     frames = load_datasets(spark, layout.raw, "text", multi_line=multi_line)
     if sample_size is not None:
-        return validation.validation_report(frames, sample_size)
-    return validate_frames(frames, Store(spark, layout.quality))
+        return validation.validation_report(frames, sample_size, FILE_DATASETS)
+    return validate_frames(frames, Store(spark, layout.quality), FILE_DATASETS)
 
 
 def first_failures(
-    spark: SparkSession, layout: Layout, *, max_examples: int = validation.MAX_EXAMPLES, multi_line: bool = False
+    spark: SparkSession, layout: Layout, *, max_examples: int = validation.MAX_EXAMPLES, multi_line: str = ""
 ) -> DataFrame:
     """Show all errors of each raw file's first failing rows, and how many more rows fail."""
-    return validation.failure_examples(load_datasets(spark, layout.raw, "text", multi_line=multi_line), max_examples)
+    frames = load_datasets(spark, layout.raw, "text", multi_line=multi_line)
+    return validation.failure_examples(frames, max_examples, FILE_DATASETS)
 
 
-def build_exports(spark: SparkSession, layout: Layout, *, multi_line: bool = False) -> WriteReport:
+def build_exports(spark: SparkSession, layout: Layout, *, multi_line: str = "") -> WriteReport:
     """Store the raw files, and the drops if there are any, as Parquet exports for the queries that need raw values."""
     files = load_datasets(spark, layout.raw, "declared", multi_line=multi_line)
     tables = {f"raw_{name}": typed(lines, DATASETS[name]) for name, lines in files.items()}
@@ -118,26 +120,26 @@ def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
         measures = {"null_cells": total(nulls_in_row(frame.columns))}
         if "runs_scored" in frame.columns:
             measures["total"] = total("runs_scored")
-        return store.write(name, frame, star.FACT_PARTITION if name == star.FACT else None, **measures)
+        return FactTable(store).build(frame, **measures) if name == star.FACT else store.write(name, frame, **measures)
 
     with settings(store.spark, WRITE_SETTINGS):
         return write_each(store.spark, {name: partial(write, name, frame) for name, frame in tables.items()})
 
 
 def build_silver(
-    spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: bool = False
+    spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: str = ""
 ) -> WriteReport:
     """Validate, clean and store the raw files, in one pass over each. Invalid rows are counted, not held back.
 
-    With ``null_markers``, text such as ``N/A`` is stored as null.
+    The first of them are logged with their errors. With ``null_markers``, text such as ``N/A`` is stored as null.
     """
     raw, tallies = {}, {}
     for name, lines in load_datasets(spark, layout.raw, "declared", multi_line=multi_line).items():
-        dataset = DATASETS[name]
+        dataset = FILE_DATASETS[name]
         runs = typed_columns(lines, dataset).get("runs_scored")
         measures = [total(F.expr(runs)).alias("raw_total")] if runs else []
         observed, tallies[name] = validation.observe_validity(lines, line_is_invalid(lines, dataset), *measures)
-        raw[name] = typed(observed, dataset)
+        raw[name] = typed(observed.drop(validation.IS_INVALID), dataset)
     if TEAMS.name in raw:
         # Teams feed two tables, but must be counted once.
         raw[TEAMS.name] = checkpoint(raw[TEAMS.name])
@@ -150,12 +152,56 @@ def build_silver(
         tally = tallies[name].get
         _log_validity(name, tally)
         written[name] = replace(table, measures={**table.measures, **tally})
+    failed = {name: table.measures["failed"] for name, table in written.items() if table.measures["failed"]}
+    with settings(spark, WIDE_ROWS):
+        shown = run_together(spark, {name: partial(_failing_lines, spark, layout, name, multi_line) for name in failed})
+    for name, count in failed.items():
+        failures.log_examples(name, shown[name], count)
     return replace(report, written=written)
 
 
+def _failing_lines(spark: SparkSession, layout: Layout, name: str, multi_line: str) -> list[Row]:
+    """The key and errors of a file's first failing lines. The file is read only as far as it takes to find them."""
+    dataset = FILE_DATASETS[name]
+    lines = load_datasets(spark, layout.raw, datasets=[dataset], multi_line=multi_line)[name]
+    key = [quoted(column) for column in lines.columns if column.lower() in (dataset.record_number, *dataset.key)]
+    judged = lines.selectExpr(*key, f"explode(array({failures.error_list(row_rules(lines, dataset))})) AS errors")
+    return judged.where("size(errors) > 0").take(validation.MAX_EXAMPLES)
+
+
+def silver_with_failures(raw: Mapping[str, DataFrame], layout: Layout) -> DataFrame:
+    """Clean and store typed raw tables, and store and return every error with what cleaning made of its value."""
+    spark = raw[TEAMS.name].sparkSession
+    quality = Store(spark, layout.quality)
+
+    def judge(name: str) -> DataFrame:
+        rows, count = checkpoint_counted(failures.failed_rows(raw, name))
+        key = failures.ROW_KEY if name == BALL_BY_BALL.name else failures.ROW_KEY[:1]
+        first = rows.select(*key, "errors").orderBy(*map(F.asc_nulls_last, key), "errors")
+        failures.log_examples(name, first.take(validation.MAX_EXAMPLES), count)
+        return rows
+
+    def write_report() -> Written:
+        failed = run_together(spark, {name: partial(judge, name) for name in raw})
+        return quality.write(failures.FAILURE_REPORT, failures.failure_report(union_all(failed.values())))
+
+    jobs = {
+        "silver": partial(store_tables, Store(spark, layout.silver), cleaning.clean_datasets(raw)),
+        "report": partial(write_each, spark, {failures.FAILURE_REPORT: write_report}),
+    }
+    with settings(spark, WRITE_SETTINGS):
+        for report in run_together(spark, jobs).values():
+            report.complete()
+    return quality.read(failures.FAILURE_REPORT, failures.FAILURE_REPORT_SCHEMA)
+
+
 def build_gold(spark: SparkSession, layout: Layout) -> WriteReport:
     """Build the star schema from the stored silver tables, all of which must be there."""
-    silver = Store(spark, layout.silver).read_all(cleaning.SILVER_SCHEMAS)
+    return _store_star(spark, layout, DATASETS)
+
+
+def _store_star(spark: SparkSession, layout: Layout, datasets: Iterable[str]) -> WriteReport:
+    silver = Store(spark, layout.silver).read_all({name: cleaning.SILVER_SCHEMAS[name] for name in datasets})
     return store_tables(Store(spark, layout.gold), star.star_tables(silver))
 
 
@@ -190,7 +236,7 @@ def silver_summary(spark: SparkSession, report: WriteReport) -> DataFrame:
     """Per stored silver table: the rows read and found invalid, and the table's shape and nulls."""
     rows = [
         (name, t.measures["validated"], t.measures["failed"], t.row_count, t.column_count, t.measures["null_cells"])
-        for name, t in report.written.items()
+        for name, t in report.complete().items()
     ]
     read = "dataset string, rows_read bigint, rows_invalid bigint"
     return small_frame(spark, rows, f"{read}, row_count bigint, column_count int, null_cells bigint")
@@ -198,18 +244,20 @@ def silver_summary(spark: SparkSession, report: WriteReport) -> DataFrame:
 
 def gold_summary(spark: SparkSession, report: WriteReport) -> DataFrame:
     """Per stored gold table: its shape and nulls."""
-    rows = [(name, t.row_count, t.column_count, t.measures["null_cells"]) for name, t in report.written.items()]
+    rows = [(name, t.row_count, t.column_count, t.measures["null_cells"]) for name, t in report.complete().items()]
     return small_frame(spark, rows, "table_name string, row_count bigint, column_count int, null_cells bigint")
 
 
-def run_all(spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: bool = False) -> DataFrame:
+def run_all(spark: SparkSession, layout: Layout, *, null_markers: bool = False, multi_line: str = "") -> DataFrame:
     """Run every stage and return a row count and a control total for each thing read or written.
 
     A stage that fails to write a table still writes its others, but ends the run: the next stage would
-    otherwise build on an earlier run's data.
+    otherwise build on an earlier run's data. So does a missing file, unless the star can do without it.
     """
     silver = build_silver(spark, layout, null_markers=null_markers, multi_line=multi_line).complete()
-    gold = build_gold(spark, layout).complete()
+    if lacking := [name for name in star.SOURCES if name not in silver]:
+        raise FileNotFoundError(f"the star needs {', '.join(lacking)}, which this run did not load")
+    gold = _store_star(spark, layout, silver).complete()
     charts = build_charts(spark, layout).complete()
 
     rows = [("raw", name, t.measures["validated"], t.measures.get("raw_total")) for name, t in silver.items()]

@@ -6,17 +6,19 @@ Each one counts the deliveries by key first and joins only those counts, so hot
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
 from creaseline.functions.cricket import each_player, is_player, team_runs
-from creaseline.functions.fingerprint import fingerprint
 from creaseline.functions.measures import total
 from creaseline.functions.text import literal, parse_integer
 from creaseline.operators.frames import union_all
-from creaseline.session import small_frame
+from creaseline.operators.lookup import Lookup, bytes_for, look_up
+from creaseline.session import run_together, small_frame
+from creaseline.sources.workspace import checkpoint_with
 from creaseline.warehouse.cleaning import TEAM_COLUMNS, resolve_teams
 from creaseline.warehouse.star import FACT
 
@@ -53,26 +55,34 @@ def team_resolutions(raw_deliveries: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def _repeated_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    content = fingerprint([name for name in raw.columns if name not in (*dataset.key, dataset.record_number)])
-    per_key = (
-        raw.select(*dataset.key, content.alias("content"))
-        .groupBy(*dataset.key)
-        .agg(F.count("*").alias("rows"), F.expr("min(content) != max(content) AS differ"))
-    )
+    """Keys are counted first, so that only the rows of those that repeat are shuffled whole and compared."""
     whole = " AND ".join(f"{name} IS NOT NULL" for name in dataset.key)
-    return per_key.selectExpr(
-        f"{literal(dataset.name)} AS dataset",
-        "coalesce(sum(rows), 0) AS total_rows",
-        f"coalesce(sum(if({whole}, 0, rows)), 0) AS null_key_rows",
-        f"count_if({whole}) AS distinct_keys",
-        f"count_if({whole} AND rows > 1) AS repeated_keys",
-        f"count_if({whole} AND differ) AS conflicting_keys",
+    figures = {
+        "total_rows": total("count"),
+        "null_key_rows": total("count", where=~F.expr(whole)),
+        "distinct_keys": F.count_if(F.expr(whole)),
+        "repeated_keys": F.count_if(F.expr(f"{whole} AND count > 1")),
+    }
+    keys, counted = checkpoint_with(raw.groupBy(*dataset.key).count(), **figures)
+    size = bytes_for(counted["repeated_keys"] * len(keys.columns))
+    repeated = Lookup(keys.where(f"{whole} AND count > 1"), *dataset.key, size_in_bytes=size)
+    content = raw.drop(dataset.record_number) if dataset.record_number else raw
+    versions = look_up(content, repeated.by(*dataset.key, _rows="count")).where("_rows > 1").distinct()
+    return (
+        versions.groupBy(*dataset.key)
+        .count()
+        .selectExpr(
+            f"{literal(dataset.name)} AS dataset",
+            *(f"{counted[name]}L AS {name}" for name in figures),
+            "count_if(count > 1) AS conflicting_keys",
+        )
     )
 
 
 def repeated_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset, how many business keys repeat, and how many of those have rows that disagree."""
-    return union_all(_repeated_keys(frame, DATASETS[name]) for name, frame in raw.items())
+    audits = {name: partial(_repeated_keys, frame, DATASETS[name]) for name, frame in raw.items()}
+    return union_all(run_together(next(iter(raw.values())).sparkSession, audits).values())
 
 
 def orphan_keys(star: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,10 +13,14 @@ from creaseline.operators.frames import union_all
 PREVIEW_ROWS = 5
 
 
-def _profile(name: str, frame: DataFrame) -> DataFrame:
+def _profile(name: str, frame: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    def missing(column: str, dtype: str) -> str:
+        spelt_out = dtype == "string" and declared.get(column) in FLOATING_TYPES
+        return is_missing(quoted(column), dtype) + (f" OR {quoted(column)} = 'NaN'" if spelt_out else "")
+
     columns = (
-        f"named_struct('column_name', {literal(column)}, 'position', {position}, 'dtype', {literal(dtype)}, "
-        f"'n_missing', count_if({is_missing(quoted(column), dtype)}))"
+        f"named_struct('column_name', {literal(column)}, 'position', {position}, "
+        f"'dtype', {literal(declared.get(column, dtype))}, 'n_missing', count_if({missing(column, dtype)}))"
         for position, (column, dtype) in enumerate(frame.dtypes, start=1)
     )
     counted = frame.selectExpr("count(*) AS row_count", f"array({', '.join(columns)}) AS columns")
@@ -25,9 +29,13 @@ def _profile(name: str, frame: DataFrame) -> DataFrame:
     )
 
 
-def column_profile(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per table and column: position, type, the table's shape, and how many values are null or NaN."""
-    return union_all(_profile(name, frame) for name, frame in frames.items()).selectExpr(
+def column_profile(frames: Mapping[str, DataFrame], declared: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+    """One row per table and column: position, type, the table's shape, and how many values are null or NaN.
+
+    ``declared`` gives, per table, the types that its text columns stand for.
+    """
+    declared = declared or {}
+    return union_all(_profile(name, frame, declared.get(name, {})) for name, frame in frames.items()).selectExpr(
         *("dataset", "column_name", "position", "dtype", "row_count", "column_count", "n_missing"),
         "coalesce(try_divide(n_missing, row_count) * 100, 0) AS missing_pct",
     )

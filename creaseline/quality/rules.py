@@ -19,7 +19,9 @@ from creaseline.functions.text import (
     INTEGER_PATTERN,
     is_absent,
     matches,
+    parse_number,
     quoted,
+    stripped,
 )
 from creaseline.sources.csv_files import UNPARSED
 
@@ -32,6 +34,7 @@ _WRONG_TYPE = {
     Form.TEXT: "string_type",
     Form.DATE: "string_type",
 }
+_WHOLE_NUMBER = INTEGER_PATTERN + r"(?:\.0++)?"
 _WHOLE_TYPES = ("tinyint", "smallint", "int", "bigint", "boolean")
 
 
@@ -52,7 +55,7 @@ def _stripped_matches(text: str, pattern: str) -> str:
 
 def _text_faults(field: Field, text: str) -> Iterator[tuple[str, str, str]]:
     if field.form is Form.WHOLE_NUMBER:
-        yield "int_parsing", "not a whole number", "NOT " + _stripped_matches(text, INTEGER_PATTERN + r"(?:\.0++)?")
+        yield "int_parsing", "not a whole number", "NOT " + _stripped_matches(text, _WHOLE_NUMBER)
     elif field.form is Form.DECIMAL:
         yield "float_parsing", "not a decimal number", "NOT " + _stripped_matches(text, DECIMAL_PATTERN)
     elif field.form is Form.DATE:
@@ -88,10 +91,17 @@ def value_rules(field: Field, value: str, dtype: str) -> list[Rule]:
     return rules
 
 
+def _overflow_rule(field: Field, text: str) -> Rule:
+    """A whole number that loading would have to turn into null."""
+    is_long = f"coalesce(octet_length({text}), 0) > 9 AND {_stripped_matches(text, _WHOLE_NUMBER)}"
+    broken = f"({is_long} AND {parse_number(stripped(text), field.dtype)} IS NULL)"
+    return Rule(field.name, "int_overflow", f"too large for {field.dtype}", broken, text)
+
+
 def row_rules(frame: DataFrame, dataset: Dataset) -> list[Rule]:
     """All rules for the frame's rows. An unexpected column, or a missing required one, fails every row.
 
-    A column is expected in its CSV header's spelling or, as tables have it, in lower case.
+    A column is expected in its CSV header's spelling. A table, unlike a file, may also have it in lower case.
     """
     return _rules_for({name: (quoted(name), dtype) for name, dtype in frame.dtypes}, dataset)
 
@@ -101,9 +111,13 @@ def _rules_for(columns: Mapping[str, tuple[str, str]], dataset: Dataset) -> list
     unclaimed = dict(columns)
     rules = []
     for field in dataset.fields:
-        column = next((name for name in (field.header, field.name) if name in unclaimed), None)
+        spellings = [field.header] if dataset.in_file else [field.header, field.name]
+        column = next((name for name in spellings if name in unclaimed), None)
         if column is not None:
-            rules += value_rules(field, *unclaimed.pop(column))
+            value, dtype = unclaimed.pop(column)
+            rules += value_rules(field, value, dtype)
+            if dataset.in_file and dtype == "string" and field.dtype in _WHOLE_TYPES:
+                rules.append(_overflow_rule(field, value))
         elif field.required:
             rules.append(Rule(field.name, MISSING_COLUMN, "the column is missing", "true"))
     for name, (value, _) in unclaimed.items():

@@ -8,15 +8,19 @@ type never depends on one stray value.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DATASETS, Dataset
-from creaseline.functions.text import quoted
+from creaseline.functions.text import parse_number, quoted, stripped
+from creaseline.operators.frames import union_all
 from creaseline.session import run_together
 from creaseline.sources.filesystem import FileSystem, join_path
 
@@ -28,30 +32,51 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 # The column in which a line that doesn't fit the declared types keeps its cells as text; null on other lines.
 UNPARSED = "_unparsed"
 
+_GLOB_CHARACTERS = r"[][{}*?\\]"
+
 
 def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of files with one header, as text.
+    """Read a CSV file, or a folder of files with the same columns in any order, as text.
 
     ``infer_types`` costs a pass over the data. ``multi_line`` allows line breaks in quoted cells, but
     keeps Spark from splitting a file between tasks.
     """
-    if not FileSystem(spark, path).exists(path):
-        raise FileNotFoundError(f"no CSV file at {path}")
-    rows = spark.read.options(**CSV_DIALECT).csv(path, header=True, inferSchema=infer_types, multiLine=multi_line)
-    if not rows.columns:
-        raise FileNotFoundError(f"not even a header in {path}")
-    return rows
+    reader = spark.read.options(**CSV_DIALECT, header=True, inferSchema=infer_types, multiLine=multi_line)
+    return _by_header(spark, path, reader.csv)
 
 
 def read_declared(spark: SparkSession, path: str, dataset: Dataset, *, multi_line: bool = False) -> DataFrame:
     """Read a CSV file under its own header, the dataset's columns in their declared types, plus ``UNPARSED``."""
-    header = read_csv(spark, path, multi_line=multi_line).schema
     declared = {field.name: field.dtype for field in dataset.fields}
-    columns = [f"{quoted(name)} {declared.get(name.lower(), 'string')}" for name in (*header.names, UNPARSED)]
-    lines = spark.read.options(**CSV_DIALECT).csv(
-        path, schema=", ".join(columns), header=True, multiLine=multi_line, columnNameOfCorruptRecord=UNPARSED
-    )
-    return lines.withColumn(UNPARSED, F.from_csv(UNPARSED, header.toDDL(), CSV_DIALECT))
+
+    def read(files: list[str]) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=multi_line)
+        header = reader.csv(files).schema
+        columns = [f"{quoted(name)} {declared.get(name.lower(), 'string')}" for name in (*header.names, UNPARSED)]
+        lines = reader.csv(files, schema=", ".join(columns), columnNameOfCorruptRecord=UNPARSED)
+        return lines.withColumn(UNPARSED, F.from_csv(UNPARSED, header.toDDL(), CSV_DIALECT))
+
+    return _by_header(spark, path, read)
+
+
+def _by_header(spark: SparkSession, path: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """Read the files under ``path`` in groups with one header each, as Spark would take columns by position."""
+    store = FileSystem(spark, path)
+    if not store.exists(path):
+        raise FileNotFoundError(f"no CSV file at {path}")
+    groups: dict[str, list[str]] = {}
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor() as pool:
+        for file, header in zip(files, pool.map(store.first_line, files), strict=True):
+            if header is not None:
+                groups.setdefault(header, []).append(file)
+    if not groups:
+        raise FileNotFoundError(f"not even a header in {path}")
+    frames = [read([re.sub(_GLOB_CHARACTERS, r"\\\g<0>", file) for file in some]) for some in groups.values()]
+    for frame, some in zip(frames, groups.values(), strict=True):
+        if sorted(frame.columns) != sorted(frames[0].columns):
+            raise OSError(f"{some[0]} has other columns than the rest of {path}")
+    return union_all(frames)
 
 
 def load_datasets(
@@ -60,16 +85,19 @@ def load_datasets(
     types: Literal["text", "inferred", "declared"] = "text",
     *,
     datasets: Iterable[Dataset] = DATASETS.values(),
-    multi_line: bool = False,
+    multi_line: str = "",
 ) -> dict[str, DataFrame]:
-    """Read each dataset's file in the folder. One that is missing or has no header is skipped, but one has to load."""
+    """Read each dataset's file in the folder. One that is missing or has no header is skipped, but one has to load.
+
+    ``multi_line`` lists, with commas, the datasets whose cells may span lines.
+    """
 
     def load(dataset: Dataset) -> DataFrame | None:
-        path = join_path(folder, dataset.file_name)
+        path, spans = join_path(folder, dataset.file_name), dataset.name in multi_line.split(",")
         try:
             if types == "declared":
-                return read_declared(spark, path, dataset, multi_line=multi_line)
-            return read_csv(spark, path, infer_types=types == "inferred", multi_line=multi_line)
+                return read_declared(spark, path, dataset, multi_line=spans)
+            return read_csv(spark, path, infer_types=types == "inferred", multi_line=spans)
         except FileNotFoundError as missing:
             log.warning("dataset %s is left out: %s", dataset.name, missing)
             return None
@@ -94,19 +122,24 @@ def read_drops(spark: SparkSession, folder: str) -> DataFrame:
 def typed_columns(frame: DataFrame, dataset: Dataset) -> dict[str, str]:
     """SQL for each of the dataset's columns in its declared type, matched by name in any case and order.
 
-    A number may have spaces around it. A cell that doesn't fit its type becomes null, as does a column that
-    the file lacks.
+    Every number that validation accepts keeps its value: it may have white space around it, and ``4.0`` is 4.
+    Any other cell becomes null, as does a column that the file lacks.
     """
-    found = {name.lower(): quoted(name) for name in reversed(frame.columns)}
+    found = {name.lower(): (quoted(name), dtype) for name, dtype in reversed(frame.dtypes)}
 
     def as_type(name: str, dtype: str) -> str:
-        if UNPARSED in found and name in found and dtype != "string":
-            return f"coalesce({found[name]}, try_cast({UNPARSED}.{found[name]} AS {dtype}))"
-        return f"try_cast({found.get(name, 'NULL')} AS {dtype})"
+        column, read_as = found.get(name, ("NULL", None))
+        if dtype != "string" and read_as == "string":
+            return parse_number(stripped(column), dtype)
+        if dtype != "string" and read_as and UNPARSED in found:
+            return f"if({UNPARSED} IS NULL, {column}, {parse_number(stripped(f'{UNPARSED}.{column}'), dtype)})"
+        return f"try_cast({column} AS {dtype})"
 
     return {field.name: as_type(field.name, field.dtype) for field in dataset.fields}
 
 
 def typed(frame: DataFrame, dataset: Dataset) -> DataFrame:
-    """The file's rows, however they were read, as the dataset's raw table."""
-    return frame.selectExpr(*(f"{sql} AS {name}" for name, sql in typed_columns(frame, dataset).items()))
+    """The file's rows, however they were read, as the dataset's raw table followed by the file's other columns."""
+    extras = {name.lower(): quoted(name) for name in frame.columns if name.lower() not in (*dataset.columns, UNPARSED)}
+    columns = typed_columns(frame, dataset) | extras
+    return frame.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in columns.items()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -14,6 +16,7 @@ class FileSystem:
     """The Hadoop file system that holds ``uri``."""
 
     def __init__(self, spark: SparkSession, uri: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(str(uri)).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,13 +29,30 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(folder)))
 
+    def first_line(self, path: str) -> str | None:
+        """The first line that isn't blank of a text file, compressed or not."""
+        codecs, io = self._jvm.org.apache.spark.sql.execution.datasources.CodecStreams, self._jvm.java.io
+        stream = codecs.createInputStream(self._files.getConf(), self._path(path))
+        with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
+            return next((line for line in iter(reader.readLine, None) if line.strip(" \t\ufeff")), None)
+
     def make_folder(self, folder: str) -> None:
         if not self._files.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
     def touch(self, path: str) -> None:
+        """Create an empty file, and the folders above it."""
         self._files.create(self._path(path), False).close()
 
+    def files_under(self, folder: str) -> list[str]:
+        """The files at any depth of the folder, as paths from it; none if it doesn't exist."""
+        found = []
+        for status in self._files.listStatus(self._path(folder)) if self.exists(folder) else ():
+            name = status.getPath().getName()
+            below = self.files_under(join_path(folder, name)) if status.isDirectory() else None
+            found += [name] if below is None else [join_path(name, file) for file in below]
+        return sorted(found)
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist yet."""
         destination = self._path(target)

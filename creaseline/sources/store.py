@@ -2,8 +2,9 @@
 
 New data is written to ``_staging``, marked as complete and only then renamed into place, so a
 failed write leaves the table as it was and a job may read the table that it replaces. What it
-replaces is kept under ``_replaced``; how long is up to the folder's retention policy. The tables
-themselves are plain Parquet folders. One job writes a table at a time.
+replaces is kept under ``_replaced``. A job that replaces its own output again and again, as a stream
+does, keeps only the last ``KEEP_REPLACED`` versions of it; what earlier runs wrote is never deleted.
+The tables themselves are plain Parquet folders. One job writes a table at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -28,7 +30,11 @@ log = logging.getLogger(__name__)
 # With a file open for each of a few partitions, a task need not sort its rows first.
 WRITE_SETTINGS = {**WIDE_ROWS, "spark.sql.maxConcurrentOutputFileWriters": "16"}
 
+KEEP_REPLACED = "spark.creaseline.keepReplaced"
+DEFAULT_KEEP_REPLACED = 2
+
 _TABLE_READY = "_TABLE_READY"
+_FILES_READY = "_FILES_READY"
 _PARTITIONS_READY = "_PARTITIONS_READY"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -64,6 +70,8 @@ class Store:
         self.spark = spark
         self.folder = str(folder)
         self._files = FileSystem(spark, self.folder)
+        # For each unpartitioned table that this object wrote: its files, and the folders of its earlier versions.
+        self._own_versions: dict[str, tuple[list[str], list[str]]] = {}
 
     def path(self, name: str) -> str:
         return join_path(self.folder, f"{name}.parquet")
@@ -76,13 +84,15 @@ class Store:
         self.recover(name)
         self._files.make_folder(self.path(name))
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """The table; with ``schema``, in those types and that order even if it is partitioned or empty."""
+    def read(self, name: str, schema: str | None = None, files: Iterable[str] | None = None) -> DataFrame:
+        """The table or some of its ``files``; with ``schema``, in those types and that order even if it is empty."""
         if not self.exists(name):
             raise FileNotFoundError(f"no table {name} in {self.folder}")
+        reader = self.spark.read.option("basePath", self.path(name))
+        paths = [self.path(name)] if files is None else [join_path(self.path(name), file) for file in files]
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*StructType.fromDDL(schema).names)
+            return reader.parquet(*paths)
+        return reader.schema(schema).parquet(*paths).selectExpr(*StructType.fromDDL(schema).names)
 
     def read_all(self, schemas: Mapping[str, str | None]) -> dict[str, DataFrame]:
         """Several tables by name; a missing one is an error."""
@@ -92,8 +102,8 @@ class Store:
         """Replace the whole table. Its rows are counted, and ``measures`` taken, in the same pass."""
         observation = Observation()
         named = [value.alias(label) for label, value in {"row_count": F.count("*"), **measures}.items()]
-        self._replace(name, frame.observe(observation, *named), partition_by)
-        observed = observation.get
+        with self._staged(name, frame.observe(observation, *named), partition_by, _TABLE_READY):
+            observed = observation.get
         written = Written(self.path(name), observed["row_count"], len(frame.columns), observed)
         log.info("wrote %d rows to %s", written.row_count, written.path)
         return written
@@ -101,32 +111,57 @@ class Store:
     def write_partitions(self, name: str, frame: DataFrame, column: str, values: Iterable[int | None]) -> None:
         """Replace the partitions with the given values, and no others, by the frame's rows for them."""
         values = list(values)
-        folders = [f"{column}={_NULL_PARTITION if value is None else value}" for value in values]
-        self._replace(name, frame.where(is_among(column, values)), column, folders)
+        with self._staged(name, frame.where(is_among(column, values)), column, _PARTITIONS_READY) as staging:
+            # A partition that lost all its rows is replaced by an empty one.
+            for value in values:
+                partition = f"{column}={_NULL_PARTITION if value is None else value}"
+                self._files.make_folder(join_path(staging, "data", partition))
+
+    def swap_files(
+        self,
+        name: str,
+        frame: DataFrame,
+        partition_by: str | None = None,
+        retired: Iterable[str] = (),
+        receipt: str | None = None,
+    ) -> None:
+        """Add the frame's rows as new files and take the ``retired`` ones out, leaving all others as they are.
+
+        Files are named by their paths within the table. So is ``receipt``, an empty file that is published with the
+        rows, in a folder that readers skip; if it is there already, nothing is done.
+        """
+        self.recover(name)
+        if receipt and self._files.exists(join_path(self.path(name), receipt)):
+            return
+        with self._staged(name, frame, partition_by, _FILES_READY) as staging:
+            for file in retired:
+                self._files.touch(join_path(staging, "retired", file))
+            if receipt:
+                self._files.touch(join_path(staging, "data", receipt))
 
     def recover(self, name: str) -> None:
         """Finish a write that was complete but not yet in place. Call it before reading a table to update it."""
         for attempt in self._files.names_in(join_path(self.folder, "_staging", name)):
             self._publish(name, attempt)
 
-    def _replace(
-        self, name: str, frame: DataFrame, partition_by: str | None, partitions: list[str] | None = None
-    ) -> None:
+    @contextmanager
+    def _staged(self, name: str, frame: DataFrame, partition_by: str | None, ready: str) -> Iterator[str]:
+        """Write the rows to a new staging folder, let the block add to it, then mark it ``ready`` and publish it."""
         self.recover(name)
         attempt = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex}"
         staging = join_path(self.folder, "_staging", name, attempt)
         try:
             with settings(frame.sparkSession, WRITE_SETTINGS):
                 frame.write.parquet(join_path(staging, "data"), partitionBy=partition_by)
+            yield staging
         except Exception:
             self._files.remove(staging)
             raise
-        # A partition that lost all its rows is replaced by an empty one.
-        for partition in partitions or ():
-            self._files.make_folder(join_path(staging, "data", partition))
-        self._files.touch(join_path(staging, _TABLE_READY if partitions is None else _PARTITIONS_READY))
+        self._files.touch(join_path(staging, ready))
         self._publish(name, attempt)
         self._files.remove(staging)
+        if ready == _TABLE_READY and partition_by is None:
+            self._thin_out(name, join_path(self.folder, "_replaced", name, attempt))
 
     def _publish(self, name: str, attempt: str) -> None:
         """Move whatever a complete attempt still holds into place; repeating this is harmless."""
@@ -134,18 +169,31 @@ class Store:
         data = join_path(staging, "data")
         found = self._files.names_in(staging)
         if _TABLE_READY in found and "data" in found:
-            parts = [()]
+            outgoing = incoming = [()]
         elif _PARTITIONS_READY in found:
-            parts = [(folder,) for folder in self._files.names_in(data) if "=" in folder]
+            outgoing = incoming = [(folder,) for folder in self._files.names_in(data) if "=" in folder]
+        elif _FILES_READY in found:
+            outgoing = [(file,) for file in self._files.files_under(join_path(staging, "retired"))]
+            incoming = [(file,) for file in self._files.files_under(data) if file != "_SUCCESS"]
         else:
             return
-        for part in parts:
+        for part in outgoing:
             live = join_path(self.path(name), *part)
             if self._files.exists(live):
                 self._files.move(live, join_path(self.folder, "_replaced", name, attempt, *part))
-            self._files.move(join_path(data, *part), live)
+        for part in incoming:
+            self._files.move(join_path(data, *part), join_path(self.path(name), *part))
         self.spark.catalog.refreshByPath(self.path(name))
 
+    def _thin_out(self, name: str, replaced: str) -> None:
+        """Note a replaced version if all its files are from this object's last write, and delete the oldest such."""
+        files, versions = self._own_versions.get(name, (None, []))
+        if files == self._files.files_under(replaced):
+            versions.append(replaced)
+        while len(versions) > int(self.spark.conf.get(KEEP_REPLACED, str(DEFAULT_KEEP_REPLACED))):
+            self._files.remove(versions.pop(0))
+        self._own_versions[name] = self._files.files_under(self.path(name)), versions
+
 
 def write_each(spark: SparkSession, writes: Mapping[str, Callable[[], Written]]) -> WriteReport:
     """Run several tables' writes side by side. One that fails is reported and doesn't stop the others."""

@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from creaseline.analytics.batting import LEADERBOARD_SIZE, with_names
+from creaseline.analytics.batting import LEADERBOARD_SIZE
 from creaseline.analytics.innings import IN_AN_INNINGS, INNINGS_KEY
 from creaseline.catalog import BALL_BY_BALL, DELIVERY_KEY
 from creaseline.functions.cricket import is_player, team_runs
-from creaseline.functions.fingerprint import fingerprint
 from creaseline.functions.measures import sums, total
 from creaseline.functions.text import parse_date
-from creaseline.operators.frames import latest, top_n
-from creaseline.operators.lookup import Lookup, look_up
+from creaseline.operators.frames import latest, spread, top_n
+from creaseline.operators.lookup import Lookup, bytes_for, look_up
 from creaseline.quality.rules import row_rules
 from creaseline.quality.validation import row_errors
 from creaseline.session import settings
 from creaseline.sources.store import Store
-from creaseline.streaming.sinks import LiveTotals, start
+from creaseline.sources.workspace import checkpoint, checkpoint_with, release
+from creaseline.streaming.sinks import BatchTable, LiveTotals, start
 from creaseline.warehouse import cleaning, star
+from creaseline.warehouse.fact_table import FactTable
 
 _VIOLATION = ("season", "field", "error_type")
 
@@ -53,10 +54,14 @@ INNINGS_SCORES = LiveTotals(
 VENUE_WEEKS = LiveTotals(
     "weekly_venue_runs", "venue string, week_start date, deliveries bigint, runs bigint, wickets bigint", _add_up_weeks
 )
+BATTER_RUNS = LiveTotals(
+    "batter_runs", "player_id bigint, player_name string, runs bigint", partial(latest, key=["player_id"], order=["batch_id"])
+)
+SEEN_DELIVERIES = BatchTable("seen_deliveries", BALL_BY_BALL.schema)
 LEADERBOARD = "top_run_scorers"
-LEADERBOARD_SCHEMA = "position int, player_id bigint, player_name string, runs bigint"
+LEADERBOARD_SCHEMA = f"position int, {BATTER_RUNS.schema}"
 
-# State with an entry per delivery or player belongs on disk, and only its changes in each checkpoint.
+# State with an entry per player belongs on disk, and only its changes in each checkpoint.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -67,11 +72,11 @@ _LARGE_STATE = {
 
 
 def start_fact_load(raw: DataFrame, teams: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Clean arriving deliveries and append them to the stored fact; the file sink's log makes it exactly once."""
+    """Clean arriving deliveries and append them, exactly once, to the stored fact that the batch jobs use too."""
     store.create(star.FACT)
+    table = FactTable(store)
     fact = star.fact_deliveries(cleaning.clean_ball_by_ball(raw, teams))
-    writer = fact.writeStream.format("parquet").partitionBy(star.FACT_PARTITION).option("path", store.path(star.FACT))
-    return start(writer, store, star.FACT, every)
+    return start(fact.writeStream.foreachBatch(table.append), store, table.stream_progress, every)
 
 
 def start_validation_counts(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -84,30 +89,33 @@ def start_validation_counts(raw: DataFrame, store: Store, every: str | None = No
 def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each innings' score; a row sent twice counts once.
 
-    Repeats are found by an aggregate, because ``dropDuplicates`` would send all copies of a row to one task.
-    A row is new if all its copies so far bear one batch's time, which Spark keeps when it replays the batch.
+    The stream has no state. A batch's distinct rows are compared, in every column, with the stored rows of the
+    same matches, and those that are new are stored and counted.
     """
-    counted = [*DELIVERY_KEY, "runs_scored", "extra_runs", "player_out"]
-    rest = fingerprint([name for name in raw.columns if name not in counted])
-    sightings = (
-        raw.where(IN_AN_INNINGS)
-        .select(*counted, rest.alias("rest"), F.current_timestamp().alias("batch_time"))
-        .groupBy(*counted, "rest")
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
-
-    def added_by(batch: DataFrame) -> DataFrame:
-        innings = batch.where("is_new").groupBy(*INNINGS_KEY)
-        return innings.agg(
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = spread(batch, *DELIVERY_KEY).distinct()
+        if batch_id:
+            span = {"first": F.min("match_id"), "last": F.max("match_id"), "rows": F.count("*")}
+            matches, found = checkpoint_with(batch.select("match_id").distinct(), **span)
+            wanted = Lookup(matches, "match_id", size_in_bytes=bytes_for(found["rows"])).for_join()
+            seen = SEEN_DELIVERIES.before(store, batch_id).where(F.col("match_id").between(found["first"], found["last"]))
+            rows = rows.subtract(seen.join(wanted, "match_id", "left_semi").select(*rows.columns))
+        SEEN_DELIVERIES.append(store, rows.sortWithinPartitions("match_id"), batch_id)
+        if batch_id:
+            release(matches)
+        innings = SEEN_DELIVERIES.read(store).where(F.col("batch_id") == batch_id).groupBy(*INNINGS_KEY)
+        added = innings.agg(
             F.count("*").alias("deliveries"),
             total(team_runs()).alias("runs"),
             total("extra_runs").alias("extras"),
             F.count_if(is_player("player_out")).alias("wickets"),
             F.max("over_id").alias("last_over"),
         )
+        INNINGS_SCORES.append(store, added, batch_id)
 
-    with settings(store.spark, _LARGE_STATE):
-        return INNINGS_SCORES.start(sightings, store, every, added_by)
+    store.create(SEEN_DELIVERIES.name)
+    return INNINGS_SCORES.start(raw.where(IN_AN_INNINGS), store, every, write)
 
 
 def start_leaderboard(
@@ -115,17 +123,30 @@ def start_leaderboard(
 ) -> StreamingQuery:
     """Publish the ``n`` leading run scorers after every batch.
 
-    All batters' totals are ranked each time, as negative runs can drop a leader behind anyone.
+    Only the batters of a batch can displace the leaders, so only they are ranked with them. All stored totals are
+    ranked just when negative runs have set a leader back, who may now trail anyone.
     """
-
-    def publish(totals: DataFrame, _: int) -> None:
-        leaders = top_n(with_names(totals, dim_player), n, F.desc("runs"), "player_id")
-        store.write(LEADERBOARD, leaders.select("position", "player_id", "player_name", "runs"))
+    register = Lookup.saved(dim_player.select("player_id", "player_name"), "player_id")
+    names = register.by("player_id", registered="player_id", player_name="player_name")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        named = look_up(batch, names, even=True).where("registered IS NOT NULL")
+        changed = checkpoint(named.select("player_id", "player_name", "runs"))
+        BATTER_RUNS.append(store, changed, batch_id)
+        leaders = store.read(LEADERBOARD, BATTER_RUNS.schema)
+        before = {leader.player_id: leader.runs for leader in leaders.collect()}
+        now = dict(changed.where(F.col("player_id").isin(*before)).select("player_id", "runs").collect())
+        if (batch_id and len(before) < n) or any(runs < before[leader] for leader, runs in now.items()):
+            contenders = BATTER_RUNS.current(store)
+        else:
+            contenders = leaders.where(~F.col("player_id").isin(*now)).union(changed)
+        store.write(LEADERBOARD, top_n(contenders, n, F.desc("runs"), "player_id").select("position", *leaders.columns))
+        release(changed)
 
     store.create(LEADERBOARD)
     runs = raw.groupBy(F.col("striker").alias("player_id")).agg(total("runs_scored").alias("runs"))
     with settings(store.spark, _LARGE_STATE):
-        return start(runs.writeStream.outputMode("complete").foreachBatch(publish), store, LEADERBOARD, every)
+        return BATTER_RUNS.start(runs, store, every, publish)
 
 
 def start_venue_weeks(raw: DataFrame, dim_match: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -135,14 +156,15 @@ def start_venue_weeks(raw: DataFrame, dim_match: DataFrame, store: Store, every:
     """
     venues = Lookup.saved(dim_match.select("match_id", "venue_name"), "match_id")
 
-    def added_by(batch: DataFrame) -> DataFrame:
+    def write(batch: DataFrame, batch_id: int) -> None:
         days = batch.groupBy("match_id", "match_date").agg(
             F.count("*").alias("deliveries"),
             total("runs_scored").alias("runs"),
             total("bowler_wicket").alias("wickets"),
         )
         weeks = days.withColumn("week_start", F.trunc(F.expr(parse_date("trim(match_date)")), "week"))
-        return _add_up_weeks(look_up(weeks, venues.by("match_id", venue="venue_name")).dropna())
+        located = look_up(weeks, venues.by("match_id", venue="venue_name"), even=True)
+        VENUE_WEEKS.append(store, _add_up_weeks(located.dropna()), batch_id)
 
     needed = raw.select("match_id", "match_date", "runs_scored", "bowler_wicket")
-    return VENUE_WEEKS.start(needed, store, every, added_by)
+    return VENUE_WEEKS.start(needed, store, every, write)

@@ -15,7 +15,7 @@ from creaseline.landing.loading import text_rows, text_schema
 from creaseline.operators.frames import spread, union_all
 from creaseline.session import cached, run_together
 from creaseline.sources.store import Store
-from creaseline.streaming.sinks import BatchTable, start
+from creaseline.streaming.sinks import BatchTable, progress_of, start
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def start_ingest(files: DataFrame, store: Store, every: str | None = None) -> St
 
     for table in (*LANDED.values(), SKIPPED_FILES):
         store.create(table.name)
-    return start(files.writeStream.foreachBatch(route), store, "ingest", every)
+    return start(files.writeStream.foreachBatch(route), store, progress_of(store, "ingest"), every)
 
 
 def ingest_summary(store: Store) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,18 @@ from creaseline.sources.store import WRITE_SETTINGS, Store
 BATCHES_PER_FOLD = 100
 
 
-def start(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Start a stream that keeps its progress beside its output.
+def progress_of(store: Store, name: str) -> str:
+    """The folder, beside a stream's output, in which it notes how far it has come."""
+    return join_path(store.folder, "_progress", name)
+
+
+def start(writer: DataStreamWriter, store: Store, progress: str, every: str | None) -> StreamingQuery:
+    """Start a stream, or resume it from the folder ``progress``.
 
     It looks for new files ``every`` so often, such as ``"30 seconds"``; without that it works off what
     has arrived and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = join_path(store.folder, "_progress", name)
     with settings(store.spark, WRITE_SETTINGS):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
@@ -41,6 +46,10 @@ class BatchTable:
     def read(self, store: Store) -> DataFrame:
         return store.read(self.name, f"{self.schema}, batch_id bigint")
 
+    def before(self, store: Store, batch_id: int) -> DataFrame:
+        """The rows of earlier batches; those of this one, if it is being replayed, are left out."""
+        return self.read(store).where(F.col("batch_id") < batch_id)
+
 
 @dataclass(frozen=True)
 class LiveTotals(BatchTable):
@@ -51,21 +60,19 @@ class LiveTotals(BatchTable):
 
     combine: Callable[[DataFrame], DataFrame]
 
+    def append(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % BATCHES_PER_FOLD == 0:
+            earlier = self.combine(self.before(store, batch_id))
+            store.write(self.name, earlier.withColumn("batch_id", F.lit(batch_id - 1)), "batch_id")
+        super().append(store, batch, batch_id)
+
     def start(
-        self,
-        stream: DataFrame,
-        store: Store,
-        every: str | None,
-        changes_in: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        self, stream: DataFrame, store: Store, every: str | None, write: Callable[[DataFrame, int], None] | None = None
     ) -> StreamingQuery:
-        def write(batch: DataFrame, batch_id: int) -> None:
-            if batch_id and batch_id % BATCHES_PER_FOLD == 0:
-                earlier = self.combine(self.read(store).where(F.col("batch_id") < batch_id))
-                store.write(self.name, earlier.withColumn("batch_id", F.lit(batch_id - 1)), "batch_id")
-            self.append(store, changes_in(batch), batch_id)
-
+        """Append the stream's updated rows, or have ``write`` work out each batch's changes and append those."""
         store.create(self.name)
-        return start(stream.writeStream.outputMode("update").foreachBatch(write), store, self.name, every)
+        writer = stream.writeStream.outputMode("update").foreachBatch(write or partial(self.append, store))
+        return start(writer, store, progress_of(store, self.name), every)
 
     def current(self, store: Store) -> DataFrame:
         """Every key's totals as of the last stored batch."""

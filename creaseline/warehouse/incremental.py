@@ -1,40 +1,38 @@
-"""Keeping stored tables current without rebuilding them: new seasons, corrections and match updates.
+"""Keeping the batters' totals and the match dimension current without rebuilding them.
 
 Every update may be repeated, or stopped and run again, and ends in the same table.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import DELIVERY_KEY, MATCHES
-from creaseline.functions.measures import total
+from creaseline.functions.measures import sums, total
 from creaseline.landing.loading import text_rows, typed_rows
-from creaseline.operators.frames import latest
-from creaseline.operators.lookup import Link, Lookup, bytes_for, look_up
+from creaseline.operators.frames import latest, union_all
+from creaseline.operators.lookup import look_up
 from creaseline.sources.store import Store, Written, is_among
-from creaseline.sources.workspace import checkpoint_counted
+from creaseline.sources.workspace import checkpoint, checkpoint_with
 from creaseline.warehouse.cleaning import clean_matches
-from creaseline.warehouse.star import FACT, FACT_PARTITION, STAR_SCHEMAS
-
-log = logging.getLogger(__name__)
+from creaseline.warehouse.fact_table import Corrections, report_rejected
+from creaseline.warehouse.star import STAR_SCHEMAS
 
-# A stored row remembers the update that it came from, so an older update can never undo a newer one.
-CORRECTION_ORDER = ("received_at", "correction_id")
-CORRECTED_FACT_SCHEMA = f"{STAR_SCHEMAS[FACT]}, received_at timestamp, correction_id bigint"
+# A stored match remembers the line that it came from, so an older line can never undo a newer one.
 LINE_ORDER = ("arrived_at", "file_id", "row_index")
 UPDATED_MATCH_SCHEMA = f"{STAR_SCHEMAS['dim_match']}, arrived_at timestamp, file_id bigint, row_index bigint"
-
-REJECTED_CORRECTIONS = "rejected_corrections"
 REJECTED_MATCH_LINES = "rejected_match_lines"
+
 BATTER_TOTALS = "batter_season_totals"
 BATTER_TOTALS_SCHEMA = "season int, striker_id bigint, deliveries bigint, runs bigint"
+BATTER_SHARES = "batter_totals_by_file"
+
+# SQL that names the file that a row was read from, differently if the file has been written anew.
+SOURCE = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
 
-_HAS_DELIVERY_KEY = " AND ".join(f"{name} IS NOT NULL" for name in DELIVERY_KEY)
 _BATTER_SEASON = ["season", "striker_id"]
+_CORRECTIONS = "corrections"
 
 
 def newest_season(deliveries: DataFrame) -> int | None:
@@ -42,117 +40,50 @@ def newest_season(deliveries: DataFrame) -> int | None:
     return deliveries.agg(F.max("season")).collect()[0][0]
 
 
-def _seasons(rows: DataFrame) -> list[int | None]:
-    """The partitions that the rows belong to."""
-    return [row.season for row in rows.select("season").distinct().collect()]
-
-
-def store_fact(gold: Store, fact: DataFrame) -> Written:
-    """Store the fact with a folder per season, so that one season can be read or replaced alone."""
-    return gold.write(FACT, fact, FACT_PARTITION)
-
-
-def load_season(gold: Store, fact: DataFrame, season: int) -> None:
-    """Add or replace one season of the stored fact; no other season's files are touched."""
-    gold.write_partitions(FACT, fact, FACT_PARTITION, [season])
-
-
-def season_summary(fact: DataFrame) -> DataFrame:
-    """Deliveries, matches and runs off the bat per season, to check a load by."""
-    per_match = fact.groupBy("season", "match_id").agg(F.count("*").alias("rows"), total("runs_scored").alias("runs"))
-    return per_match.groupBy("season").agg(
-        F.sum("rows").alias("deliveries"), F.count("match_id").alias("matches"), F.sum("runs").alias("runs")
-    )
-
-
-def _report_rejected(gold: Store, table: str, rows: DataFrame, reason: str) -> Written:
-    rejected = gold.write(table, rows.withColumn("reason", F.lit(reason)))
-    if rejected.row_count:
-        log.warning("%d rows were not applied (%s); they are in %s", rejected.row_count, reason, rejected.path)
-    return rejected
-
+def _saved_with_seasons(rows: DataFrame) -> tuple[DataFrame, list[int]]:
+    saved, measured = checkpoint_with(rows, seasons=F.collect_set("season"))
+    return saved, list(measured["seasons"])
 
-def _replacements(winners: DataFrame) -> tuple[DataFrame, Link]:
-    """Fix one correction per delivery, and a link that sets ``replaced_by`` on the rows that they replace."""
-    winners, count = checkpoint_counted(winners)
-    keys = winners.select(*DELIVERY_KEY, "correction_id")
-    lookup = Lookup(keys, *DELIVERY_KEY, size_in_bytes=bytes_for(count * len(keys.columns)))
-    return winners, lookup.by(*DELIVERY_KEY, replaced_by="correction_id")
 
+def refresh_batter_totals(gold: Store, deliveries: DataFrame, pending: Corrections | None = None) -> DataFrame:
+    """Bring the stored totals per season and striker in line with the deliveries, and return those that changed.
 
-def merge_corrections(gold: Store, corrections: DataFrame) -> Written:
-    """Upsert corrections, given as fact rows with ``received_at`` and ``correction_id``, into the stored fact.
-
-    The latest correction of a delivery replaces all rows of its key, whichever season they are stored
-    under. Only the seasons that lose or gain a row are rewritten. Corrections with an incomplete key
-    go to a table of their own, which is returned.
+    ``deliveries`` are fact rows with their ``source``, and ``pending`` the corrections that they don't have yet.
+    Each file's share of the totals is kept, so only new files are counted, the share of a file that is gone is
+    dropped, and only the seasons that either touches are summed again. The corrections are one more share.
     """
-    gold.recover(FACT)
-    stored = gold.read(FACT, CORRECTED_FACT_SCHEMA)
-    offered = corrections.where(_HAS_DELIVERY_KEY).selectExpr(*stored.columns, "false AS is_applied")
-    offered_keys = offered.select(*DELIVERY_KEY).distinct()
-    applied = stored.where("correction_id IS NOT NULL").join(offered_keys, list(DELIVERY_KEY), "left_semi")
-    contenders = offered.unionByName(applied.withColumn("is_applied", F.lit(True)))
-    winners, replaced = _replacements(latest(contenders, DELIVERY_KEY, [*CORRECTION_ORDER, "is_applied"]))
-    fresh = winners.where("NOT is_applied").drop("is_applied")
-
-    is_outdated = F.expr("replaced_by IS NOT NULL AND replaced_by IS DISTINCT FROM correction_id")
-    losing = look_up(stored, replaced).where(is_outdated)
-    seasons = _seasons(losing.select("season").union(fresh.select("season")))
-    if seasons:
-        kept = look_up(stored.where(is_among("season", seasons)), replaced).where(~is_outdated)
-        gold.write_partitions(FACT, kept.drop("replaced_by").unionByName(fresh), FACT_PARTITION, seasons)
-    unusable = corrections.where(f"NOT ({_HAS_DELIVERY_KEY})")
-    return _report_rejected(gold, REJECTED_CORRECTIONS, unusable, "incomplete delivery key")
-
-
-def store_batter_totals(gold: Store, deliveries: DataFrame) -> Written:
-    """Store deliveries faced and runs scored per season and striker."""
-    totals = deliveries.dropna(subset=_BATTER_SEASON).groupBy(*_BATTER_SEASON)
-    return gold.write(
-        BATTER_TOTALS, totals.agg(F.count("*").alias("deliveries"), total("runs_scored").alias("runs")), "season"
-    )
+    for table in (BATTER_SHARES, BATTER_TOTALS):
+        gold.create(table)
+    shares = gold.read(BATTER_SHARES, f"{BATTER_TOTALS_SCHEMA}, source string")
+    sides = deliveries.selectExpr("source", "1 AS side").union(shares.selectExpr("source", "-1")).distinct()
+    unmatched = sides.groupBy("source").agg(F.sum("side").alias("side")).where("side != 0").collect()
+    new, gone = ([source for source, side in unmatched if side == wanted] for wanted in (1, -1))
 
-
-def refresh_batter_totals(gold: Store, deliveries: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Bring the stored totals in line with the deliveries and all their corrections so far; return what changed.
-
-    A total that a correction takes from or adds to is recounted rather than adjusted by a difference,
-    which is why a repeated refresh changes nothing. Seasons without a change are not rewritten.
-    """
-    gold.recover(BATTER_TOTALS)
-    stored = gold.read(BATTER_TOTALS, BATTER_TOTALS_SCHEMA)
     counted = [*_BATTER_SEASON, "runs_scored"]
-    usable = corrections.where(_HAS_DELIVERY_KEY).select(*DELIVERY_KEY, *counted, *CORRECTION_ORDER)
-    winners, replaced = _replacements(latest(usable, DELIVERY_KEY, CORRECTION_ORDER))
-
-    rows = (
-        look_up(deliveries.select(*DELIVERY_KEY, *counted), replaced)
-        .selectExpr(*counted, "replaced_by IS NULL AS counts", "replaced_by IS NOT NULL AS touched")
-        .union(winners.selectExpr(*counted, "true AS counts", "true AS touched"))
-        # An earlier refresh may have applied a correction that has been superseded since.
-        .union(usable.selectExpr(*counted, "false AS counts", "true AS touched"))
-    )
-    recounted = (
-        rows.dropna(subset=_BATTER_SEASON)
-        .groupBy(*_BATTER_SEASON)
-        .agg(
-            F.count_if("counts").alias("new_deliveries"),
-            total("runs_scored", where=F.col("counts")).alias("new_runs"),
-            F.bool_or("touched").alias("touched"),
-        )
-        .where("touched")
-    )
-    old = ["coalesce(deliveries, 0) AS old_deliveries", "coalesce(runs, 0) AS old_runs"]
-    changes, count = checkpoint_counted(
-        recounted.join(stored, _BATTER_SEASON, "left")
-        .selectExpr(*_BATTER_SEASON, *old, "new_deliveries", "new_runs")
+    rows = [deliveries.where(F.col("source").isin(new)).selectExpr(*counted, "source", "1L AS sign")]
+    if pending is not None:
+        replaced = look_up(deliveries.select(*DELIVERY_KEY, *counted), pending.link).where("replaced_by IS NOT NULL")
+        for sign, some in ((-1, replaced), (1, pending.fact_rows)):
+            rows.append(some.selectExpr(*counted, f"'{_CORRECTIONS}' AS source", f"{sign}L AS sign"))
+    figures = F.sum("sign").alias("deliveries"), total(F.expr("sign * runs_scored")).alias("runs")
+    added, seasons = _saved_with_seasons(union_all(rows).groupBy(*_BATTER_SEASON, "source").agg(*figures))
+    if gone:
+        seasons += [season for (season,) in shares.where(F.col("source").isin(gone)).select("season").distinct().collect()]
+
+    current = shares.where(is_among("season", seasons) & ~F.col("source").isin(gone)).unionByName(added)
+    totals = current.dropna().groupBy(*_BATTER_SEASON).agg(*sums("deliveries", "runs")).where("deliveries > 0")
+    stored = gold.read(BATTER_TOTALS, BATTER_TOTALS_SCHEMA).where(is_among("season", seasons))
+    changes, changed_seasons = _saved_with_seasons(
+        stored.toDF(*_BATTER_SEASON, "old_deliveries", "old_runs")
+        .join(totals.toDF(*_BATTER_SEASON, "new_deliveries", "new_runs"), _BATTER_SEASON, "full")
+        .fillna(0)
         .where("old_deliveries != new_deliveries OR old_runs != new_runs")
     )
-    if count:
-        changed = changes.selectExpr(*_BATTER_SEASON, "new_deliveries AS deliveries", "new_runs AS runs")
-        updated = stored.join(changes, _BATTER_SEASON, "left_anti").unionByName(changed.where("deliveries > 0"))
-        gold.write_partitions(BATTER_TOTALS, updated, "season", _seasons(changes))
+    # The shares go last: until they are stored, a rerun counts the same files again.
+    if changed_seasons:
+        gold.write_partitions(BATTER_TOTALS, totals, "season", changed_seasons)
+    if seasons:
+        gold.write_partitions(BATTER_SHARES, current, "season", set(seasons))
     return changes
 
 
@@ -164,7 +95,7 @@ def upsert_matches(gold: Store, landing_files: DataFrame) -> Written:
     gold.recover("dim_match")
     stored = gold.read("dim_match", UPDATED_MATCH_SCHEMA)
     lines = text_rows(landing_files, MATCHES).withColumn("match_id_text", F.col("match_id"))
-    updates, _ = checkpoint_counted(clean_matches(typed_rows(lines, MATCHES)))
+    updates = checkpoint(clean_matches(typed_rows(lines, MATCHES)))
     usable = updates.where("match_id IS NOT NULL").selectExpr(*stored.columns)
     gold.write("dim_match", latest(stored.union(usable), MATCHES.key, LINE_ORDER))
-    return _report_rejected(gold, REJECTED_MATCH_LINES, updates.where("match_id IS NULL"), "no usable match id")
+    return report_rejected(gold, REJECTED_MATCH_LINES, updates.where("match_id IS NULL"), "no usable match id")

@@ -6,12 +6,16 @@ are not there yet. Without ``gold_folder`` they use a new folder in the session'
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creaseline.operators.frames import union_all
+from creaseline.sources.exports import stream_export
 from creaseline.sources.store import Store
-from creaseline.sources.workspace import new_folder
-from creaseline.warehouse import cleaning, incremental, star
+from creaseline.sources.workspace import checkpoint, new_folder
+from creaseline.streaming.deliveries import start_fact_load
+from creaseline.warehouse import cube, incremental, star
+from creaseline.warehouse.fact_table import FactTable
 from creaseline.warehouse.views import ExportViews, open_views
 
 
@@ -77,40 +81,95 @@ def _open_gold(spark: SparkSession, gold_folder: str | None, table: str) -> Stor
     return gold
 
 
+def _open_fact(spark: SparkSession, folder: str, gold_folder: str | None) -> tuple[ExportViews, FactTable]:
+    return ExportViews(spark, folder, for_storing=True), FactTable(_open_gold(spark, gold_folder, star.FACT))
+
+
+def _newest_season(views: ExportViews) -> tuple[int | None, Column]:
+    """The export's greatest season, and whether a row belongs to it."""
+    season = incremental.newest_season(views.read("raw_ball_by_ball"))
+    return season, F.lit(False) if season is None else F.col("season").eqNullSafe(season)
+
+
 def append_new_season(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
     """Load the export's newest season into the stored fact, and summarise the stored seasons."""
-    views = ExportViews(spark, folder, for_storing=True)
-    gold = _open_gold(spark, gold_folder, star.FACT)
-    season = incremental.newest_season(views.read("raw_ball_by_ball"))
-    is_new = F.lit(False) if season is None else F.col("season").eqNullSafe(season)
-    if not gold.exists(star.FACT):
-        incremental.store_fact(gold, views.fact_deliveries.where(~is_new))
+    views, fact = _open_fact(spark, folder, gold_folder)
+    season, is_new = _newest_season(views)
+    if not fact.exists():
+        fact.build(views.fact_deliveries.where(~is_new))
     if season is not None:
-        incremental.load_season(gold, views.fact_deliveries, season)
-    stored = gold.read(star.FACT, star.STAR_SCHEMAS[star.FACT])
-    return incremental.season_summary(stored).withColumn("is_new", is_new)
+        fact.load_season(views.fact_deliveries, season)
+    return fact.summary().select("season", "deliveries", "matches", "runs", is_new.alias("is_new"))
 
 
 def merge_ball_corrections(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
     """Apply the scorers' corrections to the stored fact, and return it with the correction behind each row."""
-    views = ExportViews(spark, folder, for_storing=True)
-    gold = _open_gold(spark, gold_folder, star.FACT)
-    if not gold.exists(star.FACT):
-        incremental.store_fact(gold, views.fact_deliveries)
-    corrections = cleaning.clean_ball_by_ball(views.read("ball_corrections"), views.teams)
-    incremental.merge_corrections(gold, star.fact_deliveries(corrections, *incremental.CORRECTION_ORDER))
-    return gold.read(star.FACT, incremental.CORRECTED_FACT_SCHEMA).drop("received_at")
+    views, fact = _open_fact(spark, folder, gold_folder)
+    if not fact.exists():
+        fact.build(views.fact_deliveries)
+    fact.merge(views.corrections)
+    return fact.read().drop("received_at")
+
+
+def maintain_fact_table(
+    spark: SparkSession, folder: str, gold_folder: str | None = None, stages: str = "build,stream,merge,reload"
+) -> DataFrame:
+    """Take the stored fact through the given ``stages``, and give its figures per season after each.
+
+    ``build`` stores all but the export's newest season, ``stream`` appends that season as its files arrive,
+    ``merge`` applies the corrections, and ``reload`` loads the newest season again in one batch.
+    """
+    views, fact = _open_fact(spark, folder, gold_folder)
+    season, is_new = _newest_season(views)
+
+    def stream() -> None:
+        arriving = stream_export(spark, folder, "raw_ball_by_ball").where(is_new)
+        start_fact_load(arriving, views.teams, fact.gold).awaitTermination()
+
+    jobs = {
+        "build": lambda: fact.build(views.fact_deliveries.where(~is_new)),
+        "stream": stream,
+        "merge": lambda: fact.merge(views.corrections),
+        "reload": lambda: None if season is None else fact.load_season(views.fact_deliveries, season),
+    }
+    if unknown := set(stages.split(",")) - jobs.keys():
+        raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(jobs)}")
+    fact.gold.create(star.FACT)
+    figures = []
+    for stage in stages.split(","):
+        jobs[stage]()
+        seasons = fact.summary().select(F.lit(stage).alias("stage"), "season", "deliveries", "corrected", "runs", "wickets")
+        figures.append(checkpoint(seasons))
+    return union_all(figures)
 
 
 def refresh_batter_totals(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
-    """Update the batters' stored season totals for the corrections, and list the totals that changed."""
-    views = ExportViews(spark, folder)
-    gold = _open_gold(spark, gold_folder, incremental.BATTER_TOTALS)
+    """Update the batters' stored season totals for new deliveries and corrections, and list the totals that changed.
+
+    The totals follow the stored fact, into which the corrections are merged first. Where no fact is stored, they
+    follow the export's deliveries and all corrections that this job has been given so far.
+    """
+    views, fact = _open_fact(spark, folder, gold_folder)
+    gold, has_fact = fact.gold, fact.exists()
+
+    def deliveries() -> DataFrame:
+        rows = fact.read() if has_fact else views.read("raw_ball_by_ball").withColumnRenamed("striker", "striker_id")
+        return rows.withColumn("source", F.expr(incremental.SOURCE))
+
     if not gold.exists(incremental.BATTER_TOTALS):
-        incremental.store_batter_totals(gold, views.deliveries())
-    tidy = cleaning.tidy_deliveries(views.read("ball_corrections"))
-    corrections = star.fact_deliveries(tidy, *incremental.CORRECTION_ORDER)
-    return incremental.refresh_batter_totals(gold, views.deliveries(), corrections)
+        incremental.refresh_batter_totals(gold, deliveries())
+    if has_fact:
+        fact.merge(views.corrections)
+    else:
+        fact.accept(views.corrections)
+    return incremental.refresh_batter_totals(gold, deliveries(), None if has_fact else fact.corrections())
+
+
+def build_scoring_cube(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:
+    """Store scoring by season, batting team, venue and powerplay, with every subtotal, and return that table."""
+    views, gold = open_views(spark, folder), _open_gold(spark, gold_folder, cube.SCORING_CUBE)
+    gold.write(cube.SCORING_CUBE, cube.scoring_cube(views.fact_deliveries, views.dim_match))
+    return gold.read(cube.SCORING_CUBE, cube.SCORING_CUBE_SCHEMA)
 
 
 def upsert_dim_match(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:

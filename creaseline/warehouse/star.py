@@ -14,6 +14,9 @@ from creaseline.operators.lookup import Lookup, look_up
 FACT = "fact_deliveries"
 FACT_PARTITION = "season"
 
+# The datasets that the star is made from.
+SOURCES = (TEAMS.name, PLAYERS.name, MATCHES.name, BALL_BY_BALL.name)
+
 STAR_SCHEMAS = {
     "dim_team": "team_id bigint, team_name string",
     "dim_player": (

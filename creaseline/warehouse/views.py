@@ -13,6 +13,7 @@ from creaseline.sources.filesystem import FileSystem
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
 from creaseline.warehouse import cleaning, star
+from creaseline.warehouse.fact_table import FactTable
 
 
 class ExportViews:
@@ -51,6 +52,10 @@ class ExportViews:
         raw = self.read("raw_ball_by_ball")
         return cleaning.clean_ball_by_ball(spread(raw, *DELIVERY_KEY) if self._for_storing else raw, self.teams)
 
+    @cached_property
+    def corrections(self) -> DataFrame:
+        return cleaning.clean_ball_by_ball(self.read("ball_corrections"), self.teams)
+
     @cached_property
     def dim_team(self) -> DataFrame:
         return star.dim_team(self.teams)
@@ -85,8 +90,8 @@ class StoredViews:
     """The same tables as a warehouse has stored them, corrections included."""
 
     def __init__(self, spark: SparkSession, layout: Layout):
-        self._silver = Store(spark, layout.silver)
-        self.star_tables = Store(spark, layout.gold).read_all(star.STAR_SCHEMAS)
+        self._silver, self._gold = Store(spark, layout.silver), Store(spark, layout.gold)
+        self.star_tables = self._gold.read_all(star.STAR_SCHEMAS)
         self.dim_team = self.star_tables["dim_team"]
         self.dim_player = self.star_tables["dim_player"]
         self.dim_match = self.star_tables["dim_match"]
@@ -99,10 +104,13 @@ class StoredViews:
 
     @cached_property
     def ball_by_ball(self) -> DataFrame:
-        return self._silver.read("ball_by_ball", cleaning.SILVER_SCHEMAS["ball_by_ball"])
+        """The silver deliveries, with the corrections that the fact has."""
+        stored = self._silver.read("ball_by_ball", cleaning.SILVER_SCHEMAS["ball_by_ball"])
+        winners = FactTable(self._gold).corrections()
+        return stored if winners is None else winners.untouched(stored).union(winners.rows.select(*stored.columns))
 
     def deliveries(self, *carry: str) -> DataFrame:
-        """The stored fact. It lacks the columns ``carry``, so with any it is derived from silver, uncorrected."""
+        """The stored fact. It lacks the columns ``carry``, so with any it is derived from the corrected silver rows."""
         return star.fact_deliveries(self.ball_by_ball, *carry) if carry else self.fact_deliveries
 
 

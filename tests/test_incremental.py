@@ -8,7 +8,7 @@ import pytest
 
 from creaseline.plain_sql import statements
 from creaseline.sources.store import Store
-from creaseline.warehouse import incremental, queries, star
+from creaseline.warehouse import fact_table, incremental, queries, star
 from tests.dirty_exports import dirty_tables
 from tests.support import assert_same_table, rows_of, run_sql, stop_at_move, write_exports
 
@@ -57,7 +57,7 @@ def test_corrections_give_one_table_in_any_order_and_after_a_stop(spark, tmp_pat
     assert_same_table(queries.merge_ball_corrections(spark, dirty_exports, gold).toArrow(), expected)
     assert _fact_files(gold, other_than=-1) == files
     keyless = [row for row in by_age if None in (row["match_id"], row["innings_no"], row["over_id"], row["ball_id"])]
-    rejected = Store(spark, gold).read(incremental.REJECTED_CORRECTIONS).select("correction_id")
+    rejected = Store(spark, gold).read(fact_table.REJECTED_CORRECTIONS).select("correction_id")
     assert rows_of(rejected) == sorted((row["correction_id"],) for row in keyless)
 
 

@@ -139,7 +139,7 @@ def test_exploring_skips_missing_files_and_shows_whole_rows(spark, tmp_path, cap
 def test_quoted_cells_may_span_lines_on_request(spark, tmp_path):
     text = _deliveries_csv({"out_type": '"run\nout"', "runs_scored": " 1 "})
     layout = _warehouse(tmp_path, {"Ball_By_Ball.csv": text})
-    lines = load_datasets(spark, layout.raw, "declared", multi_line=True)["ball_by_ball"]
+    lines = load_datasets(spark, layout.raw, "declared", multi_line="ball_by_ball")["ball_by_ball"]
     assert rows_of(typed(lines, BALL_BY_BALL).select("out_type", "runs_scored")) == [("run\nout", 1)]
 
 
@@ -161,10 +161,63 @@ def test_files_without_rows_or_known_columns_stop_no_stage(spark, tmp_path, capl
     for sample_size in (None, 5):
         report = stages.validate(spark, layout, sample_size=sample_size)
         assert rows_of(report.select("dataset", "total", "failed")) == expected
-    assert stages.explore(spark, layout).count() == 7 + 17
+    shapes = stages.explore(spark, layout).select("column_name", "column_count")
+    assert rows_of(shapes) == [("a.b0", 2), ("a.b1", 2), ("player_id", 2), ("player_sk", 2)]
     assert "teams is left out: not even a header" in caplog.text
 
 
+def test_a_run_does_without_team_sheets_shows_failing_rows_and_never_builds_on_stale_silver(spark, tmp_path, caplog):
+    layout = _warehouse(tmp_path, {name: text for name, text in FILES.items() if name != "Player_match.csv"})
+    assert stages.run_all(spark, layout).count() == 28
+    assert "players, Player_Id 2, PLAYER_SK 2: dob: not a date written as M/D/YYYY" in caplog.text
+    assert "runs_scored: not a whole number" in caplog.text and "0 more rows of players fail" in caplog.text
+
+    gold_files = set(Path(layout.gold).rglob("*.parquet"))
+    Path(layout.raw, "Team.csv").write_text("")
+    with pytest.raises(FileNotFoundError, match="teams, ball_by_ball"):
+        stages.run_all(spark, layout)
+    assert set(Path(layout.gold).rglob("*.parquet")) == gold_files
+
+
+def test_loading_keeps_valid_numbers_and_extra_columns_and_reports_overflows(spark, tmp_path):
+    balls = [{"runs_scored": "4.0", "striker": "\u00a07.00"}, {"runs_scored": "99999999999", "striker": "99999999999"}]
+    teams = "Team_SK,Team_Id,Team_Name,Head Coach\n1,1.0,Herons, Ada \n"
+    layout = _warehouse(tmp_path, {"Team.csv": teams, "Ball_By_Ball.csv": _deliveries_csv(*balls)})
+    report, silver = stages.build_silver(spark, layout), Store(spark, layout.silver)
+    assert report.complete()["ball_by_ball"].measures["failed"] == 1
+    assert rows_of(silver.read("ball_by_ball").select("runs_scored", "striker")) == [(None, 99999999999), (4, 7)]
+    assert silver.read("teams").first().asDict() == {"team_sk": 1, "team_id": 1, "team_name": "Herons", "head coach": "Ada"}
+    errors = stages.first_failures(spark, layout).select("field", "error_type")
+    assert rows_of(errors) == [("Head Coach", "extra_forbidden"), ("runs_scored", "int_overflow")]
+
+
+def test_a_files_header_must_be_spelt_exactly_and_a_marker_is_not_missing(spark, tmp_path):
+    layout = _warehouse(tmp_path, {"Team.csv": "team_sk,Team_Id,Team_Name\n1,1,Herons\n2,NULL,\n"})
+    assert stages.validate(spark, layout).first().failed == 2
+    assert rows_of(stages.explore(spark, layout).select("position", "n_missing")) == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_each_file_of_a_folder_is_read_by_its_own_header_and_other_columns_are_refused(spark, tmp_path, caplog):
+    layout = _warehouse(tmp_path, {})
+    folder = Path(layout.raw, "Team.csv")
+    folder.mkdir()
+    (folder / "a.csv").write_text("Team_SK,Team_Id,Team_Name\n1,10,Herons\n")
+    (folder / "b [2].csv").write_text("\nTeam_Id,Team_SK,Team_Name\n20.0,2,Otters\n")
+    (folder / "blank.csv").touch()
+    assert cli.main(["silver", layout.base], spark) == 0
+    assert rows_of(Store(spark, layout.silver).read("teams")) == [(1, 10, "Herons"), (2, 20, "Otters")]
+    (folder / "c.csv").write_text("Team_SK,Coach,Team_Name\n3,30,Voles\n")
+    assert cli.main(["silver", layout.base], spark) == 1
+    assert "c.csv has other columns" in caplog.text
+
+
+def test_a_failed_write_fails_the_command_after_the_other_tables_are_written(spark, tmp_path, empty_exports):
+    (tmp_path / "gold" / "_staging").mkdir(parents=True)
+    (tmp_path / "gold" / "_staging" / "dim_team").touch()
+    assert cli.main(["query", "build_gold", empty_exports, "--base", str(tmp_path)], spark) == 1
+    assert len(list((tmp_path / "gold").glob("*.parquet"))) == 4
+
+
 def test_analyses_read_a_stored_warehouse(spark, built):
     assert rows_of(queries.wins_per_team(spark, built[0].base)) == [("Herons", 1), ("NULL", 1)]
     assert rows_of(queries.top_strike_rates(spark, built[0].base, n=1, min_balls=2)) == [("A Reed", 500, 10, 2)]

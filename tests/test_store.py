@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from creaseline.session import small_frame
-from creaseline.sources.store import Store, write_each
-from creaseline.sources.workspace import checkpoint_pass, new_folder, shared_folder
+from creaseline.session import session_with, small_frame
+from creaseline.sources.store import KEEP_REPLACED, Store, write_each
+from creaseline.sources.workspace import checkpoint, new_folder, release, shared_folder
 from tests.support import plan_of, rows_of, stop_at_move
 
 SCHEMA = "season int, runs int"
@@ -79,12 +80,42 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_a_loops_size_estimate_does_not_grow_from_pass_to_pass(spark):
     state = spark.range(10)
-    for _ in range(4):
-        state, _ = checkpoint_pass(state.join(state, "id"), rows=F.count("*"))
-    assert "sizeInBytes=80.0 B" in plan_of(state, "cost")
+    for _ in range(7):
+        state = checkpoint(state.join(state, "id"))
+    assert "sizeInBytes=8.0 EiB" in plan_of(state, "cost") and state.count() == 10
+
+
+def test_a_released_checkpoint_leaves_no_files(spark):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("*/rdd-*"))
+    saved = checkpoint(spark.range(10))
+    assert set(folder.glob("*/rdd-*")) > before
+    release(saved)
+    assert set(folder.glob("*/rdd-*")) == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/home/me"}))
+    shared = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables"})
+    assert shared_folder(shared) == "hdfs:///tables/_scratch"
+
+
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3])
+def test_a_swap_of_files_stopped_between_renames_is_finished_once(spark, store, tmp_path, moves_done):
+    retired = [f"season=2021/{file.name}" for file in tmp_path.glob("**/scores.parquet/season=2021/*.parquet")]
+    others = [row for row in rows_of(store.read("scores", SCHEMA)) if row[0] != 2021]
+    added = small_frame(spark, [(2030, 1), (2031, 2)], SCHEMA)
+    with stop_at_move(moves_done):
+        store.swap_files("scores", added, "season", retired, receipt="_receipts/1")
+    store.swap_files("scores", added, "season", retired, receipt="_receipts/1")
+    assert rows_of(store.read("scores", SCHEMA)) == [*others, (2030, 1), (2031, 2)]
+
+
+def test_a_job_keeps_only_its_last_versions_but_all_that_it_found(spark, tmp_path):
+    Store(spark, tmp_path).write("board", spark.range(100, 101))
+    store = Store(session_with(spark, {KEEP_REPLACED: "1"}), tmp_path)
+    for version in range(4):
+        store.write("board", spark.range(version, version + 1))
+    assert rows_of(spark.read.parquet(*map(str, tmp_path.glob("_replaced/board/*")))) == [(2,), (100,)]

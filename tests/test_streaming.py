@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from creaseline.plain_sql import statements
@@ -14,28 +13,14 @@ from creaseline.sources.store import Store
 from creaseline.streaming import deliveries, drops, queries, sinks
 from creaseline.warehouse.views import ExportViews
 from tests.dirty_exports import dirty_tables
-from tests.support import assert_same_table, export_table, rows_of, run_sql
+from tests.support import Arrivals, assert_same_table, rows_of, run_sql
 
 STATEMENTS = statements()
 
 
-class Arrivals:
-    """A folder of exports in which one table grows file by file."""
-
-    def __init__(self, folder: Path, growing: str, tables: dict[str, list[dict]]):
-        self.folder, self._growing = str(folder), folder / f"{growing}.parquet"
-        self._growing.mkdir(parents=True)
-        for table in tables.keys() - {growing}:
-            pq.write_table(export_table(table, tables[table]), folder / f"{table}.parquet")
-
-    def send(self, rows: list[dict]) -> None:
-        name = f"part-{len(list(self._growing.iterdir()))}.parquet"
-        pq.write_table(export_table(self._growing.stem, rows), self._growing / name)
-
-
 def _forget_last_commit(out: Path) -> None:
     """Leave the stream as if it had stopped after writing its last batch but before noting that."""
-    [commits] = out.glob("_progress/*/commits")
+    [commits] = out.glob("**/commits")
     last = max(int(file.name) for file in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)

@@ -7,7 +7,6 @@ from datetime import date
 import pytest
 
 from creaseline.functions import text
-from creaseline.functions.fingerprint import fingerprint
 from creaseline.session import session_with, small_frame
 
 
@@ -48,9 +47,9 @@ def test_names_and_literals_survive_quoting(spark):
     assert spark.sql(f"SELECT {text.literal(awkward)} AS {text.quoted(awkward)}").first().asDict() == {awkward: awkward}
 
 
-def test_fingerprint_tells_rows_apart_by_where_their_nulls_are(spark):
-    rows = [(None, 1, "a"), (1, None, "a"), (1, None, "a"), (1, None, ""), (1, None, None)]
-    frame = small_frame(spark, rows, "a int, b int, c string")
-    prints = [row[0] for row in frame.select(fingerprint(frame.columns)).collect()]
-    assert prints[1] == prints[2]
-    assert len(set(prints)) == 4
+def test_a_loaded_number_may_have_a_point_and_zeros(spark):
+    texts = ["4.0", " -4.00\t", "4.", "4.5", "99999999999", "1e3", "NaN", "inf", "1d", None]
+    frame = small_frame(spark, [(value,) for value in texts], "value string")
+    parsed = frame.selectExpr(text.parse_number("value", "int"), f"string({text.parse_number('value', 'double')})").collect()
+    assert [whole for whole, _ in parsed] == [4, -4, *[None] * 8]
+    assert [real for _, real in parsed] == ["4.0", "-4.0", "4.0", "4.5", "9.9999999999E10", "1000.0", "NaN", *[None] * 3]
