@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import hit_for, is_player
 from creaseline.functions.measures import percent, sums, total
 from creaseline.operators.lookup import Lookup, look_up
+from creaseline.sources.workspace import checkpoint
 
 LEADERBOARD_SIZE = 10
 MIN_BALLS = 500
@@ -101,6 +102,9 @@ def style_matchups(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     styles = Lookup(
         dim_player.selectExpr("player_id", "lower(batting_hand) AS hand", "lower(bowling_skill) AS skill"), "player_id"
     )
+    if not styles.is_broadcast:
+        # Splitting hot keys takes a look at the rows first, which should not cost another scan of the fact.
+        duels = checkpoint(duels)
     styled = look_up(duels, styles.by("striker_id", batting_hand="hand"), styles.by("bowler_id", bowling_skill="skill"))
     totals = styled.groupBy("batting_hand", "bowling_skill").agg(
         *sums("deliveries", "runs", "wickets")

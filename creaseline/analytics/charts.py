@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.analytics import batting, bowling, seasons, teams
-from creaseline.functions.measures import percent
+from creaseline.functions.measures import percent, total
 from creaseline.functions.text import literal
+from creaseline.operators.sequences import running_totals
+from creaseline.sources.workspace import checkpoint_with
 from creaseline.warehouse.star import FACT
 
 POINTS_SCHEMA = (
@@ -21,7 +23,11 @@ POINTS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Chart:
-    """An analysis, the star's tables that it takes, and which of its columns are drawn."""
+    """An analysis, the star's tables that it takes, and which of its columns are drawn.
+
+    Most have ten points, or one per season. One that ``is_open_ended`` has a point per distinct text, so its points
+    are never gathered in one task.
+    """
 
     name: str
     kind: str
@@ -33,22 +39,23 @@ class Chart:
     value: str
     ties_by: str | None = None
     lower_is_better: bool = False
-
-    def _drawing_order(self) -> list[Column]:
-        if self.kind == "line":
-            return [F.asc(self.label)]
-        if self.kind == "pie":
-            return [F.desc(self.value), F.asc(self.label)]
-        # Horizontal bars are drawn from the bottom up, so the best comes last.
-        worst_first = F.desc(self.value) if self.lower_is_better else F.asc(self.value)
-        return [worst_first, F.desc(self.ties_by or self.label)]
+    is_open_ended: bool = False
+
+    def _numbered(self, result: DataFrame) -> DataFrame:
+        """Add ``position`` and ``share_pct``. Horizontal bars are drawn from the bottom up, so their best comes last."""
+        if not self.is_open_ended:
+            worst_first = F.desc(self.value) if self.lower_is_better else F.asc(self.value)
+            order = [self.label] if self.kind == "line" else [worst_first, F.desc(self.ties_by or self.label)]
+            return result.withColumns({"position": F.row_number().over(Window.orderBy(*order)), "share_pct": F.lit(None)})
+        result, whole = checkpoint_with(result, points=F.count("*"), value=total(self.value))
+        ranked = running_totals(result.withColumn("lack", -F.col(self.value)), [], ["lack", self.label], rank=F.lit(1))
+        position = F.col("rank") if self.kind == "pie" else whole["points"] + 1 - F.col("rank")
+        share = percent(self.value, F.lit(whole["value"])) if self.kind == "pie" else F.lit(None)
+        return ranked.withColumns({"position": position.cast("int"), "share_pct": share})
 
     def points(self, star: Mapping[str, DataFrame]) -> DataFrame:
         """The chart's points, numbered in drawing order; a pie's also carry their share of the whole."""
-        result = self.analysis(*(star[table] for table in self.tables))
-        share = percent(self.value, F.sum(self.value).over(Window.partitionBy())) if self.kind == "pie" else F.lit(None)
-        position = F.row_number().over(Window.orderBy(*self._drawing_order()))
-        return result.withColumns({"position": position, "share_pct": share}).selectExpr(
+        return self._numbered(self.analysis(*(star[table] for table in self.tables))).selectExpr(
             f"{literal(self.name)} AS chart",
             "position",
             f"{literal(self.kind)} AS kind",
@@ -74,7 +81,17 @@ def _season_line(analysis: Callable[..., DataFrame], table: str, value: str, tit
 _QUALIFIED = f"at least {batting.MIN_BALLS} balls"
 
 CHARTS = (
-    Chart("team_wins", "bar", "Wins by team", "Matches won", teams.wins_per_team, ("dim_match",), "team", "wins"),
+    Chart(
+        name="team_wins",
+        kind="bar",
+        title="Wins by team",
+        axis_label="Matches won",
+        analysis=teams.wins_per_team,
+        tables=("dim_match",),
+        label="team",
+        value="wins",
+        is_open_ended=True,
+    ),
     _season_line(
         teams.toss_win_correlation, "dim_match", "toss_winner_won_pct", "Matches won by the toss winner", "Percent"
     ),
@@ -98,6 +115,7 @@ CHARTS = (
         tables=(FACT,),
         label="dismissal_type",
         value="count",
+        is_open_ended=True,
     ),
     _season_line(seasons.runs_per_season, FACT, "total_runs", "Runs by season", "Runs off the bat"),
     Chart(

@@ -22,9 +22,9 @@ _MATCH_ORDER = ["match_date", "match_id"]
 
 
 def _dated(rows: DataFrame, dim_match: DataFrame) -> DataFrame:
-    """The rows whose match has a date, with that date."""
+    """Of rows with one per player and match, those whose match has a date, with that date."""
     dates = Lookup(dim_match.select("match_id", "match_date"), "match_id")
-    return look_up(rows, dates.by("match_id", match_date="match_date")).where("match_date IS NOT NULL")
+    return look_up(rows, dates.by("match_id", match_date="match_date"), even=True).where("match_date IS NOT NULL")
 
 
 def rolling_form(fact: DataFrame, dim_match: DataFrame, matches: int = FORM_MATCHES) -> DataFrame:
@@ -70,13 +70,10 @@ def career_milestones(fact: DataFrame, every: int = MILESTONE_RUNS) -> DataFrame
         .where(f"{passed('runs_before + gained')} > {passed('runs_before')}")
     )
 
-    before = Lookup.saved(within_reach, *outing).by(*outing, runs_before="runs_before", rows_before="rows_before")
-    steps = (
-        look_up(faced, before)
-        .where("runs_before IS NOT NULL")
-        .groupBy(*outing, *ball, "runs_before", "rows_before")
-        .agg(*sums)
-    )
+    before = Lookup.saved(within_reach, *outing)
+    # Balls are summed before any join that shuffles them, so a row that was sent very often is not a hot key.
+    followed = faced.join(before.for_join(), outing, "left_semi") if before.is_broadcast else faced
+    steps = followed.groupBy(*outing, *ball).agg(*sums).join(before.for_join(), outing)
     so_far = Window.partitionBy(*outing).orderBy(*ball)
     previous, now = passed("career_runs - runs"), passed("career_runs")
     crossings = (

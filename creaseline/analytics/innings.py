@@ -22,6 +22,20 @@ from creaseline.functions.measures import sums, total
 INNINGS_KEY = ("match_id", "innings_no")
 IN_AN_INNINGS = "match_id IS NOT NULL AND innings_no IS NOT NULL"
 
+# What is scored of a delivery, in the order in which rows of one key are ranked.
+_SCORED = ("player_out_id", "runs_scored", "extra_runs", "wides", "noballs", "bowler_wicket", "bowler_id", "striker_id")
+
+
+def each_delivery_once(fact: DataFrame, *carry: str) -> DataFrame:
+    """The key, the scored columns and ``carry`` of one whole row per delivery, however often it was sent.
+
+    Of rows that differ, one with a wicket counts, then the one with most runs. Rows with an incomplete key are the
+    same delivery only if they are scored alike.
+    """
+    unkeyed = f"if({' OR '.join(f'{name} IS NULL' for name in DELIVERY_KEY)}, struct({', '.join(_SCORED)}), NULL)"
+    chosen = fact.groupBy(*DELIVERY_KEY, F.expr(unkeyed)).agg(F.max(F.struct(*_SCORED, *carry)).alias("chosen"))
+    return chosen.select(*DELIVERY_KEY, "chosen.*")
+
 
 def batting_scorecards(fact: DataFrame) -> DataFrame:
     """A line for everyone who came to the crease in an innings, even without facing a ball."""
@@ -42,9 +56,14 @@ def batting_scorecards(fact: DataFrame) -> DataFrame:
 
 
 def bowling_scorecards(fact: DataFrame) -> DataFrame:
-    """Each bowler's figures in each innings. A maiden is a whole over of theirs that cost them nothing."""
+    """Each bowler's figures in each innings, from :func:`each_delivery_once`, unknown runs being 0.
+
+    A maiden is a whole over of theirs that cost them nothing.
+    """
     overs = (
-        fact.where(F.expr(IN_AN_INNINGS) & is_player("bowler_id"))
+        each_delivery_once(fact.where(IN_AN_INNINGS))
+        .where(is_player("bowler_id"))
+        .fillna(0, ["runs_scored", "wides", "noballs"])
         .groupBy(*INNINGS_KEY, F.col("bowler_id").alias("player_id"), "over_id")
         .agg(
             F.count_if(is_legal()).alias("legal_balls"),
@@ -60,7 +79,7 @@ def bowling_scorecards(fact: DataFrame) -> DataFrame:
 
 
 def innings_totals(fact: DataFrame) -> DataFrame:
-    """Each innings in one line. Its season and teams are those that most of its deliveries name together."""
+    """Each innings in one line, from :func:`each_delivery_once`, with the season and teams that most of them name."""
     labels = ("season", "batting_team_id", "bowling_team_id")
     figures = {
         "deliveries": F.count("*"),
@@ -69,7 +88,7 @@ def innings_totals(fact: DataFrame) -> DataFrame:
         "extras": total("extra_runs"),
         "wickets": F.count_if(is_player("player_out_id")),
     }
-    parts = fact.where(IN_AN_INNINGS).groupBy(*INNINGS_KEY, *labels)
+    parts = each_delivery_once(fact.where(IN_AN_INNINGS), *labels).groupBy(*INNINGS_KEY, *labels)
     return (
         parts.agg(*(figure.alias(name) for name, figure in figures.items()))
         .groupBy(*INNINGS_KEY)
@@ -79,19 +98,16 @@ def innings_totals(fact: DataFrame) -> DataFrame:
 
 
 def fall_of_wickets(fact: DataFrame) -> DataFrame:
-    """The score at which each wicket fell. Rows of one delivery add up their runs, but make one wicket at most."""
-    balls = (
-        fact.dropna(subset=DELIVERY_KEY)
-        .groupBy(*DELIVERY_KEY)
-        .agg(F.sum(team_runs()).alias("runs"), F.min("player_out_id").alias("player_out_id"))
-    )
-    so_far = Window.partitionBy(*INNINGS_KEY).orderBy("over_id", "ball_id")
-    return balls.select(
+    """The score at which each wicket fell, from :func:`each_delivery_once`. An unknown over or ball comes last."""
+    in_order = Window.partitionBy(*INNINGS_KEY).orderBy(*map(F.asc_nulls_last, ("over_id", "ball_id", *_SCORED)))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    scores = each_delivery_once(fact.where(IN_AN_INNINGS)).select(
         *INNINGS_KEY,
         F.count("player_out_id").over(so_far).alias("wicket_no"),
         *("over_id", "ball_id", "player_out_id"),
-        F.sum("runs").over(so_far).alias("score"),
-    ).where("player_out_id IS NOT NULL")
+        F.sum(team_runs()).over(so_far).alias("score"),
+    )
+    return scores.where("player_out_id IS NOT NULL")
 
 
 def partnerships(fact: DataFrame) -> DataFrame:

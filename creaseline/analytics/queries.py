@@ -37,7 +37,8 @@ def team_season_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def net_run_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's net run rate per season."""
-    return teams.net_run_rates(innings_totals(spark, folder))
+    views = open_views(spark, folder)
+    return teams.net_run_rates(innings.innings_totals(views.fact_deliveries), views.dim_match, views.dim_team)
 
 
 def head_to_head(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,10 @@
-WITH scored AS (
-    SELECT match_id, innings_no, over_id, ball_id, player_out,
-        sum(coalesce(runs_scored::BIGINT, 0) + coalesce(extra_runs, 0))
-            OVER (PARTITION BY match_id, innings_no ORDER BY over_id, ball_id)::BIGINT AS score
-    FROM raw_ball_by_ball
-    WHERE match_id IS NOT NULL AND innings_no IS NOT NULL AND over_id IS NOT NULL AND ball_id IS NOT NULL
+-- uses: each_delivery_once
+SELECT match_id, innings_no, count(player_out_id) OVER so_far AS wicket_no, over_id, ball_id, player_out_id,
+    sum(coalesce(runs_scored::BIGINT, 0) + coalesce(extra_runs, 0)) OVER so_far::BIGINT AS score
+FROM each_delivery_once
+WINDOW so_far AS (
+    PARTITION BY match_id, innings_no
+    ORDER BY over_id, ball_id, player_out_id, runs_scored, extra_runs, wides, noballs, bowler_wicket, bowler_id,
+        striker_id
 )
-SELECT match_id, innings_no,
-    row_number() OVER (PARTITION BY match_id, innings_no ORDER BY over_id, ball_id) AS wicket_no,
-    over_id, ball_id, min(player_out) AS player_out_id, score
-FROM scored
-WHERE player_out <> -1
-GROUP BY match_id, innings_no, over_id, ball_id, score
+QUALIFY player_out_id IS NOT NULL

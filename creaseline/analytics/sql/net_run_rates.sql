@@ -1,7 +1,8 @@
--- uses: innings_totals
+-- uses: innings_totals, dim_match, dim_team
 WITH counted AS (
     SELECT *, CASE WHEN wickets >= 10 THEN 120 ELSE legal_balls END AS balls
     FROM innings_totals
+    ANTI JOIN (FROM dim_match WHERE lower(outcome_type) IN ('no result', 'abandoned')) USING (match_id)
     WHERE innings_no IN (1, 2) AND season IS NOT NULL
 ), sides (season, team_id, scored, faced, conceded, bowled) AS (
     SELECT season, batting_team_id, runs, balls, 0, 0 FROM counted
@@ -13,5 +14,6 @@ WITH counted AS (
     WHERE team_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT *, runs_for / (nullif(balls_for, 0) / 6) - runs_against / (nullif(balls_against, 0) / 6) AS net_run_rate
-FROM totals
+SELECT season, team_id, team_name, runs_for, balls_for, runs_against, balls_against,
+    runs_for / (nullif(balls_for, 0) / 6) - runs_against / (nullif(balls_against, 0) / 6) AS net_run_rate
+FROM totals LEFT JOIN dim_team USING (team_id)

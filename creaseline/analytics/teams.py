@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from creaseline.functions.cricket import BALLS_PER_OVER, OVERS_PER_INNINGS, WICKETS_PER_INNINGS, in_powerplay, per_over
 from creaseline.functions.measures import percent, total
 
+# The outcomes, in lower case, of a match that was not played to its end.
+VOID_OUTCOMES = ("no result", "abandoned")
+
 
 def wins_per_team(dim_match: DataFrame) -> DataFrame:
     """Matches won by each team, most first."""
@@ -103,20 +106,25 @@ def powerplay_splits(fact: DataFrame, dim_team: DataFrame) -> DataFrame:
     return splits.join(dim_team, "team_id", "left").select("season", "team_id", "team_name", *splits.columns[2:], share)
 
 
-def net_run_rates(innings_totals: DataFrame) -> DataFrame:
+def net_run_rates(innings_totals: DataFrame, dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Per season and team, runs scored per over less runs conceded per over: the usual tie-break in a table.
 
-    A side that was bowled out counts as having used all its overs. Innings that break a tie are left out.
+    A side that was bowled out counts as having used all its overs. Innings that break a tie are left out, as are
+    matches recorded as abandoned or without a result.
     """
+    void = dim_match.where(F.lower("outcome_type").isin(*VOID_OUTCOMES))
+    played = innings_totals.where("innings_no IN (1, 2)").join(void, "match_id", "left_anti")
     balls = f"if(wickets >= {WICKETS_PER_INNINGS}, {OVERS_PER_INNINGS * BALLS_PER_OVER}, legal_balls) AS balls"
-    sides = innings_totals.where("innings_no IN (1, 2)").selectExpr(
-        "season", "runs", balls, "stack(2, true, batting_team_id, false, bowling_team_id) AS (batted, team_id)"
-    )
+    sides = "stack(2, true, batting_team_id, false, bowling_team_id) AS (batted, team_id)"
     batted = F.col("batted")
-    totals = sides.dropna().groupBy("season", "team_id")
-    return totals.agg(
-        total("runs", where=batted).alias("runs_for"),
-        total("balls", where=batted).alias("balls_for"),
-        total("runs", where=~batted).alias("runs_against"),
-        total("balls", where=~batted).alias("balls_against"),
-    ).withColumn("net_run_rate", per_over("runs_for", "balls_for") - per_over("runs_against", "balls_against"))
+    figures = {
+        "runs_for": total("runs", where=batted),
+        "balls_for": total("balls", where=batted),
+        "runs_against": total("runs", where=~batted),
+        "balls_against": total("balls", where=~batted),
+    }
+    teams = played.selectExpr("season", "runs", balls, sides).dropna().groupBy("season", "team_id")
+    totals = teams.agg(*(figure.alias(name) for name, figure in figures.items()))
+    rate = per_over("runs_for", "balls_for") - per_over("runs_against", "balls_against")
+    named = totals.join(dim_team, "team_id", "left")
+    return named.select("season", "team_id", "team_name", *figures, rate.alias("net_run_rate"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creaseline.analytics.innings import each_delivery_once
 from creaseline.catalog import DELIVERY_KEY
 from creaseline.functions.cricket import (
     BALLS_PER_OVER,
@@ -18,7 +19,9 @@ from creaseline.functions.measures import total
 from creaseline.models.regression import LinearModel, fit_logistic
 from creaseline.operators.lookup import Lookup, look_up
 from creaseline.session import run_together
-from creaseline.sources.workspace import checkpoint
+from creaseline.sources.workspace import checkpoint, checkpoint_with
+
+_TIE_BREAK_WICKETS = 2
 
 # A state of play, seen from the batting side: its lead in runs, and the wickets and balls that it has left.
 _AFTER = ("lead", "wickets_left", "balls_left")
@@ -33,35 +36,41 @@ def _features(lead: str, wickets_left: str, balls_left: str) -> list[str]:
 
 
 def _states(fact: DataFrame) -> DataFrame:
-    """Each delivery of the two main innings once, however often it was sent, with the state of play after it.
+    """Each delivery once, with the state of play after it.
 
-    That leaves a match a few hundred rows, so it is safe to put a window over it.
+    A match is a series of contests, in each of which one side ``chases`` what the other set: innings 1 and 2, then
+    pairs of innings that break a tie. A delivery whose place in them is unknown has a null ``contest``.
     """
-    in_main_innings = f"innings_no IN (1, 2) AND over_id BETWEEN 1 AND {OVERS_PER_INNINGS}"
-    keyed = fact.where(in_main_innings).dropna(subset=DELIVERY_KEY)
-    balls = keyed.groupBy(*DELIVERY_KEY).agg(
-        *(F.max(name).alias(name) for name in ("season", "striker_id", "bowler_id")),
-        F.max(team_runs()).alias("runs"),
-        F.max(F.when(is_player("player_out_id"), 1).otherwise(0)).alias("fell"),
-        F.min(is_legal().cast("int")).alias("legal"),
+    is_placed = f"innings_no > 0 AND {' AND '.join(f'{name} IS NOT NULL' for name in DELIVERY_KEY)}"
+    balls = each_delivery_once(fact, "season").withColumns(
+        {
+            "contest": F.expr(f"if({is_placed}, (bigint(innings_no) - 1) div 2, NULL)"),
+            "chases": F.expr("innings_no % 2 = 0"),
+            "runs": team_runs(),
+            "fell": F.when(is_player("player_out_id"), 1).otherwise(0),
+            "legal": is_legal().cast("int"),
+        }
     )
-    match = Window.partitionBy("match_id").orderBy(*DELIVERY_KEY[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    # Unplaced deliveries need no order, and may be many, so they are spread out.
+    apart = F.expr("if(contest IS NULL, hash(over_id, ball_id, striker_id, bowler_id), 0)")
+    in_order = Window.partitionBy("match_id", "contest", apart).orderBy(*DELIVERY_KEY[1:])
 
-    def so_far(value: str, innings: int) -> Column:
-        return F.expr(f"sum(if(innings_no = {innings}, {value}, 0))").over(match)
+    def so_far(value: str, innings: str) -> Column:
+        return F.expr(f"sum(if({innings}, {value}, 0))").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
 
     def in_innings(value: str) -> Column:
-        return F.when(F.col("innings_no") == 1, so_far(value, 1)).otherwise(so_far(value, 2))
+        return F.when(F.col("chases"), so_far(value, "chases")).otherwise(so_far(value, "NOT chases"))
 
+    overs = F.expr(f"if(contest = 0, {OVERS_PER_INNINGS}, 1)")
     states = balls.withColumns(
         {
-            "lead": in_innings("runs") - F.when(F.col("innings_no") == 2, so_far("runs", 1)).otherwise(0),
-            "wickets_left": WICKETS_PER_INNINGS - in_innings("fell"),
-            "balls_left": OVERS_PER_INNINGS * BALLS_PER_OVER - in_innings("legal"),
+            "lead": in_innings("runs") - F.when(F.col("chases"), so_far("runs", "NOT chases")).otherwise(0),
+            "wickets_left": F.expr(f"if(contest = 0, {WICKETS_PER_INNINGS}, {_TIE_BREAK_WICKETS})") - in_innings("fell"),
+            "balls_left": overs * BALLS_PER_OVER - in_innings("legal"),
         }
     )
     figures = (f"double(coalesce({name}, 0)) AS {name}" for name in (*_AFTER, "runs", "fell", "legal"))
-    return states.selectExpr("match_id", "innings_no", "season", "striker_id", "bowler_id", *figures)
+    return states.selectExpr("match_id", "innings_no", "contest", "chases", "season", "striker_id", "bowler_id", *figures)
 
 
 def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearModel]:
@@ -70,7 +79,7 @@ def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearMode
     winner = "CASE lower(win_type) WHEN 'runs' THEN 1 WHEN 'wickets' THEN 2 END AS winner"
     results = Lookup(dim_match.selectExpr("match_id", winner), "match_id")
     outcomes = checkpoint(
-        look_up(states, results.by("match_id", winner="winner"))
+        look_up(states.where("contest = 0"), results.by("match_id", winner="winner"))
         .where("winner IS NOT NULL")
         .groupBy("innings_no", *(F.expr(f"{sql} AS {name}") for sql, name in zip(_BEFORE, _AFTER, strict=True)))
         .agg(F.count("*").alias("cases"), F.expr("avg(int(winner = innings_no)) AS won"))
@@ -85,11 +94,19 @@ def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearMode
     return run_together(states.sparkSession, {1: lambda: fit(1), 2: lambda: fit(2)})
 
 
-def _chance(models: dict[int, LinearModel], state: tuple[str, str, str]) -> Column:
-    """The batting side's chance in a state; once a chase is over it is no longer a guess."""
+def _chance(models: dict[int, LinearModel], state: tuple[str, str, str], tie_break_rate: float) -> Column:
+    """The batting side's chance in a state; once a chase is over it is no longer a guess.
+
+    Tie-breaks are too few for a model of their own. The side that sets one wins unless the other chases down the
+    total that it is heading for, at ``tie_break_rate`` runs a ball.
+    """
     lead, wickets_left, balls_left = state
+    heading_for = f"({lead} + if({wickets_left} > 0, greatest({balls_left}, 0), 0) * {tie_break_rate:.17e}D)"
+    reply = _features(f"(-{heading_for})", str(_TIE_BREAK_WICKETS), str(BALLS_PER_OVER))
     return (
-        F.when(F.col("innings_no") == 1, models[1].probability(_features(*state)))
+        F.when(F.isnull("contest"), 0.0)
+        .when(F.col("innings_no") == 1, models[1].probability(_features(*state)))
+        .when(~F.col("chases"), 1 - models[2].probability(reply))
         .when(F.expr(f"{lead} > 0 OR {wickets_left} <= 0 OR {balls_left} <= 0"), F.expr(f"(sign({lead}) + 1) / 2"))
         .otherwise(models[2].probability(_features(*state)))
     )
@@ -98,21 +115,26 @@ def _chance(models: dict[int, LinearModel], state: tuple[str, str, str]) -> Colu
 def win_contribution(fact: DataFrame, dim_match: DataFrame) -> DataFrame:
     """Per season and player, the wins added with bat and ball; 1.0 is a whole match.
 
-    What a delivery gains for the batting side is credited to its striker and debited to its bowler.
+    What a delivery gains for the batting side is credited to its striker and debited to its bowler, in tie-breaks
+    too. Unknown players share a row with a null id, so ``wins_added`` sums to 0 in every season. Deliveries with an
+    incomplete key gain nothing, and are counted in ``balls_unplaced``.
     """
-    states = checkpoint(_states(fact))
+    rate = F.expr("coalesce(try_divide(sum(if(contest > 0, runs, 0)), sum(if(contest > 0, legal, 0))), 0D)")
+    states, tie_breaks = checkpoint_with(_states(fact), rate=rate)
     models = _fit_models(states, dim_match)
-    swing = F.sum(_chance(models, _AFTER)) - F.sum(_chance(models, _BEFORE))
-    duels = states.where("season IS NOT NULL").groupBy("season", "striker_id", "bowler_id")
+    after, before = (F.sum(_chance(models, state, tie_breaks["rate"])) for state in (_AFTER, _BEFORE))
+    duels = states.groupBy("season", "striker_id", "bowler_id").agg(
+        F.count("*").alias("balls"), F.count_if(F.isnull("contest")).alias("unplaced"), (after - before).alias("swing")
+    )
     sides = "stack(2, true, striker_id, swing, false, bowler_id, -swing) AS (batted, player_id, gain)"
-    gains = duels.agg(F.count("*").alias("balls"), swing.alias("swing")).selectExpr("season", "balls", sides)
     batted = F.col("batted")
     return (
-        gains.where(is_player("player_id"))
-        .groupBy("season", "player_id")
+        duels.selectExpr("season", "balls", "unplaced", sides)
+        .groupBy("season", F.when(is_player("player_id"), F.col("player_id")).alias("player_id"))
         .agg(
             total("balls", where=batted).alias("balls_faced"),
             total("balls", where=~batted).alias("balls_bowled"),
+            total("unplaced").alias("balls_unplaced"),
             total("gain", where=batted).alias("batting_wins_added"),
             total("gain", where=~batted).alias("bowling_wins_added"),
             F.sum("gain").alias("wins_added"),

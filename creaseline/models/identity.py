@@ -2,7 +2,9 @@
 
 Two ids are linked if some record of each, in the register or on a team sheet, agrees in date of birth,
 country and batting hand, and the names are the same but for case, accents, word order and one slip of the
-pen. Links are found by grouping on keys that such names share, never by comparing pairs.
+pen. Weaker evidence needs more of it: a slip in a short word, or an id without a date of birth, links only
+ids that also bowl alike and played for the same team. Links are found by grouping on keys that matching
+records share, never by comparing pairs.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from creaseline.operators.frames import latest
 from creaseline.operators.lookup import Lookup, look_up
 from creaseline.sources.workspace import checkpoint
 
-# In a shorter word, such as an initial, one different letter makes a different name.
+# In a shorter word one different letter may well make a different name, and in initials it does.
 MIN_LETTERS_FOR_SLIP = 5
+MIN_LETTERS_FOR_SLIP_AMONG_TEAMMATES = 3
 
-_DETAILS = ("player_name", "dob", "country_name", "batting_hand")
+_DETAILS = ("player_name", "dob", "country_name", "batting_hand", "bowling_skill")
 _ACCENTED = "".join(c for c in map(chr, range(0xC0, 0x180)) if c.islower() and unicodedata.normalize("NFD", c) != c)
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
@@ -39,26 +42,51 @@ def _birth_date(text: str) -> str:
     return f"coalesce({parse_date(day)}, if({matches(day, r'\d{4}-\d\d-\d\d')}, try_cast({day} AS date), NULL))"
 
 
-def _match_keys(records: DataFrame) -> DataFrame:
-    """Per id, keys that two records share exactly if they match.
-
-    A key holds the details, all words of the name but one, and that word whole or less one letter: so a
-    dropped, added, changed or swapped letter still leaves a key in common.
-    """
+def _people(records: DataFrame) -> DataFrame:
+    """The distinct normalised records. ``niche`` stands for the team and way of bowling, null without a team."""
+    team = _words("team")
     people = records.selectExpr(
         "player_id",
-        f"{_birth_date('dob')} AS born",
+        f"string({_birth_date('dob')}) AS born",
         f"xxhash64({_words('country_name')}, '/', {_words('batting_hand')}) AS details",
+        f"if(size({team}) > 0, xxhash64({team}, '/', {_words('bowling_skill')}), NULL) AS niche",
         f"{_words('player_name')} AS words",
     )
-    others = "xxhash64(details, slice(words, 1, place), slice(words, place + 2, size(words))) AS others"
-    dropped = f"explode(sequence(0, if(length(word) < {MIN_LETTERS_FOR_SLIP}, 0, length(word)))) AS dropped"
+    return checkpoint(people.distinct())
+
+
+def _dated(people: DataFrame) -> DataFrame:
+    """The records with a date of birth, and those of ids that have none on any record.
+
+    Such an id borrows the date of its namesakes in the same niche. If they have none it is ``unknown``, which
+    matches only itself; if they have several, the id is left out, so that it can never join two persons.
+    """
+    dated = people.where("born IS NOT NULL")
+    undated = people.where("niche IS NOT NULL").drop("born").join(dated, "player_id", "left_anti")
+    alike = ["details", "niche", "words"]
+    namesakes = dated.groupBy(*alike).agg(F.min("born").alias("earliest"), F.max("born").alias("latest"))
+    agreed = F.expr("if(min(earliest) != max(latest), NULL, coalesce(min(earliest), 'unknown')) AS born")
+    borrowed = undated.join(namesakes, alike, "left").groupBy("player_id").agg(agreed)
+    return dated.unionByName(undated.join(borrowed.dropna(), "player_id"))
+
+
+def _match_keys(people: DataFrame) -> DataFrame:
+    """Per id, keys that two records share exactly if they match.
+
+    A key holds the details, all words of the name but one, and that word whole or less one letter: so a
+    dropped, added, changed or swapped letter still leaves a key in common. A second set of keys has the niche too.
+    """
+    scopes = f"""stack(2,
+        if(born = 'unknown', NULL, 0L), {MIN_LETTERS_FOR_SLIP},
+        niche, if(born = 'unknown', {MIN_LETTERS_FOR_SLIP}, {MIN_LETTERS_FOR_SLIP_AMONG_TEAMMATES})) AS (scope, letters)"""
+    others = "xxhash64(scope, details, slice(words, 1, place), slice(words, place + 2, size(words))) AS others"
+    dropped = "explode(sequence(0, if(length(word) < letters, 0, length(word)))) AS dropped"
     key = "xxhash64(others, left(word, dropped - 1) || substr(word, dropped + 1)) AS key"
     return (
-        people.where("born IS NOT NULL")
-        .distinct()
+        people.selectExpr("*", scopes)
+        .where("scope IS NOT NULL")
         .selectExpr("*", "posexplode(words) AS (place, word)")
-        .selectExpr("player_id", "born", "word", others)
+        .selectExpr("player_id", "born", "word", "letters", others)
         .selectExpr("*", dropped)
         .selectExpr("player_id", "born", key)
     )
@@ -70,17 +98,17 @@ def resolve_identities(raw_players: DataFrame, raw_player_match: DataFrame) -> D
     A person takes the smallest of their ids. Nobody plays one match twice, so where linked ids share a team
     sheet, all of them are left apart and marked ``is_ambiguous`` for someone to look at.
     """
-    register = raw_players.selectExpr("player_id", *_DETAILS, "true AS registered", "player_sk AS record")
-    sheets = raw_player_match.selectExpr("player_id", *_DETAILS, "false", "player_match_sk")
+    register = raw_players.selectExpr("player_id", *_DETAILS, "NULL AS team", "true AS registered", "player_sk AS record")
+    sheets = raw_player_match.selectExpr("player_id", *_DETAILS, "player_team", "false", "player_match_sk")
     records = checkpoint(
         register.union(sheets)
         .where(is_player("player_id"))
-        .groupBy("player_id", *_DETAILS, "registered")
+        .groupBy("player_id", *_DETAILS, "team", "registered")
         .agg(F.max("record").alias("record"))
     )
+    keys = checkpoint(_match_keys(_dated(_people(records))))
     linked = Lookup.saved(
-        linked_members(checkpoint(_match_keys(records)), "player_id", ["born", "key"]).where("component_size > 1"),
-        "player_id",
+        linked_members(keys, "player_id", ["born", "key"]).where("component_size > 1"), "player_id"
     )
     by_id = linked.by("player_id", person="component", ids="component_size")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creaseline.models import contribution, forecasts, identity, ratings, styles
+from creaseline.models import contribution, forecasts, identity, match_winner, ratings, styles
+from creaseline.warehouse.star import team_sheets
 from creaseline.warehouse.views import ExportViews, open_views
 
 
@@ -28,6 +29,12 @@ def player_pools(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.player_pools(open_views(spark, folder).player_match)
 
 
+def match_winner_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance, before the first ball, that the first-named team wins each match of the latest season."""
+    views = open_views(spark, folder)
+    return match_winner.match_winner_forecast(views.dim_match, team_sheets(views.player_match))
+
+
 def chase_win_probability(spark: SparkSession, folder: str) -> DataFrame:
     """The chance, after ten overs, of each chase in the latest season."""
     return forecasts.chase_win_probability(open_views(spark, folder).deliveries())

@@ -2,67 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creaseline.analytics.teams import both_sides
 from creaseline.functions.cricket import is_player
+from creaseline.functions.measures import sums
 from creaseline.operators.components import linked_members
+from creaseline.operators.fixed_point import graph_session, settle
 from creaseline.operators.linear_system import solve_linear
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.operators.sequences import running_totals
-from creaseline.sources.workspace import checkpoint, checkpoint_with
+from creaseline.session import cached, in_session
+from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_with, release
 
 DAMPING = 0.85
 # An effect is shrunk as if its player had also had this many perfectly average deliveries.
 SHRINKAGE = 100
 
-# Spark's Newton solver takes at most this many coefficients.
-NEWTON_MAX_TEAMS = 4096
+# Whole steps would let two teams that only met each other overshoot for ever.
+_STEP_SHARE = 0.8
 
 
-def team_strengths(dim_match: DataFrame) -> DataFrame:
+def team_strengths(dim_match: DataFrame, tolerance: float = 1e-12, max_steps: int = 2000) -> DataFrame:
     """Bradley-Terry strengths: a team beats another with probability own strength over the sum of both.
 
-    This is a logistic regression with +1 for one team and -1 for the other. Every team also gets a win and a
-    loss against an opponent of strength 1, which fixes the scale and keeps unbeaten teams finite.
+    Every team also gets a win and a loss against an opponent of strength 1, which fixes the scale and keeps
+    unbeaten teams finite. The strengths are right when each team's wins, weighted by how unlikely they were, balance
+    its losses weighted likewise. Each step moves a log-strength most of the way by the log of that ratio (Newman,
+    2023), over the totals of the pairs that met; it is an error if that takes over ``max_steps``.
     """
     decided = both_sides(dim_match).where("match_winner IN (team, opponent)")
-    meetings = checkpoint(
-        decided.groupBy("team", "opponent").agg(
-            F.count("*").alias("played"), F.expr("count_if(match_winner = team) AS wins")
-        )
-    )
-    records = meetings.groupBy("team").agg(F.sum("played").alias("played"), F.sum("wins").alias("wins"))
-    teams = Lookup.saved(running_totals(records, [], ["team"], number=F.lit(1)), "team")
-    size = teams.table.count()
-
-    pairs = look_up(meetings.where("team < opponent"), teams.by("team", a="number"), teams.by("opponent", b="number"))
-    games = pairs.selectExpr("array(a - 1, b - 1) AS indices", "array(1, -1) AS values", "wins", "played").union(
-        teams.table.selectExpr("array(number - 1)", "array(1)", "1", "2")
-    )
-    log_strengths = F.lit(_fit_log_strengths(games, size)) if size else F.array(F.lit(0.0))
-    strength = F.exp(F.element_at(log_strengths, F.col("number").cast("int")))
-    return teams.table.select("team", "played", "wins", strength.alias("strength"))
-
-
-def _fit_log_strengths(games: DataFrame, size: int) -> list[float]:
-    # Spark has no SQL constructor for sparse vectors, but it reads them from JSON.
-    sparse = F.expr(f"to_json(struct(struct(0 AS type, {size} AS size, indices, values) AS features))")
-    outcomes = games.select(
-        F.from_json(sparse, StructType().add("features", VectorUDT()))["features"].alias("features"),
-        F.expr("stack(2, 1D, wins, 0D, played - wins) AS (label, weight)"),
-    )
-    shared = {"fitIntercept": False, "weightCol": "weight"}
-    if size <= NEWTON_MAX_TEAMS:
-        estimator = GeneralizedLinearRegression(family="binomial", tol=1e-9, maxIter=100, **shared)
-    else:
-        estimator = LogisticRegression(tol=1e-15, maxIter=10_000, **shared)
-    return estimator.fit(checkpoint(outcomes.where("weight > 0"))).coefficients.toArray().tolist()
+    pairs = decided.groupBy("team", "opponent")
+    meetings, size = checkpoint_counted(pairs.agg(F.count("*").alias("played"), F.expr("count_if(match_winner = team) AS wins")))
+    work, tasks = graph_session(dim_match.sparkSession, size)
+    edges = in_session(work, meetings).repartition(tasks, "opponent")
+    upsets_won = "sum(wins / (1 + exp(value - other))) + 1 / (1 + exp(value))"
+    upsets_lost = "sum((played - wins) / (1 + exp(other - value))) + 1 / (1 + exp(-value))"
+
+    def step(values: DataFrame) -> DataFrame:
+        met = edges.join(values.toDF("opponent", "other").hint("shuffle_hash"), "opponent")
+        teams = met.join(values.hint("shuffle_hash"), "team").groupBy("team", "value")
+        moved = teams.agg(F.expr(f"value + {_STEP_SHARE} * ln(({upsets_won}) / ({upsets_lost})) AS moved"))
+        return moved.selectExpr("team", "moved AS value")
+
+    with cached(edges):
+        level = edges.selectExpr("opponent AS team").distinct().withColumn("value", F.lit(0.0))
+        values = in_session(dim_match.sparkSession, settle(level, step, tolerance, max_steps, reach=1.0))
+    records = meetings.groupBy("team").agg(*sums("played", "wins"))
+    return records.join(values, "team").select("team", "played", "wins", F.exp("value").alias("strength"))
 
 
 def _between_players(fact: DataFrame) -> DataFrame:
@@ -92,6 +79,7 @@ def duel_rank(fact: DataFrame) -> DataFrame:
     ranks = solve_linear(
         players.table.selectExpr("node", "1 AS constant"), edges.withColumn("weight", F.expr("count / lost") * DAMPING)
     )
+    release(duels)
     whole = ranks.agg(F.sum("value")).collect()[0][0] or 1.0
     return players.table.join(ranks, "node").select(
         F.col("node").alias("player_id"), "duels_won", "duels_lost", (F.col("value") / whole).alias("score")
@@ -128,6 +116,7 @@ def adjusted_rates(fact: DataFrame) -> DataFrame:
     )
     excess = (F.col("runs") - F.col("deliveries") * overall["mean"]) / (F.col("deliveries") + SHRINKAGE)
     effects = solve_linear(players.table.select("node", excess.alias("constant")), edges)
+    release(pairs)
     return players.table.join(effects, "node").select(
         "role", "player_id", "deliveries", ((F.col("value") + overall["mean"]) * 100).alias("adjusted_rate")
     )

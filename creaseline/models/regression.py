@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Enough of a penalty to keep coefficients finite on a handful of rows, too little to matter on many.
 _RIDGE = 1e-3
+# Labels are moved this far from certainty, which keeps the intercept finite when all are alike.
+_DOUBT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,13 @@ def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearMo
     return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, weight: str = "1") -> LinearModel:
+def fit_logistic(
+    rows: DataFrame, features: Sequence[str], label: str, weight: str = "1", max_iterations: int = 200
+) -> LinearModel:
     """Logistic regression over at least one row; ``label`` may be the share of successes among ``weight`` cases."""
     estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="weight")
-    fitted = estimator.fit(_examples(rows, features, label, weight))
+    hedged = f"{_DOUBT}D + (1 - 2 * {_DOUBT}D) * double({label})"
+    fitted = estimator.setMaxIter(max_iterations).fit(_examples(rows, features, hedged, weight))
+    if fitted.summary.numIterations >= max_iterations:
+        raise ArithmeticError(f"no convergence in {max_iterations} iterations")
     return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))

@@ -44,7 +44,7 @@ def _nearest_centre(centres: dict[int, list[float]]) -> Column:
 
 
 def style_clusters(profiles: DataFrame, k: int = 4, max_iterations: int = 100) -> DataFrame:
-    """Add a ``cluster`` from 0 to ``k - 1`` by k-means.
+    """Add a ``cluster`` from 0 to ``k - 1`` by k-means; it is an error if that takes over ``max_iterations``.
 
     It starts from equal groups in order of dot share, which Spark's own estimator cannot be told to do. So
     the result involves no chance, is never worse than that plain split, and low numbers mean few dot balls.
@@ -64,6 +64,6 @@ def style_clusters(profiles: DataFrame, k: int = 4, max_iterations: int = 100) -
         cluster = _nearest_centre(centres)
         clusters = profiles.groupBy(cluster).agg(means, F.count_if(cluster != previous)).collect()
         if sum(moved for _, _, moved in clusters) <= _SETTLED * count:
-            break
+            return profiles.withColumn("cluster", previous)
         centres, previous = {number: centre for number, centre, _ in clusters}, cluster
-    return profiles.withColumn("cluster", previous)
+    raise ArithmeticError(f"the clusters did not settle in {max_iterations} passes")

@@ -1,30 +1,18 @@
 """Solving ``value = constant + weights x value`` over a graph, with edges and values both distributed.
 
-The edges are partitioned once and stay where they are; a step is one shuffle of sums per node. Plain
-repetition converges slowly where the graph has loosely linked parts, so every few steps are combined into
-the estimate with the smallest residual (restarted Anderson acceleration). All that is collected for this
-is a small matrix of inner products.
+The edges are partitioned once and stay where they are; a step is one shuffle of sums per node.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.frames import union_all
-from creaseline.session import cached, in_session, session_with
-from creaseline.sources.workspace import checkpoint_counted, checkpoint_with
-
-# A task is worth starting from the first number of edges, and joins up to the second in memory.
-MIN_EDGES_PER_TASK = 100_000
-MAX_EDGES_PER_TASK = 5_000_000
-
-_STEPS = 8
-_STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
+from creaseline.operators.fixed_point import graph_session, settle
+from creaseline.session import cached, in_session
+from creaseline.sources.workspace import checkpoint_counted, release
 
 
 def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, max_steps: int = 2000) -> DataFrame:
@@ -37,22 +25,20 @@ def solve_linear(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-10, m
     caller = nodes.sparkSession
     # A node's own edge brings its constant, and keeps it in play if no other edge leads to it.
     own = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(constant) AS constant")
-    links, size = checkpoint_counted(own.union(edges.selectExpr("source", "target", "double(weight)", "NULL")))
-    busy_cores = min(math.ceil(size / MIN_EDGES_PER_TASK), caller.sparkContext.defaultParallelism)
-    tasks = max(busy_cores, math.ceil(size / MAX_EDGES_PER_TASK), 2)
-    # Adaptive execution would merge partitions, and so move the edges in every step.
-    work = session_with(caller, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    saved, size = checkpoint_counted(own.union(edges.selectExpr("source", "target", "double(weight)", "NULL")))
+    work, tasks = graph_session(caller, size)
+    links = _with_relays(in_session(work, saved), math.ceil(size / tasks / 4)).repartition(tasks, "source", "via")
+
+    def step(values: DataFrame) -> DataFrame:
+        received = links.join(values.hint("shuffle_hash"), F.expr("source = node AND via = relay"))
+        targets = received.groupBy(F.expr("target AS node"), F.expr("at AS relay"))
+        return targets.agg(F.expr("sum(coalesce(constant, weight * value)) AS value"))
 
-    links = _with_relays(in_session(work, links), math.ceil(size / tasks / 4)).repartition(tasks, "source", "via")
     with cached(links):
-        values = links.where("constant IS NOT NULL").selectExpr("source AS node", "via AS relay", "constant AS value")
-        for _ in range(0, max_steps, _STEPS):
-            steps, products, change = _take_steps(values, links)
-            if change <= tolerance:
-                return in_session(caller, steps.where("relay = 0").selectExpr("node", f"v{_STEPS} AS value"))
-            mix = " + ".join(f"v{step} * {share:.17e}D" for step, share in enumerate(_best_mix(products), start=1))
-            values = steps.selectExpr("node", "relay", f"{mix} AS value")
-    raise ArithmeticError(f"no convergence in {max_steps} steps")
+        start = links.where("constant IS NOT NULL").selectExpr("source AS node", "via AS relay", "constant AS value")
+        values = settle(start, step, tolerance, max_steps)
+    release(saved)
+    return in_session(caller, values.where("relay = 0").drop("relay"))
 
 
 def _with_relays(links: DataFrame, share: int) -> DataFrame:
@@ -69,37 +55,3 @@ def _with_relays(links: DataFrame, share: int) -> DataFrame:
     feeding_and_own = "stack(2, 1D, NULL, 0, 0D, 0D, relay) AS (weight, constant, via)"
     relays = busy.selectExpr("source", "explode(sequence(1, relays)) AS relay")
     return routed.union(relays.selectExpr("source", "source AS target", feeding_and_own, "relay AS at"))
-
-
-def _take_steps(values: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-    """Take some plain steps in one job, and lay their values out as ``v0``, ``v1`` and so on.
-
-    Also returns the inner products of the steps' relative moves, and the last step's largest one.
-    """
-    trail = [values]
-    for _ in range(_STEPS):
-        received = links.join(trail[-1].hint("shuffle_hash"), F.expr("source = node AND via = relay"))
-        targets = received.groupBy(F.expr("target AS node"), F.expr("at AS relay"))
-        # A lazy checkpoint runs nothing, but gives every step the same small plan and so the same compiled code.
-        trail.append(targets.agg(F.expr("sum(coalesce(constant, weight * value)) AS value")).checkpoint(eager=False))
-    numbered = union_all(taken.selectExpr("*", f"{step} AS step") for step, taken in enumerate(trail))
-
-    columns = [f"sum(if(step = {step}, value, 0D)) AS v{step}" for step in range(len(trail))]
-    moves = [f"((v{step + 1} - v{step}) / greatest(abs(v{_STEPS}), 1))" for step in range(_STEPS)]
-    steps, measured = checkpoint_with(
-        numbered.groupBy("node", "relay").agg(*map(F.expr, columns)),
-        products=F.expr(f"array({', '.join(f'sum({moves[a]} * {moves[b]})' for a, b in _STEP_PAIRS)})"),
-        change=F.expr(f"coalesce(max(abs({moves[-1]})), 0)"),
-    )
-    products = np.zeros((_STEPS, _STEPS))
-    for (a, b), product in zip(_STEP_PAIRS, measured["products"], strict=True):
-        products[a, b] = products[b, a] = product
-    return steps, products, measured["change"]
-
-
-def _best_mix(products: np.ndarray) -> list[float]:
-    """Shares of the steps, adding up to 1, under which their moves cancel out best."""
-    lengths = np.sqrt(np.diag(products))
-    cosines = products / np.outer(lengths, lengths)
-    shares = np.linalg.solve(cosines + 1e-13 * np.eye(_STEPS), 1 / lengths) / lengths
-    return (shares / shares.sum()).tolist()

@@ -140,6 +140,6 @@ def match_team_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def team_sheet_faults(spark: SparkSession, folder: str) -> DataFrame:
-    """Team sheets with the wrong number of players, captains or keepers, or for a team that isn't playing."""
+    """Team sheets that are absent, have wrong numbers of players, captains or keepers, or fit no side of a match."""
     views = open_views(spark, folder)
-    return sides.team_sheet_faults(team_sheets(views.player_match), views.dim_match)
+    return sides.team_sheet_faults(team_sheets(views.player_match), views.dim_match, views.deliveries())

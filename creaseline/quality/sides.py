@@ -29,16 +29,31 @@ def match_team_faults(dim_match: DataFrame, dim_team: DataFrame) -> DataFrame:
     return checked.selectExpr("match_id", "field", "team", issue).where("issue IS NOT NULL")
 
 
-def team_sheet_faults(team_sheets: DataFrame, dim_match: DataFrame) -> DataFrame:
-    """Each side's sheet that isn't eleven players with one captain and one keeper, for a team of that match."""
+def team_sheet_faults(team_sheets: DataFrame, dim_match: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each side of a match, and each sheet, that isn't eleven players with one captain and one keeper.
+
+    The ``issue`` is the first that applies: the sheet is for an ``unknown_match`` or for a team ``not_playing`` in it,
+    a side of a match with deliveries has ``no_sheet``, or the sheet has ``wrong_counts``.
+    """
     role = F.lower("role_desc")
-    sides = team_sheets.groupBy("match_id", F.col("player_team").alias("team")).agg(
-        F.count("*").alias("players"),
-        F.count_if(role.isin(*CAPTAIN_ROLES)).alias("captains"),
-        F.count_if(role.isin(*KEEPER_ROLES)).alias("keepers"),
-    )
+    counts = {
+        "players": F.count("*"),
+        "captains": F.count_if(role.isin(*CAPTAIN_ROLES)),
+        "keepers": F.count_if(role.isin(*KEEPER_ROLES)),
+    }
+    sheets = team_sheets.groupBy("match_id", F.col("player_team").alias("team"))
+    sides = dim_match.selectExpr("match_id", "explode(array_distinct(array(team1, team2))) AS team", "true AS is_side")
+    issue = f"""CASE
+        WHEN is_known IS NULL THEN 'unknown_match'
+        WHEN is_side IS NULL THEN 'not_playing'
+        WHEN players = 0 THEN if(was_played, 'no_sheet', NULL)
+        WHEN players != {PLAYERS_PER_SIDE} OR captains != 1 OR keepers != 1 THEN 'wrong_counts' END AS issue"""
     return (
-        sides.join(dim_match.select("match_id", "team1", "team2"), "match_id", "left")
-        .selectExpr(*sides.columns, "(team IN (team1, team2)) IS TRUE AS is_playing")
-        .where(f"players != {PLAYERS_PER_SIDE} OR captains != 1 OR keepers != 1 OR NOT is_playing")
+        sheets.agg(*(count.alias(name) for name, count in counts.items()))
+        .join(sides.dropna(), ["match_id", "team"], "full")
+        .join(dim_match.selectExpr("match_id", "true AS is_known"), "match_id", "left")
+        .join(fact.selectExpr("match_id", "true AS was_played").distinct(), "match_id", "left")
+        .fillna(0, list(counts))
+        .selectExpr("match_id", "team", *counts, issue)
+        .where("issue IS NOT NULL")
     )

@@ -10,8 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from creaseline.models import contribution, forecasts, identity, queries, ratings, styles
+from creaseline.models.match_winner import match_winner_forecast
+from creaseline.models.regression import fit_logistic
 from creaseline.plain_sql import statements
 from creaseline.session import small_frame
+from creaseline.warehouse.star import team_sheets
 from creaseline.warehouse.views import ExportViews
 from tests.dirty_exports import dirty_tables
 from tests.support import export_frame, rows_of, run_sql, write_exports
@@ -28,9 +31,44 @@ def large_sample(spark, data_dir):
     return ExportViews(spark, str(data_dir / "sf0.1"))
 
 
-@pytest.mark.parametrize("newton_max_teams", [ratings.NEWTON_MAX_TEAMS, 0], ids=["few teams", "many teams"])
-def test_team_strengths_make_expected_wins_equal_wins(spark, dirty_exports, monkeypatch, newton_max_teams):
-    monkeypatch.setattr(ratings, "NEWTON_MAX_TEAMS", newton_max_teams)
+@pytest.mark.parametrize(("teams", "matches", "spread"), [(2, 1000, 50), (30, 20_000, 1), (5000, 40_000, 1)])
+def test_team_strengths_meet_their_equation_as_closely_at_every_size(spark, teams, matches, spread):
+    draw = np.random.default_rng(teams)
+    skill, first = draw.normal(0, spread, teams), draw.integers(teams, size=matches)
+    second = (first + draw.integers(1, teams, size=matches)) % teams
+    winner = np.where(draw.logistic(size=matches) < skill[first] - skill[second], first, second)
+    rows = [(2023, *map(str, sides)) for sides in zip(first, second, winner, strict=True)]
+    dim_match = small_frame(spark, rows, "season_year int, team1 string, team2 string, match_winner string")
+    strength = np.ones(teams)
+    for row in ratings.team_strengths(dim_match).collect():
+        strength[int(row.team)] = row.strength
+    chance = strength[first] / (strength[first] + strength[second])
+    expected = np.bincount(first, chance, teams) + np.bincount(second, 1 - chance, teams) + 2 * strength / (strength + 1)
+    assert np.abs(expected - np.bincount(winner, minlength=teams) - 1).max() < 1e-8
+
+
+def test_reaching_an_iteration_cap_is_an_error(large_sample):
+    with pytest.raises(ArithmeticError):
+        ratings.team_strengths(large_sample.dim_match, max_steps=8)
+    with pytest.raises(ArithmeticError):
+        styles.style_clusters(styles.scoring_profiles(large_sample.deliveries()), max_iterations=1)
+    with pytest.raises(ArithmeticError):
+        fit_logistic(large_sample.dim_team.dropna(), ["team_id"], "team_id > 9", max_iterations=2)
+
+
+def test_match_winners_are_forecast_without_a_look_at_the_latest_results(large_sample):
+    matches, sheets = large_sample.dim_match, team_sheets(large_sample.player_match)
+    forecast = match_winner_forecast(matches, sheets).toPandas().set_index("match_id").sort_index()
+    decided = forecast.dropna()
+    won, chance = decided.team1_won.to_numpy(bool), decided.probability.to_numpy()
+    assert (chance[won, None] > chance[~won]).mean() > 0.65 and ((chance - won) ** 2).mean() < 0.24
+
+    unplayed = matches.withColumn("match_winner", F.expr("if(season_year < 2023, match_winner, NULL)"))
+    blind = match_winner_forecast(unplayed, sheets).toPandas().set_index("match_id").sort_index()
+    assert blind.probability.to_numpy() == pytest.approx(forecast.probability.to_numpy())
+
+
+def test_team_strengths_make_expected_wins_equal_wins(spark, dirty_exports):
     used = f"SELECT * FROM ({statements()['dim_match']}) WHERE team1 <> team2 AND match_winner IN (team1, team2)"
     matches = run_sql(used, dirty_exports).to_pylist()
     teams = {row.team: row for row in queries.team_strength_ratings(spark, dirty_exports).collect()}
@@ -190,15 +228,48 @@ def test_win_contribution_is_zero_sum_and_finds_the_best_players(spark, tmp_path
                 deliveries.append({**key, "season": 2023, "striker": striker, "bowler": bowler, "runs_scored": runs})
         win_type = "wickets" if totals[2] > totals[1] else "runs"
         matches.append({"match_sk": match, "match_id": match, "win_type": win_type})
-    odd = [*deliveries[:50], {"season": 2023, "striker": 1}, {**deliveries[0], "innings_no": 3}]
+    tie_break = {**deliveries[0], "innings_no": 3, "bowler": 40}
+    added = [
+        {"season": 2023, "striker": 1},
+        {**tie_break, "striker": 30, "runs_scored": 6},
+        {**tie_break, "ball_id": 2, "striker": 31, "runs_scored": 0},
+        {**tie_break, "innings_no": 4, "striker": 32, "runs_scored": 7},
+    ]
+    odd = [*deliveries[:50], *added, {**tie_break, "striker": 99, "runs_scored": 1}]
     views = ExportViews(spark, write_exports(tmp_path, raw_ball_by_ball=deliveries + odd, raw_matches=matches))
 
     players = contribution.win_contribution(views.deliveries(), views.dim_match).toPandas().set_index("player_id")
-    assert players.balls_faced.sum() == players.balls_bowled.sum() == len(deliveries)
+    assert players.balls_faced.sum() == players.balls_bowled.sum() == len(deliveries) + len(added)
+    assert players.balls_unplaced[1] == 1 and 99 not in players.index
+    assert np.sign(players.wins_added[[30, 31, 32]]).tolist() == [1, -1, 1]
     assert players.wins_added.sum() == pytest.approx(0, abs=1e-9)
     assert (players.batting_wins_added.idxmax(), players.bowling_wins_added.idxmax()) == (best_batter, best_bowler)
 
 
+def test_short_names_and_undated_ids_link_only_on_further_evidence(spark):
+    usual = {"dob": "4/8/1990", "batting_hand": "Left", "bowling_skill": "Legbreak", "player_team": "Herons"}
+    records = {
+        1: {"player_name": "Kim Reed"},
+        2: {"player_name": "Kim Read"},
+        3: {"player_name": "Tim Reed", "player_team": "Otters"},
+        4: {"player_name": "Jim Reed", "bowling_skill": "Fast"},
+        5: {"player_name": "REED Kim", "dob": "unknown"},
+        6: {"player_name": "Kim Reed", "dob": None, "player_team": "Otters"},
+        7: {"player_name": "Ana Vole"},
+        8: {"player_name": "Ana Vole", "dob": "1/1/2001"},
+        9: {"player_name": "Ana Vole", "dob": None},
+        10: {"player_name": "Olu Finch", "dob": None},
+        11: {"player_name": "Olu Fynch", "dob": None},
+        12: {"player_name": "AB Stone"},
+        13: {"player_name": "AC Stone"},
+    }
+    sheets = [{**usual, **row, "player_match_sk": key, "match_id": key, "player_id": key} for key, row in records.items()]
+    resolved = identity.resolve_identities(
+        export_frame(spark, "raw_players", []), export_frame(spark, "raw_player_match", sheets)
+    )
+    assert rows_of(resolved.where("player_id != person_id").select("player_id", "person_id")) == [(2, 1), (5, 1), (11, 10)]
+
+
 def test_identities_join_variants_of_a_name_but_not_namesakes(spark):
     usual = {"dob": "4/8/1990", "country_name": "Norland", "batting_hand": "Right-hand bat"}
     register = {
