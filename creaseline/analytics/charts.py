@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.analytics import batting, bowling, seasons, teams
@@ -42,11 +42,12 @@ class Chart:
     is_open_ended: bool = False
 
     def _numbered(self, result: DataFrame) -> DataFrame:
-        """Add ``position`` and ``share_pct``. Horizontal bars are drawn from the bottom up, so their best comes last."""
+        """Add ``position`` and ``share_pct``. Bars are drawn from the bottom up, so their best comes last."""
         if not self.is_open_ended:
             worst_first = F.desc(self.value) if self.lower_is_better else F.asc(self.value)
             order = [self.label] if self.kind == "line" else [worst_first, F.desc(self.ties_by or self.label)]
-            return result.withColumns({"position": F.row_number().over(Window.orderBy(*order)), "share_pct": F.lit(None)})
+            position = F.row_number().over(Window.orderBy(*order))
+            return result.withColumns({"position": position, "share_pct": F.lit(None)})
         result, whole = checkpoint_with(result, points=F.count("*"), value=total(self.value))
         ranked = running_totals(result.withColumn("lack", -F.col(self.value)), [], ["lack", self.label], rank=F.lit(1))
         position = F.col("rank") if self.kind == "pie" else whole["points"] + 1 - F.col("rank")

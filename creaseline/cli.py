@@ -38,7 +38,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _add_command(commands: Any, name: str, job: Callable[..., Any], place: Callable[[str], Any], about: str) -> None:
+def add_command(commands: Any, name: str, job: Callable[..., Any], place: Callable[[str], Any], about: str) -> None:
     """A command for a job of (spark, place, ...); the job's further parameters become its options."""
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
@@ -61,10 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="creaseline", description="Ball-by-ball cricket data on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, stage in STAGES.items():
-        _add_command(commands, name, stage, Layout, "the warehouse, with the CSV files in its folder raw")
+        add_command(commands, name, stage, Layout, "the warehouse, with the CSV files in its folder raw")
     queries = commands.add_parser("query", help="Run one query by name.").add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        _add_command(queries, name, query, str, "a folder of Parquet exports; for analyses and models also a warehouse")
+        add_command(queries, name, query, str, "a folder of Parquet exports; for analyses and models also a warehouse")
     return parser
 
 
@@ -79,9 +79,13 @@ def _deliver(result: DataFrame | WriteReport, show: int, save: str | None) -> No
         result.show(show, truncate=False)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> int:
     """Run one command. The exit status is 1 if input is missing or a table was not written; bad rows are no error."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars((parser or _parser()).parse_args(arguments))
     job, place, show, save, conf = (options.pop(name) for name in ("job", "place", "show", "save", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("creaseline").setLevel(logging.INFO)

@@ -93,5 +93,8 @@ def _unreadable_cells(text: DataFrame, dataset: Dataset) -> DataFrame:
     lost = ", ".join(f"if({number} IS NULL, {name}, NULL)" for name, number in numbers.items())
     cells = text.selectExpr("file_id", "row_index", f"posexplode(array({lost})) AS (place, cell)")
     return cells.where("cell IS NOT NULL").selectExpr(
-        f"{literal(dataset.name)} AS dataset", "file_id", "row_index", f"{literals(numbers)}[place] AS column_name", "cell"
+        f"{literal(dataset.name)} AS dataset",
+        *("file_id", "row_index"),
+        f"{literals(numbers)}[place] AS column_name",
+        "cell",
     )

@@ -36,9 +36,10 @@ def reconcile(files: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
     doubtful = compared.where("version IS NOT NULL").selectExpr(
         *_LINE,
         *_RECORD,
-        "inline(transform(filter(places, at -> NOT values[at] <=> version[at]), at -> (at AS place, values[at] AS value)))",
+        """inline(transform(
+            filter(places, at -> NOT values[at] <=> version[at]), at -> (at AS place, values[at] AS value)))""",
     )
-    held = stored.selectExpr(*_RECORD, "posexplode(values) AS (place, value)").join(doubtful, [*_RECORD, "place"], "semi")
+    held = stored.join(doubtful, list(_RECORD), "semi").selectExpr(*_RECORD, "posexplode(values) AS (place, value)")
     # No value is empty text, so that can stand for null in the join.
     changed = doubtful.fillna("").join(held.fillna("").distinct(), [*_RECORD, "place", "value"], "left_anti")
     changes = changed.groupBy(*_LINE).agg(F.sort_array(F.collect_list("place")).alias("changes"))
@@ -69,5 +70,6 @@ def _records(rows: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
 def _dropped_records(files: DataFrame, dataset: Dataset) -> DataFrame:
     """:func:`_records` of the dataset's lines, with the ``places`` of the values that each line's file has."""
     positions = ", ".join(str(dataset.fields.index(field)) for field in _compared(dataset))
-    places = f"array_compact(transform(array({positions}), (column, at) -> if(places[column] >= 0, at, NULL))) AS places"
+    found = f"transform(array({positions}), (column, at) -> if(places[column] >= 0, at, NULL))"
+    places = f"array_compact({found}) AS places"
     return _records(typed_rows(text_rows(files, dataset, with_places=True), dataset), dataset, *_LINE, places)

@@ -1,6 +1,7 @@
 -- uses: landed_lines, landed_headers, source_fields
 WITH lines AS (
-    FROM landed_lines JOIN (SELECT DISTINCT dataset, file_name FROM source_fields) USING (file_name) WHERE row_index >= 0
+    FROM landed_lines JOIN (SELECT DISTINCT dataset, file_name FROM source_fields) USING (file_name)
+    WHERE row_index >= 0
 ), places AS (
     SELECT file_id, lower(header) AS column_name, min(place) AS place FROM landed_headers GROUP BY ALL
 ), columns AS (
@@ -15,7 +16,8 @@ WITH lines AS (
     LEFT JOIN source_fields USING (dataset, column_name)
 ), records AS (
     SELECT dataset, file_id, row_index, max(number) FILTER (column_name = 'player_id') AS player_id,
-        max(number) FILTER (column_name = 'team_id') AS team_id, max(number) FILTER (column_name = 'team_sk') AS team_sk,
+        max(number) FILTER (column_name = 'team_id') AS team_id,
+        max(number) FILTER (column_name = 'team_sk') AS team_sk,
         max(text) FILTER (column_name = 'team_name') AS team_name
     FROM typed
     GROUP BY dataset, file_id, row_index

@@ -62,15 +62,17 @@ def _states(fact: DataFrame) -> DataFrame:
         return F.when(F.col("chases"), so_far(value, "chases")).otherwise(so_far(value, "NOT chases"))
 
     overs = F.expr(f"if(contest = 0, {OVERS_PER_INNINGS}, 1)")
+    wickets = F.expr(f"if(contest = 0, {WICKETS_PER_INNINGS}, {_TIE_BREAK_WICKETS})")
     states = balls.withColumns(
         {
             "lead": in_innings("runs") - F.when(F.col("chases"), so_far("runs", "NOT chases")).otherwise(0),
-            "wickets_left": F.expr(f"if(contest = 0, {WICKETS_PER_INNINGS}, {_TIE_BREAK_WICKETS})") - in_innings("fell"),
+            "wickets_left": wickets - in_innings("fell"),
             "balls_left": overs * BALLS_PER_OVER - in_innings("legal"),
         }
     )
     figures = (f"double(coalesce({name}, 0)) AS {name}" for name in (*_AFTER, "runs", "fell", "legal"))
-    return states.selectExpr("match_id", "innings_no", "contest", "chases", "season", "striker_id", "bowler_id", *figures)
+    labels = ("match_id", "innings_no", "contest", "chases", "season", "striker_id", "bowler_id")
+    return states.selectExpr(*labels, *figures)
 
 
 def _fit_models(states: DataFrame, dim_match: DataFrame) -> dict[int, LinearModel]:

@@ -78,7 +78,8 @@ def _match_keys(people: DataFrame) -> DataFrame:
     """
     scopes = f"""stack(2,
         if(born = 'unknown', NULL, 0L), {MIN_LETTERS_FOR_SLIP},
-        niche, if(born = 'unknown', {MIN_LETTERS_FOR_SLIP}, {MIN_LETTERS_FOR_SLIP_AMONG_TEAMMATES})) AS (scope, letters)"""
+        niche, if(born = 'unknown', {MIN_LETTERS_FOR_SLIP}, {MIN_LETTERS_FOR_SLIP_AMONG_TEAMMATES})
+        ) AS (scope, letters)"""
     others = "xxhash64(scope, details, slice(words, 1, place), slice(words, place + 2, size(words))) AS others"
     dropped = "explode(sequence(0, if(length(word) < letters, 0, length(word)))) AS dropped"
     key = "xxhash64(others, left(word, dropped - 1) || substr(word, dropped + 1)) AS key"
@@ -98,7 +99,8 @@ def resolve_identities(raw_players: DataFrame, raw_player_match: DataFrame) -> D
     A person takes the smallest of their ids. Nobody plays one match twice, so where linked ids share a team
     sheet, all of them are left apart and marked ``is_ambiguous`` for someone to look at.
     """
-    register = raw_players.selectExpr("player_id", *_DETAILS, "NULL AS team", "true AS registered", "player_sk AS record")
+    record = ("NULL AS team", "true AS registered", "player_sk AS record")
+    register = raw_players.selectExpr("player_id", *_DETAILS, *record)
     sheets = raw_player_match.selectExpr("player_id", *_DETAILS, "player_team", "false", "player_match_sk")
     records = checkpoint(
         register.union(sheets)

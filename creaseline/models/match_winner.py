@@ -43,7 +43,8 @@ def match_winner_forecast(dim_match: DataFrame, team_sheets: DataFrame) -> DataF
     rated = look_up(traits, Lookup.saved(records, "trait", "id").by("trait", "id", net="net", played="played"))
     edge = f"side * (net - result) / (played - abs(result) + {_PRIOR_MATCHES})"
     edges = rated.groupBy("match_id").agg(*(F.expr(f"sum(if(trait = '{t}', {edge}, 0)) AS {t}") for t in TRAITS))
-    scored = checkpoint(matches.select("match_id", "season_year", "team1", "team2", "team1_won").join(edges, "match_id"))
+    fixtures = matches.select("match_id", "season_year", "team1", "team2", "team1_won")
+    scored = checkpoint(fixtures.join(edges, "match_id"))
 
     earlier = scored.where(~is_latest & F.isnotnull("team1_won"))
     probability = F.lit(0.5) if earlier.isEmpty() else fit_logistic(earlier, TRAITS, "team1_won").probability(TRAITS)

@@ -33,7 +33,8 @@ def team_strengths(dim_match: DataFrame, tolerance: float = 1e-12, max_steps: in
     """
     decided = both_sides(dim_match).where("match_winner IN (team, opponent)")
     pairs = decided.groupBy("team", "opponent")
-    meetings, size = checkpoint_counted(pairs.agg(F.count("*").alias("played"), F.expr("count_if(match_winner = team) AS wins")))
+    totals = pairs.agg(F.count("*").alias("played"), F.expr("count_if(match_winner = team) AS wins"))
+    meetings, size = checkpoint_counted(totals)
     work, tasks = graph_session(dim_match.sparkSession, size)
     edges = in_session(work, meetings).repartition(tasks, "opponent")
     upsets_won = "sum(wins / (1 + exp(value - other))) + 1 / (1 + exp(value))"

@@ -34,7 +34,8 @@ def graph_session(spark: SparkSession, edges: int) -> tuple[SparkSession, int]:
     """
     busy_cores = min(math.ceil(edges / MIN_EDGES_PER_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(busy_cores, math.ceil(edges / MAX_EDGES_PER_TASK), 2)
-    return session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}), tasks
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    return session_with(spark, fixed), tasks
 
 
 def settle(

@@ -66,7 +66,9 @@ def _log_validity(name: str, tally: Mapping[str, Any]) -> None:
     log.log(level, "%d of the %d rows of %s break a rule", tally["failed"], tally["validated"], name)
 
 
-def validate_frames(frames: Mapping[str, DataFrame], store: Store, datasets: Mapping[str, Dataset] = DATASETS) -> DataFrame:
+def validate_frames(
+    frames: Mapping[str, DataFrame], store: Store, datasets: Mapping[str, Dataset] = DATASETS
+) -> DataFrame:
     """Check every row, store all errors under their row's business key, and return the report per dataset."""
     tallies, errors = {}, []
     for name, rules in validation.rules_by_dataset(frames, datasets).items():

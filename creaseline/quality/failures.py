@@ -35,7 +35,7 @@ def error_list(rules: Sequence[Rule]) -> str:
 
 
 def failed_rows(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """A dataset's failing rows: key, ``errors``, whether cleaning drops them, and the ``retyped`` fields' new values."""
+    """A dataset's failing rows: key, ``errors``, whether cleaning drops them, and their ``retyped`` values."""
     dataset = DATASETS[name]
     rules = row_rules(raw[name], dataset)
     rows = failing_rows(raw[name], rules).withColumn("errors", F.expr(error_list(rules)))

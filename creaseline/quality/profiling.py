@@ -29,7 +29,9 @@ def _profile(name: str, frame: DataFrame, declared: Mapping[str, str]) -> DataFr
     )
 
 
-def column_profile(frames: Mapping[str, DataFrame], declared: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
+def column_profile(
+    frames: Mapping[str, DataFrame], declared: Mapping[str, Mapping[str, str]] | None = None
+) -> DataFrame:
     """One row per table and column: position, type, the table's shape, and how many values are null or NaN.
 
     ``declared`` gives, per table, the types that its text columns stand for.

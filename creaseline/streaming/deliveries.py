@@ -55,7 +55,9 @@ VENUE_WEEKS = LiveTotals(
     "weekly_venue_runs", "venue string, week_start date, deliveries bigint, runs bigint, wickets bigint", _add_up_weeks
 )
 BATTER_RUNS = LiveTotals(
-    "batter_runs", "player_id bigint, player_name string, runs bigint", partial(latest, key=["player_id"], order=["batch_id"])
+    "batter_runs",
+    "player_id bigint, player_name string, runs bigint",
+    partial(latest, key=["player_id"], order=["batch_id"]),
 )
 SEEN_DELIVERIES = BatchTable("seen_deliveries", BALL_BY_BALL.schema)
 LEADERBOARD = "top_run_scorers"
@@ -99,7 +101,8 @@ def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None)
             span = {"first": F.min("match_id"), "last": F.max("match_id"), "rows": F.count("*")}
             matches, found = checkpoint_with(batch.select("match_id").distinct(), **span)
             wanted = Lookup(matches, "match_id", size_in_bytes=bytes_for(found["rows"])).for_join()
-            seen = SEEN_DELIVERIES.before(store, batch_id).where(F.col("match_id").between(found["first"], found["last"]))
+            in_span = F.col("match_id").between(found["first"], found["last"])
+            seen = SEEN_DELIVERIES.before(store, batch_id).where(in_span)
             rows = rows.subtract(seen.join(wanted, "match_id", "left_semi").select(*rows.columns))
         SEEN_DELIVERIES.append(store, rows.sortWithinPartitions("match_id"), batch_id)
         if batch_id:

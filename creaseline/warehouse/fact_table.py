@@ -128,7 +128,8 @@ class FactTable:
         file = "substring_index(_metadata.file_path, '/', -2) AS file"
         keys = self.read().selectExpr(*DELIVERY_KEY, "correction_id", file)
         hits = look_up(keys, winners.link).where("replaced_by IS NOT NULL")
-        hits = checkpoint(hits.selectExpr(*DELIVERY_KEY, "file", "replaced_by <=> correction_id AS is_current").distinct())
+        is_current = "replaced_by <=> correction_id AS is_current"
+        hits = checkpoint(hits.selectExpr(*DELIVERY_KEY, "file", is_current).distinct())
         files = [file for (file,) in hits.where("NOT is_current").select("file").distinct().collect()]
 
         rows = winners.fact_rows.join(hits.where("is_current"), list(DELIVERY_KEY), "left_anti")

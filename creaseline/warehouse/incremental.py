@@ -68,7 +68,8 @@ def refresh_batter_totals(gold: Store, deliveries: DataFrame, pending: Correctio
     figures = F.sum("sign").alias("deliveries"), total(F.expr("sign * runs_scored")).alias("runs")
     added, seasons = _saved_with_seasons(union_all(rows).groupBy(*_BATTER_SEASON, "source").agg(*figures))
     if gone:
-        seasons += [season for (season,) in shares.where(F.col("source").isin(gone)).select("season").distinct().collect()]
+        dropped = shares.where(F.col("source").isin(gone))
+        seasons += [season for (season,) in dropped.select("season").distinct().collect()]
 
     current = shares.where(is_among("season", seasons) & ~F.col("source").isin(gone)).unionByName(added)
     totals = current.dropna().groupBy(*_BATTER_SEASON).agg(*sums("deliveries", "runs")).where("deliveries > 0")

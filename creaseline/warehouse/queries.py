@@ -138,7 +138,7 @@ def maintain_fact_table(
     figures = []
     for stage in stages.split(","):
         jobs[stage]()
-        seasons = fact.summary().select(F.lit(stage).alias("stage"), "season", "deliveries", "corrected", "runs", "wickets")
+        seasons = fact.summary().drop("matches").select(F.lit(stage).alias("stage"), "*")
         figures.append(checkpoint(seasons))
     return union_all(figures)
 

@@ -7,7 +7,7 @@ import pytest
 from creaseline.registry import QUERIES
 from tests.support import rows_of, write_exports
 
-MATCH_COLUMNS = ("match_id", "team1", "team2", "toss_winner", "match_winner", "venue_name", "season_year", "outcome_type")
+MATCH_COLUMNS = "match_id team1 team2 toss_winner match_winner venue_name season_year outcome_type".split()
 MATCHES = [
     (1, "Herons", "Otters", "Herons", "Otters", "Mill Oval", 2023, "Result"),
     (1, "Herons", "Otters", "Herons", "Herons", "Mill Oval", 2023, "Result"),

@@ -43,7 +43,8 @@ def test_team_strengths_meet_their_equation_as_closely_at_every_size(spark, team
     for row in ratings.team_strengths(dim_match).collect():
         strength[int(row.team)] = row.strength
     chance = strength[first] / (strength[first] + strength[second])
-    expected = np.bincount(first, chance, teams) + np.bincount(second, 1 - chance, teams) + 2 * strength / (strength + 1)
+    expected = np.bincount(first, chance, teams) + np.bincount(second, 1 - chance, teams)
+    expected += 2 * strength / (strength + 1)
     assert np.abs(expected - np.bincount(winner, minlength=teams) - 1).max() < 1e-8
 
 
@@ -263,11 +264,12 @@ def test_short_names_and_undated_ids_link_only_on_further_evidence(spark):
         12: {"player_name": "AB Stone"},
         13: {"player_name": "AC Stone"},
     }
-    sheets = [{**usual, **row, "player_match_sk": key, "match_id": key, "player_id": key} for key, row in records.items()]
+    sheets = [{**usual, **row, "player_match_sk": n, "match_id": n, "player_id": n} for n, row in records.items()]
     resolved = identity.resolve_identities(
         export_frame(spark, "raw_players", []), export_frame(spark, "raw_player_match", sheets)
     )
-    assert rows_of(resolved.where("player_id != person_id").select("player_id", "person_id")) == [(2, 1), (5, 1), (11, 10)]
+    linked = resolved.where("player_id != person_id").select("player_id", "person_id")
+    assert rows_of(linked) == [(2, 1), (5, 1), (11, 10)]
 
 
 def test_identities_join_variants_of_a_name_but_not_namesakes(spark):

@@ -91,7 +91,7 @@ def test_totals_follow_new_deliveries_and_corrections_sent_in_batches(spark, tmp
     gold, balls = str(tmp_path / "gold"), [ball(1, 2023, 1), ball(2, 2023, 1)]
     exports = [
         {"raw_ball_by_ball": balls, "ball_corrections": [correction(1, ball(1, 2023, 4))]},
-        {"raw_ball_by_ball": [*balls, ball(3, 2023, 2, striker=9)], "ball_corrections": [correction(2, ball(2, 2023, 6))]},
+        {"raw_ball_by_ball": [*balls, newcomer], "ball_corrections": [correction(2, ball(2, 2023, 6))]},
     ]
     for number, tables in enumerate(exports):
         folder = write_exports(tmp_path / str(number), **tables)

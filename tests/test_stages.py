@@ -186,7 +186,7 @@ def test_loading_keeps_valid_numbers_and_extra_columns_and_reports_overflows(spa
     report, silver = stages.build_silver(spark, layout), Store(spark, layout.silver)
     assert report.complete()["ball_by_ball"].measures["failed"] == 1
     assert rows_of(silver.read("ball_by_ball").select("runs_scored", "striker")) == [(None, 99999999999), (4, 7)]
-    assert silver.read("teams").first().asDict() == {"team_sk": 1, "team_id": 1, "team_name": "Herons", "head coach": "Ada"}
+    assert rows_of(silver.read("teams").select("team_id", "team_name", "head coach")) == [(1, "Herons", "Ada")]
     errors = stages.first_failures(spark, layout).select("field", "error_type")
     assert rows_of(errors) == [("Head Coach", "extra_forbidden"), ("runs_scored", "int_overflow")]
 

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from creaseline.session import session_with, small_frame
 from creaseline.sources.store import KEEP_REPLACED, Store, write_each

@@ -50,6 +50,8 @@ def test_names_and_literals_survive_quoting(spark):
 def test_a_loaded_number_may_have_a_point_and_zeros(spark):
     texts = ["4.0", " -4.00\t", "4.", "4.5", "99999999999", "1e3", "NaN", "inf", "1d", None]
     frame = small_frame(spark, [(value,) for value in texts], "value string")
-    parsed = frame.selectExpr(text.parse_number("value", "int"), f"string({text.parse_number('value', 'double')})").collect()
+    whole, real = (text.parse_number("value", dtype) for dtype in ("int", "double"))
+    parsed = frame.selectExpr(whole, f"string({real})").collect()
     assert [whole for whole, _ in parsed] == [4, -4, *[None] * 8]
-    assert [real for _, real in parsed] == ["4.0", "-4.0", "4.0", "4.5", "9.9999999999E10", "1000.0", "NaN", *[None] * 3]
+    reals = ["4.0", "-4.0", "4.0", "4.5", "9.9999999999E10", "1000.0", "NaN", None, None, None]
+    assert [real for _, real in parsed] == reals
