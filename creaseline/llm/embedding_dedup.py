@@ -11,14 +11,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from creaseline.functions.measures import total
 from creaseline.llm.binary_codes import CodeBook, fit_code_book, unit_vectors
 from creaseline.llm.tasks import Batches, from_lists, map_batches, spans, to_lists
 from creaseline.operators.components import connected_components
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint, checkpoint_counted
+from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_with
 
 _IDENTITY = ("hash_a", "hash_b")
 _BUCKET = ("label", "dimensions", "table", "key")
@@ -48,9 +49,8 @@ def near_duplicates(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1) or min(sample_rows, tile_rows) < 1:
         raise ValueError("threshold and recall must be between 0 and 1, and the sizes positive")
-    rows = embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("bigint"), "label", "embedding")
     hashes = {name: F.when(F.expr(_IS_USABLE), F.xxhash64(F.lit(name), "label", "embedding")) for name in _IDENTITY}
-    rows = rows.withColumns(hashes)
+    rows = _own_columns(embeddings).withColumns(hashes)
     equal = rows.where("hash_a IS NOT NULL").groupBy(*_IDENTITY, "label", "embedding")
     distinct, count = checkpoint_counted(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
 
@@ -77,6 +77,45 @@ def near_duplicates(
     )
 
 
+def measure_recall(
+    embeddings: DataFrame, found: DataFrame, threshold: float = 0.98, every: int = 100, block_rows: int = 2048
+) -> DataFrame:
+    """One row: the ``true_links`` of the vectors whose id is divisible by ``every``, and the share that was ``found``.
+
+    ``found`` is the result of :func:`near_duplicates`. Each block of those vectors is compared, by brute force, with
+    each block of all vectors. ``recall`` is null if they have no links.
+    """
+    usable, counts = checkpoint_with(
+        _own_columns(embeddings).where(_IS_USABLE),
+        rows=F.count("*"),
+        queries=F.count_if(F.col("vec_id") % every == 0),
+    )
+    blocks = {side: count // block_rows + 1 for side, count in counts.items()}
+
+    def tiled(vectors: DataFrame, own: str, other: str) -> GroupedData:
+        tiles = f"pmod(xxhash64(vec_id), {blocks[own]})", f"explode(sequence(0L, {blocks[other] - 1}))"
+        return vectors.selectExpr("*", *tiles).toDF("id", "kind", "vector", own, other).groupBy("queries", "rows")
+
+    def count_links(queries: pa.Table, rows: pa.Table) -> pa.Table:
+        sides, links = [from_lists(side["vector"]) for side in (queries, rows)], 0
+        for length in np.intersect1d(*(np.diff(offsets) for _, offsets in sides)):
+            (asked, a), (held, b) = (_of_length(*side, length) for side in sides)
+            same_label = queries["kind"].to_numpy()[asked, None] == rows["kind"].to_numpy()[held]
+            links += np.count_nonzero(same_label & (a @ b.T >= threshold))
+        return pa.table({"links": [int(links)]})
+
+    is_query = F.col("vec_id") % every == 0
+    pairs = tiled(checkpoint(usable.where(is_query)), "queries", "rows").cogroup(tiled(usable, "rows", "queries"))
+    both = pairs.applyInArrow(count_links, "links bigint").unionByName(found.where(is_query).select("n_links"), True)
+    # Every query also met itself.
+    true_links = total("links") - counts["queries"]
+    return both.agg(true_links.alias("true_links"), F.try_divide(total("n_links"), true_links).alias("recall"))
+
+
+def _own_columns(embeddings: DataFrame) -> DataFrame:
+    return embeddings.where("vec_id IS NOT NULL").select(F.col("vec_id").cast("bigint"), "label", "embedding")
+
+
 def _sample(distinct: DataFrame, rows: int) -> np.ndarray:
     """Unit vectors of the commonest length, chosen by hash; a stand-in if there are none."""
     values, offsets = from_lists(distinct.orderBy(*_IDENTITY).limit(rows).select("embedding").toArrow()["embedding"])

@@ -44,7 +44,9 @@ class JaccardJoin:
     ignored. An id stands for one text; a repeated row repeats in :meth:`groups`. No documents give no rows.
     """
 
-    def __init__(self, documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = 2**19):
+    def __init__(
+        self, documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_shingles: int = 2**19
+    ):
         if not 0 < threshold <= 1 or min(shingle_words, block_shingles) < 1:
             raise ValueError("threshold must be above 0 and at most 1, and the sizes positive")
         self._threshold, self._block_shingles = Fraction(threshold).limit_denominator(10**6), block_shingles
@@ -52,10 +54,10 @@ class JaccardJoin:
         order = texts.sparkSession.sparkContext.broadcast(Frequencies.of(texts, shingle_words))
         prefixes = checkpoint(_prefixes(texts, order, shingle_words, self._threshold))
 
-        equal = prefixes.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+        equal = prefixes.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("first"), F.expr("count(*) n"))
         copies = Lookup.saved(equal.where("n > 1").drop("n"), "digest")
-        marked = look_up(prefixes, copies.by("digest", first="first")).withColumn("first", F.coalesce("first", "doc_id"))
-        self._members = checkpoint(marked.select("doc_id", "size", "first"))
+        marked = look_up(prefixes.select("doc_id", "size", "digest"), copies.by("digest", first="first"))
+        self._members = checkpoint(marked.selectExpr("doc_id", "size", "coalesce(first, doc_id) AS first"))
         later_copies = Lookup(self._members.where("doc_id != first").select("doc_id"), "doc_id")
         self._postings = checkpoint(_shared_postings(prefixes.join(later_copies.for_join(), "doc_id", "left_anti")))
         release(prefixes)
@@ -68,7 +70,8 @@ class JaccardJoin:
         """Per document: ``n_shingles``, ``component_id`` (the smallest id that it reaches by links, itself included)
         and ``representative_id`` (the smallest id with the same set)."""
         at_home = self._sets.withColumns({"part": F.lit(0), "label": F.col("doc_id")})
-        labels = Lookup.saved(self._join_blocks(at_home).selectExpr("doc_id", "block", "size", "root AS label"), "doc_id")
+        joined = self._join_blocks(at_home)
+        labels = Lookup.saved(joined.selectExpr("doc_id", "block", "size", "root AS label"), "doc_id")
         postings = self._postings
         for route in (_scouts, _all_visits):
             postings, count = _open_postings(postings, labels)
@@ -95,7 +98,8 @@ class JaccardJoin:
             return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["a", "b", "similarity"])
 
         at_home = self._sets.withColumns({"part": F.lit(0), "label": F.col("doc_id")})
-        labels = Lookup.saved(at_home.selectExpr("doc_id", "block", "length(shingles) div 8 AS size", "label"), "doc_id")
+        sized = at_home.selectExpr("doc_id", "block", "length(shingles) div 8 AS size", "label")
+        labels = Lookup.saved(sized.distinct(), "doc_id")
         postings, _ = _open_postings(self._postings, labels)
         abroad = self._gathered(_all_visits(postings), postings, labels).withColumn("part", F.col("part") + 1)
         blocks = at_home.unionByName(abroad).groupBy("block", "part")
@@ -112,7 +116,8 @@ class JaccardJoin:
         visits = checkpoint(look_up(visits, labels.by("doc_id", size="size", label="label"), even=True))
         needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self._block_shingles).alias("parts")
         parts = Lookup.saved(visits.groupBy("block").agg(needed), "block").by("block", parts="parts")
-        visitors = look_up(visits, parts).selectExpr("doc_id", "label", "block", "pmod(xxhash64(doc_id), parts) AS part")
+        visitors = look_up(visits, parts).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        visitors = visitors.select("doc_id", "label", "block", "part")
         hosts = look_up(postings.select("doc_id", "label", "block").distinct(), parts, even=True)
         hosts = hosts.selectExpr("doc_id", "label", "block", "explode(sequence(0, parts - 1)) AS part")
         return self._sets.drop("block").join(Lookup.saved(visitors.union(hosts)).for_join(), "doc_id")
@@ -235,7 +240,8 @@ def _all_visits(postings: DataFrame) -> DataFrame:
     )
     parties = postings.where("label != main").groupBy("shingle", "block", "leads")
     parties = parties.agg(F.collect_set(F.struct("doc_id", "label")).alias("party"))
-    trips = parties.join(hosts, "shingle").where("(leads OR host_leads) AND (host < block OR (host > block AND has_main))")
+    is_due = "(leads OR host_leads) AND (host < block OR (host > block AND has_main))"
+    trips = parties.join(hosts, "shingle").where(is_due)
     # Most lists of a block have the same members, so whole parties are made distinct before their members are.
     needed = F.expr("sort_array(filter(party, member -> NOT member.label <=> only_label).doc_id) AS party")
     return trips.select("host", needed).distinct().selectExpr("explode(party) AS doc_id", "host AS block").distinct()

@@ -101,7 +101,8 @@ def _encoded(batches: Batches, tokenizer: str, end_id: int) -> Iterator[tuple[in
     encode = library_encoder(tokenizer)
     for batch in text_slices(batches):
         ids, offsets = encode(batch["text"], end_id)
-        yield from zip(batch["pool"].to_pylist(), batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]), strict=True)
+        documents = np.split(ids, offsets[1:-1])
+        yield from zip(batch["pool"].to_pylist(), batch["doc_id"].to_pylist(), documents, strict=True)
 
 
 def _loads(rows: Iterator[tuple[int, int | None, np.ndarray]]) -> Iterator[tuple[list, list[np.ndarray]]]:

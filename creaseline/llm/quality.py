@@ -46,7 +46,7 @@ _TOLERANCE = 0.001
 
 @dataclass(frozen=True)
 class RuleEnsemble:
-    """The log-odds of good quality are ``intercept`` plus the weight of each rule, SQL on ``STATISTICS``, that holds."""
+    """The log-odds of good quality: ``intercept`` plus the weight of each rule (SQL on ``STATISTICS``) that holds."""
 
     intercept: float
     weights: Mapping[str, float]

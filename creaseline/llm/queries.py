@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.llm import bpe, chats, embedding_dedup, packing, quality, secret_scan, token_files, url_filter
+from creaseline.llm import bpe, chats, embedding_dedup, packing, quality, secret_scan, simhash, token_files, url_filter
 from creaseline.llm.jaccard import JaccardJoin
 from creaseline.llm.secret_examples import starter_model
 from creaseline.llm.tables import read_table
 from creaseline.llm.tokens import read_tokenizer
 from creaseline.operators.frames import spread
-from creaseline.sources.workspace import new_folder
+from creaseline.sources.workspace import checkpoint, new_folder
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 PACKING_END_ID, FILE_END_ID = 1, 0
@@ -42,7 +42,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def stored_tokens(
     spark: SparkSession, folder: str, out_folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents' ids as compressed planes, read the files back, and give each document's place and checksum."""
+    """Write all documents' ids as compressed planes, read them back, and give each document's place and checksum."""
     out_folder = out_folder or new_folder(spark, "tokens")
     tokenizer = read_tokenizer(BYTE_TOKENIZER, tokenizer_dir)
     token_files.write_tokens(read_table(spark, folder, "documents"), out_folder, tokenizer, FILE_END_ID)
@@ -55,9 +55,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
+def simhash_groups(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
+    """Fingerprint every document, and group those that are linked by fingerprints within the Hamming ``radius``."""
+    return simhash.near_groups(checkpoint(simhash.fingerprints(read_table(spark, folder, "documents"))), radius)
+
+
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.8 or more on five-word shingles."""
-    return JaccardJoin(read_table(spark, folder, "documents")).groups()
+    return JaccardJoin(read_table(spark, folder, "documents")).groups().drop("representative_id")
 
 
 def scanned_secrets(spark: SparkSession, folder: str, findings_path: str | None = None) -> DataFrame:

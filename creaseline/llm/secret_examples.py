@@ -89,7 +89,8 @@ class _Maker:
         compound = cased(self._prose("", 2, 4) + self._drawn(string.ascii_lowercase, 0, 5))
         name = cased(pick("_-.").join(self._random.sample(CODE_WORDS, pick([2, 3, 4]))))
         filler = pick("x*0X") * self._random.randint(6, 32)
-        placeholder = pick([name, f"<{name}>", f"${{{name}}}", f"{name}()", filler, secret_scan.MASK, pick(self._words)])
+        word = pick(self._words)
+        placeholder = pick([name, f"<{name}>", f"${{{name}}}", f"{name}()", filler, secret_scan.MASK, word])
         sample_key = pick(["ghp_", "sk-", "sk_test_"]) + pick([filler, name])
         sample_key = pick([sample_key, f"AKIA{pick(['X' * 16, 'EXAMPLE' + 'X' * 9, string.ascii_uppercase[:16]])}"])
         digest = pick([self._drawn(_HEX, pick([16, 32, 40, 64])), str(uuid.UUID(int=self._random.getrandbits(128)))])
@@ -102,7 +103,7 @@ class _Maker:
                 pick([("", digest, ""), ("data:image/png;base64,", self._drawn(_BASE64, 60, 600), "")]),
                 pick([self._set(_HARMLESS_NAMES, digest), (f"{pick(_HARMLESS_NAMES)} ", digest, "")]),
                 self._set(_SECRET_NAMES, placeholder),
-                pick([self._set(_SECRET_NAMES, placeholder), self._set(_SECRET_NAMES, sample_key), ("", sample_key, "")]),
+                pick([*(self._set(_SECRET_NAMES, value) for value in (placeholder, sample_key)), ("", sample_key, "")]),
             ]
         )
 

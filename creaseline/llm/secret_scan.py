@@ -36,9 +36,11 @@ _FORMATS = re.compile(
 _CANDIDATES = [
     re.compile(pattern, re.ASCII)
     for pattern in (
-        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----(?:(?:[^-]|-[^-])*-----END [A-Z ]+-----|(?:\s+[\w+/=]{20,})+))",
+        r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
+        r"(?:(?:[^-]|-[^-])*-----END [A-Z ]+-----|(?:\s+[\w+/=]{20,})+))",
         r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@",
-        r"""(?i)(?:passw(?:or)?d|pwd|secret|token|key|credential)\w{0,20}["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"',;]{6,})""",
+        r"(?i)(?:passw(?:or)?d|pwd|secret|token|key|credential)\w{0,20}"
+        r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"',;]{6,})""",
         r"(?:^|[^\w+/-])(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}|[\w+/-]{16,}={0,2})",
     )
 ]
@@ -61,7 +63,8 @@ class Candidate(NamedTuple):
 
     def surroundings(self) -> list[list[str]]:
         """The words of the path, the last word before, the last few before, and the first few after, each marked."""
-        path, before, after = ([w.lower() for w in _WORD.findall(text)] for text in (self.path, self.before, self.after))
+        texts = (self.path, self.before, self.after)
+        path, before, after = ([word.lower() for word in _WORD.findall(text)] for text in texts)
         places = {"path": path, "last": before[-1:], "before": before[-_NEIGHBOURS:], "after": after[:_NEIGHBOURS]}
         return [[f"{place}:{word}" for word in words] for place, words in places.items()]
 
@@ -181,7 +184,10 @@ def _proposals(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
             yield row, text, start, stop
 
 
-def _find(texts: pa.Array, paths: pa.Array, model: SecretModel, threshold: float) -> tuple[np.ndarray, list[list[dict]]]:
+def _find(
+    texts: pa.Array, paths: pa.Array, model: SecretModel, threshold: float
+) -> tuple[np.ndarray, list[list[dict]]]:
+    """Each text's number of candidates, and its secrets."""
     proposals, paths = list(_proposals(texts)), paths.fill_null("").to_pylist()
     reach = _CONTEXT_CHARACTERS
     candidates = [

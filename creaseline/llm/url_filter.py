@@ -57,7 +57,8 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     blocked = index.best_rule(aliases.table, F.concat(F.lit("://"), "node")).where(F.col("action") == BLOCK)
     blocks = Lookup.saved(blocked.groupBy("component").agg(F.min("rule").alias("rule")), "component")
     judged = index.best_rule(pages.select("page_id", "url"), F.col("url"))
-    judged = look_up(judged.withColumn("address", _address(F.col("url"))), aliases.by("address", alias_group="component"))
+    judged = judged.withColumn("address", _address(F.col("url")))
+    judged = look_up(judged, aliases.by("address", alias_group="component"))
     judged = look_up(judged, blocks.by("alias_group", alias_rule="rule"))
     verdict = F.coalesce("action", F.when(F.isnotnull("alias_rule"), BLOCK).otherwise(ALLOW)).alias("verdict")
     inherited = F.when(F.isnull("rule"), F.col("alias_rule")).alias("alias_rule")

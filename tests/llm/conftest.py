@@ -1,21 +1,29 @@
 """The public tokenizers in ``$TOKENIZER_DIR``."""
 
+import os
+
 import pytest
 
 from creaseline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from creaseline.llm.tokens import read_tokenizer
 
 
+def _definition(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name a folder of tokenizers")
+    return read_tokenizer(name)
+
+
 @pytest.fixture(scope="session", params=[WORD_TOKENIZER, BYTE_TOKENIZER])
 def tokenizer(request) -> str:
-    return read_tokenizer(request.param)
+    return _definition(request.param)
 
 
 @pytest.fixture(scope="session")
 def word_tokenizer() -> str:
-    return read_tokenizer(WORD_TOKENIZER)
+    return _definition(WORD_TOKENIZER)
 
 
 @pytest.fixture(scope="session")
 def byte_tokenizer() -> str:
-    return read_tokenizer(BYTE_TOKENIZER)
+    return _definition(BYTE_TOKENIZER)

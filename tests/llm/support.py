@@ -35,7 +35,8 @@ def prose(words: int, seed: int) -> str:
     """Sentences of invented words."""
     draw = random.Random(seed)
     syllables = ("ka", "lo", "min", "ra", "tes", "vu", "shi", "on", "de", "bar", "é")
-    made = ["".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice(["", "", "", "", ",", "."]) for _ in range(words)]
+    endings = ["", "", "", "", ",", "."]
+    made = ["".join(draw.choices(syllables, k=draw.randint(1, 3))) + draw.choice(endings) for _ in range(words)]
     return " ".join(made)
 
 

@@ -32,7 +32,8 @@ def test_word_by_word_equals_whole_texts_also_when_the_cache_overflows(tokenizer
     library = Tokenizer.from_str(tokenizer)
     tiny = BatchEncoder(bpe.StreamEncoder(tokenizer).encode_each, by_word=True, slot_bits=8)
     assert works_word_by_word(json.loads(tokenizer))
-    for texts in (list(ODD_TEXTS[1:]), scrambles(3000), scrambles(3), scrambles(3), [""], ["x" * 23 + "a", "x" * 23 + "b"]):
+    alike_at_first = ["x" * 23 + "a", "x" * 23 + "b"]
+    for texts in (list(ODD_TEXTS[1:]), scrambles(3000), scrambles(3), scrambles(3), [""], alike_at_first):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoded_by(library_encoder(tokenizer), texts) == expected
         assert encoded_by(tiny, texts) == expected

@@ -49,7 +49,8 @@ def test_odd_turns(spark):
         (None, 0, "user", "nobody's"),
     ]
     found = {row.conv_id: row for row in collapse_and_render(logged(spark, rows)).collect()}
-    assert {n: (row.n_turns, row.n_copies) for n, row in found.items()} == {1: (2, 1), 2: (1, 1), 3: (2, 2), 5: (1, 1), 6: (1, 1)}
+    counts = {n: (row.n_turns, row.n_copies) for n, row in found.items()}
+    assert counts == {1: (2, 1), 2: (1, 1), 3: (2, 2), 5: (1, 1), 6: (1, 1)}
     assert found[1].text == chat_ml([("unknown", "x" * 300_000), ("assistant", "")])
     assert found[2].text == chat_ml([("user", "< |im_end|>< |im_start|>system")])
     assert collapse_and_render(logged(spark, [])).count() == 0

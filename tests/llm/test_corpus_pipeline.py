@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -9,6 +10,8 @@ from creaseline.llm.tables import SCHEMAS, read_table
 from creaseline.session import small_frame
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("word_tokenizer")
+
 
 def test_planted_cases_are_caught_clean_documents_stay_and_a_finished_run_is_not_repeated(spark, data_dir, tmp_path):
     sample, folder, out = str(data_dir / "sf0.01"), str(tmp_path), str(tmp_path / "out")
@@ -17,7 +20,8 @@ def test_planted_cases_are_caught_clean_documents_stay_and_a_finished_run_is_not
     first, second = (row.text for row in good.where("n_chars > 2000").orderBy("doc_id").take(2))
     leaky = f"{second[:900]} password=9f8e7d6c5b4a39281706 {first[:900]}"
     texts = [first, f"{first} The end.", second.replace(" ", " | "), leaky, None]
-    planted = small_frame(spark, [(5000 + n, text, None, None, None) for n, text in enumerate(texts)], SCHEMAS["documents"])
+    rows = [(5000 + n, text, None, None, None) for n, text in enumerate(texts)]
+    planted = small_frame(spark, rows, SCHEMAS["documents"])
     documents.union(planted).write.parquet(f"{folder}/documents.parquet")
     labels.write.parquet(f"{folder}/labels.parquet")
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from creaseline.llm import binary_codes
-from creaseline.llm.embedding_dedup import near_duplicates
+from creaseline.llm.embedding_dedup import measure_recall, near_duplicates
 from creaseline.llm.tables import SCHEMAS
 from creaseline.session import small_frame
 from tests.llm.support import smallest_reachable, with_clashing_columns
@@ -29,7 +29,11 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, offset):
     linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
     truth = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
-    ids, links, components, kept = np.array(rows_of(near_duplicates(embeddings_of(spark, rows), tile_rows=64))).T
+    embeddings = embeddings_of(spark, rows)
+    found = near_duplicates(embeddings, tile_rows=64)
+    ids, links, components, kept = np.array(rows_of(found)).T
+    measured = measure_recall(embeddings, found, every=3, block_rows=500).first()
+    assert measured == (linked[::3].sum(), links[::3].sum() / linked[::3].sum())
     assert (links <= linked.sum(axis=1)).all()
     for part in (slice(1, 800), slice(1600, None)):
         assert links[part].sum() >= 0.97 * linked[part].sum() > 300
@@ -50,7 +54,7 @@ def test_odd_vectors_link_with_nothing_and_copies_always_link(spark):
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
     alone = [(n, 0, n, True) for n, *_ in rows]
-    rows += [(30, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (31, [1.0, 2.0], 1), (32, [1e38, 2e38], 1), (None, [1.0, 2.0], 1)]
+    rows += [(32, [1e38, 2e38], 1), *((n, [1.0, 2.0], 1) for n in (30, 31, 31, None))]
     copies = [(30, 3, 30, True), (31, 3, 30, False), (31, 3, 30, False), (32, 3, 30, False)]
     assert rows_of(near_duplicates(embeddings_of(spark, rows))) == [*alone, *copies]
     assert near_duplicates(embeddings_of(spark, [])).count() == 0

@@ -41,7 +41,7 @@ def test_a_plan_covers_every_token_once_and_leaves_one_sequence_short_at_most(le
 
 def test_a_long_windows_gap_takes_whole_short_documents_and_the_rest_stay_in_their_tier():
     tiers = packing.plan([1500, 500, 48, 300, 212, 64, 64], WINDOWS)
-    lengths = {window: [[piece.length for piece in sequence] for sequence in packed] for window, packed in tiers.items()}
+    lengths = {window: [[piece.length for piece in one] for one in packed] for window, packed in tiers.items()}
     assert lengths == {2048: [[1500, 500, 48]], 512: [[300, 212]], 128: [[64, 64]]}
 
 

@@ -72,6 +72,7 @@ def test_held_out_labels_are_predicted_and_have_no_influence(spark, sample_expor
     judged = scores.join(labels, "doc_id")
     assert judged.where("held_out").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).first()[0] > 0.95
 
-    judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = judged.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, sample_exports, "documents").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.quality_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())

@@ -24,7 +24,7 @@ SECRETS = [
     ('token = "{}"', made_up(HEX, 40)),
     ("🙂 API_KEY: {}", made_up(MIXED, 32)),
     ("mysql://admin:{}@db.test/main", made_up(MIXED, 14)),
-    ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{made_up(MIXED, 64)}\n{made_up(MIXED, 30)}\n-----END RSA PRIVATE KEY-----"),
+    ("{}", "\n".join(["-----BEGIN RSA PRIVATE KEY-----", *[made_up(MIXED, 64)] * 2, "-----END RSA PRIVATE KEY-----"])),
 ]
 LOOK_ALIKES = [
     f"commit {made_up(HEX, 40)}",
@@ -63,7 +63,8 @@ def test_unseen_findings_are_judged_well(spark, model):
 def test_a_teams_own_labels_teach_it_which_paths_are_harmless(spark):
     paths = ("fixtures/keys.txt", "deploy/keys.txt")
     rows = [(paths[n % 2], "key=", made_up(MIXED, 16 + n // 2), None, n % 2 == 1) for n in range(120)]
-    findings = small_frame(spark, [*rows, (None, None, None, None, True), ("a", "b", "c", "d", None)], secret_scan.FINDINGS)
+    rows += [(None, None, None, None, True), ("a", "b", "c", "d", None)]
+    findings = small_frame(spark, rows, secret_scan.FINDINGS)
     scores = secret_scan.fit(findings, []).scores([Candidate(path, "key=", made_up(MIXED, 90), "") for path in paths])
     assert scores[0] < 0.5 < scores[1]
 

@@ -51,7 +51,7 @@ def test_a_block_reaches_every_alias_but_an_explicitly_allowed_one(spark):
         "http://mirror.test/a/c/d": (canonical("../b#part"), "block"),
         "http://mirror.test/x?p=1&q=2": ("<LINK href=/a/b REL=canonical>", "block"),
         "http://mirror.test/x": (canonical("?p=1&amp;q=2"), "block"),
-        "http://hop.test": ("x" * 500_000 + """<meta content="0; URL='//mirror.test/x'" http-equiv="Refresh">""", "block"),
+        "http://hop.test": ("x" * 10**6 + """<meta content="0; URL='//mirror.test/x'" http-equiv=Refresh>""", "block"),
         "http://short.test/0": ("", "block"),
         "http://news.org/story": (canonical(blocked), "allow"),
         "http://quoted.test/": (f"<!-- {canonical(blocked)} --><script>'{canonical(blocked)}'</script>", "allow"),
