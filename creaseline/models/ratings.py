@@ -36,18 +36,21 @@ def team_strengths(dim_match: DataFrame, tolerance: float = 1e-12, max_steps: in
     totals = pairs.agg(F.count("*").alias("played"), F.expr("count_if(match_winner = team) AS wins"))
     meetings, size = checkpoint_counted(totals)
     work, tasks = graph_session(dim_match.sparkSession, size)
-    edges = in_session(work, meetings).repartition(tasks, "opponent")
+    # An edge without matches brings each team its own value.
+    own = meetings.selectExpr("team", "team AS opponent", "0L AS played", "0L AS wins").distinct()
+    edges = in_session(work, meetings.union(own)).repartition(tasks, "opponent")
     upsets_won = "sum(wins / (1 + exp(value - other))) + 1 / (1 + exp(value))"
     upsets_lost = "sum((played - wins) / (1 + exp(other - value))) + 1 / (1 + exp(-value))"
 
     def step(values: DataFrame) -> DataFrame:
         met = edges.join(values.toDF("opponent", "other").hint("shuffle_hash"), "opponent")
-        teams = met.join(values.hint("shuffle_hash"), "team").groupBy("team", "value")
+        own_value = F.expr("max(if(played = 0, other, NULL)) OVER (PARTITION BY team)")
+        teams = met.withColumn("value", own_value).groupBy("team", "value")
         moved = teams.agg(F.expr(f"value + {_STEP_SHARE} * ln(({upsets_won}) / ({upsets_lost})) AS moved"))
         return moved.selectExpr("team", "moved AS value")
 
     with cached(edges):
-        level = edges.selectExpr("opponent AS team").distinct().withColumn("value", F.lit(0.0))
+        level = edges.where("played = 0").selectExpr("opponent AS team", "0D AS value")
         values = in_session(dim_match.sparkSession, settle(level, step, tolerance, max_steps, reach=1.0))
     records = meetings.groupBy("team").agg(*sums("played", "wins"))
     return records.join(values, "team").select("team", "played", "wins", F.exp("value").alias("strength"))

@@ -100,6 +100,23 @@ def stop_at_move(moves_done: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """After every checkpoint in the block, make Spark forget all that executors hold: shuffles and cached blocks."""
+    frames, environment = type(spark.range(0)), spark._jvm.org.apache.spark.SparkEnv.get()
+    checkpoint = frames.checkpoint
+
+    def checkpoint_and_lose(frame: DataFrame, eager: bool = True) -> DataFrame:
+        saved = checkpoint(frame, eager)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached, True)
+        return saved
+
+    with mock.patch.object(frames, "checkpoint", checkpoint_and_lose):
+        yield
+
+
 def _same(ours, theirs) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-12) or (math.isnan(ours) and math.isnan(theirs))

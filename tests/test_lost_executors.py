@@ -6,27 +6,14 @@ import pytest
 
 from creaseline.registry import QUERIES
 from creaseline.session import session_with
-from tests.support import NO_BROADCASTS, rows_of
+from tests.support import NO_BROADCASTS, losing_executors, rows_of
 
 
-def _lose_executors(spark) -> None:
-    """Make Spark forget all that executors hold: shuffle output and cached blocks."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in list(spark._jsc.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(cached, True)
-
-
-@pytest.mark.parametrize("name", ["batter_rolling_form", "player_team_spells", "player_pools", "player_duel_rank"])
-def test_a_loss_after_every_checkpoint_changes_nothing(spark, monkeypatch, dirty_exports, name):
+@pytest.mark.parametrize(
+    "name", ["batter_rolling_form", "player_team_spells", "player_pools", "player_duel_rank", "team_strength_ratings"]
+)
+def test_a_loss_after_every_checkpoint_changes_nothing(spark, dirty_exports, name):
     session = session_with(spark, {**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    undisturbed = QUERIES[name](spark, dirty_exports)
-    expected, checkpoint = rows_of(undisturbed), type(undisturbed).checkpoint
-
-    def checkpoint_and_lose(frame, eager=True):
-        saved = checkpoint(frame, eager)
-        _lose_executors(spark)
-        return saved
-
-    monkeypatch.setattr(type(undisturbed), "checkpoint", checkpoint_and_lose)
-    assert rows_of(QUERIES[name](session, dirty_exports)) == [pytest.approx(row, abs=1e-9) for row in expected]
+    expected = rows_of(QUERIES[name](spark, dirty_exports))
+    with losing_executors(spark):
+        assert rows_of(QUERIES[name](session, dirty_exports)) == [pytest.approx(row, abs=1e-9) for row in expected]

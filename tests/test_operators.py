@@ -62,6 +62,14 @@ def test_look_up_shares_a_hot_key_between_tasks_and_keeps_every_row(cluster):
     assert max(sizes) < 20_000
 
 
+def test_look_up_shares_out_a_hot_key_that_lies_in_one_split(cluster):
+    rows = cluster.range(60_000, numPartitions=3).selectExpr("id", "if(id < 20000, 7, id) AS key")
+    table = Lookup(cluster.range(30_000).selectExpr("id", "-id AS label"), "id")
+    labelled = look_up(rows, table.by("key", label="label"))
+    sizes = labelled.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("label")).collect()
+    assert max(size for _, size, _ in sizes) < 15_000
+
+
 @pytest.mark.parametrize(("limit", "shuffles"), [(2**20, False), (100, True)])
 def test_look_up_broadcasts_only_a_table_measured_to_fit(spark, limit, shuffles):
     session = session_with(spark, {**NO_BROADCASTS, BROADCAST_LIMIT: str(limit)})

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from creaseline.registry import QUERIES
-from creaseline.session import session_with
+from creaseline.session import in_session, session_with
 from creaseline.sources.store import Store
-from creaseline.warehouse import incremental, star
-from tests.support import plan_of
+from creaseline.warehouse import star
+from creaseline.warehouse.fact_table import FactTable
+from creaseline.warehouse.views import ExportViews
+from tests.support import NO_BROADCASTS, plan_of
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == "creaseline.analytics.queries"]
 
@@ -60,13 +63,26 @@ def test_only_the_needed_columns_are_read(large, sample_exports, name, columns):
         "batting_by_age",
         "lineup_mismatches",
         "chase_progress",
-        "fall_of_wickets",
     ],
 )
 def test_deliveries_are_summed_before_they_are_shuffled(large, sample_exports, name):
     assert _steps_before_first_shuffle(plan_of(QUERIES[name](large, sample_exports)))[-1] == "HashAggregate"
 
 
+def test_one_row_per_delivery_is_chosen_before_the_shuffle(large, sample_exports):
+    plan = plan_of(QUERIES["fall_of_wickets"](large, sample_exports))
+    assert _steps_before_first_shuffle(plan)[-1] == "SortAggregate"
+
+
+def test_labelling_deliveries_from_large_dimensions_samples_them_once(spark, dirty_exports):
+    tables = ExportViews(spark, dirty_exports).star_tables
+    cluster = session_with(spark, NO_BROADCASTS)
+    frames = type(tables[star.FACT])
+    with mock.patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sample:
+        wide = star.deliveries_wide({name: in_session(cluster, table) for name, table in tables.items()})
+    assert (sample.call_count, plan_of(wide).count("raw_ball_by_ball")) == (1, 1)
+
+
 def test_building_the_fact_shuffles_no_delivery(large, sample_exports):
     plan = plan_of(QUERIES["fact_deliveries"](large, sample_exports))
     assert set(re.findall(r"hashpartitioning\((\w+)", plan)) == {"team_id", "team_name"}
@@ -80,6 +96,6 @@ def test_a_leaderboard_sorts_nothing_globally(large, sample_exports):
 
 def test_one_stored_season_is_read_alone(spark, tmp_path, dirty_exports):
     gold = Store(spark, tmp_path)
-    incremental.store_fact(gold, QUERIES["fact_deliveries"](spark, dirty_exports))
+    FactTable(gold).build(QUERIES["fact_deliveries"](spark, dirty_exports))
     plan = plan_of(gold.read(star.FACT, star.STAR_SCHEMAS[star.FACT]).where("season = 2022"))
     assert re.search(r"PartitionFilters: .*= 2022", plan)
