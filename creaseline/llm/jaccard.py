@@ -1,37 +1,49 @@
 """An exact Jaccard self-join on word shingles, by the size-aware heavy-light method.
 
-Similar sets share an element among their rarest few, their *prefix*. Only prefixes are shuffled at first; they rule
-out most documents, and equal sets count once. The rest are sorted into blocks of bounded size, so that likely
-partners lie together, and :mod:`heavy_light` joins each block. A set then visits another block only if an inverted
-list still ties it to a different component there. A group of near copies, however large, therefore costs about as
-much as its members, not its pairs.
+Similar sets share a known number of elements, their *support*, among their rarest ones, their *prefix*. Only
+prefixes are shuffled at first; they rule out most documents, and equal sets count once. The rest are sorted into
+blocks of bounded size, so that likely partners lie together, and :mod:`heavy_light` joins each block. A set then
+visits another block only if enough inverted lists still tie it to other components there. A group of near copies,
+or of texts with a passage in common, therefore costs about as much as its members, not its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.functions.text import quoted
 from creaseline.llm.heavy_light import HeavyLightJoin, least_overlap
 from creaseline.llm.shingles import Frequencies, shingle_sets
-from creaseline.llm.tasks import Batches, id_and_text, map_batches, offsets_of, text_slices, to_lists
+from creaseline.llm.tasks import Batches, from_lists, id_and_text, map_batches, offsets_of, text_slices, to_lists
 from creaseline.operators.components import connected_components
 from creaseline.operators.frames import spread
 from creaseline.operators.lookup import Lookup, look_up
 from creaseline.operators.sequences import running_totals
-from creaseline.sources.workspace import checkpoint, checkpoint_counted, release
+from creaseline.sources.workspace import checkpoint, release
 
+# A prefix is lengthened by one in so many of a set's elements, and each of those raises the support by one.
+_LENGTHENING = 10
 # A set counts as this many shingles more than it has, which bounds a block's number of sets too.
 _SET_OVERHEAD = 128
+# A component with fewer members than this loses little if they all visit other blocks themselves.
+_MEMBERS_PER_SCOUT = 8
+
+
+class _Open(NamedTuple):
+    """The sets that may still link to another component in another block, and the postings that say so."""
+
+    sets: Lookup
+    postings: DataFrame
 
 
 class JaccardJoin:
@@ -63,24 +75,23 @@ class JaccardJoin:
         release(prefixes)
 
         blocks = Lookup.saved(self._blocks(), "doc_id")
-        self._sets = checkpoint(_whole_sets(texts.join(blocks.for_join(), "doc_id"), order, shingle_words))
+        sets = checkpoint(_whole_sets(texts.join(blocks.for_join(), "doc_id"), order, shingle_words))
+        self._sets = sets.withColumns({"part": F.lit(-1), "label": F.col("doc_id")})
         order.unpersist()
 
     def groups(self) -> DataFrame:
-        """Per document: ``n_shingles``, ``component_id`` (the smallest id that it reaches by links, itself included)
-        and ``representative_id`` (the smallest id with the same set)."""
-        at_home = self._sets.withColumns({"part": F.lit(0), "label": F.col("doc_id")})
-        joined = self._join_blocks(at_home)
-        labels = Lookup.saved(joined.selectExpr("doc_id", "block", "size", "root AS label"), "doc_id")
-        postings = self._postings
-        for route in (_scouts, _all_visits):
-            postings, count = _open_postings(postings, labels)
-            if count == 0:
-                break
-            met = self._join_blocks(self._gathered(route(postings), postings, labels))
-            merged = connected_components(met.selectExpr("label AS a", "root AS b"))
-            relabelled = look_up(labels.table, merged.by("label", root="component"))
-            labels = Lookup.saved(relabelled.withColumn("label", F.coalesce("root", "label")).drop("root"), "doc_id")
+        """Per document, its ``n_shingles`` and two ids, each of which may be its own.
+
+        ``component_id`` is the smallest that it reaches by links, ``representative_id`` the smallest with its set.
+        """
+        joined = self._join_blocks(self._sets)
+        labels = Lookup.saved(joined.selectExpr("doc_id", "block", "root AS label"), "doc_id")
+        unsettled = self._open(self._postings, labels)
+        if unsettled.sets.size and (scouts := Lookup.saved(self._scouts(unsettled))).size:
+            labels = self._relabelled(labels, self._gathered(scouts.table, unsettled))
+            unsettled = self._open(unsettled.postings, labels)
+        if unsettled.sets.size and (visits := Lookup.saved(self._all_visits(self._without_loners(unsettled)))).size:
+            labels = self._relabelled(labels, self._gathered(visits.table, unsettled))
         return look_up(self._members, labels.by("first", label="label")).selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(label, first) AS component_id", "first AS representative_id"
         )
@@ -97,30 +108,88 @@ class JaccardJoin:
                 found.append((np.minimum(ids[others], ids[probe]), np.maximum(ids[others], ids[probe]), similarities))
             return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["a", "b", "similarity"])
 
-        at_home = self._sets.withColumns({"part": F.lit(0), "label": F.col("doc_id")})
-        sized = at_home.selectExpr("doc_id", "block", "length(shingles) div 8 AS size", "label")
-        labels = Lookup.saved(sized.distinct(), "doc_id")
-        postings, _ = _open_postings(self._postings, labels)
-        abroad = self._gathered(_all_visits(postings), postings, labels).withColumn("part", F.col("part") + 1)
-        blocks = at_home.unionByName(abroad).groupBy("block", "part")
+        labels = Lookup.saved(self._sets.select("doc_id", "block", "label").distinct(), "doc_id")
+        unsettled = self._open(self._postings, labels)
+        visits = checkpoint(self._all_visits(self._without_loners(unsettled)))
+        blocks = self._sets.unionByName(self._gathered(visits, unsettled)).groupBy("block", "part")
         return blocks.applyInArrow(link_block, "a bigint, b bigint, similarity double").where("a < b").distinct()
 
+    def _least_overlap(self) -> str:
+        """SQL for the fewest shingles that a set of ``size`` shares with a partner, which is no smaller than that."""
+        share = self._threshold
+        return f"((size * {share.numerator} + {share.denominator - 1}) div {share.denominator})"
+
+    def _is_supported(self) -> Column:
+        """Whether ``count`` postings are as many as a set of ``size`` shares with any partner."""
+        return F.expr(f"count > {self._least_overlap()} div {_LENGTHENING}")
+
     def _blocks(self) -> DataFrame:
-        """A block for each set that shares a prefix element. Similar sets tend to agree on the smallest of them."""
-        anchors = self._postings.groupBy("doc_id").agg(F.min("shingle").alias("anchor"), F.max("size").alias("size"))
-        placed = running_totals(anchors, [], ["anchor", "doc_id"], volume=F.col("size") + _SET_OVERHEAD)
+        """A block for each supported set. Similar sets tend to agree on their smallest shared element."""
+        sets = self._postings.groupBy("doc_id", "size").agg(F.min("shingle").alias("anchor"), F.expr("count(*) count"))
+        weight = F.col("size") + _SET_OVERHEAD
+        placed = running_totals(sets.where(self._is_supported()), [], ["anchor", "doc_id"], volume=weight)
         return placed.selectExpr("doc_id", f"volume div {self._block_shingles} AS block")
 
-    def _gathered(self, visits: DataFrame, postings: DataFrame, labels: Lookup) -> DataFrame:
+    def _open(self, postings: DataFrame, labels: Lookup) -> _Open:
+        """Only a list that spans several blocks and several components can hold a link that is still unknown."""
+        placed = labels.by("doc_id", block="block", label="label")
+        tagged = look_up(postings.select("shingle", "doc_id", "size", "leads"), placed, even=True).dropna()
+        is_open = F.expr("min(block) < max(block) AND min(label) < max(label) AND any(leads) AS is_open")
+        lists = tagged.groupBy("shingle").agg(F.min("block").alias("first_block"), is_open).where("is_open")
+        first_blocks = Lookup.saved(lists.drop("is_open"), "shingle").by("shingle", first_block="first_block")
+        postings = checkpoint(look_up(tagged, first_blocks).dropna().repartition("doc_id"))
+        counted = postings.groupBy("doc_id", "size", "block", "label").count()
+        sets = Lookup.saved(counted.where(self._is_supported()).drop("count"), "doc_id")
+        return _Open(sets, postings.join(sets.for_join(), "doc_id", "left_semi"))
+
+    def _scouts(self, unsettled: _Open) -> DataFrame:
+        """One member of each large component visits its lists' first block, to rejoin a group that blocks cut apart."""
+        away = unsettled.postings.where("block != first_block").groupBy("doc_id", "size", "label", "first_block")
+        parties = away.count().where(self._is_supported()).groupBy("label", F.col("first_block").alias("block"))
+        scouts = parties.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("members"))
+        return scouts.where(F.col("members") >= _MEMBERS_PER_SCOUT).select("doc_id", "block")
+
+    def _without_loners(self, unsettled: _Open) -> DataFrame:
+        """The postings of the sets of which the other open ones have enough, by an exact count of whole sets.
+
+        The order of the prefixes is only approximate, so a passage of middling frequency can fill them.
+        """
+        whole = self._sets.select("doc_id", "shingles").join(unsettled.sets.for_join(), "doc_id", "left_semi")
+        holders = whole.selectExpr("doc_id", "explode_outer(shingles) AS shingle").groupBy("shingle")
+        own = holders.agg(F.expr("if(min(doc_id) = max(doc_id), min(doc_id), NULL) AS doc_id")).dropna()
+        counted = own.groupBy("doc_id").count().join(unsettled.sets.for_join(), "doc_id")
+        loners = Lookup.saved(counted.where(f"size - count < {self._least_overlap()}").select("doc_id"))
+        return unsettled.postings.join(loners.for_join(), "doc_id", "left_anti")
+
+    def _all_visits(self, postings: DataFrame) -> DataFrame:
+        """Visits that bring together every two sets that may link. The one from the lesser component travels."""
+        weights = Lookup.saved(postings.groupBy("label").count(), "label").by("label", weight="count")
+        ranked = look_up(postings, weights).withColumn("rank", F.struct("weight", "label"))
+        hosts = checkpoint(ranked.groupBy("shingle", F.col("block").alias("host")).agg(F.max("rank").alias("best")))
+        tops = Lookup.saved(hosts.groupBy("shingle").agg(F.max("best")["label"].alias("top")), "shingle")
+        travellers = look_up(ranked, tops.by("shingle", top="top")).where("label != top").groupBy("shingle", "block")
+        parties = travellers.agg(F.sort_array(F.collect_set(F.struct("doc_id", "size", "rank"))).alias("party"))
+
+        # Many lists of a block have the same members, so whole parties are counted before their members are.
+        outranked = F.expr("filter(party, member -> member.rank < best) AS party")
+        trips = parties.join(hosts, "shingle").where("host != block").groupBy("host", outranked).count()
+        ties = trips.selectExpr("host AS block", "count", "inline(party)").groupBy("doc_id", "size", "block")
+        return ties.agg(F.sum("count").alias("count")).where(self._is_supported()).select("doc_id", "block")
+
+    def _gathered(self, visits: DataFrame, unsettled: _Open) -> DataFrame:
         """The sets that meet in each ``part`` of a block: a bounded share of its visitors, and its own open sets."""
-        visits = checkpoint(look_up(visits, labels.by("doc_id", size="size", label="label"), even=True))
+        visits = look_up(visits, unsettled.sets.by("doc_id", size="size", label="label"), even=True)
         needed = F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / self._block_shingles).alias("parts")
         parts = Lookup.saved(visits.groupBy("block").agg(needed), "block").by("block", parts="parts")
-        visitors = look_up(visits, parts).withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
-        visitors = visitors.select("doc_id", "label", "block", "part")
-        hosts = look_up(postings.select("doc_id", "label", "block").distinct(), parts, even=True)
-        hosts = hosts.selectExpr("doc_id", "label", "block", "explode(sequence(0, parts - 1)) AS part")
-        return self._sets.drop("block").join(Lookup.saved(visitors.union(hosts)).for_join(), "doc_id")
+        seat = ("doc_id", "label", "block")
+        visitors = look_up(visits, parts).selectExpr(*seat, "pmod(xxhash64(doc_id), parts) AS part")
+        hosts = look_up(unsettled.sets.table, parts, even=True).selectExpr(*seat, "explode(sequence(0, parts - 1))")
+        return self._sets.select("doc_id", "shingles").join(Lookup.saved(visitors.union(hosts)).for_join(), "doc_id")
+
+    def _relabelled(self, labels: Lookup, gathered: DataFrame) -> Lookup:
+        merged = connected_components(self._join_blocks(gathered).selectExpr("label AS a", "root AS b"))
+        relabelled = look_up(labels.table, merged.by("label", root="component"))
+        return Lookup.saved(relabelled.selectExpr("doc_id", "block", "coalesce(root, label) AS label"), "doc_id")
 
     def _join_blocks(self, sets: DataFrame) -> DataFrame:
         """Give each labelled set the smallest label that it reaches within its part of a block, as ``root``."""
@@ -128,12 +197,11 @@ class JaccardJoin:
 
         def join_block(rows: pa.Table) -> pa.Table:
             rows, join = _block_join(rows, threshold)
-            sizes = pc.binary_length(rows["shingles"]).to_numpy().astype(np.int64) // 8
-            kept = {name: rows[name] for name in ("doc_id", "block", "label")}
-            rooted = pa.table({**kept, "size": sizes, "root": join.components(rows["label"].to_numpy())})
-            return rooted.take(np.unique(rows["doc_id"], return_index=True)[1])
+            roots = pa.array(join.components(rows["label"].to_numpy()))
+            each_once = np.unique(rows["doc_id"], return_index=True)[1]
+            return rows.select(["doc_id", "block", "label"]).append_column("root", roots).take(each_once)
 
-        schema = "doc_id bigint, block bigint, label bigint, size bigint, root bigint"
+        schema = "doc_id bigint, block bigint, label bigint, root bigint"
         return sets.groupBy("block", "part").applyInArrow(join_block, schema)
 
 
@@ -146,9 +214,9 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, shingle_w
     fates = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("any(doc_id = component_id) AS stays"))
     exceptions = Lookup.saved(fates.where("rows > 1 OR NOT stays").drop("rows"), "doc_id")
     kept = documents.join(exceptions.for_join(), "doc_id", "left_anti")
-    repeated = exceptions.for_join().where("stays")
-    if not repeated.isEmpty():
-        kept = kept.union(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    if not exceptions.table.where("stays").isEmpty():
+        repeated = documents.join(exceptions.for_join().where("stays"), "doc_id", "left_semi")
+        kept = kept.union(repeated.dropDuplicates(["doc_id"]))
     return kept.select(*map(quoted, documents.columns))
 
 
@@ -168,22 +236,22 @@ def _for_ordered_sets(
 def _prefixes(texts: DataFrame, order: Broadcast, width: int, threshold: Fraction) -> DataFrame:
     """Each set's size, digest and prefix, without the shingles that the counts prove to be its alone.
 
-    The smaller set of a linked pair has their first common shingle even nearer the front, among its ``leading``
-    ones. The first ``rare`` ones are certain to have short lists.
+    The smaller set of a linked pair has their support even nearer the front, among its ``leading`` shingles. The
+    first ``rare`` ones are certain to have short lists.
     """
-    with_larger = 2 * threshold / (1 + threshold)
 
     def describe(batch: pa.RecordBatch, ordered: list) -> dict:
         sizes = np.array([len(shingles) for shingles, _ in ordered])
         alone, rare = np.array([bounds.searchsorted([1, order.value.rare_bound], "right") for _, bounds in ordered]).T
-        stops = sizes - least_overlap(sizes, threshold) + 1
+        shares = threshold, 2 * threshold / (1 + threshold)
+        stops, leading = (sizes - least_overlap(sizes, share) + 1 + sizes // _LENGTHENING for share in shares)
         prefixes = [shingles[start:stop] for (shingles, _), start, stop in zip(ordered, alone, stops, strict=True)]
         return {
             "doc_id": batch["doc_id"],
             "size": sizes,
             "digest": [xxhash.xxh3_128_digest(shingles) for shingles, _ in ordered],
-            "prefix": to_lists(np.concatenate(prefixes).view(np.int64), offsets_of(list(map(len, prefixes)))),
-            "leading": sizes - least_overlap(sizes, with_larger) + 1 - alone,
+            "prefix": _lists(prefixes),
+            "leading": leading - alone,
             "rare": rare - alone,
         }
 
@@ -193,9 +261,13 @@ def _prefixes(texts: DataFrame, order: Broadcast, width: int, threshold: Fractio
 
 def _whole_sets(texts: DataFrame, order: Broadcast, width: int) -> DataFrame:
     def describe(batch: pa.RecordBatch, ordered: list) -> dict:
-        return {"doc_id": batch["doc_id"], "block": batch["block"], "shingles": [own.tobytes() for own, _ in ordered]}
+        return {"doc_id": batch["doc_id"], "block": batch["block"], "shingles": _lists([own for own, _ in ordered])}
+
+    return _for_ordered_sets(texts, order, width, describe, "doc_id bigint, block bigint, shingles array<bigint>")
+
 
-    return _for_ordered_sets(texts, order, width, describe, "doc_id bigint, block bigint, shingles binary")
+def _lists(sets: list[np.ndarray]) -> pa.ListArray:
+    return to_lists(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))
 
 
 def _shared_postings(prefixes: DataFrame) -> DataFrame:
@@ -208,45 +280,7 @@ def _shared_postings(prefixes: DataFrame) -> DataFrame:
     return short.where("is_shared").drop("is_shared").union(postings.where("place >= rare").selectExpr(*columns))
 
 
-def _open_postings(postings: DataFrame, labels: Lookup) -> tuple[DataFrame, int]:
-    """The postings, with block and label, of the lists that span several blocks and several components."""
-    tagged = look_up(
-        postings.select("shingle", "doc_id", "leads"), labels.by("doc_id", block="block", label="label"), even=True
-    )
-    is_open = F.expr("min(block) < max(block) AND min(label) < max(label) AND any(leads) AS is_open")
-    lists = tagged.groupBy("shingle").agg(F.min("block").alias("first_block"), is_open).where("is_open")
-    first_blocks = Lookup.saved(lists.drop("is_open"), "shingle").by("shingle", first_block="first_block")
-    return checkpoint_counted(look_up(tagged, first_blocks).where("first_block IS NOT NULL"))
-
-
-def _scouts(postings: DataFrame) -> DataFrame:
-    """One member of each component visits a list's first block. That rejoins a large group that blocks cut apart."""
-    away = postings.where("block != first_block").groupBy("label", "first_block")
-    return away.agg(F.min("doc_id").alias("doc_id")).selectExpr("doc_id", "first_block AS block")
-
-
-def _all_visits(postings: DataFrame) -> DataFrame:
-    """Visits that bring together every two sets of a list that lie in different blocks and components.
-
-    The members of a list's ``main`` component stay where they are; of any other two, the later block's visits.
-    """
-    sizes = postings.groupBy("shingle", "label").count()
-    mains = Lookup.saved(sizes.groupBy("shingle").agg(F.expr("max(struct(count, label)).label AS main")), "shingle")
-    postings = look_up(postings, mains.by("shingle", main="main"))
-    hosts = postings.groupBy("shingle", F.col("block").alias("host")).agg(
-        F.expr("any(label = main) AS has_main"),
-        F.expr("any(leads) AS host_leads"),
-        F.expr("if(min(label) = max(label), min(label), NULL) AS only_label"),
-    )
-    parties = postings.where("label != main").groupBy("shingle", "block", "leads")
-    parties = parties.agg(F.collect_set(F.struct("doc_id", "label")).alias("party"))
-    is_due = "(leads OR host_leads) AND (host < block OR (host > block AND has_main))"
-    trips = parties.join(hosts, "shingle").where(is_due)
-    # Most lists of a block have the same members, so whole parties are made distinct before their members are.
-    needed = F.expr("sort_array(filter(party, member -> NOT member.label <=> only_label).doc_id) AS party")
-    return trips.select("host", needed).distinct().selectExpr("explode(party) AS doc_id", "host AS block").distinct()
-
-
 def _block_join(rows: pa.Table, threshold: Fraction) -> tuple[pa.Table, HeavyLightJoin]:
-    rows = rows.take(np.lexsort([rows["doc_id"].to_numpy(), pc.binary_length(rows["shingles"]).to_numpy()]))
-    return rows, HeavyLightJoin([np.frombuffer(own, np.uint64) for own in rows["shingles"].to_pylist()], threshold)
+    rows = rows.take(np.lexsort([rows["doc_id"].to_numpy(), pc.list_value_length(rows["shingles"]).to_numpy()]))
+    shingles, offsets = from_lists(rows["shingles"])
+    return rows, HeavyLightJoin(np.split(shingles, offsets[1:-1]), threshold)

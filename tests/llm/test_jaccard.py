@@ -11,7 +11,7 @@ from creaseline.llm.heavy_light import HeavyLightJoin
 from creaseline.llm.jaccard import JaccardJoin, drop_near_duplicates
 from creaseline.session import session_with
 from tests.llm.support import ODD_TEXTS, documents_of, prose, smallest_reachable
-from tests.support import NO_BROADCASTS, rows_of
+from tests.support import NO_BROADCASTS, losing_executors, rows_of
 
 
 def shingles_of(text: str | None) -> frozenset:
@@ -70,7 +70,7 @@ def test_small_sets_with_long_lists_are_light_and_large_ones_heavy():
     assert HeavyLightJoin([*small, *large], Fraction(4, 5)).boundary == 5
 
 
-@pytest.mark.parametrize(("settings", "block_shingles"), [({}, 2000), (NO_BROADCASTS, 2**19)])
+@pytest.mark.parametrize(("settings", "block_shingles"), [({}, 2000), (NO_BROADCASTS, 6000)])
 def test_groups_and_links_equal_comparing_every_pair(spark, settings, block_shingles):
     texts = dict(enumerate(tangled_texts()))
     sets = {doc_id: shingles_of(text) for doc_id, text in texts.items()}
@@ -80,8 +80,10 @@ def test_groups_and_links_equal_comparing_every_pair(spark, settings, block_shin
 
     ids = sorted([*texts, *range(0, len(texts), 10)])
     documents = documents_of(session_with(spark, settings), [(n, texts[n]) for n in ids])
-    join = JaccardJoin(documents, block_shingles=block_shingles)
-    assert rows_of(join.groups()) == [(n, len(sets[n]), components[n], firsts[n]) for n in ids]
+    with losing_executors(spark):
+        join = JaccardJoin(documents, block_shingles=block_shingles)
+        groups = join.groups()
+    assert rows_of(groups) == [(n, len(sets[n]), components[n], firsts[n]) for n in ids]
     assert rows_of(join.links()) == [(a, b, alike) for a, b, alike in links if (firsts[a], firsts[b]) == (a, b)]
 
 
