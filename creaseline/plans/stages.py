@@ -176,7 +176,7 @@ def silver_with_failures(raw: Mapping[str, DataFrame], layout: Layout) -> DataFr
     spark = raw[TEAMS.name].sparkSession
     quality = Store(spark, layout.quality)
 
-    def judge(name: str) -> DataFrame:
+    def check(name: str) -> DataFrame:
         rows, count = checkpoint_counted(failures.failed_rows(raw, name))
         key = failures.ROW_KEY if name == BALL_BY_BALL.name else failures.ROW_KEY[:1]
         first = rows.select(*key, "errors").orderBy(*map(F.asc_nulls_last, key), "errors")
@@ -184,7 +184,7 @@ def silver_with_failures(raw: Mapping[str, DataFrame], layout: Layout) -> DataFr
         return rows
 
     def write_report() -> Written:
-        failed = run_together(spark, {name: partial(judge, name) for name in raw})
+        failed = run_together(spark, {name: partial(check, name) for name in raw})
         return quality.write(failures.FAILURE_REPORT, failures.failure_report(union_all(failed.values())))
 
     jobs = {

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from creaseline.catalog import BALL_BY_BALL, DELIVERY_KEY
 from creaseline.functions.measures import total
-from creaseline.operators.frames import latest
 from creaseline.operators.lookup import Link, Lookup, bytes_for, look_up
+from creaseline.session import run_together, settings
 from creaseline.sources.filesystem import join_path
-from creaseline.sources.store import Store, Written
+from creaseline.sources.store import WRITE_SETTINGS, Store, Written
 from creaseline.sources.workspace import checkpoint, checkpoint_counted, release
 from creaseline.warehouse import star
 from creaseline.warehouse.cleaning import SILVER_SCHEMAS
@@ -45,7 +45,8 @@ class Corrections:
     """The winning correction of each delivery, as cleaned deliveries with the ``CORRECTION_ORDER`` columns."""
 
     def __init__(self, contenders: DataFrame):
-        self.rows, self.count = checkpoint_counted(latest(contenders, DELIVERY_KEY, CORRECTION_ORDER))
+        last = F.max_by(F.struct(*contenders.columns), F.struct(*CORRECTION_ORDER)).alias("last")
+        self.rows, self.count = checkpoint_counted(contenders.groupBy(*DELIVERY_KEY).agg(last).select("last.*"))
 
     @property
     def fact_rows(self) -> DataFrame:
@@ -108,15 +109,22 @@ class FactTable:
 
         Corrections with an incomplete key go to a table of their own.
         """
-        rejected = star.fact_deliveries(corrections.where(f"NOT ({_HAS_KEY})"), *CORRECTION_ORDER)
-        report_rejected(self.gold, REJECTED_CORRECTIONS, rejected, "incomplete delivery key")
         self.gold.create(APPLIED_CORRECTIONS)
         known = self._accepted()
-        offered = corrections.where(_HAS_KEY).select(*known.columns)
-        winners = Corrections(offered.unionByName(known.join(offered, list(DELIVERY_KEY), "left_semi")))
-        unknown = winners.rows.join(known, [*DELIVERY_KEY, *CORRECTION_ORDER], "left_anti")
-        self.gold.swap_files(APPLIED_CORRECTIONS, unknown.select(*known.columns))
-        return winners
+
+        def reject() -> None:
+            rejected = star.fact_deliveries(corrections.where(f"NOT ({_HAS_KEY})"), *CORRECTION_ORDER)
+            report_rejected(self.gold, REJECTED_CORRECTIONS, rejected, "incomplete delivery key")
+
+        def remember() -> Corrections:
+            offered = corrections.where(_HAS_KEY).selectExpr(*known.columns)
+            winners = Corrections(offered.unionByName(known.join(offered, list(DELIVERY_KEY), "left_semi")))
+            unknown = winners.rows.join(known, [*DELIVERY_KEY, *CORRECTION_ORDER], "left_anti")
+            self.gold.swap_files(APPLIED_CORRECTIONS, unknown.selectExpr(*known.columns))
+            return winners
+
+        with settings(self.gold.spark, WRITE_SETTINGS):
+            return run_together(self.gold.spark, {"reject": reject, "remember": remember})["remember"]
 
     def merge(self, corrections: DataFrame) -> None:
         """Upsert cleaned corrections: the latest of a delivery replaces all rows of its key, in whichever season.

@@ -13,6 +13,7 @@ from creaseline.functions.measures import sums, total
 from creaseline.landing.loading import text_rows, typed_rows
 from creaseline.operators.frames import latest, union_all
 from creaseline.operators.lookup import look_up
+from creaseline.session import small_frame
 from creaseline.sources.store import Store, Written, is_among
 from creaseline.sources.workspace import checkpoint, checkpoint_with
 from creaseline.warehouse.cleaning import clean_matches
@@ -40,6 +41,11 @@ def newest_season(deliveries: DataFrame) -> int | None:
     return deliveries.agg(F.max("season")).collect()[0][0]
 
 
+def _read_or_empty(gold: Store, name: str, schema: str) -> DataFrame:
+    gold.recover(name)
+    return gold.read(name, schema) if gold.exists(name) else small_frame(gold.spark, [], schema)
+
+
 def _saved_with_seasons(rows: DataFrame) -> tuple[DataFrame, list[int]]:
     saved, measured = checkpoint_with(rows, seasons=F.collect_set("season"))
     return saved, list(measured["seasons"])
@@ -52,9 +58,7 @@ def refresh_batter_totals(gold: Store, deliveries: DataFrame, pending: Correctio
     Each file's share of the totals is kept, so only new files are counted, the share of a file that is gone is
     dropped, and only the seasons that either touches are summed again. The corrections are one more share.
     """
-    for table in (BATTER_SHARES, BATTER_TOTALS):
-        gold.create(table)
-    shares = gold.read(BATTER_SHARES, f"{BATTER_TOTALS_SCHEMA}, source string")
+    shares = _read_or_empty(gold, BATTER_SHARES, f"{BATTER_TOTALS_SCHEMA}, source string")
     sides = deliveries.selectExpr("source", "1 AS side").union(shares.selectExpr("source", "-1")).distinct()
     unmatched = sides.groupBy("source").agg(F.sum("side").alias("side")).where("side != 0").collect()
     new, gone = ([source for source, side in unmatched if side == wanted] for wanted in (1, -1))
@@ -73,7 +77,7 @@ def refresh_batter_totals(gold: Store, deliveries: DataFrame, pending: Correctio
 
     current = shares.where(is_among("season", seasons) & ~F.col("source").isin(gone)).unionByName(added)
     totals = current.dropna().groupBy(*_BATTER_SEASON).agg(*sums("deliveries", "runs")).where("deliveries > 0")
-    stored = gold.read(BATTER_TOTALS, BATTER_TOTALS_SCHEMA).where(is_among("season", seasons))
+    stored = _read_or_empty(gold, BATTER_TOTALS, BATTER_TOTALS_SCHEMA).where(is_among("season", seasons))
     changes, changed_seasons = _saved_with_seasons(
         stored.toDF(*_BATTER_SEASON, "old_deliveries", "old_runs")
         .join(totals.toDF(*_BATTER_SEASON, "new_deliveries", "new_runs"), _BATTER_SEASON, "full")
@@ -81,10 +85,11 @@ def refresh_batter_totals(gold: Store, deliveries: DataFrame, pending: Correctio
         .where("old_deliveries != new_deliveries OR old_runs != new_runs")
     )
     # The shares go last: until they are stored, a rerun counts the same files again.
-    if changed_seasons:
-        gold.write_partitions(BATTER_TOTALS, totals, "season", changed_seasons)
-    if seasons:
-        gold.write_partitions(BATTER_SHARES, current, "season", set(seasons))
+    for name, table, touched in ((BATTER_TOTALS, totals, changed_seasons), (BATTER_SHARES, current, set(seasons))):
+        if not gold.exists(name):
+            gold.write(name, table, "season")
+        elif touched:
+            gold.write_partitions(name, table, "season", touched)
     return changes
 
 

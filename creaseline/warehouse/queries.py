@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.operators.frames import union_all
+from creaseline.session import run_together, settings
 from creaseline.sources.exports import stream_export
-from creaseline.sources.store import Store
+from creaseline.sources.store import WRITE_SETTINGS, Store
 from creaseline.sources.workspace import checkpoint, new_folder
 from creaseline.streaming.deliveries import start_fact_load
 from creaseline.warehouse import cube, incremental, star
-from creaseline.warehouse.fact_table import FactTable
+from creaseline.warehouse.fact_table import Corrections, FactTable
 from creaseline.warehouse.views import ExportViews, open_views
 
 
@@ -156,13 +157,21 @@ def refresh_batter_totals(spark: SparkSession, folder: str, gold_folder: str | N
         rows = fact.read() if has_fact else views.read("raw_ball_by_ball").withColumnRenamed("striker", "striker_id")
         return rows.withColumn("source", F.expr(incremental.SOURCE))
 
-    if not gold.exists(incremental.BATTER_TOTALS):
-        incremental.refresh_batter_totals(gold, deliveries())
+    def start_totals() -> None:
+        if not gold.exists(incremental.BATTER_TOTALS):
+            incremental.refresh_batter_totals(gold, deliveries())
+
+    def all_corrections() -> Corrections:
+        fact.accept(views.corrections)
+        return fact.corrections()
+
     if has_fact:
+        start_totals()
         fact.merge(views.corrections)
-    else:
-        fact.accept(views.corrections)
-    return incremental.refresh_batter_totals(gold, deliveries(), None if has_fact else fact.corrections())
+        return incremental.refresh_batter_totals(gold, deliveries())
+    with settings(spark, WRITE_SETTINGS):
+        pending = run_together(spark, {"totals": start_totals, "pending": all_corrections})["pending"]
+    return incremental.refresh_batter_totals(gold, deliveries(), pending)
 
 
 def build_scoring_cube(spark: SparkSession, folder: str, gold_folder: str | None = None) -> DataFrame:

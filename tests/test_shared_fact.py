@@ -89,6 +89,7 @@ def test_a_correction_rewrites_only_the_file_that_holds_its_key(spark, tmp_path)
 @pytest.mark.parametrize("with_fact", [False, True])
 def test_totals_follow_new_deliveries_and_corrections_sent_in_batches(spark, tmp_path, with_fact):
     gold, balls = str(tmp_path / "gold"), [ball(1, 2023, 1), ball(2, 2023, 1)]
+    newcomer = ball(3, 2023, 2, striker=9)
     exports = [
         {"raw_ball_by_ball": balls, "ball_corrections": [correction(1, ball(1, 2023, 4))]},
         {"raw_ball_by_ball": [*balls, newcomer], "ball_corrections": [correction(2, ball(2, 2023, 6))]},
