@@ -24,17 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from creaseline.llm.tasks import (
-    Batches,
-    from_binary,
-    id_and_text,
-    map_batches,
-    offsets_of,
-    only_named,
-    runs,
-    text_slices,
-    to_lists,
-)
+from creaseline.llm.tables import id_and_text
+from creaseline.llm.tasks import Batches, from_binary, map_batches, offsets_of, only_named, runs, text_slices, to_lists
 from creaseline.llm.tokens import ID, BatchEncoder, works_word_by_word
 
 _IDS_PER_FEED = 2**14

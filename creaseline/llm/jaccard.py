@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from creaseline.functions.text import quoted
 from creaseline.llm.heavy_light import HeavyLightJoin, least_overlap
 from creaseline.llm.shingles import Frequencies, shingle_sets
-from creaseline.llm.tasks import Batches, from_lists, id_and_text, map_batches, offsets_of, text_slices, to_lists
+from creaseline.llm.tables import id_and_text
+from creaseline.llm.tasks import Batches, from_lists, map_batches, offsets_of, text_slices, to_lists
 from creaseline.operators.components import connected_components
 from creaseline.operators.frames import spread
 from creaseline.operators.lookup import Lookup, look_up

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.llm.tasks import Batches, id_and_text, map_batches, offsets_of, runs, text_slices, to_binary
+from creaseline.llm.tables import id_and_text
+from creaseline.llm.tasks import Batches, map_batches, offsets_of, runs, text_slices, to_binary
 from creaseline.llm.tokens import library_encoder
 
 PIECES = (

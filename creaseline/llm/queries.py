@@ -52,7 +52,7 @@ def stored_tokens(
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page, by the rule that fits its URL or else by the blocks on its aliases."""
-    return url_filter.judge(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
+    return url_filter.decide(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
 def simhash_groups(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:

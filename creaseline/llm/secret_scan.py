@@ -174,11 +174,16 @@ def redact(documents: DataFrame, model: SecretModel, path: str = "source", thres
     return map_batches(rows, redact_texts, rows.schema.toNullable().toDDL()).toDF(*documents.columns)
 
 
+def _text(texts: pa.Array, row: int) -> str:
+    """Spark's strings need not be valid UTF-8."""
+    return str(texts[row].as_buffer(), errors="replace")
+
+
 def _proposals(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
     """Each distinct candidate in order, as its row, the row's text, and its start and stop."""
     matching = np.array([pc.match_substring_regex(texts, rule.pattern).fill_null(False) for rule in _CANDIDATES])
     for row in np.flatnonzero(matching.any(axis=0)).tolist():
-        text = texts[row].as_py()
+        text = _text(texts, row)
         rules = [rule for rule, matches in zip(_CANDIDATES, matching[:, row], strict=True) if matches]
         for start, stop in sorted({match.span(1) for rule in rules for match in rule.finditer(text)}):
             yield row, text, start, stop
@@ -213,7 +218,7 @@ def _masked(texts: pa.Array, secrets: list[list[dict]]) -> pa.Array:
     changed = []
     for row, found in enumerate(secrets):
         if found:
-            text = texts[row].as_py()
+            text = _text(texts, row)
             resumes = [0, *(secret["start"] + secret["length"] for secret in found)]
             pauses = [*(secret["start"] for secret in found), len(text)]
             changed.append(MASK.join(text[start:stop] for start, stop in zip(resumes, pauses, strict=True)))

@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,11 +42,6 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
-def id_and_text(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, a null text being empty. Other columns, whatever their names, are left behind."""
-    return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-
-
 def only_named(rows: DataFrame, *names: str) -> DataFrame:
     """All columns, those that a task merely passes on being numbered: ``mapInArrow`` can't take every name."""
     return rows.toDF(*(name if name in names else f"_passed_{place}" for place, name in enumerate(rows.columns)))

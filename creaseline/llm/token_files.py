@@ -30,7 +30,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creaseline.llm.tasks import Batches, id_and_text, map_batches, offsets_of, runs, text_slices, to_binary
+from creaseline.llm.tables import id_and_text
+from creaseline.llm.tasks import Batches, map_batches, offsets_of, runs, text_slices, to_binary
 from creaseline.llm.tokens import ID, library_encoder
 from creaseline.sources.filesystem import FileSystem, join_path
 

@@ -28,6 +28,7 @@ WordEncoder = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 _PUNCTUATION = ".,;:!?"
 _WORDS_PER_CALL = 256
+_WORDS_PER_PROBE = 2**18
 _KEY_WORDS = 3
 _KEY_BYTES = 8 * _KEY_WORDS - 1
 _PROBES = 4
@@ -105,11 +106,10 @@ class BatchEncoder:
         """The ids of all the non-null texts, each followed by ``end_id`` if given, and the texts' offsets in them."""
         data, text_offsets = from_binary(texts)
         word_offsets = _word_offsets(data, text_offsets) if self._by_word else np.unique(text_offsets)
-        starts, counts = np.divmod(self._places(data, word_offsets).view(np.int64), 2**32)
-        ids = self._pool[spans(starts, counts)]
+        parts = (word_offsets[at : at + _WORDS_PER_PROBE + 1] for at in range(0, len(word_offsets), _WORDS_PER_PROBE))
+        encoded = [self._ids(data[cuts[0] : cuts[-1]], cuts - cuts[0]) for cuts in parts]
+        ids, counts = map(np.concatenate, zip(*encoded, strict=True))
         offsets = offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
-        if self._used == len(self._pool):
-            self._forget()
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -118,6 +118,13 @@ class BatchEncoder:
         self._table = np.zeros((2**self._slot_bits + _PROBES, _KEY_WORDS + 1), np.uint64)
         self._pool, self._used = np.empty(4 * 2**self._slot_bits, ID), 0
 
+    def _ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words between the offsets, and each word's number of them."""
+        if self._used == len(self._pool):
+            self._forget()
+        starts, counts = np.divmod(self._places(data, offsets).view(np.int64), 2**32)
+        return self._pool[spans(starts, counts)], counts
+
     def _places(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where each word's ids are in the pool, once the new words have been added to it."""
         keys = _word_keys(data, offsets)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from creaseline.llm.expressions import ascii_lower, given
 from creaseline.operators.components import connected_components
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.session import small_frame
 from creaseline.sources.workspace import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
@@ -26,22 +25,34 @@ _URL = r"(?s)^(.*?)://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _LINK_TAGS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
 _CANONICAL = r"""(?is)^link(?=.*\srel\s*=\s*["']?\s*canonical\b).*?\shref\s*=\s*["']?\s*([^"'\s]+)"""
 _REFRESH = r"""(?is)^meta(?=.*\shttp-equiv\s*=\s*["']?refresh\b).*?[;,]\s*url\s*=\s*["']?([^"'\s]+)"""
+# Parts of an address that don't change what it serves, each with what stays of its match.
+_NEEDLESS_PARTS = (
+    (r"^(?:[^/]*@)?(?:(?:www|m)\.(?=[^/.]+\.[^/]))?([^/]+?)\.?(?::80|:443)?/", "$1/"),
+    (r"^([^?]*/)index\.(?:html?|php)(?![^?])", "$1"),
+    (r"(?<=[?&])(?:utm_\w++|fbclid|gclid)=[^&]*+&?", ""),
+    (r"[?&]\z", ""),
+)
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]]) -> DataFrame:
-    """Rules such as ``("block", "example.org/es/")`` as the table (action, host, path) that :func:`judge` takes."""
-    rows = [(action, host, slash + path) for action, rule in rules for host, slash, path in [rule.partition("/")]]
-    return small_frame(spark, rows, "action string, host string, path string")
+    """Rules such as ``("block", "example.org/es/")`` as the table (action, host, path) that :func:`decide` takes."""
+    pairs = F.lit([list(rule) for rule in rules]).cast("array<array<string>>")
+    listed = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
+    host = "substring_index(pair[1], '/', 1)"
+    return listed.selectExpr("pair[0] AS action", f"{host} AS host", f"substr(pair[1], length({host}) + 1) AS path")
 
 
-def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def decide(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, usual_redirects: bool = True
+) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html), its ``host``, ``path``, fitting ``rule`` and ``verdict``.
 
     A rule fits its host and all subdomains if the path starts with the rule's. The longest wins; of equally long
     ones an allow, then the longer host. A page that no rule fits is blocked if an alias of it is, and then
     ``alias_rule`` names that alias's rule; otherwise it is allowed. ``alias_group`` is the first address of the
     page's aliases. Links come from canonical and refresh tags, and from ``redirects`` (url, target) if a crawl
-    logged any; their ends need not be pages.
+    logged any; their ends need not be pages. With ``usual_redirects``, a page is also taken to redirect to its
+    address without user, default port, mirror prefix, index file and tracking parameters.
 
     A URL that is null or lacks ``://`` has an empty host and path, no rule and no aliases, and is allowed. Null or
     empty HTML has no links, and long HTML is searched whole. Repeated rows repeat. Rules with a null, an empty host
@@ -52,6 +63,8 @@ def judge(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
     if redirects is not None:
         links = links.union(redirects.select("url", "target"))
     links = links.select(_address(F.col("url")).alias("a"), _address(_resolved("url", "target")).alias("b"))
+    if usual_redirects:
+        links = links.union(pages.select(_address(F.col("url")).alias("a")).withColumn("b", given(F.col("a"), _plain)))
     aliases, index = connected_components(links), _RuleIndex(rules)
 
     blocked = index.best_rule(aliases.table, F.concat(F.lit("://"), "node")).where(F.col("action") == BLOCK)
@@ -118,6 +131,13 @@ def _address(url: Column) -> Column:
     return given(url, shortened)
 
 
+def _plain(address: Column) -> Column:
+    """The address without the parts that servers commonly redirect away."""
+    for pattern, rest in _NEEDLESS_PARTS:
+        address = F.regexp_replace(address, pattern, rest)
+    return address
+
+
 def _declared_aliases(html: Column) -> Column:
     """The targets of the page's canonical links and refresh redirects, as written."""
 

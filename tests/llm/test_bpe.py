@@ -39,6 +39,12 @@ def test_word_by_word_equals_whole_texts_also_when_the_cache_overflows(tokenizer
         assert encoded_by(tiny, texts) == expected
 
 
+def test_a_text_of_more_words_than_are_looked_up_at_once(byte_tokenizer):
+    texts = ["first", prose(50, 0) * 6000, "last"]
+    library = Tokenizer.from_str(byte_tokenizer)
+    assert encoded_by(library_encoder(byte_tokenizer), texts) == [library.encode(text).ids for text in texts]
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts(byte_tokenizer):
     definition = json.loads(byte_tokenizer)
     definition["pre_tokenizer"]["add_prefix_space"] = True

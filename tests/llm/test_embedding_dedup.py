@@ -8,7 +8,7 @@ from creaseline.llm.embedding_dedup import measure_recall, near_duplicates
 from creaseline.llm.tables import SCHEMAS
 from creaseline.session import small_frame
 from tests.llm.support import smallest_reachable, with_clashing_columns
-from tests.support import rows_of
+from tests.support import losing_executors, rows_of
 
 
 def embeddings_of(spark, rows):
@@ -30,7 +30,8 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, offset):
     truth = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.tolist(), strict=True))
     embeddings = embeddings_of(spark, rows)
-    found = near_duplicates(embeddings, tile_rows=64)
+    with losing_executors(spark):
+        found = near_duplicates(embeddings, tile_rows=64)
     ids, links, components, kept = np.array(rows_of(found)).T
     measured = measure_recall(embeddings, found, every=3, block_rows=500).first()
     assert measured == (linked[::3].sum(), links[::3].sum() / linked[::3].sum())

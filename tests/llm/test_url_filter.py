@@ -38,7 +38,7 @@ def test_the_longest_fitting_rule_decides(spark, settings):
     odd_rules = [("block", "tie.test/"), ("allow", "TIE.test/"), ("block", ""), ("maybe", "org/"), (None, "org/es")]
     rules = url_filter.rule_table(spark, [*URL_RULES, *odd_rules])
     pages = pages_of(spark, [(url, None) for url, *_ in cases])
-    judged = url_filter.judge(pages.union(pages), rules)
+    judged = url_filter.decide(pages.union(pages), rules, usual_redirects=False)
     expected = [(n, *case[1:], None, None) for n, case in enumerate(cases) for _ in range(2)]
     assert rows_of(judged) == expected
     assert_native(judged)
@@ -62,7 +62,7 @@ def test_a_block_reaches_every_alias_but_an_explicitly_allowed_one(spark):
     }
     chain = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(30)]
     hops = [*chain, ("https://short.test/30", "http://HOP.test/"), (None, blocked), ("http://styled.test/", None)]
-    judged = url_filter.judge(
+    judged = url_filter.decide(
         pages_of(spark, [(url, html) for url, (html, _) in pages.items()]),
         url_filter.rule_table(spark, URL_RULES),
         small_frame(spark, hops, "url string, target string"),
@@ -73,7 +73,21 @@ def test_a_block_reaches_every_alias_but_an_explicitly_allowed_one(spark):
     assert rows[9].alias_group == rows[10].alias_group == "loop.test/1"
 
 
+def test_a_port_a_user_or_a_mirror_is_no_way_round_a_block(spark):
+    verdicts = {
+        "http://example.com:80/de/": "block",
+        "http://me:pw@example.com./de/": "block",
+        "http://www.shop.test/offers/index.html?utm_source=x&id=1": "block",
+        "http://m.shop.test/offers/?id=1&gclid=y": "block",
+        "http://m.shop.test/offers/?id=2": "allow",
+        "http://example.com:8080/de/": "allow",
+    }
+    rules = url_filter.rule_table(spark, [*URL_RULES, ("block", "www.shop.test/")])
+    judged = url_filter.decide(pages_of(spark, [(url, "") for url in verdicts]), rules)
+    assert [row.verdict for row in judged.orderBy("page_id").collect()] == list(verdicts.values())
+
+
 def test_no_pages_and_no_rules(spark):
-    assert url_filter.judge(pages_of(spark, []), url_filter.rule_table(spark, URL_RULES)).count() == 0
-    unruled = url_filter.judge(pages_of(spark, [("http://a.test/", "")]), url_filter.rule_table(spark, []))
+    assert url_filter.decide(pages_of(spark, []), url_filter.rule_table(spark, URL_RULES)).count() == 0
+    unruled = url_filter.decide(pages_of(spark, [("http://a.test/", "")]), url_filter.rule_table(spark, []))
     assert unruled.first().verdict == "allow"
