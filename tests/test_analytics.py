@@ -82,7 +82,7 @@ MATCH = [
         (queries.bowling_scorecards, [(1, 1, 4, 12, 8, 1, 1, 4.0), (1, 2, 4, 3, 4, 0, 0, 8.0)]),
         (queries.fall_of_wickets, [(1, 1, 1, 1, 6, 1, 2), (1, 1, 2, 2, 3, 2, 9), (1, 2, 1, 18, 5, 3, 4)]),
         (queries.chase_progress, [(1, 18, 4, 4, 1, 11, 7, 3.5)]),
-        (queries.net_run_rates, [(2023, 1, 10, 12, 4, 3, -3.0), (2023, 2, 4, 3, 10, 12, 3.0)]),
+        (queries.net_run_rates, [(2023, 1, None, 10, 12, 4, 3, -3.0), (2023, 2, None, 4, 3, 10, 12, 3.0)]),
         (missing_deliveries, [(1, 2, 18, 3, 4)]),
         (delivery_contradictions, [(1, 2, 18, 5, "player_out", 3, 1)]),
     ],
