@@ -14,7 +14,7 @@ import codecs
 import json
 import re
 from array import array
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, islice, pairwise
 
@@ -32,20 +32,19 @@ _IDS_PER_FEED = 2**14
 _IDS_PER_BATCH = 2**19
 
 
-def encode(documents: DataFrame, tokenizer: str) -> DataFrame:
+def encode(documents: DataFrame, tokenizer: str, and_decode: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole ``text``, as the ``tokenizers`` library gives for this definition.
 
-    No special tokens are added; those that the text spells out get their ids. A null or empty text has no ids.
-    There is one row for each row, repeated or not, and no shuffle. Other columns are ignored.
+    No special tokens are added; those that the text spells out get their ids. ``and_decode`` applies :func:`decode`
+    in the same task. A null or empty text has no ids. There is one row for each row, repeated or not, and no
+    shuffle. Other columns are ignored.
     """
 
-    def encode_texts(batches: Batches) -> Batches:
-        encoder = _batch_encoder(tokenizer)
-        for batch in text_slices(batches):
-            ids, offsets = encoder(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": to_lists(ids.view(np.int32), offsets)})
+    def task(batches: Batches) -> Batches:
+        encoded = _encoded(batches, tokenizer)
+        return _decoded(encoded, tokenizer) if and_decode else encoded
 
-    return map_batches(id_and_text(documents), encode_texts, "doc_id bigint, ids array<int>")
+    return map_batches(id_and_text(documents), task, "doc_id bigint, ids array<int>" + ", decoded string" * and_decode)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -54,19 +53,26 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Null and unknown ids are skipped, a null list is empty, and bytes that are not UTF-8 become U+FFFD.
     """
     encoded = encoded.drop("decoded")
-
-    def decode_ids(batches: Batches) -> Batches:
-        decoder = _decoder(tokenizer)
-        for batch in batches:
-            lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
-            for first, last in runs(offsets_of(lengths)[:-1] // _IDS_PER_BATCH):
-                rows = batch.slice(first, last - first)
-                ids = np.split(rows["ids"].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[first:last])[1:-1])
-                yield rows.append_column("decoded", pa.array([decoder.decode(row) for row in ids], pa.string()))
-
     passed = only_named(encoded, "ids")
     schema = f"{passed.schema.toNullable().toDDL()}, decoded string"
-    return map_batches(passed, decode_ids, schema).toDF(*encoded.columns, "decoded")
+    return map_batches(passed, lambda batches: _decoded(batches, tokenizer), schema).toDF(*encoded.columns, "decoded")
+
+
+def _encoded(batches: Batches, tokenizer: str) -> Batches:
+    encoder = _batch_encoder(tokenizer)
+    for batch in text_slices(batches):
+        ids, offsets = encoder(batch["text"])
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": to_lists(ids.view(np.int32), offsets)})
+
+
+def _decoded(batches: Batches, tokenizer: str) -> Batches:
+    decoder = _decoder(tokenizer)
+    for batch in batches:
+        lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
+        for first, last in runs(offsets_of(lengths)[:-1] // _IDS_PER_BATCH):
+            rows = batch.slice(first, last - first)
+            ids = np.split(rows["ids"].flatten().fill_null(-1).to_numpy(), offsets_of(lengths[first:last])[1:-1])
+            yield rows.append_column("decoded", pa.array([decoder.decode(row) for row in ids], pa.string()))
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:

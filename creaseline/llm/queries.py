@@ -102,7 +102,7 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the streaming transducer, decode it again, and give digests of both results."""
     tokenizer = read_tokenizer(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_documents(spark, folder), tokenizer), tokenizer).select(
+    return bpe.encode(_documents(spark, folder), tokenizer, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
