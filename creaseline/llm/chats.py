@@ -1,7 +1,7 @@
 """Collapsing cumulative snapshots of conversations, and rendering the rest as training text.
 
 A service that logs the whole history with every request leaves many conversations that are only the beginning of
-a longer one. Each prefix of turns gets a rolling hash: the one before it plus a hash of the next turn and its
+a longer one. Each prefix of turns gets a rolling hash: the one before it XOR a hash of the next turn and its
 position. A conversation goes if its whole hash is that of a proper prefix of another. Only hashes take part in
 this, and the text is shuffled once. Everything here is built from Spark's own functions.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creaseline.operators.lookup import Lookup, look_up
+from creaseline.operators.lookup import Link, Lookup, look_up
 from creaseline.operators.sequences import running_totals
 from creaseline.sources.workspace import checkpoint
 
@@ -21,6 +21,7 @@ from creaseline.sources.workspace import checkpoint
 _LANES = ("hash_a", "hash_b")
 _PREFIX = ("position", *_LANES)
 _TURN = ("conv_id", "turn", "digest")
+_DIGEST_CHARACTERS = 20
 _LAST_TURN = 2**63 - 1
 
 
@@ -65,33 +66,57 @@ def collapse_and_render(logged: DataFrame, template: ChatTemplate = CHAT_ML, tur
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
-    prefixes = checkpoint(_prefix_hashes(turns).withColumn("part", F.expr(f"(position - 1) div {turns_per_part}")))
-    kept = _maximal(prefixes).withColumn("part", F.expr(f"explode(sequence(0, (n_turns - 1) div {turns_per_part}))"))
-
-    later_parts = Lookup(prefixes.where("part > 0").select(*_TURN, "part"), *_TURN)
-    parts = (
-        look_up(turns, later_parts.by(*_TURN, part="part"))
-        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.collect_set(F.struct("turn", F.hex("digest"), "role", "text")).alias("turns"))
-    )
-    text = F.array_join(F.transform(F.sort_array("turns"), template.render), "").alias("text")
-    return parts.join(kept, ["conv_id", "part"]).select("conv_id", "part", "n_turns", "n_copies", text)
+    content = F.concat_ws(":", F.length("role"), "role", "text")
+    turns = turns.withColumn("digest", F.substring(F.base64(F.unhex(F.sha2(content, 256))), 1, _DIGEST_CHARACTERS))
+    digests = checkpoint(turns.select(*_TURN))
+    later_parts = _later_parts(digests, turns_per_part)
+
+    def in_parts(rows: DataFrame, *carry: str) -> DataFrame:
+        parts = look_up(rows, later_parts).groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
+        return parts.agg(F.sort_array(F.collect_set(F.struct("turn", "digest", *carry))).alias("turns"))
+
+    kept = _maximal(checkpoint(_prefix_hashes(in_parts(digests), turns_per_part)))
+    kept = kept.withColumn("part", F.expr(f"explode(sequence(0, (n_turns - 1) div {turns_per_part}))"))
+    text = F.array_join(F.transform("turns", template.render), "").alias("text")
+    maximal = in_parts(turns, "role", "text").join(kept, ["conv_id", "part"])
+    return maximal.select("conv_id", "part", "n_turns", "n_copies", text)
+
 
+def _later_parts(digests: DataFrame, turns_per_part: int) -> Link:
+    """Gives a ``part`` to the turns that lie beyond the first part of their conversation."""
+    long = Lookup.saved(digests.groupBy("conv_id").count().where(F.col("count") > turns_per_part), "conv_id")
+    turns = look_up(digests, long.by("conv_id", rows="count")).where("rows IS NOT NULL").select(*_TURN).distinct()
+    numbered = running_totals(turns, ["conv_id"], ["turn", "digest"], position=F.lit(1))
+    parts = numbered.selectExpr(*_TURN, f"(position - 1) div {turns_per_part} AS part").where("part > 0")
+    return Lookup.saved(parts, *_TURN).by(*_TURN, part="part")
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``position`` from 1, and the hash of its conversation up to there."""
-    numbered = running_totals(turns.select(*_TURN).distinct(), ["conv_id"], ["turn", "digest"], position=F.lit(1))
-    steps = {lane: F.xxhash64(F.lit(lane), "position", "digest").cast("decimal(20, 0)") for lane in _LANES}
-    return running_totals(numbered, ["conv_id"], ["position"], **steps)
+
+def _prefix_hashes(parts: DataFrame, turns_per_part: int) -> DataFrame:
+    """For each ``position`` from 1, the hash of the conversation up to there, and whether that ``is_whole``.
+
+    Hashes are rolled through each part, starting from what the parts before it add up to.
+    """
+    first = f"part * {turns_per_part} + 1"
+    lanes = ", ".join(f"xxhash64('{lane}', {first} + at, one.digest) AS {lane}" for lane in _LANES)
+    steps = f"transform(turns, (one, at) -> struct({first} + at AS position, {lanes})) AS steps"
+    in_order = "PARTITION BY conv_id ORDER BY part"
+    starts = [
+        f"""coalesce(bit_xor(aggregate(steps, 0L, (so_far, step) -> so_far ^ step.{lane}))
+            OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_{lane}"""
+        for lane in _LANES
+    ]
+    length = "sum(size(steps)) OVER (PARTITION BY conv_id) AS length"
+    parts = parts.selectExpr("conv_id", "part", steps)
+    started = parts.join(parts.selectExpr("conv_id", "part", length, *starts), ["conv_id", "part"])
+    in_part = "PARTITION BY conv_id, part ORDER BY position"
+    rolled = [f"start_{lane} ^ bit_xor({lane}) OVER ({in_part}) AS {lane}" for lane in _LANES]
+    each_step = started.selectExpr("*", "inline(steps)")
+    return each_step.selectExpr("conv_id", "position", *rolled, "position = length AS is_whole")
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
     """Both sides of the anti-join are aggregated first, so a very common opening is one row like any other."""
-    wholes = prefixes.groupBy("conv_id").agg(F.max(F.struct(*_PREFIX)).alias("whole")).select("conv_id", "whole.*")
-    distinct = wholes.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    # Rolling a prefix's last turn back gives the prefix that it continues.
-    rolled_back = [(F.col(lane) - F.xxhash64(F.lit(lane), "position", "digest")).alias(lane) for lane in _LANES]
-    continued = prefixes.where("position > 1").select((F.col("position") - 1).alias("position"), *rolled_back)
-    maximal = distinct.join(continued.distinct(), list(_PREFIX), "left_anti")
+    equal = prefixes.where("is_whole").groupBy(*_PREFIX)
+    distinct = equal.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+    maximal = distinct.join(prefixes.where("NOT is_whole").select(*_PREFIX).distinct(), list(_PREFIX), "left_anti")
     return maximal.select("conv_id", F.col("position").alias("n_turns"), "n_copies")
