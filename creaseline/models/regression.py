@@ -1,19 +1,21 @@
-"""Regressions fitted by Spark ML and applied as plain column expressions."""
+"""Regressions fitted on all rows and applied as plain column expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Enough of a penalty to keep coefficients finite on a handful of rows, too little to matter on many.
 _RIDGE = 1e-3
-# Labels are moved this far from certainty, which keeps the intercept finite when all are alike.
-_DOUBT = 1e-6
+# The same for a logistic model: the precision of a prior on the standardised coefficients and the intercept.
+_PRIOR = 0.1
+_TOLERANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -33,26 +35,59 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.predict(features)))
 
 
-def _examples(rows: DataFrame, features: Sequence[str], label: str, weight: str) -> DataFrame:
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    return rows.select(
-        vector.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
-    )
-
-
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Least squares, in one pass over at least one row."""
-    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(_examples(rows, features, label, "1"))
+    vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
+    examples = rows.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    fitted = LinearRegression(regParam=_RIDGE, solver="normal").fit(examples)
     return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, weight: str = "1", max_iterations: int = 200
+    rows: DataFrame, features: Sequence[str], label: str, weight: str = "1", max_iterations: int = 100
 ) -> LinearModel:
-    """Logistic regression over at least one row; ``label`` may be the share of successes among ``weight`` cases."""
-    estimator = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="weight")
-    hedged = f"{_DOUBT}D + (1 - 2 * {_DOUBT}D) * double({label})"
-    fitted = estimator.setMaxIter(max_iterations).fit(_examples(rows, features, hedged, weight))
-    if fitted.summary.numIterations >= max_iterations:
-        raise ArithmeticError(f"no convergence in {max_iterations} iterations")
-    return LinearModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    """Logistic regression over at least one row; ``label`` may be the share of successes among ``weight`` cases.
+
+    Each Newton step is one aggregate, and is halved until it lowers the loss. Spark's own Newton solver rescales its
+    penalty at every step, and so can circle for ever on a few separable rows. Not settling is an error.
+    """
+    values = ["1D", *(f"double({feature})" for feature in features)]
+    examples = rows.selectExpr(f"array({', '.join(values)}) AS x", f"double({label}) AS y", f"double({weight}) AS w")
+    weights = np.zeros(len(values))
+    loss, slope, curvature = _loss_at(examples, weights)
+    # At zero weights, the curvature holds the features' first and second moments.
+    moments = curvature / curvature[0, 0]
+    means = moments[0]
+    prior = _PRIOR * (np.diag(np.maximum(np.diag(moments) - means**2, 0)) + np.outer(means, means))
+
+    share = 1.0
+    for _ in range(max_iterations):
+        pull = slope + prior @ weights
+        step = np.linalg.lstsq(curvature + prior, pull, rcond=None)[0]
+        if pull @ step <= _TOLERANCE * (1 + loss):
+            intercept, *rest = (weights - step).tolist()
+            return LinearModel(intercept, tuple(rest))
+        trial = weights - share * step
+        found = _loss_at(examples, trial)
+        if found[0] + trial @ prior @ trial / 2 < loss + weights @ prior @ weights / 2:
+            weights, (loss, slope, curvature), share = trial, found, 1.0
+        else:
+            share /= 2
+    raise ArithmeticError(f"no convergence in {max_iterations} iterations")
+
+
+def _loss_at(examples: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss, and its first and second derivatives."""
+    places = range(len(weights))
+    scored = (
+        examples.withColumn("b", F.lit(weights.tolist()))
+        .withColumn("z", F.expr(" + ".join(f"b[{i}] * x[{i}]" for i in places)))
+        .withColumn("p", F.expr("1 / (1 + exp(-z))"))
+    )
+    products = (f"sum(w * p * (1 - p) * x[{min(i, j)}] * x[{max(i, j)}])" for i in places for j in places)
+    loss, slope, curvature = scored.selectExpr(
+        "sum(w * (greatest(z, 0) + log1p(exp(-abs(z))) - y * z))",
+        f"array({', '.join(f'sum(w * (p - y) * x[{i}])' for i in places)})",
+        f"array({', '.join(products)})",
+    ).collect()[0]
+    return loss, np.array(slope), np.reshape(curvature, (len(weights),) * 2)

@@ -57,6 +57,18 @@ def test_reaching_an_iteration_cap_is_an_error(large_sample):
         fit_logistic(large_sample.dim_team.dropna(), ["team_id"], "team_id > 9", max_iterations=2)
 
 
+@pytest.mark.parametrize("label", ["id > 9", "true"])
+def test_a_logistic_fit_settles_on_separable_rows_and_constant_features(spark, label):
+    rows, features = spark.range(20), ["id", "id * id", "7"]
+    chance = fit_logistic(rows, features, label).probability(features)
+    assert rows.where((chance > 0.5) != F.expr(label)).isEmpty()
+
+
+def test_a_logistic_fit_recovers_the_odds_of_many_cases(spark):
+    fitted = fit_logistic(spark.range(20), ["id"], "1 / (1 + exp(3 - id / 4))", "1e9")
+    assert (fitted.intercept, *fitted.weights) == pytest.approx((-3, 0.25), abs=1e-5)
+
+
 def test_match_winners_are_forecast_without_a_look_at_the_latest_results(large_sample):
     matches, sheets = large_sample.dim_match, team_sheets(large_sample.player_match)
     forecast = match_winner_forecast(matches, sheets).toPandas().set_index("match_id").sort_index()
