@@ -17,6 +17,7 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some twenty times the text that they describe.
 TEXT_BYTES_PER_SLICE = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -37,9 +38,22 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a task that uses this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    """``mapInArrow`` for a task that uses this package.
+
+    Arrow batches live outside the executor's heap, once in each process. So unless the session has a limit on their
+    size it is given a small one, and a worker hands its free memory back before it waits for the next task.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, TEXT_BYTES_PER_SLICE)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidily, schema)
 
 
 def only_named(rows: DataFrame, *names: str) -> DataFrame:
