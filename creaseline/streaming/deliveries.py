@@ -76,9 +76,15 @@ _LARGE_STATE = {
 def start_fact_load(raw: DataFrame, teams: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Clean arriving deliveries and append them, exactly once, to the stored fact that the batch jobs use too."""
     store.create(star.FACT)
-    table = FactTable(store)
-    fact = star.fact_deliveries(cleaning.clean_ball_by_ball(raw, teams))
-    return start(fact.writeStream.foreachBatch(table.append), store, table.stream_progress, every)
+    table, cleaned = FactTable(store), cleaning.clean_ball_by_ball(raw, teams)
+    later = table.later_loads
+
+    def append_to_both(batch: DataFrame, batch_id: int) -> None:
+        later.append(batch, batch_id)
+        table.append(star.fact_deliveries(batch), batch_id)
+
+    rows, append = (cleaned, append_to_both) if later else (star.fact_deliveries(cleaned), table.append)
+    return start(rows.writeStream.foreachBatch(append), store, table.stream_progress, every)
 
 
 def start_validation_counts(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -20,6 +20,7 @@ from creaseline.sources.store import WRITE_SETTINGS, Store, Written
 from creaseline.sources.workspace import checkpoint, checkpoint_counted, release
 from creaseline.warehouse import star
 from creaseline.warehouse.cleaning import SILVER_SCHEMAS
+from creaseline.warehouse.later_loads import LaterLoads
 from creaseline.warehouse.star import FACT, FACT_PARTITION
 
 log = logging.getLogger(__name__)
@@ -83,6 +84,13 @@ class FactTable:
         """Where a stream notes what it has appended. That is inside the table, so a rebuild starts it afresh."""
         return join_path(self.gold.path(FACT), "_progress")
 
+    @property
+    def later_loads(self) -> LaterLoads | None:
+        """Where loads keep their whole rows, also inside the table; None without dimensions to analyse them with."""
+        if not all(self.gold.exists(name) for name in star.STAR_SCHEMAS if name != FACT):
+            return None
+        return LaterLoads(self.gold.spark, join_path(self.gold.path(FACT), "_later_loads"))
+
     def corrections(self) -> Corrections | None:
         """All corrections in force; None if none was ever accepted."""
         return Corrections(self._accepted()) if self.gold.exists(APPLIED_CORRECTIONS) else None
@@ -91,10 +99,18 @@ class FactTable:
         """Replace the whole table."""
         return self.gold.write(FACT, self._corrected(fact), FACT_PARTITION, **measures)
 
-    def load_season(self, fact: DataFrame, season: int) -> None:
-        """Add or replace one season; no other season's files are touched."""
-        rows = self._corrected(fact.where(F.col(FACT_PARTITION) == season))
+    def load_all(self, cleaned: DataFrame) -> None:
+        """Replace the whole table by cleaned deliveries that don't come from silver."""
+        self.build(star.fact_deliveries(cleaned))
+        if later := self.later_loads:
+            later.replace_all(cleaned)
+
+    def load_season(self, cleaned: DataFrame, season: int) -> None:
+        """Add or replace one season from cleaned deliveries; no other season's files are touched."""
+        rows = self._corrected(star.fact_deliveries(cleaned).where(F.col(FACT_PARTITION) == season))
         self.gold.write_partitions(FACT, rows, FACT_PARTITION, [season])
+        if later := self.later_loads:
+            later.replace_season(cleaned, season)
 
     def append(self, fact: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream, once however often it is replayed. A corrected delivery is there already."""

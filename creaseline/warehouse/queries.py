@@ -97,9 +97,9 @@ def append_new_season(spark: SparkSession, folder: str, gold_folder: str | None
     views, fact = _open_fact(spark, folder, gold_folder)
     season, is_new = _newest_season(views)
     if not fact.exists():
-        fact.build(views.fact_deliveries.where(~is_new))
+        fact.load_all(views.ball_by_ball.where(~is_new))
     if season is not None:
-        fact.load_season(views.fact_deliveries, season)
+        fact.load_season(views.ball_by_ball, season)
     return fact.summary().select("season", "deliveries", "matches", "runs", is_new.alias("is_new"))
 
 
@@ -107,7 +107,7 @@ def merge_ball_corrections(spark: SparkSession, folder: str, gold_folder: str |
     """Apply the scorers' corrections to the stored fact, and return it with the correction behind each row."""
     views, fact = _open_fact(spark, folder, gold_folder)
     if not fact.exists():
-        fact.build(views.fact_deliveries)
+        fact.load_all(views.ball_by_ball)
     fact.merge(views.corrections)
     return fact.read().drop("received_at")
 
@@ -128,10 +128,10 @@ def maintain_fact_table(
         start_fact_load(arriving, views.teams, fact.gold).awaitTermination()
 
     jobs = {
-        "build": lambda: fact.build(views.fact_deliveries.where(~is_new)),
+        "build": lambda: fact.load_all(views.ball_by_ball.where(~is_new)),
         "stream": stream,
         "merge": lambda: fact.merge(views.corrections),
-        "reload": lambda: None if season is None else fact.load_season(views.fact_deliveries, season),
+        "reload": lambda: None if season is None else fact.load_season(views.ball_by_ball, season),
     }
     if unknown := set(stages.split(",")) - jobs.keys():
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {list(jobs)}")

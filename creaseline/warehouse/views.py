@@ -87,7 +87,7 @@ class ExportViews:
 
 
 class StoredViews:
-    """The same tables as a warehouse has stored them, corrections included."""
+    """The same tables as a warehouse has stored them, later loads and corrections included."""
 
     def __init__(self, spark: SparkSession, layout: Layout):
         self._silver, self._gold = Store(spark, layout.silver), Store(spark, layout.gold)
@@ -104,13 +104,14 @@ class StoredViews:
 
     @cached_property
     def ball_by_ball(self) -> DataFrame:
-        """The silver deliveries, with the corrections that the fact has."""
-        stored = self._silver.read("ball_by_ball", cleaning.SILVER_SCHEMAS["ball_by_ball"])
-        winners = FactTable(self._gold).corrections()
+        """The silver deliveries, with the later loads and the corrections that the fact has."""
+        fact = FactTable(self._gold)
+        stored = fact.later_loads.over(self._silver.read("ball_by_ball", cleaning.SILVER_SCHEMAS["ball_by_ball"]))
+        winners = fact.corrections()
         return stored if winners is None else winners.untouched(stored).union(winners.rows.select(*stored.columns))
 
     def deliveries(self, *carry: str) -> DataFrame:
-        """The stored fact. It lacks the columns ``carry``, so with any it is derived from the corrected silver rows."""
+        """The stored fact. It lacks the columns ``carry``, so with any it is derived from :attr:`ball_by_ball`."""
         return star.fact_deliveries(self.ball_by_ball, *carry) if carry else self.fact_deliveries
 
 

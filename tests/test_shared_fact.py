@@ -12,6 +12,7 @@ from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
 from creaseline.warehouse import incremental
 from creaseline.warehouse.fact_table import FactTable
+from creaseline.warehouse.views import open_views
 from tests.support import Arrivals, assert_same_table, rows_of, run_sql, stop_at_move, write_exports
 
 
@@ -62,6 +63,37 @@ def test_build_stream_merge_append_and_stream_again_with_stops_in_between(spark,
     ]
     assert rows_of(QUERIES["runs_per_season"](spark, layout.base)) == [(2021, 3), (2022, 8), (2023, 17)]
     assert QUERIES["fielding_records"](spark, layout.base).isEmpty()
+    whole_rows = open_views(spark, layout.base).ball_by_ball
+    assert rows_of(whole_rows.select("ball_id", "season", "runs_scored")) == [row[:3] for row in stored()]
+
+
+def test_columns_beyond_the_facts_follow_streams_reloads_and_rebuilds(spark, tmp_path):
+    layout = Layout(str(tmp_path / "warehouse"))
+
+    def catch(fielder: int, season: int | None) -> dict:
+        return ball(fielder, season, 0, caught=1, fielders=fielder, player_out=1, bowler_wicket=1)
+
+    def fielders() -> list[int]:
+        views = open_views(spark, layout.base)
+        found = rows_of(views.deliveries("fielders").select("fielders"))
+        assert found == rows_of(views.fact_deliveries.select("ball_id"))
+        return [fielder for (fielder,) in found]
+
+    history = write_exports(tmp_path / "history", raw_ball_by_ball=[catch(1, None), catch(2, 2022), catch(3, 2023)])
+    QUERIES["build_gold"](spark, history, layout.base)
+    live = Arrivals(tmp_path / "live", "raw_ball_by_ball", {"raw_teams": []})
+    live.send([catch(4, 2022), catch(5, 2023)])
+    QUERIES["stream_fact_load"](spark, live.folder, layout.gold)
+    assert fielders() == [1, 2, 3, 4, 5]
+    assert QUERIES["fielding_records"](spark, layout.base).count() == 5
+
+    export = write_exports(tmp_path / "export", raw_ball_by_ball=[catch(6, 2023), catch(7, 2021)])
+    QUERIES["append_new_season"](spark, export, layout.gold)
+    assert fielders() == [1, 2, 4, 6]
+    QUERIES["maintain_fact_table"](spark, export, layout.gold, "build")
+    assert fielders() == [7]
+    QUERIES["build_gold"](spark, history, layout.base)
+    assert fielders() == [1, 2, 3]
 
 
 def test_corrections_may_come_before_the_build_and_the_stream(spark, tmp_path, dirty_exports):
