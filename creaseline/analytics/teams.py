@@ -56,7 +56,10 @@ def both_sides(dim_match: DataFrame) -> DataFrame:
 
 
 def season_standings(dim_match: DataFrame) -> DataFrame:
-    """Each season's table of teams. Teams with equally many wins share a position."""
+    """Each season's table of teams. Teams with equally many wins share a position.
+
+    Only a season's distinct numbers of wins are ranked, of which n matches give about sqrt(2n) at most.
+    """
     records = (
         both_sides(dim_match)
         .where("season IS NOT NULL")
@@ -67,13 +70,10 @@ def season_standings(dim_match: DataFrame) -> DataFrame:
             F.expr("count_if(match_winner = opponent) AS lost"),
         )
     )
-    return records.withColumns(
-        {
-            "undecided": F.expr("played - won - lost"),
-            "win_pct": percent("won", "played"),
-            "position": F.rank().over(Window.partitionBy("season").orderBy(F.desc("won"))),
-        }
-    )
+    ahead = F.sum("count").over(Window.partitionBy("season").orderBy(F.desc("won"))) - F.col("count")
+    positions = records.groupBy("season", "won").count().withColumn("position", (ahead + 1).cast("int"))
+    figures = F.expr("played - won - lost AS undecided"), percent("won", "played").alias("win_pct")
+    return records.join(positions, ["season", "won"]).select(*records.columns, *figures, "position")
 
 
 def head_to_head(dim_match: DataFrame) -> DataFrame:
