@@ -3,10 +3,14 @@
 Equal vectors count once. The others get :mod:`binary_codes`, and only the codes go into the tables. A vector follows
 its code only to the buckets in which it has a candidate. A crowded bucket is cut into tiles of bounded size, and
 a tile reports one row per vector, never its pairs.
+
+What crowds a bucket is mostly a group of near copies. Those within half the linking angle of one of them, the *pivot*,
+form a *clique*: by the triangle inequality they all link, so their links are counted without being compared.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -18,11 +22,15 @@ from creaseline.functions.measures import total
 from creaseline.llm.binary_codes import CodeBook, fit_code_book, unit_vectors
 from creaseline.llm.tasks import Batches, from_lists, map_batches, spans, to_lists
 from creaseline.operators.components import connected_components
+from creaseline.operators.frames import union_all
 from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_with
+from creaseline.sources.workspace import checkpoint, checkpoint_counted, checkpoint_with, release
 
 _IDENTITY = ("hash_a", "hash_b")
 _BUCKET = ("label", "dimensions", "table", "key")
+_FOUND = ("number", "vec_id", "links", "root")
+# Keeps rounding from letting a vector into a clique.
+_COSINE_MARGIN = 1e-9
 _IS_USABLE = (
     "label IS NOT NULL AND exists(embedding, x -> x != 0) "
     "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
@@ -44,7 +52,8 @@ def near_duplicates(
     with the smallest id of each component is ``kept``.
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component, or has no label.
-    Equal vectors always link, and a repeated row is one more of them. Rows without a ``vec_id`` and other columns
+    Equal vectors always link, and a repeated row is one more of them. Rows that share only their ``vec_id`` are each
+    compared by their own vector, and those with links share a component. Rows without a ``vec_id`` and other columns
     are ignored, and no vectors give no rows.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1) or min(sample_rows, tile_rows) < 1:
@@ -52,20 +61,17 @@ def near_duplicates(
     hashes = {name: F.when(F.expr(_IS_USABLE), F.xxhash64(F.lit(name), "label", "embedding")) for name in _IDENTITY}
     rows = _own_columns(embeddings).withColumns(hashes)
     equal = rows.where("hash_a IS NOT NULL").groupBy(*_IDENTITY, "label", "embedding")
-    distinct, count = checkpoint_counted(equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    distinct = equal.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct, count = checkpoint_counted(distinct.withColumn("number", F.monotonically_increasing_id()))
 
     book = fit_code_book(_sample(distinct, sample_rows), max(count, 1), threshold, recall)
-    entries = Lookup.saved(_tile_entries(_coded(distinct, book), book.radius, tile_rows))
-    members = distinct.select("vec_id", "copies", "embedding").join(entries.for_join(), "vec_id")
-    member = F.struct("vec_id", "copies", "is_row", "is_column", "keys", "embedding")
-    tiles = members.groupBy(*_BUCKET, "low_part", "high_part").agg(F.collect_list(member).alias("members"))
-    found = checkpoint(_reranked(tiles.select("table", "members"), book.radius, threshold))
+    found = _found_links(distinct, book, threshold, tile_rows)
 
     components = connected_components(found.selectExpr("vec_id AS a", "root AS b"))
-    links = Lookup.saved(found.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id")
+    links = Lookup.saved(found.groupBy("number").agg(F.sum("links").alias("links")), "number")
     classes = look_up(
-        distinct.select(*_IDENTITY, "vec_id", "copies"),
-        links.by("vec_id", links="links"),
+        distinct.select(*_IDENTITY, "number", "vec_id", "copies"),
+        links.by("number", links="links"),
         components.by("vec_id", component="component"),
         even=True,
     ).selectExpr(*_IDENTITY, "copies - 1 + coalesce(links, 0) AS links", "coalesce(component, vec_id) AS component")
@@ -130,6 +136,34 @@ def _of_length(values: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     return rows, unit_vectors(values[spans(offsets[rows], np.full(len(rows), length))].reshape(-1, length))
 
 
+def _found_links(distinct: DataFrame, book: CodeBook, threshold: float, tile_rows: int) -> DataFrame:
+    """A row for each tile or clique in which a vector has ``links``, copies included, and the least id they reach."""
+    coded = _coded(distinct, book)
+    entries = coded.selectExpr("*", "posexplode(keys) AS (table, key)")
+    sizes = Lookup.saved(entries.groupBy(*_BUCKET).count().where("count > 1"), *_BUCKET)
+    is_crowded = F.col("size") > tile_rows
+    shared = look_up(entries, sizes.by(*_BUCKET, size="count")).where("size > 1")
+    entries, counts = checkpoint_with(shared, crowded=F.count_if(is_crowded))
+    release(coded, sizes.table)
+
+    seats, found = [_seats_of_candidates(entries.where(~is_crowded), book.radius)], []
+    if counts["crowded"]:
+        crowd = entries.where(is_crowded)
+        pivots = Lookup.saved(crowd.groupBy(*_BUCKET).agg(F.min_by("number", "hash_a").alias("pivot")), *_BUCKET)
+        crowd = look_up(crowd, pivots.by(*_BUCKET, pivot="pivot"))
+        cliques = _cliques(crowd, distinct, threshold)
+        seats.append(_seats_in_crowd(crowd, cliques, tile_rows))
+        found.append(cliques.table.select(*_FOUND))
+
+    seated = Lookup.saved(_in_tiles(union_all(seats)))
+    members = distinct.select("number", "vec_id", "copies", "embedding").join(seated.for_join(), "number")
+    member = F.struct("number", "vec_id", "copies", "clique", "is_row", "is_column", "keys", "embedding")
+    tiles = members.groupBy(*_BUCKET, "low_part", "high_part").agg(F.collect_list(member).alias("members"))
+    found = checkpoint(union_all([_reranked(tiles.select("table", "members"), book.radius, threshold), *found]))
+    release(entries, seated.table)
+    return found
+
+
 def _coded(distinct: DataFrame, book: CodeBook) -> DataFrame:
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -141,67 +175,110 @@ def _coded(distinct: DataFrame, book: CodeBook) -> DataFrame:
             codes = to_lists(keys.ravel(), book.tables * np.arange(len(batch) + 1))
             yield batch.drop_columns("embedding").append_column("keys", codes)
 
-    vectors = distinct.select("vec_id", "label", F.size("embedding").alias("dimensions"), "embedding")
+    vectors = distinct.select("number", "hash_a", "label", F.size("embedding").alias("dimensions"), "embedding")
     kept = vectors.drop("embedding").schema.toNullable().toDDL()
     return checkpoint(map_batches(vectors, encode, f"{kept}, keys array<int>"))
 
 
-def _tile_entries(coded: DataFrame, radius: int, tile_rows: int) -> DataFrame:
-    """A row for each tile that a vector is needed in. A pair belongs to the first table on whose key it agrees."""
-    entries = coded.selectExpr("*", "posexplode(keys) AS (table, key)")
-    sizes = Lookup.saved(entries.groupBy(*_BUCKET).count().where("count > 1"), *_BUCKET)
-    entries = checkpoint(look_up(entries, sizes.by(*_BUCKET, size="count")).where("size > 1"))
-
-    small = entries.where(F.col("size") <= tile_rows)
-    others = small.select(*(F.col(name).alias(f"other_{name}") for name in (*_BUCKET, "vec_id", "keys")))
+def _seats_of_candidates(entries: DataFrame, radius: int) -> DataFrame:
+    """Small buckets are one part, of the vectors with a candidate. A pair belongs to the first table that has it."""
+    others = entries.select(*(F.col(name).alias(f"other_{name}") for name in (*_BUCKET, "number", "keys")))
     distances = "zip_with(keys, other_keys, (a, b) -> bit_count(bigint(a ^ b) & 4294967295))"
     is_candidate = [
         *(f"{name} = other_{name}" for name in _BUCKET),
-        "vec_id != other_vec_id",
+        "number != other_number",
         f"array_position({distances}, 0) = table + 1",
         f"aggregate({distances}, 0, (so_far, more) -> so_far + more) <= {radius}",
     ]
-    needed = small.join(others, F.expr(" AND ".join(is_candidate)), "left_semi")
-    return (
-        needed.union(entries.where(F.col("size") > tile_rows))
-        .withColumn("parts", F.ceil(F.col("size") / tile_rows))
-        .selectExpr("*", "pmod(xxhash64(vec_id), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
-        .selectExpr(
-            "vec_id",
-            "keys",
-            *_BUCKET,
-            "least(part, partner) AS low_part",
-            "greatest(part, partner) AS high_part",
-            "part <= partner AS is_row",
-            "part >= partner AS is_column",
-        )
+    needed = entries.join(others, F.expr(" AND ".join(is_candidate)), "left_semi")
+    return needed.selectExpr("number", "keys", *_BUCKET, "number AS clique", "0L AS part", "1L AS partners")
+
+
+def _cliques(crowd: DataFrame, distinct: DataFrame, threshold: float) -> Lookup:
+    """The ``clique`` of each vector that is close to a pivot of its buckets, and its ``links`` and ``root`` in it.
+
+    Pivots are chosen by their hashes in all tables alike, so a group of near copies tends to agree on one.
+    """
+    least_cosine = math.sqrt((1 + threshold) / 2) + _COSINE_MARGIN
+
+    def keep_close(batches: Batches) -> Batches:
+        for batch in batches:
+            sides, cosines = [from_lists(batch[side]) for side in ("embedding", "centre")], np.empty(len(batch))
+            for length in np.unique(np.diff(sides[0][1])):
+                (rows, a), (_, b) = (_of_length(*side, length) for side in sides)
+                cosines[rows] = (a * b).sum(axis=1)
+            yield batch.drop_columns(["embedding", "centre"]).filter(cosines >= least_cosine)
+
+    offers = crowd.select("number", "pivot").distinct()
+    centres = distinct.join(offers.selectExpr("pivot AS number").distinct(), "number", "left_semi")
+    centres = Lookup.saved(centres.select("number", "hash_a", "embedding"), "number")
+    offers = offers.join(distinct.select("number", "vec_id", "copies", "embedding"), "number")
+    offers = look_up(offers, centres.by("pivot", rank="hash_a", centre="embedding"))
+    close = map_batches(offers, keep_close, offers.drop("embedding", "centre").schema.toNullable().toDDL())
+    members = checkpoint(close.groupBy("number", "vec_id", "copies").agg(F.min_by("pivot", "rank").alias("pivot")))
+
+    wholes = members.groupBy("pivot").agg(*map(F.expr, ("min(number) first", "min(vec_id) root", "sum(copies) size")))
+    members = look_up(members, Lookup.saved(wholes, "pivot").by("pivot", clique="first", root="root", size="size"))
+    return Lookup.saved(members.withColumn("links", F.expr("size - copies")).select(*_FOUND, "clique"), "number")
+
+
+def _seats_in_crowd(crowd: DataFrame, cliques: Lookup, tile_rows: int) -> DataFrame:
+    """Cut crowded buckets into parts. The pivot's clique fills the last ones, which meet only those before them."""
+    crowd = look_up(crowd, cliques.by("number", clique="clique"), cliques.by("pivot", main="clique"))
+    crowd = crowd.withColumn("inside", F.expr("(clique = main) IS TRUE"))
+    parts = crowd.groupBy(*_BUCKET).agg(
+        F.expr(f"ceil(count_if(NOT inside) / {tile_rows}) AS mixed"),
+        F.expr(f"ceil(count_if(inside) / {tile_rows}) AS pure"),
+    )
+    return look_up(crowd, Lookup.saved(parts, *_BUCKET).by(*_BUCKET, mixed="mixed", pure="pure")).selectExpr(
+        "number",
+        "keys",
+        *_BUCKET,
+        "coalesce(clique, number) AS clique",
+        "if(inside, mixed + pmod(hash_a, pure), pmod(hash_a, mixed)) AS part",
+        "if(inside, mixed, mixed + pure) AS partners",
+    )
+
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """A row for each tile that a vector is needed in: where its ``part`` meets one of the first ``partners`` parts."""
+    meetings = seats.where("partners > 0").withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+    return meetings.selectExpr(
+        "number",
+        "clique",
+        "keys",
+        *_BUCKET,
+        "least(part, partner) AS low_part",
+        "greatest(part, partner) AS high_part",
+        "part <= partner AS is_row",
+        "part >= partner AS is_column",
     )
 
 
 def _reranked(tiles: DataFrame, radius: int, threshold: float) -> DataFrame:
-    """For each vector that has links in a tile: how many, copies included, and the smallest id that they reach."""
+    """For each vector that has links in a tile beyond its clique: how many, and the smallest id that they reach."""
 
     def rerank(batches: Batches) -> Batches:
         for batch in batches:
             pairs = zip(batch["table"].to_pylist(), batch["members"], strict=True)
             found = [_tile_links(members.values, table, radius, threshold) for table, members in pairs]
-            yield pa.record_batch(list(np.hstack([np.empty((3, 0), np.int64), *found])), ["vec_id", "links", "root"])
+            yield pa.record_batch(list(np.hstack([np.empty((len(_FOUND), 0), np.int64), *found])), list(_FOUND))
 
-    return map_batches(tiles, rerank, "vec_id bigint, links bigint, root bigint")
+    return map_batches(tiles, rerank, ", ".join(f"{name} bigint" for name in _FOUND))
 
 
 def _tile_links(members: pa.StructArray, table: int, radius: int, threshold: float) -> np.ndarray:
-    ids, copies, is_row, is_column = (field.to_numpy(zero_copy_only=False) for field in members.flatten()[:4])
-    keys, vectors = (field.flatten().to_numpy().reshape(len(ids), -1) for field in members.flatten()[4:])
+    *plain, keys, vectors = members.flatten()
+    numbers, ids, copies, cliques, is_row, is_column = (field.to_numpy(zero_copy_only=False) for field in plain)
+    keys, vectors = (field.flatten().to_numpy().reshape(len(ids), -1) for field in (keys, vectors))
     keys, units = keys.view(np.uint32).T, unit_vectors(vectors)
     distances = np.bitwise_count(keys[:, is_row, None] ^ keys[:, None, is_column])
     retrieved = distances[:table].all(axis=0) & (distances.sum(axis=0) <= radius)
 
     linked = np.zeros((len(ids), len(ids)), bool)
     linked[np.ix_(is_row, is_column)] = retrieved & (units[is_row] @ units[is_column].T >= threshold)
-    linked |= linked.T
-    np.fill_diagonal(linked, False)
+    linked = (linked | linked.T) & (cliques[:, None] != cliques)
     roots = ids
     while ((lower := np.where(linked, roots, roots[:, None]).min(axis=1)) != roots).any():
         roots = lower
-    return np.stack([ids, linked @ copies, roots])[:, linked.any(axis=1)]
+    return np.stack([numbers, ids, linked @ copies, roots])[:, linked.any(axis=1)]

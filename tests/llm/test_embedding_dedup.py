@@ -1,9 +1,11 @@
 """Hamming-table retrieval against the cosines of all pairs."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
-from creaseline.llm import binary_codes
+from creaseline.llm import binary_codes, embedding_dedup
 from creaseline.llm.embedding_dedup import measure_recall, near_duplicates
 from creaseline.llm.tables import SCHEMAS
 from creaseline.session import small_frame
@@ -42,6 +44,34 @@ def test_nearly_all_links_are_found_and_none_is_false(spark, offset):
     assert np.mean(components == list(truth.values())) > 0.98 and (kept == (ids == components)).all()
 
 
+def test_a_large_group_of_near_copies_is_counted_whole_without_meeting_in_tiles(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.standard_normal((3000, 32))
+    # Most of the group is close enough to form a clique; the last five link with it from further out.
+    distances = np.repeat([0.01, 0.12], [995, 5])
+    vectors[::3] = vectors[0] / vectors[0].std() + distances[:, None] * draw.standard_normal((1000, 32))
+    units = binary_codes.unit_vectors(vectors.astype(np.float32))
+    true_links = (units @ units.T >= 0.98).sum(axis=1) - 1
+
+    in_tiles, seats = embedding_dedup._in_tiles, []
+
+    def counting(rows):
+        seats.append(in_tiles(rows).count())
+        return in_tiles(rows)
+
+    embeddings = embeddings_of(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())])
+    with mock.patch.object(embedding_dedup, "_in_tiles", counting):
+        _, links, components, _ = np.array(rows_of(near_duplicates(embeddings, tile_rows=16))).T
+    assert links.tolist() == true_links.tolist() and set(components[::3]) == {0}
+    assert seats[0] < 1000 * 1000 / 16 / 2
+
+
+def test_rows_that_share_an_id_are_compared_by_their_own_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 2), (1, [1.0, 0.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [0.0, 2.0], 3)]
+    expected = [(1, 0, 1, True), (1, 0, 1, True), (1, 1, 1, True), (2, 0, 2, True), (2, 1, 1, False)]
+    assert rows_of(near_duplicates(embeddings_of(spark, rows))) == expected
+
+
 def test_the_learned_rotation_quantises_better_than_a_random_one_and_balances_the_bits():
     points = np.random.default_rng(0).standard_normal((2000, 16)) * np.linspace(0.2, 3, 16)
     random, learned = (points @ binary_codes.learn_rotation(points, np.random.default_rng(1), n) for n in (0, 50))
