@@ -209,10 +209,11 @@ def _cliques(crowd: DataFrame, distinct: DataFrame, threshold: float) -> Lookup:
                 cosines[rows] = (a * b).sum(axis=1)
             yield batch.drop_columns(["embedding", "centre"]).filter(cosines >= least_cosine)
 
-    offers = crowd.select("number", "pivot").distinct()
-    centres = distinct.join(offers.selectExpr("pivot AS number").distinct(), "number", "left_semi")
-    centres = Lookup.saved(centres.select("number", "hash_a", "embedding"), "number")
-    offers = offers.join(distinct.select("number", "vec_id", "copies", "embedding"), "number")
+    offered = Lookup.saved(crowd.select("number", "pivot").distinct())
+    pivots = Lookup(offered.table.selectExpr("pivot AS number").distinct(), size_in_bytes=offered.size)
+    centres = distinct.select("number", "hash_a", "embedding").join(pivots.for_join(), "number", "left_semi")
+    centres = Lookup.saved(centres, "number")
+    offers = distinct.select("number", "vec_id", "copies", "embedding").join(offered.for_join(), "number")
     offers = look_up(offers, centres.by("pivot", rank="hash_a", centre="embedding"))
     close = map_batches(offers, keep_close, offers.drop("embedding", "centre").schema.toNullable().toDDL())
     members = checkpoint(close.groupBy("number", "vec_id", "copies").agg(F.min_by("pivot", "rank").alias("pivot")))
