@@ -146,7 +146,7 @@ def _found_links(distinct: DataFrame, book: CodeBook, threshold: float, tile_row
     entries, counts = checkpoint_with(shared, crowded=F.count_if(is_crowded))
     release(coded, sizes.table)
 
-    seats, found = [_seats_of_candidates(entries.where(~is_crowded), book.radius)], []
+    small, seats, found = entries.where(~is_crowded).withColumn("clique", F.col("number")), [], []
     if counts["crowded"]:
         crowd = entries.where(is_crowded)
         pivots = Lookup.saved(crowd.groupBy(*_BUCKET).agg(F.min_by("number", "hash_a").alias("pivot")), *_BUCKET)
@@ -154,6 +154,10 @@ def _found_links(distinct: DataFrame, book: CodeBook, threshold: float, tile_row
         cliques = _cliques(crowd, distinct, threshold)
         seats.append(_seats_in_crowd(crowd, cliques, tile_rows))
         found.append(cliques.table.select(*_FOUND))
+        # Members of a clique can also meet in a small bucket, where their link must not be counted again.
+        small = look_up(small.drop("clique"), cliques.by("number", clique="clique"), even=True)
+        small = small.withColumn("clique", F.coalesce("clique", "number"))
+    seats.append(_seats_of_candidates(small, book.radius))
 
     seated = Lookup.saved(_in_tiles(union_all(seats)))
     members = distinct.select("number", "vec_id", "copies", "embedding").join(seated.for_join(), "number")
@@ -181,17 +185,20 @@ def _coded(distinct: DataFrame, book: CodeBook) -> DataFrame:
 
 
 def _seats_of_candidates(entries: DataFrame, radius: int) -> DataFrame:
-    """Small buckets are one part, of the vectors with a candidate. A pair belongs to the first table that has it."""
-    others = entries.select(*(F.col(name).alias(f"other_{name}") for name in (*_BUCKET, "number", "keys")))
+    """Small buckets are one part, of the vectors with a candidate outside their ``clique``.
+
+    A pair belongs to the first table that has it.
+    """
+    others = entries.select(*(F.col(name).alias(f"other_{name}") for name in (*_BUCKET, "clique", "keys")))
     distances = "zip_with(keys, other_keys, (a, b) -> bit_count(bigint(a ^ b) & 4294967295))"
     is_candidate = [
         *(f"{name} = other_{name}" for name in _BUCKET),
-        "number != other_number",
+        "clique != other_clique",
         f"array_position({distances}, 0) = table + 1",
         f"aggregate({distances}, 0, (so_far, more) -> so_far + more) <= {radius}",
     ]
     needed = entries.join(others, F.expr(" AND ".join(is_candidate)), "left_semi")
-    return needed.selectExpr("number", "keys", *_BUCKET, "number AS clique", "0L AS part", "1L AS partners")
+    return needed.selectExpr("number", "keys", *_BUCKET, "clique", "0L AS part", "1L AS partners")
 
 
 def _cliques(crowd: DataFrame, distinct: DataFrame, threshold: float) -> Lookup:

@@ -66,6 +66,16 @@ def test_a_large_group_of_near_copies_is_counted_whole_without_meeting_in_tiles(
     assert seats[0] < 1000 * 1000 / 16 / 2
 
 
+def test_near_copies_that_also_meet_in_a_small_bucket_are_linked_once(spark):
+    # A negative first component leads to a small bucket of the first table. The last vector is outside the clique.
+    firsts = [*np.linspace(0.01, 0.02, 300).tolist(), -0.01, -0.02, -0.03, -0.25]
+    embeddings = embeddings_of(spark, [(n, [first, 1.0, 1.0, 1.0], 1) for n, first in enumerate(firsts)])
+    signs = binary_codes.CodeBook(np.zeros(4), np.eye(4), tables=2, key_bits=2, radius=1)
+    with mock.patch.object(embedding_dedup, "fit_code_book", return_value=signs):
+        found = near_duplicates(embeddings)
+    assert rows_of(found) == [(n, len(firsts) - 1, 0, n == 0) for n in range(len(firsts))]
+
+
 def test_rows_that_share_an_id_are_compared_by_their_own_vectors(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 2), (1, [1.0, 0.0, 0.0], 1), (2, [2.0, 0.0], 1), (2, [0.0, 2.0], 3)]
     expected = [(1, 0, 1, True), (1, 0, 1, True), (1, 1, 1, True), (2, 0, 2, True), (2, 1, 1, False)]
