@@ -38,15 +38,16 @@ _CANDIDATES = [
     for pattern in (
         r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY[A-Z ]{0,6}-----"
         r"(?:(?:[^-]|-[^-])*-----END [A-Z ]+-----|(?:\s+[\w+/=]{20,})+))",
-        r"://[^\s:/@]{1,64}:([^\s/@]{3,256})@",
+        r"://[^\s:/@]*:([^\s/@]{3,256})@",
         r"(?i)(?:passw(?:or)?d|pwd|secret|token|key|credential)\w{0,20}"
-        r"""["']?[ \t]{0,4}[:=][ \t]{0,4}["']?([^\s"',;]{6,})""",
+        r"""["']?[ \t]*[:=][ \t]*["']?([^\s"',;]{6,})""",
         r"(?:^|[^\w+/-])(eyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}|[\w+/-]{16,}={0,2})",
     )
 ]
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ASSIGNMENT = re.compile(r"""[:=]\s*["']?\Z""")
-_CONTEXT_CHARACTERS = 48
+# A run of blanks counts as one character, so that no alignment hides a setting's name from the forest.
+_CONTEXT = re.compile(r"(?:[ \t]+|.){0,48}", re.DOTALL)
 _NEIGHBOURS = 3
 _WORD_LENGTHS = range(8, 2, -1)
 _LEAST_EVIDENCE = 8
@@ -179,28 +180,36 @@ def _text(texts: pa.Array, row: int) -> str:
     return str(texts[row].as_buffer(), errors="replace")
 
 
-def _proposals(texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
-    """Each distinct candidate in order, as its row, the row's text, and its start and stop."""
+def _spans(rule: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """The rule's candidates. A value set off from its sign is searched too: it may be the name of the next setting."""
+    resume = 0
+    while match := rule.search(text, resume):
+        start, stop = match.span(1)
+        yield start, stop
+        is_set_off = _ASSIGNMENT.search(text, match.start(), start) and text[start - 1] not in ":="
+        resume = start if is_set_off else match.end()
+
+
+def _proposals(texts: pa.Array, paths: Sequence[str]) -> Iterator[tuple[int, str, int, int, Candidate]]:
+    """Each distinct candidate in order, after its row, the row's text, and its start and stop."""
     matching = np.array([pc.match_substring_regex(texts, rule.pattern).fill_null(False) for rule in _CANDIDATES])
     for row in np.flatnonzero(matching.any(axis=0)).tolist():
         text = _text(texts, row)
         rules = [rule for rule, matches in zip(_CANDIDATES, matching[:, row], strict=True) if matches]
-        for start, stop in sorted({match.span(1) for rule in rules for match in rule.finditer(text)}):
-            yield row, text, start, stop
+        backwards = text[::-1]
+        for start, stop in sorted({span for rule in rules for span in _spans(rule, text)}):
+            before, after = _CONTEXT.match(backwards, len(text) - start)[0][::-1], _CONTEXT.match(text, stop)[0]
+            yield row, text, start, stop, Candidate(paths[row], before, text[start:stop], after)
 
 
 def _find(
     texts: pa.Array, paths: pa.Array, model: SecretModel, threshold: float
 ) -> tuple[np.ndarray, list[list[dict]]]:
     """Each text's number of candidates, and its secrets."""
-    proposals, paths = list(_proposals(texts)), paths.fill_null("").to_pylist()
-    reach = _CONTEXT_CHARACTERS
-    candidates = [
-        Candidate(paths[row], text[max(start - reach, 0) : start], text[start:stop], text[stop : stop + reach])
-        for row, text, start, stop in proposals
-    ]
+    proposals = list(_proposals(texts, paths.fill_null("").to_pylist()))
+    candidates = [candidate for *_, candidate in proposals]
     counts, secrets = np.zeros(len(texts), np.int64), [[] for _ in range(len(texts))]
-    for (row, text, start, stop), score in zip(proposals, model.scores(candidates).tolist(), strict=True):
+    for (row, text, start, stop, _), score in zip(proposals, model.scores(candidates).tolist(), strict=True):
         counts[row] += 1
         if score < threshold:
             continue

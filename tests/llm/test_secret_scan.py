@@ -54,6 +54,19 @@ def test_secrets_are_masked_and_look_alikes_stay(spark, model):
     assert found == [value for _, value in SECRETS]
 
 
+def test_short_passwords_are_masked_in_aligned_settings_and_in_urls_without_a_user(spark, model):
+    # These passwords are made up for the test.
+    gaps = [(" " * 8, " "), ("", " " * 5), ("\t" * 6, "\t" * 6), (" " * 60, " "), (" " * 5000, " " * 5000)]
+    aligned = [f"password{left}{sign}{right}{{}}" for left, right in gaps for sign in ":="]
+    secrets = [(setting, "Hunter2024!") for setting in (*aligned, "token:      my_pwd = {}")]
+    secrets.append(("redis://:{}@host", "s3cr3tPass"))
+    harmless = [setting.format("${SERVICE_PASSWORD}") for setting, _ in secrets]
+    texts = [*(setting.format(value) for setting, value in secrets), *harmless]
+    rows = secret_scan.scan(documents_of(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [*(setting.format(MASK) for setting, _ in secrets), *harmless]
+    assert all(row.n_candidates for row in rows)
+
+
 def test_unseen_findings_are_judged_well(spark, model):
     unseen = secret_examples.generated_findings(spark, sorted(model.dictionary), count=1500, seed=1).collect()
     verdicts = model.scores([Candidate(*row[:4]) for row in unseen]) >= 0.5
