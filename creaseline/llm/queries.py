@@ -55,9 +55,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.decide(read_table(spark, folder, "pages"), url_filter.rule_table(spark, URL_RULES))
 
 
-def simhash_groups(spark: SparkSession, folder: str, radius: int = 3) -> DataFrame:
-    """Fingerprint every document, and group those that are linked by fingerprints within the Hamming ``radius``."""
-    return simhash.near_groups(checkpoint(simhash.fingerprints(read_table(spark, folder, "documents"))), radius)
+def simhash_groups(spark: SparkSession, folder: str, similarity: float = 0.8) -> DataFrame:
+    """Fingerprint every document, and group the near copies, down to about the Jaccard ``similarity``."""
+    prints = checkpoint(simhash.wide_fingerprints(read_table(spark, folder, "documents")))
+    return simhash.near_copy_groups(prints, similarity)
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
