@@ -11,8 +11,8 @@ from creaseline.catalog import DATASETS, Dataset, Field
 from creaseline.functions.text import literal, literals
 from creaseline.landing.loading import text_rows, typed_rows
 from creaseline.operators.frames import union_all
-from creaseline.operators.lookup import Lookup, look_up
-from creaseline.sources.workspace import checkpoint
+from creaseline.operators.lookup import KeyFilter, Lookup, look_up
+from creaseline.sources.workspace import checkpoint, checkpoint_with, release
 
 _RECORD = ("dataset", "key")
 _LINE = ["file_id", "row_index"]
@@ -23,32 +23,39 @@ def reconcile(files: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
 
     A column that the line's file has is among its ``changed_columns`` if no raw row with the line's key holds its
     value. Record numbers are not compared. Values meet one by one, each distinct one once, so a key that repeats
-    on both sides is never joined row against row.
+    on both sides is never joined row against row. Raw rows that no line names are dropped where they are read.
     """
-    lines = checkpoint(union_all(_dropped_records(files, dataset) for dataset in DATASETS.values()))
-    keys = Lookup.saved(lines.select(*_RECORD).dropna().distinct(), *_RECORD)
-    stored = union_all(_records(raw[name], dataset) for name, dataset in DATASETS.items())
-    stored = checkpoint(look_up(stored, keys.by(*_RECORD, wanted="key")).where("wanted IS NOT NULL").distinct())
-
-    # A line that is, in its own columns, one version of its record needs no further look.
-    versions = Lookup.saved(stored.groupBy(*_RECORD).agg(F.min("values").alias("values")), *_RECORD)
-    compared = look_up(lines, versions.by(*_RECORD, version="values"))
-    doubtful = compared.where("version IS NOT NULL").selectExpr(
-        *_LINE,
-        *_RECORD,
-        """inline(transform(
-            filter(places, at -> NOT values[at] <=> version[at]), at -> (at AS place, values[at] AS value)))""",
-    )
-    held = stored.join(doubtful, list(_RECORD), "semi").selectExpr(*_RECORD, "posexplode(values) AS (place, value)")
-    # No value is empty text, so that can stand for null in the join.
-    changed = doubtful.fillna("").join(held.fillna("").distinct(), [*_RECORD, "place", "value"], "left_anti")
+    dropped = union_all(_dropped_records(files, dataset) for dataset in DATASETS.values())
+    lines, found = checkpoint_with(dropped, keys=F.count("key"))
+    named = KeyFilter(lines.where("key IS NOT NULL"), "key_hash", found["keys"])
+    stored = checkpoint(union_all(_records(named.candidates(raw[n], _key_hash(d)), d) for n, d in DATASETS.items()))
+
+    # Where a line agrees with one version of its record, or there is no other version, it needs no further look.
+    one_version = F.min("values").alias("values"), F.expr("min(values) != max(values) AS has_others")
+    versions = Lookup.saved(stored.groupBy(*_RECORD).agg(*one_version), *_RECORD)
+    paired = look_up(lines.drop("key_hash"), versions.by(*_RECORD, version="values", has_others="has_others"))
+    differences = rf"""if(values != version, filter(
+        transform(
+            zip_with(split(values, '\n'), split(version, '\n'), (own, held) -> nullif(own, held)),
+            (value, at) -> (at AS place, value AS value)),
+        cell -> cell.value IS NOT NULL AND getbit(places, cell.place) = 1), NULL) AS differences"""
+    compared = checkpoint(paired.selectExpr(*_LINE, *_RECORD, "version IS NULL AS is_new", "has_others", differences))
+    release(lines, versions.table)
+
+    doubts = compared.where("has_others AND size(differences) > 0")
+    doubtful = doubts.selectExpr(*_LINE, *_RECORD, "inline(differences)")
+    in_doubt = Lookup.saved(doubts.select(*_RECORD).distinct(), *_RECORD).for_join()
+    cells = r"posexplode(split(values, '\n')) AS (place, value)"
+    held = stored.join(in_doubt, list(_RECORD), "semi").selectExpr(*_RECORD, cells)
+    changed = doubtful.join(held.distinct(), [*_RECORD, "place", "value"], "left_anti")
     changes = changed.groupBy(*_LINE).agg(F.sort_array(F.collect_list("place")).alias("changes"))
 
     names = ", ".join(f"{literal(name)}, {literals(f.name for f in _compared(d))}" for name, d in DATASETS.items())
     status = """CASE WHEN key IS NULL THEN 'unkeyed' WHEN is_new THEN 'new'
         WHEN changes IS NULL THEN 'known' ELSE 'changed' END AS status"""
     columns = f"array_join(transform(changes, at -> map({names})[dataset][at]), ',') AS changed_columns"
-    judged = compared.selectExpr(*_LINE, *_RECORD, "version IS NULL AS is_new").join(changes, _LINE, "left")
+    all_changes = F.expr("if(NOT has_others AND size(differences) > 0, differences.place, changes)")
+    judged = compared.join(changes, _LINE, "left").withColumn("changes", all_changes)
     return judged.selectExpr(*_LINE, "dataset", status, columns)
 
 
@@ -57,19 +64,29 @@ def _compared(dataset: Dataset) -> list[Field]:
     return [field for field in dataset.fields if field.name not in skipped]
 
 
+def _key_hash(dataset: Dataset) -> str:
+    return f"xxhash64({literal(dataset.name)}, {', '.join(f'try_cast({name} AS bigint)' for name in dataset.key)})"
+
+
 def _records(rows: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
-    """Typed rows of any dataset in one shape: the key as text, null if a part is, and the compared values as text."""
+    """Typed rows of any dataset in one shape: the key as text, null if a part is, and the compared values as text.
+
+    The values stand one per line, null as empty text. No dropped cell holds a line break, so a value with one is
+    written as a space, which likewise equals no trimmed cell.
+    """
     key = " || '/' || ".join(f"string({name})" for name in dataset.key)
-    values = ", ".join(
-        f"if(trim({f.name}) = '', NULL, trim({f.name}))" if f.dtype == "string" else f"string({f.name})"
+    texts = (
+        rf"if(contains({f.name}, '\n'), ' ', trim({f.name}))" if f.dtype == "string" else f"string({f.name})"
         for f in _compared(dataset)
     )
-    return rows.selectExpr(f"{literal(dataset.name)} AS dataset", f"{key} AS key", f"array({values}) AS values", *keep)
+    cells = ", ".join(f"coalesce({text}, '')" for text in texts)
+    values = rf"concat_ws('\n', {cells}) AS values"
+    return rows.selectExpr(f"{literal(dataset.name)} AS dataset", f"{key} AS key", values, *keep)
 
 
 def _dropped_records(files: DataFrame, dataset: Dataset) -> DataFrame:
-    """:func:`_records` of the dataset's lines, with the ``places`` of the values that each line's file has."""
-    positions = ", ".join(str(dataset.fields.index(field)) for field in _compared(dataset))
-    found = f"transform(array({positions}), (column, at) -> if(places[column] >= 0, at, NULL))"
-    places = f"array_compact({found}) AS places"
-    return _records(typed_rows(text_rows(files, dataset, with_places=True), dataset), dataset, *_LINE, places)
+    """:func:`_records` of the dataset's lines. ``places`` has a bit set for each value that a line's file has."""
+    positions = (dataset.fields.index(field) for field in _compared(dataset))
+    places = " | ".join(f"if(places[{column}] >= 0, {1 << at}L, 0L)" for at, column in enumerate(positions))
+    lines = typed_rows(text_rows(files, dataset, with_places=True), dataset)
+    return _records(lines, dataset, *_LINE, f"{places} AS places", f"{_key_hash(dataset)} AS key_hash")

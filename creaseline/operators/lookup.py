@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creaseline.functions.measures import total
 from creaseline.functions.text import quoted
 from creaseline.session import small_frame
-from creaseline.sources.workspace import checkpoint_with
+from creaseline.sources.workspace import checkpoint, checkpoint_with
 
 BROADCAST_LIMIT = "spark.creaseline.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -27,11 +27,17 @@ _SEED = "_seed"
 _BYTES_PER_CELL = 16
 _HOT_KEY_SAMPLE = 0.01
 _SEED_COLUMNS = 6
+_FILTER_WORDS = 8
+_KEYS_PER_FILTER_BLOCK = 32
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether so much data may go to every executor."""
-    return size_in_bytes <= int(spark.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_BYTES)))
+    return size_in_bytes <= _broadcast_limit(spark)
 
 
 def _is_known_small(table: DataFrame) -> bool:
@@ -187,6 +193,33 @@ def look_up(rows: DataFrame, *links: Link, even: bool = False) -> DataFrame:
     return labelled.selectExpr(*map(quoted, (*rows.columns, *(label for link in links for label in link.labels))))
 
 
+class KeyFilter:
+    """A Bloom filter of about ``count`` 64-bit key hashes, which drops unwanted rows before any shuffle.
+
+    It never drops a wanted row, but lets a few others through. It always fits the ``BROADCAST_LIMIT``; at the
+    default, it gets less sharp beyond about 15 million keys.
+    """
+
+    def __init__(self, keys: DataFrame, key_hash: str, count: int):
+        most = _broadcast_limit(keys.sparkSession) // bytes_for(1 + _FILTER_WORDS)
+        self._blocks = max(1, min(count // _KEYS_PER_FILTER_BLOCK, most))
+        words = (F.expr(f"bit_or({bit}) AS {word}") for word, bit in self._bits(key_hash).items())
+        self._table = checkpoint(keys.groupBy(F.expr(f"{self._block(key_hash)} AS _block")).agg(*words))
+
+    def candidates(self, rows: DataFrame, key_hash: str) -> DataFrame:
+        """The rows whose SQL expression ``key_hash`` may be among the keys."""
+        all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in self._bits(key_hash).items())
+        return rows.join(F.broadcast(self._table), F.expr(f"_block = {self._block(key_hash)} AND {all_set}"), "semi")
+
+    def _block(self, key_hash: str) -> str:
+        return f"pmod(xxhash64({key_hash}), {self._blocks})"
+
+    @staticmethod
+    def _bits(key_hash: str) -> dict[str, str]:
+        """The one bit that a key sets in each word of its block."""
+        return {f"_word_{n}": f"shiftleft(1L, int(shiftright({key_hash}, {6 * n}) & 63))" for n in range(_FILTER_WORDS)}
+
+
 def _left_join(rows: DataFrame, table: DataFrame, pairs: Mapping[str, str]) -> DataFrame:
     condition = " AND ".join(f"{quoted(ours)} = {theirs}" for theirs, ours in pairs.items())
     return rows.join(table, F.expr(condition), "left").drop(*pairs)

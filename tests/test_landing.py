@@ -5,13 +5,15 @@ from __future__ import annotations
 import csv
 import io
 import random
+from unittest import mock
 
-from creaseline.catalog import TEAMS
-from creaseline.landing import inspection, loading
+from creaseline.catalog import DATASETS, TEAMS
+from creaseline.landing import inspection, loading, reconciliation
 from creaseline.landing.lines import cell_count, cells_of
-from creaseline.session import small_frame
+from creaseline.session import session_with, small_frame
 from creaseline.sources.csv_files import read_drops
-from tests.support import export_frame, rows_of
+from creaseline.sources.exports import read_export
+from tests.support import NO_BROADCASTS, export_frame, plan_of, rows_of, write_exports
 
 
 def _files(spark, *contents):
@@ -62,3 +64,19 @@ def test_a_folder_of_drops_becomes_a_manifest(spark, tmp_path):
         ("teams", "empty", 1, 0, 0, 0),
         ("teams", "ready", 2, 3, 1, 1),
     ]
+
+
+def test_reconciling_sifts_the_raw_rows_before_any_shuffle_however_many_keys_were_dropped(spark, tmp_path):
+    cluster, frames = session_with(spark, NO_BROADCASTS), type(spark.range(0))
+    names = [(1, "Herons"), (2, "Kites"), (2, " Owls"), (3, "Two\nlines"), (4, " "), (5, "Wrens")]
+    teams = [{"team_sk": number, "team_id": team, "team_name": name} for number, (team, name) in enumerate(names)]
+    folder = write_exports(tmp_path, raw_teams=teams)
+    raw = {name: read_export(cluster, folder, f"raw_{name}") for name in DATASETS}
+    named = "Team_Id,Team_Name\n1,Herons\n2,Owls\n4,\n1,\n2,Larks\n3,Two\n9,Terns\n,Terns"
+    files = _files(cluster, named, "Team_Id\n1")
+    with mock.patch.object(frames, "checkpoint", autospec=True, side_effect=frames.checkpoint) as saved:
+        judged = rows_of(reconciliation.reconcile(files, raw))
+    known, changed = ("known", None), ("changed", "team_name")
+    assert [row[3:] for row in judged] == [*[known] * 3, *[changed] * 3, ("new", None), ("unkeyed", None), known]
+    [scan] = [plan for call in saved.call_args_list if "raw_teams" in (plan := plan_of(call.args[0]))]
+    assert "Arguments: hashpartitioning" not in scan
