@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,11 @@ from creaseline.functions.measures import total
 from creaseline.functions.text import quoted
 from creaseline.sources.workspace import checkpoint_with
 
+TASK_ROWS = "spark.creaseline.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
+
+_SIZING_SAMPLE = 0.01
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, columns matched by name."""
@@ -29,6 +35,24 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(cores, *map(quoted, by or rows.columns))
 
 
+def aggregate_in_parts(rows: DataFrame, key: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``aggregate(rows)``, for a grouping by ``key`` and further columns that merges only few rows.
+
+    Left to itself, Spark would hold each input split whole before the shuffle. So the rows are first dealt out by
+    ``key``, about ``TASK_ROWS`` to a task. Only those of a key that would overfill a task are merged where they are
+    read. A sample decides how the work is shared out, never what comes out.
+    """
+    spark, hashed = rows.sparkSession, F.xxhash64(*map(quoted, key))
+    share = int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS))) * _SIZING_SAMPLE
+    sizes = rows.select(hashed.alias("hash")).sample(_SIZING_SAMPLE, seed=0).groupBy("hash").count()
+    [(sampled, crowded)] = sizes.agg(total("count"), F.expr(f"collect_list(if(count > {share}, hash, NULL))")).collect()
+    if sampled <= share:
+        return aggregate(rows)
+    parts = max(math.ceil(sampled / share), spark.sparkContext.defaultParallelism)
+    dealt_out = (rows.where(~hashed.isin(crowded)) if crowded else rows).repartition(parts, *map(quoted, key))
+    return aggregate(rows.where(hashed.isin(crowded))).union(aggregate(dealt_out)) if crowded else aggregate(dealt_out)
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the last by ``order``, which should be unique within a key. Null is a key too.
 

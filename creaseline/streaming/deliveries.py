@@ -18,7 +18,7 @@ from creaseline.catalog import BALL_BY_BALL, DELIVERY_KEY
 from creaseline.functions.cricket import is_player, team_runs
 from creaseline.functions.measures import sums, total
 from creaseline.functions.text import parse_date
-from creaseline.operators.frames import latest, spread, top_n
+from creaseline.operators.frames import aggregate_in_parts, latest, top_n
 from creaseline.operators.lookup import Lookup, bytes_for, look_up
 from creaseline.quality.rules import row_rules
 from creaseline.quality.validation import row_errors
@@ -94,23 +94,31 @@ def start_validation_counts(raw: DataFrame, store: Store, every: str | None = No
     return VALIDATION_COUNTS.start(counts, store, every)
 
 
+def _unseen_once(rows: DataFrame) -> DataFrame:
+    merged = rows.groupBy(*rows.drop("is_seen").columns).agg(F.bool_or("is_seen").alias("is_seen"))
+    return merged.where("NOT is_seen").drop("is_seen")
+
+
 def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep each innings' score; a row sent twice counts once.
 
     The stream has no state. A batch's distinct rows are compared, in every column, with the stored rows of the
-    same matches, and those that are new are stored and counted.
+    same matches, and those that are new are stored and counted. Rows are shuffled once, and those of an innings stay
+    together, which lets them compress well.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = spread(batch, *DELIVERY_KEY).distinct()
+        rows = batch.withColumn("is_seen", F.lit(False))
         if batch_id:
             span = {"first": F.min("match_id"), "last": F.max("match_id"), "rows": F.count("*")}
             matches, found = checkpoint_with(batch.select("match_id").distinct(), **span)
             wanted = Lookup(matches, "match_id", size_in_bytes=bytes_for(found["rows"])).for_join()
             in_span = F.col("match_id").between(found["first"], found["last"])
             seen = SEEN_DELIVERIES.before(store, batch_id).where(in_span)
-            rows = rows.subtract(seen.join(wanted, "match_id", "left_semi").select(*rows.columns))
-        SEEN_DELIVERIES.append(store, rows.sortWithinPartitions("match_id"), batch_id)
+            seen = seen.join(wanted, "match_id", "left_semi").select(*batch.columns)
+            rows = rows.union(seen.withColumn("is_seen", F.lit(True)))
+        unseen = aggregate_in_parts(rows, INNINGS_KEY, _unseen_once)
+        SEEN_DELIVERIES.append(store, unseen.sortWithinPartitions(*DELIVERY_KEY), batch_id)
         if batch_id:
             release(matches)
         innings = SEEN_DELIVERIES.read(store).where(F.col("batch_id") == batch_id).groupBy(*INNINGS_KEY)

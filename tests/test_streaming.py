@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from creaseline.operators.frames import TASK_ROWS
 from creaseline.plain_sql import statements
 from creaseline.registry import QUERIES
+from creaseline.session import session_with
 from creaseline.sources.exports import stream_export
 from creaseline.sources.store import Store
 from creaseline.streaming import deliveries, drops, queries, sinks
 from creaseline.warehouse.views import ExportViews
 from tests.dirty_exports import dirty_tables
-from tests.support import Arrivals, assert_same_table, rows_of, run_sql
+from tests.support import Arrivals, assert_same_table, plan_of, rows_of, run_sql
 
 STATEMENTS = statements()
 
@@ -66,3 +70,21 @@ def test_ingestion_lists_the_files_that_it_skips(spark, tmp_path, dirty_exports)
     queries.stream_landing_ingest(spark, dirty_exports, str(tmp_path))
     skipped = drops.SKIPPED_FILES.read(Store(spark, tmp_path))
     assert rows_of(skipped.select("file_name")) == [("notes.txt",), ("team.csv",)]
+
+
+def test_a_large_batch_is_shuffled_once_by_innings_and_its_repeats_count_once(spark, tmp_path):
+    balls = [{"match_id": n // 50, "innings_no": 1, "over_id": n % 50, "runs_scored": n % 7} for n in range(6000)]
+    arrivals = Arrivals(tmp_path / "exports", "raw_ball_by_ball", dirty_tables())
+    cluster, append, shuffles = session_with(spark, {TASK_ROWS: "1500"}), sinks.BatchTable.append, []
+
+    def note_shuffles(table, store, batch, batch_id):
+        if table is deliveries.SEEN_DELIVERIES:
+            shuffles.append(re.findall(r"hashpartitioning\(match_id\S+ innings_no\S+ \d+\)", plan_of(batch)))
+        append(table, store, batch, batch_id)
+
+    with mock.patch.object(sinks.BatchTable, "append", note_shuffles):
+        for sent in (balls[:4000] * 2, balls[2000:] + [{**balls[0], "fielders": 1}] * 5000):
+            arrivals.send(sent)
+            scores = queries.stream_innings_scores(cluster, arrivals.folder, str(tmp_path / "out"))
+    assert_same_table(scores.toArrow(), run_sql(STATEMENTS["stream_innings_scores"], arrivals.folder))
+    assert list(map(len, shuffles)) == [1, 1]
