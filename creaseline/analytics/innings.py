@@ -18,6 +18,7 @@ from creaseline.functions.cricket import (
     team_runs,
 )
 from creaseline.functions.measures import sums, total
+from creaseline.operators.frames import aggregate_in_parts
 
 INNINGS_KEY = ("match_id", "innings_no")
 IN_AN_INNINGS = "match_id IS NOT NULL AND innings_no IS NOT NULL"
@@ -33,8 +34,11 @@ def each_delivery_once(fact: DataFrame, *carry: str) -> DataFrame:
     same delivery only if they are scored alike.
     """
     unkeyed = f"if({' OR '.join(f'{name} IS NULL' for name in DELIVERY_KEY)}, struct({', '.join(_SCORED)}), NULL)"
-    chosen = fact.groupBy(*DELIVERY_KEY, F.expr(unkeyed)).agg(F.max(F.struct(*_SCORED, *carry)).alias("chosen"))
-    return chosen.select(*DELIVERY_KEY, "chosen.*")
+
+    def choose(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*DELIVERY_KEY, F.expr(unkeyed)).agg(F.max(F.struct(*_SCORED, *carry)).alias("chosen"))
+
+    return aggregate_in_parts(fact, INNINGS_KEY, choose).select(*DELIVERY_KEY, "chosen.*")
 
 
 def batting_scorecards(fact: DataFrame) -> DataFrame:

@@ -7,13 +7,14 @@ from unittest import mock
 
 import pytest
 
+from creaseline.operators.frames import TASK_ROWS
 from creaseline.registry import QUERIES
 from creaseline.session import in_session, session_with
 from creaseline.sources.store import Store
 from creaseline.warehouse import star
 from creaseline.warehouse.fact_table import FactTable
 from creaseline.warehouse.views import ExportViews
-from tests.support import NO_BROADCASTS, plan_of
+from tests.support import NO_BROADCASTS, plan_of, rows_of, write_exports
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == "creaseline.analytics.queries"]
 
@@ -74,6 +75,20 @@ def test_one_row_per_delivery_is_chosen_before_the_shuffle(large, sample_exports
     assert _steps_before_first_shuffle(plan)[-1] == "SortAggregate"
 
 
+def test_many_deliveries_are_dealt_out_before_they_are_sorted_but_a_much_repeated_one_is_not(spark, tmp_path):
+    single = {"innings_no": 1, "ball_id": 1, "runs_scored": 1}
+    balls = [{**single, "match_id": n // 50, "over_id": n % 50, "player_out": n % 9 - 1} for n in range(20_000)]
+    cluster = session_with(spark, {TASK_ROWS: "1000"})
+    for name, repeats in (("even", 0), ("skewed", 5000)):
+        folder = write_exports(tmp_path / name, raw_ball_by_ball=balls + [{**balls[7], "runs_scored": 4}] * repeats)
+        wickets = QUERIES["fall_of_wickets"](cluster, folder)
+        plan = plan_of(wickets)
+        [parts] = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+        assert int(parts) >= 15
+        assert ("Sort" in _steps_before_first_shuffle(plan)) == bool(repeats)
+        assert rows_of(wickets) == rows_of(QUERIES["fall_of_wickets"](spark, folder))
+
+
 def test_labelling_deliveries_from_large_dimensions_samples_them_once(spark, dirty_exports):
     tables = ExportViews(spark, dirty_exports).star_tables
     cluster = session_with(spark, NO_BROADCASTS)
