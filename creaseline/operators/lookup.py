@@ -2,7 +2,8 @@
 
 A lookup table that Spark already knows to be small is left to its planner; any other is measured first.
 If it fits the session's ``BROADCAST_LIMIT`` it is broadcast. If not, it is joined by a shuffle in which
-every key that would overfill a task is split over several.
+every key that would overfill a task is split over several. On request, a table of a few rows becomes part of
+the plan and needs no join at all.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creaseline.functions.measures import total
@@ -25,6 +27,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SALT = "_salt"
 _SEED = "_seed"
 _BYTES_PER_CELL = 16
+_INLINE_ROWS = 100
 _HOT_KEY_SAMPLE = 0.01
 _SEED_COLUMNS = 6
 _FILTER_WORDS = 8
@@ -133,6 +136,14 @@ class Lookup:
         """Whether looking rows up in the table needs no shuffle."""
         return _is_known_small(self.table) or _may_broadcast(self.table.sparkSession, self.size)
 
+    @cached_property
+    def few_rows(self) -> list[Row] | None:
+        """The rows that have a key, if it is one column and they are few enough to search one by one; else None."""
+        if len(self.key) > 1:
+            return None
+        rows = self.table.where(f"{quoted(self.key[0])} IS NOT NULL").take(_INLINE_ROWS + 1)
+        return rows if len(rows) <= _INLINE_ROWS else None
+
     def for_join(self) -> DataFrame:
         """The table, marked for broadcast if it fits the limit; for any other join whose key is not skewed."""
         return F.broadcast(self.table) if _may_broadcast(self.table.sparkSession, self.size) else self.table
@@ -160,14 +171,31 @@ class Link:
         renames = {**dict(zip(self.pairs, self.lookup.key, strict=True)), **self.labels}
         return self.lookup.table.selectExpr(*(f"{quoted(old)} AS {quoted(new)}" for new, old in renames.items()))
 
+    def inlined(self) -> dict[str, Column]:
+        """Each label as a search among the lookup's ``few_rows``."""
+        [key], [on] = self.lookup.key, self.on
+
+        def values(name: str) -> Column:
+            dtype = self.lookup.table.schema[name].dataType
+            return F.array(*(F.lit(row[name]).cast(dtype) for row in self.lookup.few_rows))
+
+        maps = {label: F.map_from_arrays(values(key), values(name)) for label, name in self.labels.items()}
+        return {label: F.try_element_at(by_key, F.col(quoted(on))) for label, by_key in maps.items()}
 
-def look_up(rows: DataFrame, *links: Link, even: bool = False) -> DataFrame:
+
+def look_up(rows: DataFrame, *links: Link, even: bool = False, inline: bool = False) -> DataFrame:
     """Add the links' labels to ``rows``, keeping every row once. A null or unknown key gives null labels.
 
     ``even`` says that no key is frequent in ``rows``, which saves the pass that samples them. A stream cannot be
     sampled; the size of its batches bounds its tasks instead. Broadcast labels are added last, so no shuffle
     carries them.
+
+    ``inline`` reads the tables at once, and if all have only a few rows, searches those instead of joining them.
+    That pays for rows too wide for Spark to fuse its steps, as each join then copies every row twice.
     """
+    if inline and all(link.lookup.few_rows for link in links):
+        return rows.withColumns({label: value for link in links for label, value in link.inlined().items()})
+
     shuffled, broadcast = [], []
     for link in links:
         table = link.table()

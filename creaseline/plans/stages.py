@@ -22,7 +22,7 @@ from creaseline.functions.text import literal, quoted
 from creaseline.operators.frames import union_all
 from creaseline.quality import failures, profiling, validation
 from creaseline.quality.rules import any_broken, line_is_invalid, row_rules
-from creaseline.session import WIDE_ROWS, cached, run_together, settings, small_frame
+from creaseline.session import WIDE_ROWS, cached, run_together, settings, short_splits, small_frame
 from creaseline.sources.csv_files import load_datasets, read_drops, typed, typed_columns
 from creaseline.sources.filesystem import FileSystem
 from creaseline.sources.layout import Layout
@@ -124,7 +124,7 @@ def store_tables(store: Store, tables: Mapping[str, DataFrame]) -> WriteReport:
             measures["total"] = total("runs_scored")
         return FactTable(store).build(frame, **measures) if name == star.FACT else store.write(name, frame, **measures)
 
-    with settings(store.spark, WRITE_SETTINGS):
+    with settings(store.spark, WRITE_SETTINGS | short_splits(store.spark)):
         return write_each(store.spark, {name: partial(write, name, frame) for name, frame in tables.items()})
 
 
@@ -138,17 +138,18 @@ def build_silver(
     raw, tallies = {}, {}
     for name, lines in load_datasets(spark, layout.raw, "declared", multi_line=multi_line).items():
         dataset = FILE_DATASETS[name]
-        runs = typed_columns(lines, dataset).get("runs_scored")
-        measures = [total(F.expr(runs)).alias("raw_total")] if runs else []
-        observed, tallies[name] = validation.observe_validity(lines, line_is_invalid(lines, dataset), *measures)
-        raw[name] = typed(observed.drop(validation.IS_INVALID), dataset)
+        # Spark merges no steps across an observation, so rows are judged and typed on the same side of it.
+        judged = typed(lines.withColumn(validation.IS_INVALID, F.expr(line_is_invalid(lines, dataset))), dataset)
+        measures = [total("runs_scored").alias("raw_total")] if "runs_scored" in dataset.columns else []
+        observed, tallies[name] = validation.observe_validity(judged, validation.IS_INVALID, *measures)
+        raw[name] = observed.drop(validation.IS_INVALID)
     if TEAMS.name in raw:
         # Teams feed two tables, but must be counted once.
         raw[TEAMS.name] = checkpoint(raw[TEAMS.name])
     if null_markers:
         raw = {name: cleaning.markers_to_null(frame) for name, frame in raw.items()}
 
-    report = store_tables(Store(spark, layout.silver), cleaning.clean_datasets(raw))
+    report = store_tables(Store(spark, layout.silver), cleaning.clean_datasets(raw, inline=True))
     written = {}
     for name, table in report.written.items():
         tally = tallies[name].get

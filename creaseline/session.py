@@ -36,6 +36,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("creaseline").config(map=chosen).getOrCreate()
 
 
+def short_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings that give every core several splits of a scan, so that none idles for long while the last ones run."""
+    return {"spark.sql.files.minPartitionNum": str(4 * spark.sparkContext.defaultParallelism)}
+
+
 def run_together(spark: SparkSession, tasks: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent Spark actions side by side, so that a small one doesn't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -51,7 +51,7 @@ def read_declared(spark: SparkSession, path: str, dataset: Dataset, *, multi_lin
 
     def read(files: list[str]) -> DataFrame:
         reader = spark.read.options(**CSV_DIALECT, header=True, multiLine=multi_line)
-        header = reader.csv(files).schema
+        header = reader.csv(files[0]).schema
         columns = [f"{quoted(name)} {declared.get(name.lower(), 'string')}" for name in (*header.names, UNPARSED)]
         lines = reader.csv(files, schema=", ".join(columns), columnNameOfCorruptRecord=UNPARSED)
         return lines.withColumn(UNPARSED, F.from_csv(UNPARSED, header.toDDL(), CSV_DIALECT))

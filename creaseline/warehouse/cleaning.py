@@ -88,21 +88,22 @@ def tidy_deliveries(raw: DataFrame) -> DataFrame:
     return _conform(raw, BALL_BY_BALL, **without_nobody)
 
 
-def resolve_teams(rows: DataFrame, teams: DataFrame, *columns: str) -> DataFrame:
+def resolve_teams(rows: DataFrame, teams: DataFrame, *columns: str, inline: bool = False) -> DataFrame:
     """Turn trimmed text that holds a team's id or its name into the id.
 
     A number is taken as it is, known or not. A name that several teams share gives the smallest id,
-    so rows never multiply. Anything else gives null.
+    so rows never multiply. Anything else gives null. For ``inline``, see :func:`look_up`.
     """
     ids_by_name = Lookup(teams.groupBy("team_name").agg(F.min("team_id").alias("team_id")), "team_name")
-    named = look_up(rows, *(ids_by_name.by(column, **{f"_{column}_id": "team_id"}) for column in columns))
+    links = (ids_by_name.by(column, **{f"_{column}_id": "team_id"}) for column in columns)
+    named = look_up(rows, *links, inline=inline)
     ids = {column: f"coalesce({parse_integer(column, 'bigint')}, _{column}_id) AS {column}" for column in columns}
     return named.selectExpr(*(ids.get(name, quoted(name)) for name in rows.columns))
 
 
-def clean_ball_by_ball(raw: DataFrame, teams: DataFrame) -> DataFrame:
+def clean_ball_by_ball(raw: DataFrame, teams: DataFrame, *, inline: bool = False) -> DataFrame:
     """Every delivery, with team ids, a typed date and null for nobody. ``teams`` is the cleaned table."""
-    return resolve_teams(tidy_deliveries(raw), teams, *TEAM_COLUMNS)
+    return resolve_teams(tidy_deliveries(raw), teams, *TEAM_COLUMNS, inline=inline)
 
 
 def markers_to_null(frame: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ _CLEANERS = {
 }
 
 
-def clean_datasets(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def clean_datasets(raw: Mapping[str, DataFrame], *, inline: bool = False) -> dict[str, DataFrame]:
     """Clean whichever datasets are there. Unknown ones, and deliveries without teams, are skipped with a warning."""
     silver = {}
     for name, frame in raw.items():
@@ -128,7 +129,7 @@ def clean_datasets(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         elif name != BALL_BY_BALL.name:
             log.warning("dataset %s is left out: nothing says how to clean it", name)
         elif TEAMS.name in raw:
-            silver[name] = clean_ball_by_ball(frame, clean_teams(raw[TEAMS.name]))
+            silver[name] = clean_ball_by_ball(frame, clean_teams(raw[TEAMS.name]), inline=inline)
         else:
             log.warning("dataset %s is left out: its team names cannot be resolved without teams", name)
     return silver

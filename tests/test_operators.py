@@ -49,6 +49,18 @@ def test_spread_shuffles_only_an_input_with_too_few_splits(spark):
     assert "Exchange" not in plan_of(spread(spark.range(100, numPartitions=cores)))
 
 
+@pytest.mark.parametrize("size", [0, 1, 100, 101])
+def test_an_inlined_lookup_labels_like_a_join_and_is_joined_if_it_has_many_rows(spark, size):
+    labels = {f"it's {n}": n % 7 or None for n in range(size)}
+    keys = [None, "", "IT'S 1", *(f"it's {n // 2}" for n in range(210))]
+    table = Lookup(small_frame(spark, [*labels.items(), (None, 9)], "name string, id bigint"), "name")
+    rows, link = small_frame(spark, list(enumerate(keys)), "place int, key string"), table.by("key", label="id")
+    labelled = look_up(rows, link, inline=True)
+    assert rows_of(labelled) == [(place, key, labels.get(key)) for place, key in enumerate(keys)]
+    assert labelled.dtypes == look_up(rows, link).dtypes
+    assert ("Join" in plan_of(labelled)) == (size > 100)
+
+
 def test_look_up_shares_a_hot_key_between_tasks_and_keeps_every_row(cluster):
     rows = cluster.range(60_000, numPartitions=20).selectExpr("if(id % 3 = 0, 7, if(id % 3 = 1, NULL, id)) AS key")
     table = Lookup(cluster.range(30_000).selectExpr("id", "-id AS label"), "id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -17,7 +18,7 @@ from creaseline.sources.csv_files import load_datasets, typed
 from creaseline.sources.layout import Layout
 from creaseline.sources.store import Store
 from creaseline.warehouse import cleaning, star
-from tests.support import rows_of, stop_at_move
+from tests.support import plan_of, rows_of, stop_at_move
 
 
 def _deliveries_csv(*lines: dict) -> str:
@@ -191,6 +192,17 @@ def test_loading_keeps_valid_numbers_and_extra_columns_and_reports_overflows(spa
     assert rows_of(errors) == [("Head Coach", "extra_forbidden"), ("runs_scored", "int_overflow")]
 
 
+def test_deliveries_get_their_team_ids_without_a_join_and_are_copied_few_times(spark, tmp_path):
+    layout = _warehouse(tmp_path, {name: FILES[name] for name in ("Team.csv", "Ball_By_Ball.csv")})
+    with mock.patch.object(stages, "store_tables", side_effect=stages.store_tables) as store_tables:
+        stages.build_silver(spark, layout).complete()
+    plan = plan_of(store_tables.call_args.args[1]["ball_by_ball"], "simple")
+    assert "Join" not in plan and plan.count("Project [") <= 4
+    stored = Store(spark, layout.silver).read("ball_by_ball")
+    assert stored.columns == BALL_BY_BALL.columns
+    assert rows_of(stored.select("team_batting", "runs_scored")) == [(None, None), (1, 4), (1, 6), (99, 2)]
+
+
 def test_a_files_header_must_be_spelt_exactly_and_a_marker_is_not_missing(spark, tmp_path):
     layout = _warehouse(tmp_path, {"Team.csv": "team_sk,Team_Id,Team_Name\n1,1,Herons\n2,NULL,\n"})
     assert stages.validate(spark, layout).first().failed == 2
