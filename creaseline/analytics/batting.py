@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creaseline.analytics.totals import Fact, FactTotals
 from creaseline.functions.cricket import hit_for, is_player
 from creaseline.functions.measures import percent, sums, total
 from creaseline.operators.lookup import Lookup, look_up
@@ -20,33 +21,41 @@ MIN_BALLS = 500
 _FIGURES = ("runs", "balls", "fours", "sixes")
 
 
-def _figures() -> list[Column]:
+def _figures(where: Column | bool = True) -> list[Column]:
+    where = F.lit(where)
     return [
-        total("runs_scored").alias("runs"),
-        F.count("ball_id").alias("balls"),
-        F.count_if(hit_for(4)).alias("fours"),
-        F.count_if(hit_for(6)).alias("sixes"),
+        total("runs_scored", where).alias("runs"),
+        F.count(F.when(where, F.col("ball_id"))).alias("balls"),
+        F.count_if(where & hit_for(4)).alias("fours"),
+        F.count_if(where & hit_for(6)).alias("sixes"),
     ]
 
 
+def record(faced: Column) -> Column:
+    """A player's batting figures over the rows that they ``faced``; null without any."""
+    return F.when(F.bool_or(faced), F.struct(*_figures(faced)))
+
+
 def with_names(per_player: DataFrame, dim_player: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``player_name`` to rows already totalled by ``player_id``; an inner join drops unregistered ids."""
     return per_player.join(dim_player.select("player_id", "player_name"), "player_id", how)
 
 
-def batter_totals(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
+def batter_totals(fact: Fact, dim_player: DataFrame) -> DataFrame:
     """Runs, balls, fours and sixes of every registered batter: what the three leaderboards are cut from."""
+    if isinstance(fact, FactTotals):
+        return fact.players_in("batting")
     return with_names(fact.groupBy(F.col("striker_id").alias("player_id")).agg(*_figures()), dim_player)
 
 
-def top_run_scorers(fact: DataFrame, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def top_run_scorers(fact: Fact, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``n`` batters with the most runs."""
     batters = batter_totals(fact, dim_player).select("player_id", "player_name", "runs")
     return batters.orderBy(F.desc("runs"), "player_id").limit(n)
 
 
 def top_strike_rates(
-    fact: DataFrame, dim_player: DataFrame, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
+    fact: Fact, dim_player: DataFrame, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """The ``n`` batters with the most runs per 100 balls, among those who faced at least ``min_balls``."""
     regulars = batter_totals(fact, dim_player).where(F.col("balls") >= min_balls)
@@ -54,7 +63,7 @@ def top_strike_rates(
     return rated.orderBy(F.desc("strike_rate"), "player_id").limit(n)
 
 
-def boundary_counts(fact: DataFrame, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def boundary_counts(fact: Fact, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``n`` batters with the most fours and sixes together."""
     hitters = batter_totals(fact, dim_player).selectExpr(
         "player_id", "player_name", "fours", "sixes", "fours + sixes AS boundaries"

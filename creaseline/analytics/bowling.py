@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.analytics.batting import LEADERBOARD_SIZE, MIN_BALLS, with_names
+from creaseline.analytics.totals import Fact, FactTotals, totals_by
 from creaseline.functions.cricket import is_player, per_over, runs_conceded
 from creaseline.functions.measures import sums, total
 
@@ -15,27 +16,35 @@ NO_DISMISSAL = "not applicable"
 FIELDING_COLUMNS = ("fielders", "caught", "caught_and_bowled", "keeper_catch", "stumped", "run_out")
 
 
-def _figures() -> list[Column]:
+def _figures(where: Column | bool = True) -> list[Column]:
+    where = F.lit(where)
     return [
-        F.count("ball_id").alias("balls"),
-        total("bowler_wicket").alias("wickets"),
-        total(runs_conceded()).alias("conceded"),
+        F.count(F.when(where, F.col("ball_id"))).alias("balls"),
+        total("bowler_wicket", where).alias("wickets"),
+        total(runs_conceded(), where).alias("conceded"),
     ]
 
 
-def bowler_totals(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
+def record(bowled: Column) -> Column:
+    """A player's bowling figures over the rows that they ``bowled``; null without any."""
+    return F.when(F.bool_or(bowled), F.struct(*_figures(bowled)))
+
+
+def bowler_totals(fact: Fact, dim_player: DataFrame) -> DataFrame:
     """Balls, wickets and runs conceded of every registered bowler: what both leaderboards are cut from."""
+    if isinstance(fact, FactTotals):
+        return fact.players_in("bowling")
     return with_names(fact.groupBy(F.col("bowler_id").alias("player_id")).agg(*_figures()), dim_player)
 
 
-def top_wicket_takers(fact: DataFrame, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def top_wicket_takers(fact: Fact, dim_player: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``n`` bowlers credited with the most wickets."""
     bowlers = bowler_totals(fact, dim_player).select("player_id", "player_name", "wickets")
     return bowlers.orderBy(F.desc("wickets"), "player_id").limit(n)
 
 
 def best_economy_rates(
-    fact: DataFrame, dim_player: DataFrame, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
+    fact: Fact, dim_player: DataFrame, n: int = LEADERBOARD_SIZE, min_balls: int = MIN_BALLS
 ) -> DataFrame:
     """The ``n`` bowlers who concede the fewest runs per over, among those with at least ``min_balls``."""
     regulars = bowler_totals(fact, dim_player).where(F.col("balls") >= min_balls)
@@ -60,10 +69,10 @@ def careers(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     )
 
 
-def dismissal_type_mix(fact: DataFrame) -> DataFrame:
+def dismissal_type_mix(fact: Fact) -> DataFrame:
     """Dismissals by kind, most frequent first. Each spelling is a kind of its own."""
-    dismissals = fact.where(F.lower("out_type") != NO_DISMISSAL).selectExpr("out_type AS dismissal_type")
-    return dismissals.groupBy("dismissal_type").count().orderBy(F.desc("count"), "dismissal_type")
+    kinds = totals_by(fact, "out_type", "deliveries").toDF("dismissal_type", "count")
+    return kinds.where(F.lower("dismissal_type") != NO_DISMISSAL).orderBy(F.desc("count"), "dismissal_type")
 
 
 def fielding_records(deliveries: DataFrame, dim_player: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creaseline.analytics import batting, bowling, seasons, teams
+from creaseline.analytics.totals import Fact, FactTotals, totals_by_each
 from creaseline.functions.measures import percent, total
 from creaseline.functions.text import literal
 from creaseline.operators.sequences import running_totals
@@ -54,7 +55,7 @@ class Chart:
         share = percent(self.value, F.lit(whole["value"])) if self.kind == "pie" else F.lit(None)
         return ranked.withColumns({"position": position.cast("int"), "share_pct": share})
 
-    def points(self, star: Mapping[str, DataFrame]) -> DataFrame:
+    def points(self, star: Mapping[str, Fact]) -> DataFrame:
         """The chart's points, numbered in drawing order; a pie's also carry their share of the whole."""
         return self._numbered(self.analysis(*(star[table] for table in self.tables))).selectExpr(
             f"{literal(self.name)} AS chart",
@@ -132,8 +133,17 @@ CHARTS = (
     _season_line(seasons.powerplay_run_share, FACT, "powerplay_pct", "Runs scored in the powerplay", "Percent"),
 )
 
+# One chart for each part of the shared totals. Charts that started beside it would compute that part again.
+LEADING_CHARTS = ("top_run_scorers", "top_scoring_venues")
 
-def shared_totals(star: Mapping[str, DataFrame]) -> list[DataFrame]:
-    """The aggregates behind more than one chart. While they are cached, each scans the fact only once."""
-    fact, players = star[FACT], star["dim_player"]
-    return [batting.batter_totals(fact, players), bowling.bowler_totals(fact, players), seasons.season_totals(fact)]
+
+def shared_totals(star: Mapping[str, DataFrame]) -> FactTotals:
+    """All that the charts need of the fact, in two scans of it.
+
+    The players have a scan to themselves: grouped by their id alone, they meet the register without another shuffle.
+    """
+    fact, bats = star[FACT], F.col("bats")
+    turns = fact.selectExpr("*", "stack(2, striker_id, true, bowler_id, false) AS (player_id, bats)")
+    records = batting.record(bats).alias("batting"), bowling.record(~bats).alias("bowling")
+    players = batting.with_names(turns.groupBy("player_id").agg(*records), star["dim_player"])
+    return FactTotals(players, totals_by_each(fact, "match_id", "season", "out_type"))

@@ -6,34 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.analytics.batting import LEADERBOARD_SIZE, with_names
-from creaseline.functions.cricket import in_powerplay, team_runs
+from creaseline.analytics.totals import Fact, totals_by
+from creaseline.functions.cricket import team_runs
 from creaseline.functions.measures import percent, total
 from creaseline.operators.frames import top_n_per_group
 
 
-def season_totals(fact: DataFrame) -> DataFrame:
+def season_totals(fact: Fact) -> DataFrame:
     """Each season's runs off the bat, in all and in the powerplay."""
-    return (
-        fact.where("season IS NOT NULL")
-        .groupBy("season")
-        .agg(total("runs_scored").alias("total_runs"), total("runs_scored", in_powerplay()).alias("powerplay_runs"))
-    )
+    return totals_by(fact, "season", "runs", "powerplay_runs").withColumnRenamed("runs", "total_runs")
 
 
-def runs_per_season(fact: DataFrame) -> DataFrame:
+def runs_per_season(fact: Fact) -> DataFrame:
     """The runs off the bat in each season."""
     return season_totals(fact).select("season", "total_runs").orderBy("season")
 
 
-def powerplay_run_share(fact: DataFrame) -> DataFrame:
+def powerplay_run_share(fact: Fact) -> DataFrame:
     """The percentage of each season's runs that came in the powerplay; null for a season without runs."""
     share = percent("powerplay_runs", "total_runs").alias("powerplay_pct")
     return season_totals(fact).select("season", share).orderBy("season")
 
 
-def top_scoring_venues(fact: DataFrame, dim_match: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
+def top_scoring_venues(fact: Fact, dim_match: DataFrame, n: int = LEADERBOARD_SIZE) -> DataFrame:
     """The ``n`` venues with the most runs off the bat. Runs are totalled per match before they meet a venue."""
-    per_match = fact.groupBy("match_id").agg(total("runs_scored").alias("runs"))
+    per_match = totals_by(fact, "match_id", "runs")
     venues = dim_match.selectExpr("match_id", "venue_name AS venue").where("venue IS NOT NULL")
     per_venue = per_match.join(venues, "match_id").groupBy("venue").agg(F.sum("runs").alias("total_runs"))
     return per_venue.orderBy(F.desc("total_runs"), "venue").limit(n)

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from creaseline.analytics.charts import CHARTS, POINTS_SCHEMA, Chart, shared_totals
+from creaseline.analytics.charts import CHARTS, LEADING_CHARTS, POINTS_SCHEMA, Chart, shared_totals
 from creaseline.catalog import BALL_BY_BALL, DATASETS, FILE_DATASETS, TEAMS, Dataset
 from creaseline.functions.measures import nulls_in_row, total
 from creaseline.functions.text import literal, quoted
@@ -221,12 +221,17 @@ def missing_in_gold(spark: SparkSession, layout: Layout) -> DataFrame:
 def build_charts(spark: SparkSession, layout: Layout) -> WriteReport:
     """Run the charted analyses over the stored star, and store each chart's points under its name."""
     gold, reports = read_gold(spark, layout), Store(spark, layout.reports)
+    totals = shared_totals(gold)
 
     def write(chart: Chart) -> Written:
-        return reports.write(chart.name, chart.points(gold), total=total("value"))
-
-    with cached(*shared_totals(gold)):
-        return write_each(spark, {chart.name: partial(write, chart) for chart in CHARTS})
+        return reports.write(chart.name, chart.points({**gold, star.FACT: totals}), total=total("value"))
+
+    writes = {chart.name: partial(write, chart) for chart in CHARTS}
+    with cached(totals.players, totals.groups):
+        first = write_each(spark, {name: writes[name] for name in LEADING_CHARTS})
+        rest = write_each(spark, {name: writes[name] for name in writes if name not in LEADING_CHARTS})
+    written = first.written | rest.written
+    return WriteReport({name: written[name] for name in writes if name in written}, first.failed | rest.failed)
 
 
 def read_charts(spark: SparkSession, layout: Layout) -> DataFrame:
