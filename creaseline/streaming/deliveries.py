stream_innings_scores: hold fewer deliveries in each task

Symptom: A large backlog spilled about 3.5 MB to disk for every MB of input.
Evidence: At ten times sf0.1, a task that merges repeats held its rows in two hash tables and a sort, 411 MB. At 100 times, by Spark's event log, those tasks held 428 MB, and the tasks that feed them buffered whole input splits, up to 940 MB, and spilled 2,297 MB.
Fix: A task now holds one small share of the rows, once. Repeats are dropped by a window over the sort that orders the stored rows anyway, and a batch is scanned in splits of a few MB. Rows are still compared in all columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 939 -> 1063 s, shuffle 2.36 -> 2.37 GB, spill 2.30 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 906 -> 143 MB; at 6 GB of input CPU 5648 -> 5822 s, shuffle 14.20 -> 14.24 GB, spill 13.51 -> 0.00 GB, read 13.90 -> 13.90 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 2349 -> 143 MB; with hot keys, at 1 GB of input CPU 1133 -> 1073 s, shuffle 2.48 -> 2.49 GB, spill 2.41 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 906 -> 143 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +23,7 @@ from creaseline.operators.lookup import Lookup, bytes_for, look_up
 from creaseline.quality.rules import row_rules
 from creaseline.quality.validation import row_errors
 from creaseline.session import settings
+from creaseline.sources.exports import BATCH_BYTES_PER_CORE
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import checkpoint, checkpoint_with, release
 from creaseline.streaming.sinks import BatchTable, LiveTotals, start
@@ -31,6 +32,9 @@ from creaseline.warehouse.fact_table import FactTable
 
 _VIOLATION = ("season", "field", "error_type")
 
+# Deliveries take dozens of times more room in memory than in Parquet.
+_SPLIT_BYTES = 4 * 2**20
+
 
 def _add_up_innings(parts: DataFrame) -> DataFrame:
     figures = sums("deliveries", "runs", "extras", "wickets")
@@ -95,8 +99,22 @@ def start_validation_counts(raw: DataFrame, store: Store, every: str | None = No
 
 
 def _unseen_once(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy(*rows.drop("is_seen").columns).agg(F.bool_or("is_seen").alias("is_seen"))
-    return merged.where("NOT is_seen").drop("is_seen")
+    """One copy of each row of which no copy ``is_seen``.
+
+    A task holds its rows once, in a sort that also leaves them in the order in which they are stored.
+    """
+    copies = Window.partitionBy(*DELIVERY_KEY, *rows.drop(*DELIVERY_KEY, "is_seen").columns).orderBy(F.desc("is_seen"))
+    numbered = rows.withColumn("copy", F.row_number().over(copies))
+    return numbered.where("copy = 1 AND NOT is_seen").drop("copy", "is_seen").sortWithinPartitions(*DELIVERY_KEY)
+
+
+def small_batch_splits(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep the splits of even a full batch small: a task that shuffles to many parts holds its split.
+
+    A file stream reads them from the session that opened it, for each batch, so they must last as long as it runs.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return {"spark.sql.files.minPartitionNum": str(batch_bytes // _SPLIT_BYTES)}
 
 
 def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -117,8 +135,7 @@ def start_innings_scores(raw: DataFrame, store: Store, every: str | None = None)
             seen = SEEN_DELIVERIES.before(store, batch_id).where(in_span)
             seen = seen.join(wanted, "match_id", "left_semi").select(*batch.columns)
             rows = rows.union(seen.withColumn("is_seen", F.lit(True)))
-        unseen = aggregate_in_parts(rows, INNINGS_KEY, _unseen_once)
-        SEEN_DELIVERIES.append(store, unseen.sortWithinPartitions(*DELIVERY_KEY), batch_id)
+        SEEN_DELIVERIES.append(store, aggregate_in_parts(rows, INNINGS_KEY, _unseen_once), batch_id)
         if batch_id:
             release(matches)
         innings = SEEN_DELIVERIES.read(store).where(F.col("batch_id") == batch_id).groupBy(*INNINGS_KEY)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creaseline.session import settings
 from creaseline.sources.exports import stream_export
 from creaseline.sources.store import Store
 from creaseline.sources.workspace import new_folder
@@ -46,7 +47,8 @@ def stream_validation_counts(spark: SparkSession, folder: str, out_folder: str |
 def stream_innings_scores(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """The live score of every innings."""
     raw, store = _open(spark, folder, out_folder)
-    deliveries.start_innings_scores(raw, store).awaitTermination()
+    with settings(spark, deliveries.small_batch_splits(spark)):
+        deliveries.start_innings_scores(raw, store).awaitTermination()
     return deliveries.INNINGS_SCORES.current(store)
 
 

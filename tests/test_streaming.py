@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from creaseline.operators.frames import TASK_ROWS
@@ -88,3 +89,39 @@ def test_a_large_batch_is_shuffled_once_by_innings_and_its_repeats_count_once(sp
             scores = queries.stream_innings_scores(cluster, arrivals.folder, str(tmp_path / "out"))
     assert_same_table(scores.toArrow(), run_sql(STATEMENTS["stream_innings_scores"], arrivals.folder))
     assert list(map(len, shuffles)) == [1, 1]
+
+
+@pytest.mark.parametrize(("repeats", "sorts"), [(0, 1), (5000, 3)])
+def test_a_task_holds_its_deliveries_in_one_sort_and_no_hash_table(spark, tmp_path, repeats, sorts):
+    balls = [{"match_id": n // 50, "innings_no": 1, "over_id": -n % 50} for n in range(6000)]
+    arrivals = Arrivals(tmp_path / "exports", "raw_ball_by_ball", {})
+    arrivals.send(balls + balls[:1] * repeats)
+    with mock.patch.object(sinks.BatchTable, "append", autospec=True, side_effect=sinks.BatchTable.append) as append:
+        queries.stream_innings_scores(session_with(spark, {TASK_ROWS: "1500"}), arrivals.folder, str(tmp_path / "out"))
+    table, store, unseen, _ = append.call_args_list[0].args
+    plan = plan_of(unseen, "simple")
+    # A crowded innings takes its own way, with a sort on either side of its shuffle.
+    assert (plan.count("Sort ["), plan.count("Aggregate")) == (sorts, 0)
+
+    files = Path(store.path(table.name)).rglob("part-*.parquet")
+    stored = [[(row["match_id"], row["over_id"]) for row in pq.read_table(file).to_pylist()] for file in files]
+    assert sum(map(len, stored)) == len(balls) and all(keys == sorted(keys) for keys in stored)
+
+
+def test_a_backlog_of_deliveries_is_not_packed_into_one_split_per_core(spark, tmp_path):
+    arrivals, files = Arrivals(tmp_path / "exports", "raw_ball_by_ball", {}), 3 * spark.sparkContext.defaultParallelism
+    for number in range(files):
+        arrivals.send([{"match_id": number, "innings_no": 1}])
+    with mock.patch.object(deliveries, "aggregate_in_parts", side_effect=deliveries.aggregate_in_parts) as merge:
+        assert queries.stream_innings_scores(spark, arrivals.folder).count() == files
+    assert merge.call_args.args[0].rdd.getNumPartitions() == files
+
+
+def test_deliveries_with_nulls_count_once_and_their_text_is_compared_exactly(spark, tmp_path):
+    balls = [{"match_id": 1, "innings_no": 1, "out_type": text} for text in (None, "", " ", "lbw", "LBW")]
+    keyless = [{"match_id": 1}, {"innings_no": 1}, {}]
+    arrivals = Arrivals(tmp_path / "exports", "raw_ball_by_ball", {})
+    for sent, count in ((balls[:4] * 2 + keyless, 4), ([], 4), (balls * 2, 5)):
+        arrivals.send(sent)
+        scores = queries.stream_innings_scores(spark, arrivals.folder, str(tmp_path / "out"))
+        assert rows_of(scores) == [(1, 1, count, 0, 0, 0, None)]
