@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creaseline.catalog import DATASETS
-from creaseline.functions.measures import nulls_in_row
+from creaseline.functions.measures import nulls_in_row, sums, total
+from creaseline.landing.lines import split_files
 from creaseline.landing.loading import text_rows, text_schema
 from creaseline.operators.frames import spread, union_all
-from creaseline.session import cached, run_together
+from creaseline.session import cached, run_together, small_frame
 from creaseline.sources.store import Store
 from creaseline.streaming.sinks import BatchTable, progress_of, start
 
@@ -21,39 +24,72 @@ log = logging.getLogger(__name__)
 
 LANDED = {name: BatchTable(f"landed_{name}", text_schema(dataset)) for name, dataset in DATASETS.items()}
 SKIPPED_FILES = BatchTable("skipped_files", "file_id bigint, file_name string, arrived_at timestamp")
+# What each batch added to the landed tables. It is written after them, so a tallied batch is stored whole.
+TALLIES = BatchTable(
+    "ingest_tallies", "dataset string, file_id bigint, arrived_at timestamp, row_count bigint, null_cells bigint"
+)
+
+_DATASET_OF_FILE = {dataset.file_name: name for name, dataset in DATASETS.items()}
+
+
+def _batch_tallies(files: DataFrame, landed: Mapping[str, Mapping[str, Any]]) -> DataFrame:
+    """A row per file with the number of its lines, and one per dataset with all its null cells, under any one file."""
+    per_file = split_files(files).selectExpr(
+        "file_name AS dataset", "file_id", "arrived_at", "array_size(lines) AS row_count", "0 AS null_cells"
+    )
+    counts = [(name, lines["file_id"], None, 0, lines["null_cells"]) for name, lines in landed.items()]
+    per_dataset = small_frame(files.sparkSession, counts, TALLIES.schema).coalesce(1)
+    return per_file.replace(_DATASET_OF_FILE, subset="dataset").unionByName(per_dataset)
+
+
+def _line_tallies(store: Store, name: str, batch_ids: set[int]) -> DataFrame:
+    """Tallies from a dataset's stored lines, for batches that have none of their own."""
+    lines = LANDED[name].read(store).where(F.col("batch_id").isin(batch_ids))
+    counts = {"dataset": F.lit(name), "row_count": F.lit(1), "null_cells": nulls_in_row(DATASETS[name].columns)}
+    return lines.withColumns(counts).select("file_id", "arrived_at", "batch_id", *counts)
 
 
 def start_ingest(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each arriving file's lines to its dataset's table. Files of no dataset are listed and skipped."""
-    is_unknown = ~F.col("file_name").isin([dataset.file_name for dataset in DATASETS.values()])
+    is_unknown = ~F.col("file_name").isin(*_DATASET_OF_FILE)
 
     def route(batch: DataFrame, batch_id: int) -> None:
+        def append(table: BatchTable, rows: DataFrame, **measures: Column) -> dict[str, Any]:
+            observation, named = Observation(), [value.alias(name) for name, value in measures.items()]
+            table.append(store, rows.observe(observation, *named), batch_id)
+            return observation.get
+
+        def land(name: str) -> dict[str, Any]:
+            lines, nulls = text_rows(batch, DATASETS[name]), nulls_in_row(DATASETS[name].columns)
+            return append(LANDED[name], lines, null_cells=total(nulls), file_id=F.max("file_id"))
+
         batch = spread(batch, "file_id")
         with cached(batch):
-            skipped = batch.where(is_unknown).drop("content")
-            parts = {LANDED[name]: text_rows(batch, dataset) for name, dataset in DATASETS.items()}
-            if count := skipped.count():
+            # This write runs alone because it fills the cache.
+            if count := append(SKIPPED_FILES, batch.where(is_unknown).drop("content"), files=F.count("*"))["files"]:
                 log.warning("%d files belong to no dataset; see %s", count, store.path(SKIPPED_FILES.name))
-                parts[SKIPPED_FILES] = skipped
-            writes = {table.name: partial(table.append, store, rows, batch_id) for table, rows in parts.items()}
-            run_together(batch.sparkSession, writes)
+            landed = run_together(batch.sparkSession, {name: partial(land, name) for name in DATASETS})
+            TALLIES.append(store, _batch_tallies(batch.where(~is_unknown), landed), batch_id)
 
-    for table in (*LANDED.values(), SKIPPED_FILES):
+    for table in (*LANDED.values(), SKIPPED_FILES, TALLIES):
         store.create(table.name)
     return start(files.writeStream.foreachBatch(route), store, progress_of(store, "ingest"), every)
 
 
 def ingest_summary(store: Store) -> DataFrame:
-    """Per dataset with stored lines: its files, lines, null cells and latest arrival."""
-    lines = union_all(
-        table.read(store).select(
-            F.lit(name).alias("dataset"), "file_id", "arrived_at", nulls_in_row(DATASETS[name].columns).alias("nulls")
-        )
-        for name, table in LANDED.items()
-    )
-    return lines.groupBy("dataset").agg(
+    """Per dataset with stored lines: its files, lines, null cells and latest arrival.
+
+    The lines themselves are read only for batches without tallies, such as one that was stopped halfway.
+    """
+    landed = [table.batch_ids(store) for table in LANDED.values()]
+    tallied = TALLIES.batch_ids(store).intersection(*landed)
+    untallied = set().union(*landed) - tallied
+    parts = [TALLIES.read(store).where(F.col("batch_id").isin(tallied))] if tallied else []
+    if untallied or not tallied:
+        parts += [_line_tallies(store, name, untallied) for name in LANDED]
+    tallies = union_all(parts).where("row_count > 0 OR null_cells > 0")
+    return tallies.groupBy("dataset").agg(
         F.countDistinct("file_id").alias("files"),
-        F.count("*").alias("row_count"),
-        F.sum("nulls").alias("null_cells"),
+        *sums("row_count", "null_cells"),
         F.max("arrived_at").alias("last_arrival"),
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creaseline.session import settings
-from creaseline.sources.filesystem import join_path
+from creaseline.sources.filesystem import FileSystem, join_path
 from creaseline.sources.store import WRITE_SETTINGS, Store
 
 BATCHES_PER_FOLD = 100
@@ -46,6 +46,11 @@ class BatchTable:
     def read(self, store: Store) -> DataFrame:
         return store.read(self.name, f"{self.schema}, batch_id bigint")
 
+    def batch_ids(self, store: Store) -> set[int]:
+        """The batches that have been appended, even if without rows. No file is read."""
+        folders = FileSystem(store.spark, store.folder).names_in(store.path(self.name))
+        return {int(folder.removeprefix("batch_id=")) for folder in folders if folder.startswith("batch_id=")}
+
     def before(self, store: Store, batch_id: int) -> DataFrame:
         """The rows of earlier batches; those of this one, if it is being replayed, are left out."""
         return self.read(store).where(F.col("batch_id") < batch_id)

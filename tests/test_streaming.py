@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from creaseline.operators.frames import TASK_ROWS
 from creaseline.plain_sql import statements
@@ -73,6 +75,48 @@ def test_ingestion_lists_the_files_that_it_skips(spark, tmp_path, dirty_exports)
     assert rows_of(skipped.select("file_name")) == [("notes.txt",), ("team.csv",)]
 
 
+def _drop(file_id, file_name, content, day=None):
+    arrived_at = day and datetime(2020, 4, day)
+    return {"file_id": file_id, "file_name": file_name, "arrived_at": arrived_at, "content": content}
+
+
+def _by_day(summary):
+    return rows_of(summary.selectExpr("dataset", "files", "row_count", "null_cells", "day(last_arrival)"))
+
+
+def test_the_ingest_summary_reads_no_stored_line_and_counts_a_repeated_file_id_once(spark, tmp_path):
+    # These files are made up, and some are incomplete on purpose.
+    teams = _drop(1, "Team.csv", "Team_SK,Team_Id\n1,1\n\n2,\n", day=1)
+    odd = [
+        _drop(None, "Team.csv", "Team_Name\nHerons"),
+        _drop(2, "Team.csv", "Team_SK\r\n\r\n", day=9),
+        _drop(3, "Player.csv", None, day=9),
+        _drop(4, "Match.csv", "", day=9),
+        _drop(5, None, "Team_SK\n1", day=9),
+    ]
+    arrivals = Arrivals(tmp_path / "exports", "landing_files", {})
+    steps = [([], []), ([teams, teams, *odd], [("teams", 1, 5, 8, 1)]), ([teams], [("teams", 1, 7, 11, 1)])]
+    for sent, expected in steps:
+        arrivals.send(sent)
+        summary = queries.stream_landing_ingest(spark, arrivals.folder, str(tmp_path / "out"))
+        assert _by_day(summary) == expected
+        assert not any("landed_" in file for file in summary.inputFiles())
+    store = Store(spark, tmp_path / "out")
+    assert (drops.LANDED["teams"].read(store).count(), drops.SKIPPED_FILES.read(store).count()) == (7, 0)
+
+
+def test_the_ingest_summary_covers_a_batch_that_stopped_before_it_was_tallied(spark, tmp_path):
+    arrivals, out = Arrivals(tmp_path / "exports", "landing_files", {}), str(tmp_path / "out")
+    for sent in (1, 2):
+        arrivals.send([_drop(sent, "Team.csv", "Team_SK,Team_Id\n1,1\n", day=sent)])
+        expected = [("teams", sent, sent, sent, sent)]
+        stop = mock.patch.object(drops, "_batch_tallies", side_effect=InterruptedError)
+        with stop, pytest.raises(StreamingQueryException):
+            queries.stream_landing_ingest(spark, arrivals.folder, out)
+        assert _by_day(drops.ingest_summary(Store(spark, out))) == expected
+        assert _by_day(queries.stream_landing_ingest(spark, arrivals.folder, out)) == expected
+
+
 def test_a_large_batch_is_shuffled_once_by_innings_and_its_repeats_count_once(spark, tmp_path):
     balls = [{"match_id": n // 50, "innings_no": 1, "over_id": n % 50, "runs_scored": n % 7} for n in range(6000)]
     arrivals = Arrivals(tmp_path / "exports", "raw_ball_by_ball", dirty_tables())
