@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creaseline.catalog import Dataset
-from creaseline.functions.text import literals, parse_integer
+from creaseline.functions.text import literal, parse_integer
 from creaseline.landing.lines import cell_at, data_lines, split_files
 
 LINE_SCHEMA = "file_id bigint, arrived_at timestamp, row_index bigint"
@@ -29,11 +29,12 @@ def text_rows(
     the file or -1.
     """
     headers = {name: name for name in dataset.columns} | dict(extras or {})
-    places = f"transform({literals(headers.values())}, name -> int(array_position(header, name)) - 1)"
+    # Within a lambda over the names, Spark would split and lower the header again for each of them.
+    places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in headers.values())
     located = (
         split_files(files.where(F.col("file_name") == dataset.file_name))
         .withColumn("header", F.expr("transform(header, name -> lower(name))"))
-        .withColumn("places", F.expr(places))
+        .withColumn("places", F.expr(f"array({places})"))
     )
     columns = (f"{cell_at(f'places[{index}]')} AS {name}" for index, name in enumerate(headers))
     lines = data_lines(located, "file_id", "arrived_at", "places")

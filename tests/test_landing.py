@@ -40,6 +40,14 @@ def test_column_order_case_and_line_endings_do_not_matter(spark):
     assert rows_of(rows) == [(file, *line) for file in (0, 1) for line in [(0, 1, 7, " Herons"), (1, 2, None, None)]]
 
 
+def test_a_header_is_parsed_once_for_all_columns_and_the_first_of_a_repeated_name_counts(spark, tmp_path):
+    texts = ("TEAM_ID,,Team_Id,Team_SK\n1,2,3,4", "Coach\nAda", "Team_SK", "", None)
+    folder = write_exports(tmp_path, landing_files=[{"file_name": "Team.csv", "content": text} for text in texts])
+    rows = loading.text_rows(read_export(spark, folder, "landing_files"), TEAMS, with_places=True)
+    assert plan_of(rows).count("array_position(header#") == len(TEAMS.columns)
+    assert rows_of(rows.select("team_sk", "team_id", "places")) == [(None, None, [-1, -1, -1]), ("4", "1", [3, 0, -1])]
+
+
 def test_a_column_takes_the_narrowest_type_that_fits_all_its_values(spark):
     files = _files(spark, f"a,b,c,d,e,f\n1,1,1,1,1,\n-2147483648,2147483648,{'9' * 21}, 7 ,NULL,\n")
     types = rows_of(inspection.inferred_types(files).select("position", "inferred_type"))
